@@ -8,6 +8,8 @@ UTF16_MARKS = {"utf-16le": b"\xff\xfe", "utf-16be": b"\xfe\xff"}
 # Any bytes are valid in this encoding, which makes it the last resort.
 FALLBACK_ENCODING = "iso-8859-1"
 
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 
 def detect_encoding(data: Column) -> Column:
     """Name the encoding of bytes by their byte order mark; without one it is UTF-8 if it can be."""
@@ -25,7 +27,7 @@ def _decode_utf16(data: Column, encoding: str) -> Column:
 
     plain, leading, trailing = unit("(?!D[89A-F]).."), unit("D[89AB]"), unit("D[C-F]")
     sound_then_broken = rf"\G((?:{plain}|{leading}{trailing})*+)(?:{leading}..\z|....|..)"
-    mended = F.regexp_replace(F.hex(data), sound_then_broken, "$1" + "�".encode(encoding).hex())
+    mended = F.regexp_replace(F.hex(data), sound_then_broken, "$1" + _REPLACEMENT.encode(encoding).hex())
     return F.decode(F.unhex(mended), encoding)
 
 
@@ -42,6 +44,11 @@ def decode_text(data: Column, encoding: Column) -> Column:
     return text.otherwise(F.decode(data, FALLBACK_ENCODING))
 
 
+def count_replacements(text: Column) -> Column:
+    """Count the U+FFFD in a text."""
+    return (F.length(text) - F.length(F.replace(text, F.lit(_REPLACEMENT)))).cast("bigint")
+
+
 def with_line_feeds(text: Column) -> Column:
     """Turn every CRLF and every lone CR into LF."""
     line_feed = F.lit("\n")

@@ -1,9 +1,12 @@
-"""Proposing a category for the contents that lack one, from the words of their title and description."""
+"""Proposing a category for the contents that lack one, from the words of their title and description.
 
+The model is naive Bayes: one aggregation learns it and one join applies it. Word counts are smoothed towards
+the word's frequency in all categories, which on sparse vocabularies does far better than adding a constant.
+"""
+
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,41 +18,67 @@ from starwright.sources.extracts import Extracts
 TEST_FROM = date(2024, 10, 1)
 
 # Words are hashed, so the model's size doesn't depend on the vocabulary.
-WORD_BUCKETS = 1 << 16
+WORD_BUCKETS = 1 << 17
 # A category with a smaller share of the training rows is taken for a misspelling, and is never proposed.
 MIN_CATEGORY_SHARE = 0.005
+# Every word counts as if it had also been seen this often without favouring any category.
+NEUTRAL_SIGHTINGS = 20
+# Scores are whole numbers, so that their sums don't depend on the order of adding.
+_POINTS_PER_LOG_UNIT = 10_000
 
 
-def _established_categories(training: DataFrame) -> list[str]:
-    """Return the categories worth proposing: at most 1 / MIN_CATEGORY_SHARE, and always the commonest."""
+def _established_categories(training: DataFrame) -> dict[str, float]:
+    """Return the shares of the categories worth proposing: at most 1 / MIN_CATEGORY_SHARE, and always the commonest."""
     counts = training.groupBy("category").count()
     shares = counts.withColumn("share", F.col("count") / counts.selectExpr("sum(count)").scalar())
     commonest = shares.orderBy(F.desc("count"), "category").take(round(1 / MIN_CATEGORY_SHARE))
-    return [row.category for place, row in enumerate(commonest) if place == 0 or row.share >= MIN_CATEGORY_SHARE]
+    return {row.category: row.share for row in commonest if row is commonest[0] or row.share >= MIN_CATEGORY_SHARE}
 
 
-def predict_categories(contents: DataFrame) -> DataFrame:
-    """Add `predicted_category` by multinomial naive Bayes, learned from the rows whose `split` is 'train'.
+def _words(contents: DataFrame) -> DataFrame:
+    """Return one row per word of each content's whole text; a content without words keeps one, with a null `word`."""
+    found = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = contents.select("content_id", "split", "category", F.explode_outer(found).alias("word"))
+    return words.withColumn("word", F.expr(f"IF(word IS NULL, NULL, pmod(hash(word), {WORD_BUCKETS}))"))
+
+
+def _word_points(training_words: DataFrame, categories: list[str]) -> DataFrame:
+    """Return for each word the `points` it gives each category: the log of how much likelier it is there."""
+    labels = range(len(categories))
+    labelled = training_words.withColumn("label", F.array_position(F.lit(categories), F.col("category")) - 1)
+    counts = labelled.where("label >= 0").groupBy("word").agg(
+        F.count("*").alias("seen"), *(F.expr(f"count_if(label = {label}) AS seen_{label}") for label in labels)
+    )
 
-    The model is one count per category and word bucket, and so takes a single pass to learn.
-    """
-    categories = _established_categories(contents.where("split = 'train'"))
-    if len(categories) < 2:
-        return contents.withColumn("predicted_category", F.lit(categories[0] if categories else None).cast("string"))
-    words = F.regexp_extract_all(F.concat_ws(" ", "title", "description"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    labelled = contents.withColumns({"words": words, "label": F.array_position(F.lit(categories), F.col("category")) - 1})
-    features = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True).transform(labelled)
-    model = NaiveBayes().fit(features.where("split = 'train' AND label >= 0"))
-    predicted = model.setRawPredictionCol("").setProbabilityCol("").transform(features)
-    return predicted.select(*contents.columns, F.get(F.lit(categories), F.col("prediction").cast("int")).alias("predicted_category"))
+    def points(label: int) -> str:
+        # These windows span one row per word bucket.
+        as_if_all = f"seen_{label} / greatest(sum(seen_{label}) OVER (), 1) * sum(seen) OVER ()"
+        return f"INT({_POINTS_PER_LOG_UNIT} * ln(({as_if_all} + {NEUTRAL_SIGHTINGS}) / (seen + {NEUTRAL_SIGHTINGS})))"
+
+    return counts.selectExpr("word", f"array({', '.join(map(points, labels))}) AS points")
+
+
+def predict_categories(contents: DataFrame) -> DataFrame:
+    """Return each content's `predicted_category`, learned from the rows whose `split` is 'train'."""
+    shares = _established_categories(contents.where("split = 'train'"))
+    if not shares:
+        return contents.selectExpr("content_id", "split", "category", "STRING(NULL) AS predicted_category")
+    # The model has at most WORD_BUCKETS rows, of at most 1 / MIN_CATEGORY_SHARE integers.
+    model = F.broadcast(_word_points(_words(contents.where("split = 'train'")), list(shares)))
+    scores = (
+        F.expr(f"{round(_POINTS_PER_LOG_UNIT * math.log(share))} + coalesce(sum(points[{label}]), 0)")
+        for label, share in enumerate(shares.values())
+    )
+    scored = _words(contents).join(model, "word", "left").groupBy("content_id", "split", "category")
+    best = F.element_at(F.lit(list(shares)), F.expr("INT(array_position(scores, array_max(scores)))"))
+    return scored.agg(F.array(*scores).alias("scores")).withColumn("predicted_category", best).drop("scores")
 
 
 @job
 def category_prediction(spark: SparkSession, source: str, test_from: date = TEST_FROM) -> DataFrame:
     """Predict every historical content's category. Labelled contents from `test_from` on are held out as a test."""
     extracts = Extracts.at(spark, source)
-    contents = extracts["contents_historical"].select("content_id", "title", "description", "created_at").dropDuplicates(["content_id"])
+    contents = extracts["contents_historical"].dropDuplicates(["content_id"])
     categories = pivot_attributes(extracts["content_attributes_historical"], "content_id", {"category": CATEGORY})
-    split = f"CASE WHEN category IS NULL THEN 'unlabelled' WHEN DATE(created_at) < DATE '{test_from}' THEN 'train' ELSE 'test' END"
-    predicted = predict_categories(contents.join(categories, "content_id", "left").withColumn("split", F.expr(split)))
-    return predicted.select("content_id", "split", "category", "predicted_category")
+    split = F.when(F.col("category").isNull(), "unlabelled").when(F.to_date("created_at") < test_from, "train")
+    return predict_categories(contents.join(categories, "content_id", "left").withColumn("split", split.otherwise("test")))

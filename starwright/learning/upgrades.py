@@ -34,7 +34,7 @@ def account_quarters(extracts: Extracts, scoring_day: date) -> DataFrame:
     quarter_ends = f"transform(sequence(-{TRAINING_QUARTERS}, 1), step -> last_day(add_months(DATE '{scoring_day}', 3 * step)))"
     periods = plan_periods(subscriptions).selectExpr("*", "min(start_date) OVER (PARTITION BY account_id) AS first_start")
     held = periods.withColumn("cutoff", F.expr(f"explode(filter({quarter_ends}, day -> day BETWEEN start_date AND last_day))"))
-    quotas = first_plans(extracts["subscription_extracts"]).selectExpr("subscription_id", "max_contents_per_month AS quota")
+    quotas = first_plans(extracts).selectExpr("subscription_id", "max_contents_per_month AS quota")
     outcomes = join_lookup(held, quotas, ["subscription_id"], origin=subscriptions).selectExpr(
         "account_id",
         "cutoff",

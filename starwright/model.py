@@ -62,6 +62,7 @@ DIM_ACCOUNTS = Table(
         *VALIDITY,
     ),
     key=("account_key",),
+    clustered_by="account_id",
     default_member={"account_key": DEFAULT_KEY, "account_name": NOT_APPLICABLE, "email": NO_EMAIL, **_ALWAYS_VALID},
 )
 
@@ -80,6 +81,7 @@ DIM_CONTENTS = Table(
         *VALIDITY,
     ),
     key=("content_key",),
+    clustered_by="content_id",
     default_member={
         "content_key": DEFAULT_KEY,
         "title": NOT_APPLICABLE,
@@ -161,6 +163,8 @@ CONTENT_HISTORY = History(
     stamped=("updated_at",),
 )
 
+HISTORIES = {DIM_ACCOUNTS: ACCOUNT_HISTORY, DIM_CONTENTS: CONTENT_HISTORY}
+
 PRODUCT_HISTORY = History(
     DIM_PRODUCTS.columns,
     "product_id",
@@ -168,6 +172,7 @@ PRODUCT_HISTORY = History(
     versioned=("category",),
     overwritten=("description",),
     flag=CurrentFlag("valid_now", current="1", closed="0"),
+    unbounded_versions=True,
 )
 
 
@@ -176,6 +181,12 @@ def rejects_of(table: Table) -> str:
     return f"{table.name}_rejects"
 
 
+def has_default_key(table: Table) -> str:
+    """Return the SQL condition that a row of the star is, or points to, a default member."""
+    hash_keys = (name for name in table.key if name not in DIM_CALENDAR.key)
+    return " OR ".join(f"{name} = '{DEFAULT_KEY}'" for name in hash_keys) or "false"
+
+
 def in_calendar(day: str) -> str:
     """Return the SQL condition that a date expression is a day of the calendar dimension."""
     return f"{day} BETWEEN DATE '{CALENDAR_START}' AND DATE '{CALENDAR_END}'"

@@ -1,57 +1,61 @@
 """Keys, required columns and references as checks, since Parquet enforces none of them."""
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starwright.operators.rows import union_all
 from starwright.operators.scd import History
 from starwright.operators.screening import Screen
 from starwright.operators.skew import broadcast_if_small
 from starwright.operators.validity import current_but_ended, doubly_covered_starts
-from starwright.sources.tables import Table
+from starwright.sources.tables import Star, Table
+
+# The violations that each check finds, by its name.
+Checks = dict[str, DataFrame]
 
 
 class ConstraintViolation(RuntimeError):
-    """A table breaks its declaration; `counts` has the number of violations of each check."""
+    """A table breaks its declaration; `counts` has the number of violations of each failed check."""
 
     def __init__(self, table: Table, counts: dict[str, int]):
         super().__init__(f"{table.name} breaks its constraints: {counts}")
         self.counts = counts
 
 
-def _each_as(rows: DataFrame, check: str) -> DataFrame:
-    return rows.select(F.lit(check).alias("check"))
-
-
-def row_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """Return a `check` row for each key that occurs twice and each row that lacks a required value."""
-    repeated = rows.groupBy(*table.key).count().where("count > 1")
-    incomplete = Screen.requiring(*table.required_columns).rejected(rows)
-    return _each_as(repeated, "duplicate_key").union(incomplete.select("reason"))
+def row_checks(table: Table, rows: DataFrame) -> Checks:
+    """Look for keys that occur twice, and for rows that lack a required value."""
+    return {
+        "duplicate_key": rows.groupBy(*table.key).count().where("count > 1"),
+        "missing_value": Screen.requiring(*table.required_columns).rejected(rows),
+    }
 
 
-def orphan_violations(rows: DataFrame, dimension: Table, members: DataFrame) -> DataFrame:
-    """Return a `check` row for each distinct key into a dimension that none of its members has."""
-    (key,) = dimension.key
-    orphans = rows.select(key).distinct().join(broadcast_if_small(members.select(key)), key, "left_anti")
-    return _each_as(orphans, f"orphan_{key}")
+def reference_checks(rows: DataFrame, dimensions: Iterable[Table], star: Star) -> Checks:
+    """Look for distinct keys into each dimension that none of its members has."""
+    checks = {}
+    for dimension in dimensions:
+        (key,) = dimension.key
+        members = broadcast_if_small(star.read(dimension).select(key))
+        checks[f"orphan_{key}"] = rows.select(key).distinct().join(members, key, "left_anti")
+    return checks
 
 
-def reference_violations(table: Table, rows: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Return the `orphan_violations` of all the dimensions, as given by `read`, that a table refers to."""
-    return union_all(orphan_violations(rows, dimension, read(dimension)) for dimension in table.references)
+def history_checks(history: History, versions: DataFrame) -> Checks:
+    """Look for current versions with an end date, and for versions that start inside another."""
+    return {
+        "current_but_ended": current_but_ended(versions, history),
+        "overlapping_versions": doubly_covered_starts(versions, history),
+    }
 
 
-def history_violations(history: History, versions: DataFrame) -> DataFrame:
-    """Return a `check` row for each current version with an end date and each start inside another version."""
-    ended = _each_as(current_but_ended(versions, history), "current_but_ended")
-    return ended.union(_each_as(doubly_covered_starts(versions, history), "overlapping_versions"))
+def violations(checks: Checks) -> DataFrame:
+    """Return one row, with the name of its `check`, for each violation."""
+    return union_all(found.selectExpr(f"'{name}' AS check") for name, found in checks.items())
 
 
-def require_none(table: Table, *violations: DataFrame) -> None:
+def require(table: Table, checks: Checks) -> None:
     """Run the checks as one query, and raise ConstraintViolation if any finds something."""
-    counts = dict(union_all(violations).groupBy("check").count().collect())
+    counts = dict(violations(checks).groupBy("check").count().collect())
     if counts:
         raise ConstraintViolation(table, counts)

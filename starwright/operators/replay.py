@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.rows import with_keys_of
-from starwright.operators.scd import History, Values, adds_version
+from starwright.operators.scd import History, Objection, Values, adds_version
 
 # Turns a delta and the then current version (all null for a new member) into a classified change.
 Proposal = Callable[[Values, Values], Mapping[str, Column]]
-# Gives the reason to refuse a classified change against the then current version, or null.
-Objection = Callable[[Values, Values], Column]
 
 
 def _struct(values: Mapping[str, Column]) -> Column:

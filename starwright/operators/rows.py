@@ -38,22 +38,23 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Column | str) -> Data
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Semi or anti join that shuffles only if both sides are large, and then without repeated `others`."""
     other_keys = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in key))
+    equals = "=" if len(key) == 1 else "<=>"
+    same_key = F.expr(" AND ".join(f"`{name}` {equals} `_other_{name}`" for name in key))
     if is_small(other_keys):
         return rows.join(F.broadcast(other_keys), same_key, how)
-    if is_small(rows):
-        shared_keys = other_keys.join(F.broadcast(rows.select(*key)), same_key, "left_semi").distinct()
+    if is_small(own_keys := rows.select(*key)):
+        shared_keys = other_keys.join(F.broadcast(own_keys), same_key, "left_semi").distinct()
         return rows.join(F.broadcast(shared_keys), same_key, how)
     return rows.join(other_keys.distinct(), same_key, how)
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in `others`; null equals null."""
+    """Keep the rows whose key occurs in `others`. Null is no key, but it can be a part of a composite one."""
     return _filter_by_keys(rows, others, key, "left_semi")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key doesn't occur in `others`; null equals null."""
+    """Keep the rows that `with_keys_of` leaves out."""
     return _filter_by_keys(rows, others, key, "left_anti")
 
 
@@ -76,7 +77,7 @@ def number_rows(rows: DataFrame, unique: str, name: str) -> DataFrame:
     """Add a column that numbers the rows from 1 without gaps, the same way in every run.
 
     Rows are numbered within hash buckets of the `unique` column and shifted by the sizes of the buckets
-    before, so no task sees them all.
+    before, so no task sees them all. Those sizes are a fixed number of rows, and are broadcast.
     """
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(unique), F.lit(_NUMBERING_BUCKETS)))
     offsets = (

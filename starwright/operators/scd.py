@@ -21,6 +21,8 @@ from starwright.operators.skew import join_lookup
 Values = Callable[[str], Column]
 # Tells whether an attribute's new value differs from its old one.
 Comparison = Callable[[Column, Column], Column]
+# Gives the reason to refuse a classified change, given the current version; null if there is none.
+Objection = Callable[[Values, Values], Column]
 
 
 def old(name: str) -> Column:
@@ -89,6 +91,9 @@ class History:
 
     A difference in a `versioned` attribute closes the current version and adds one. A difference only in
     `overwritten` attributes rewrites them, along with the `stamped` ones, in all versions of the member.
+
+    A member gains at most one version per merge. `unbounded_versions` is for a dimension that other
+    loaders wrote, in which one member may be a hot key.
     """
 
     columns: Sequence[str]
@@ -98,6 +103,7 @@ class History:
     overwritten: Sequence[str] = ()
     stamped: Sequence[str] = ()
     flag: CurrentFlag = CurrentFlag()
+    unbounded_versions: bool = False
 
     @property
     def compared(self) -> list[str]:
@@ -150,29 +156,26 @@ class History:
         open_end = self._open_end()
         return {name: open_end[name] if name in open_end else change(name) for name in self.columns}
 
-    def revised(self, dimension: DataFrame, changes: DataFrame, keep_untouched: bool = False) -> DataFrame:
-        """Return the stored versions that a change set overwrites or closes, as it leaves them."""
+    def revised(self, dimension: DataFrame, changes: DataFrame, keep_others: bool = False) -> DataFrame:
+        """Return all stored versions of the members that a change set updates, as it leaves them."""
         carried = ("change_flag", "scd_type", "valid_from", *self.overwritten, *self.stamped)
-        updates = changes.where("change_flag = 'U'").select(self.natural_key, F.struct(*carried).alias("change"))
-        change = F.col("change").getField
-        versions = join_lookup(dimension, updates, [self.natural_key], "left" if keep_untouched else "inner")
-        if not keep_untouched:
-            versions = versions.where(overwrites(change) | self.is_current)
-        return versions.withColumns(self.revised_version(F.col, change)).select(*self.columns)
+        updates = changes.where("change_flag <> 'S'").select(self.natural_key, F.struct(*carried).alias("change"))
+        how = "left" if keep_others else "inner"
+        versions = join_lookup(dimension, updates, [self.natural_key], how, skewed=self.unbounded_versions)
+        return versions.withColumns(self.revised_version(F.col, F.col("change").getField)).select(*self.columns)
 
     def added(self, changes: DataFrame) -> DataFrame:
         """Return the versions that a change set adds."""
         return changes.where(adds_version()).withColumns(self._open_end()).select(*self.columns)
 
     def apply(self, dimension: DataFrame, changes: DataFrame) -> DataFrame:
-        """Return only the rows that a staged change set revises or adds, to be upserted by surrogate key."""
+        """Return all versions of the members that a staged change set touches, to be upserted by natural key."""
         return self.revised(dimension, changes).unionByName(self.added(changes))
 
     def apply_paired(self, changes: DataFrame) -> DataFrame:
         """Return each paired version as the change leaves it, and the added versions, without another join.
 
-        This is the whole merge where the paired version is the only one a change can reach: in a first
-        load, and in dimensions without overwritten attributes.
+        After `pair_all` with a first load, which has one version per member, this is the whole dimension.
         """
         revised = self.revised_version(lambda name: F.col(name) if name == self.natural_key else old(name), F.col)
         added = self.added_version(F.col)

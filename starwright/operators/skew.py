@@ -22,19 +22,20 @@ _PROBE_HITS = 100
 _MAX_HOT_KEYS = 1000
 
 
-def stored_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """Return the total size of the inputs that a plan reads, without running it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Return whether all inputs of a plan together fit the session's broadcast threshold.
+    """Return whether rows fit the session's broadcast threshold, by Catalyst's estimate or by their `input_bytes`.
 
-    This bounds the rows themselves only if the plan doesn't multiply them. Catalyst's own estimate
-    assumes that every join does, so it never broadcasts a derived dimension up front.
+    Catalyst assumes that every join multiplies its rows, so it never finds a derived dimension small. The
+    size of the inputs is the better bound for the plans passed here, none of which does.
     """
-    return stored_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold or input_bytes(rows) <= threshold
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataF
     If those keys are few enough to broadcast, all other rows are dropped in the scan, so that a small
     delta never makes a large table shuffle.
     """
-    return table.join(F.broadcast(wanted.select(*on)), list(on), "left_semi") if is_small(wanted) else table
+    keys = wanted.select(*on)
+    return table.join(F.broadcast(keys), list(on), "left_semi") if is_small(keys) else table
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,16 @@ class HotKeys:
     def matches(self) -> Column:
         return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add a `_salt` that spreads the hot rows. It is a hash of the row, so a retried task gives the same."""
+        spread = F.pmod(F.hash(*rows.columns), F.lit(self.splits))
+        return rows.withColumn("_salt", F.when(self.matches, spread).otherwise(0))
+
+    def repeated(self, lookup: DataFrame) -> DataFrame:
+        """Return each lookup row with every `_salt` that its key can have."""
+        last_salt = F.when(self.matches, self.splits - 1).otherwise(0)
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
 
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'CAST(`{name}` AS STRING)' for name in columns)})"
@@ -112,15 +124,11 @@ def join_lookup(
     keys = list(on)
     if is_small(lookup):
         lookup = F.broadcast(lookup)
-    elif is_small(origin):
-        lookup = narrowed_to(lookup, origin, keys)
     elif skewed and (hot := find_hot_keys(origin, keys)):
-        # The salt is a hash of the row, so a task that is run again sends each row to the same place.
-        spread = F.pmod(F.hash(*rows.columns), F.lit(hot.splits))
-        rows = rows.withColumn("_salt", F.when(hot.matches, spread).otherwise(0))
-        last_salt = F.when(hot.matches, hot.splits - 1).otherwise(0)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        rows, lookup = hot.salted(rows), hot.repeated(lookup)
         keys.append("_salt")
+    else:
+        lookup = narrowed_to(lookup, origin, keys)
     renamed = {name: f"_lookup_{name}" for name in keys}
     same_key = " AND ".join(f"`{name}` = `{other}`" for name, other in renamed.items())
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(f"{same_key} AND ({condition})"), how)

@@ -7,7 +7,7 @@ from starwright.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
 from starwright.functions.keys import hash_key
 from starwright.jobs import job
 from starwright.model import ACCOUNT_HISTORY, DIM_ACCOUNTS, rejects_of
-from starwright.operators.constraints import history_violations, require_none
+from starwright.operators.constraints import history_checks, require
 from starwright.operators.rows import keep_last
 from starwright.operators.scd import Values, adds_version, old
 from starwright.operators.screening import Screen
@@ -20,10 +20,13 @@ ACCOUNT_COLUMNS = ("account_id", "account_name", "email", "created_at", "updated
 # The key is a hash of all columns, so a row with any null can't have one.
 COMPLETE_ACCOUNTS = Screen.requiring(*ACCOUNT_COLUMNS)
 
+STAGED_CHANGES = "account_changes"
+
 ACCOUNT_TIMELINE = Table(
     "account_history",
     DIM_ACCOUNTS.fields_named("account_id", "updated_at", "account_name", "email", "valid_from", "valid_to", "is_current"),
     key=("account_id", "updated_at"),
+    clustered_by="account_id",
 )
 
 
@@ -77,15 +80,17 @@ def write_first_accounts(release: Release, extracts: Extracts) -> None:
 def merge_accounts(release: Release, delta: DataFrame, skip_stale: bool = False) -> None:
     """Merge a delta with one row per account into the stored dimension, and validate the outcome.
 
-    Only closed and added versions are written. With `skip_stale`, a row that isn't later than the current
-    version changes nothing.
+    Only the versions of changed accounts are written. With `skip_stale`, a row that isn't later than the
+    current version changes nothing.
     """
-    current = release.read(DIM_ACCOUNTS).where(ACCOUNT_HISTORY.is_current)
-    changes = ACCOUNT_HISTORY.pair(delta, current).withColumns(account_change()).where(adds_version())
+    dimension = release.read(DIM_ACCOUNTS)
+    paired = ACCOUNT_HISTORY.pair(delta, dimension.where(ACCOUNT_HISTORY.is_current))
     if skip_stale:
-        changes = changes.where(~is_stale())
-    release.upsert(DIM_ACCOUNTS, ACCOUNT_HISTORY.apply_paired(changes))
-    require_none(DIM_ACCOUNTS, history_violations(ACCOUNT_HISTORY, release.read(DIM_ACCOUNTS)))
+        paired = paired.where(~is_stale())
+    change = account_change()
+    changes = release.replace(STAGED_CHANGES, paired.withColumns(change).select(*change).where(adds_version()))
+    release.upsert(DIM_ACCOUNTS, ACCOUNT_HISTORY.apply(dimension, changes))
+    require(DIM_ACCOUNTS, history_checks(ACCOUNT_HISTORY, release.read(DIM_ACCOUNTS)))
 
 
 def account_timeline(states: DataFrame) -> DataFrame:

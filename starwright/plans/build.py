@@ -9,19 +9,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
-from starwright.model import ACCOUNT_HISTORY, DIM_ACCOUNTS, DIM_CONTENTS, DIMENSIONS, FACTS, LOAD_ORDER, rejects_of
-from starwright.operators.constraints import history_violations, reference_violations, require_none, row_violations
+from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, DIMENSIONS, FACTS, HISTORIES, LOAD_ORDER, has_default_key, rejects_of
+from starwright.operators.constraints import Checks, history_checks, reference_checks, require, row_checks
 from starwright.operators.rows import union_all
 from starwright.plans.accounts import rejected_accounts
 from starwright.plans.contents import rejected_contents
 from starwright.plans.facts import FACT_LOADS
-from starwright.plans.star import derived_star
+from starwright.plans.star import DerivedStar
 from starwright.session import in_parallel
 from starwright.sources.extracts import Extracts
 from starwright.sources.folders import Folder
-from starwright.sources.tables import Table
+from starwright.sources.tables import Star, Table
 from starwright.sources.warehouse import Release, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,28 +40,20 @@ class Outcome:
     status: str
     error: str | None = None
 
-    @property
-    def succeeded(self) -> bool:
-        return self.status in ("published", "skipped")
-
 
 class BuildFailed(RuntimeError):
     """Some tables could not be built. The others are published, and running the build again resumes it."""
 
     def __init__(self, outcomes: Sequence[Outcome]):
-        super().__init__("; ".join(f"{item.table} {item.status}: {item.error}" for item in outcomes if not item.succeeded))
+        super().__init__("; ".join(f"{each.table} {each.status}: {each.error}" for each in outcomes if each.error))
         self.outcomes = outcomes
 
 
-def validate(tables: Snapshot, table: Table) -> None:
-    """Raise ConstraintViolation unless a table of the star keeps all that its declaration promises."""
-    rows = tables.read(table)
-    violations = [row_violations(table, rows)]
-    if table.references:
-        violations.append(reference_violations(table, rows, tables.read))
-    if table is DIM_ACCOUNTS:
-        violations.append(history_violations(ACCOUNT_HISTORY, rows))
-    require_none(table, *violations)
+def declared_checks(star: Star, table: Table) -> Checks:
+    """Return the checks of all that a table's declaration promises."""
+    rows = star.read(table)
+    checks = {**row_checks(table, rows), **reference_checks(rows, table.references, star)}
+    return {**checks, **history_checks(HISTORIES[table], rows)} if table in HISTORIES else checks
 
 
 def _stage(warehouse: Warehouse, extracts: Extracts, table: Table) -> Release | Exception:
@@ -70,22 +61,36 @@ def _stage(warehouse: Warehouse, extracts: Extracts, table: Table) -> Release |
     release = warehouse.begin()
 
     def write_table() -> None:
-        rows = FACT_LOADS[table].derive(extracts, release.read) if table in FACTS else derived_star(extracts)(table)
+        rows = FACT_LOADS[table].derive(extracts, release) if table in FACTS else DerivedStar(extracts).read(table)
         release.replace(table, rows)
-        validate(release, table)
+        require(table, declared_checks(release, table))
 
     def write_rejects() -> None:
         if table in _REJECTED_ROWS:
             release.replace(rejects_of(table), _REJECTED_ROWS[table](extracts))
 
     try:
-        in_parallel(warehouse.spark, [write_table, write_rejects])
+        in_parallel(warehouse.spark, write_table, write_rejects)
     except Exception as error:
         logger.exception("%s could not be built", table.name)
         return error
     return release
 
 
+def _build_together(warehouse: Warehouse, extracts: Extracts, tables: list[Table], stamp: dict) -> dict[Table, Outcome]:
+    """Stage independent tables side by side, and publish in their order those that succeed."""
+    staged = in_parallel(warehouse.spark, *(partial(_stage, warehouse, extracts, table) for table in tables))
+    outcomes = {}
+    for table, result in zip(tables, staged, strict=True):
+        if isinstance(result, Exception):
+            outcomes[table] = Outcome(table.name, "failed", f"{type(result).__name__}: {result}")
+        else:
+            result.note(table, build=stamp)
+            warehouse.publish(result)
+            outcomes[table] = Outcome(table.name, "published")
+    return outcomes
+
+
 def _build_stamp(published: Snapshot, extracts: Extracts) -> dict:
     """Return the stamp of an unfinished build from the same extracts, or else that of a new build."""
     stamps = [published.notes(table).get("build", {"number": 0}) for table in LOAD_ORDER]
@@ -95,51 +100,44 @@ def _build_stamp(published: Snapshot, extracts: Extracts) -> dict:
     return {"number": newest["number"] + 1, "extracts": extracts.version}
 
 
+def _report(warehouse: Warehouse, build: int, outcomes: Sequence[Outcome]) -> None:
+    for outcome in outcomes:
+        logger.info("build %d: %s %s", build, outcome.table, outcome.status)
+    report = json.dumps([dataclasses.asdict(outcome) for outcome in outcomes], indent=1)
+    reports = Folder(warehouse.spark, warehouse.root / "build_reports")
+    reports.write_new_text(f"build-{build}-{uuid.uuid4().hex}.json", report)
+
+
 def build_star(warehouse: Warehouse, extracts: Extracts) -> list[Outcome]:
     """Build or resume the star, and return what became of each table; raise BuildFailed if any is missing.
 
-    The dimensions are written side by side, then the facts, and all are published in load order. Each
-    table is published together with the stamp of its build, which is how a restart knows it is finished.
+    Each table is published together with the stamp of its build, which is how a restart knows it is finished.
     """
     published = warehouse.snapshot()
     stamp = _build_stamp(published, extracts)
-    outcomes = {table: Outcome(table.name, "skipped") for table in LOAD_ORDER if published.notes(table).get("build") == stamp}
+    finished = [table for table in LOAD_ORDER if published.notes(table).get("build") == stamp]
+    outcomes = {table: Outcome(table.name, "skipped") for table in finished}
     for layer in (DIMENSIONS, FACTS):
         for table in layer:
-            if lacking := [parent.name for parent in table.references if not outcomes[parent].succeeded]:
+            if lacking := [dimension.name for dimension in table.references if outcomes[dimension].error]:
                 outcomes[table] = Outcome(table.name, "blocked", f"needs {', '.join(lacking)}")
-        due = [table for table in layer if table not in outcomes]
-        for table, staged in zip(due, in_parallel(warehouse.spark, [partial(_stage, warehouse, extracts, table) for table in due])):
-            if isinstance(staged, Exception):
-                outcomes[table] = Outcome(table.name, "failed", str(staged))
-                continue
-            staged.note(table, build=stamp)
-            warehouse.publish(staged)
-            outcomes[table] = Outcome(table.name, "published")
-    return _report(warehouse, stamp["number"], [outcomes[table] for table in LOAD_ORDER])
-
-
-def _report(warehouse: Warehouse, build: int, outcomes: list[Outcome]) -> list[Outcome]:
-    for outcome in outcomes:
-        logger.info("build %d: %s %s", build, outcome.table, outcome.status)
-    report = json.dumps([dataclasses.asdict(outcome) for outcome in outcomes], indent=1)
-    Folder(warehouse.spark, warehouse.root / "_reports").write_new_text(f"build-{build}-{uuid.uuid4().hex}.json", report)
-    if not all(outcome.succeeded for outcome in outcomes):
-        raise BuildFailed(outcomes)
-    return outcomes
+        outcomes |= _build_together(warehouse, extracts, [table for table in layer if table not in outcomes], stamp)
+    in_order = [outcomes[table] for table in LOAD_ORDER]
+    _report(warehouse, stamp["number"], in_order)
+    if any(outcome.error for outcome in in_order):
+        raise BuildFailed(in_order)
+    return in_order
 
 
-def star_inventory(published: Snapshot) -> DataFrame:
-    """Count each stored table's rows, and those that are or point to a default member."""
+def star_inventory(star: Star) -> DataFrame:
+    """Count each table's rows, and those that are or point to a default member."""
 
     def counts(load_order: int, table: Table) -> DataFrame:
-        hash_keys = [name for name in table.key if name != "date_key"]
-        is_default = " OR ".join(f"{name} = '{DEFAULT_KEY}'" for name in hash_keys) or "false"
-        return published.read(table).selectExpr(
+        return star.read(table).selectExpr(
             f"'{table.name}' AS table_name",
             f"{load_order} AS load_order",
             "count(*) AS row_count",
-            f"count_if({is_default}) AS default_rows",
+            f"count_if({has_default_key(table)}) AS default_rows",
         )
 
     return union_all(counts(load_order, table) for load_order, table in enumerate(LOAD_ORDER, start=1))

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from starwright.functions.keys import hash_key
 from starwright.jobs import job
 from starwright.model import ACCOUNT_HISTORY, CONTENT_HISTORY, DIM_ACCOUNTS, DIM_CONTENTS, rejects_of
 from starwright.operators.replay import replay
-from starwright.operators.scd import Values, closes_version
+from starwright.operators.scd import Values
 from starwright.plans import accounts, contents
 from starwright.session import in_parallel
 from starwright.sources.extracts import Extracts
@@ -36,6 +35,7 @@ CONTENT_VERSIONS = Table(
         *DIM_CONTENTS.fields[2:],
     ),
     key=("content_id", "version_no"),
+    clustered_by="content_id",
 )
 _NUMBERED_HISTORY = dataclasses.replace(CONTENT_HISTORY, columns=CONTENT_VERSIONS.columns)
 
@@ -73,17 +73,15 @@ def _replay_accounts(release: Release, extracts: Extracts) -> None:
     daily = extracts["accounts_daily"]
     outcome = replay(
         ACCOUNT_HISTORY,
-        release.read(DIM_ACCOUNTS).where(ACCOUNT_HISTORY.is_current),
+        release.read(DIM_ACCOUNTS),
         accounts.COMPLETE_ACCOUNTS.accepted(daily).distinct(),
         propose=accounts.account_change,
         object_to=lambda change, current: F.when(accounts.is_stale(change, current), "not_later_than_current"),
     )
     in_parallel(
         release.spark,
-        [
-            lambda: release.upsert(DIM_ACCOUNTS, outcome.select(F.inline("versions"))),
-            lambda: release.append(rejects_of(DIM_ACCOUNTS), accounts.COMPLETE_ACCOUNTS.rejected(daily)),
-        ],
+        lambda: release.upsert(DIM_ACCOUNTS, outcome.select(F.inline("versions"))),
+        lambda: release.append(rejects_of(DIM_ACCOUNTS), accounts.COMPLETE_ACCOUNTS.rejected(daily)),
     )
 
 
@@ -95,40 +93,24 @@ def _write_first_contents(release: Release, extracts: Extracts) -> None:
 def _numbered_content_change(sent: Values, current: Values) -> dict[str, Column]:
     change = contents.content_change(sent, current)
     version_no = F.coalesce(current("version_no"), F.lit(0)) + 1
-    return {
-        **change,
-        "duration": contents.whole_minutes(change["duration"]),
-        "version_no": version_no,
-        # A key made of the values alone would come again when a content returns to an earlier state.
-        "content_key": hash_key(sent("content_id"), F.lit("#"), version_no),
-    }
-
-
-def _content_objection(change: Values, current: Values) -> Column:
-    backdated = closes_version(change) & (change("valid_from") < current("valid_from"))
-    return F.coalesce(contents.incomplete_version(change), F.when(backdated, "before_current_version"))
+    return {**change, "duration": contents.whole_minutes(change["duration"]), "version_no": version_no}
 
 
 def _replay_contents(release: Release, extracts: Extracts) -> None:
-    deltas = contents.content_deltas(
-        extracts["contents_daily"], extracts["content_attributes_daily"], by=("content_id", "extract_date")
-    )
+    deltas = contents.daily_content_delta(extracts, by=("content_id", "extract_date"))
     versions = release.read(CONTENT_VERSIONS)
-    outcome = materialize(replay(_NUMBERED_HISTORY, versions, deltas, _numbered_content_change, _content_objection), "replay")
+    replayed = replay(_NUMBERED_HISTORY, versions, deltas, _numbered_content_change, contents.incomplete_or_backdated)
+    outcome = materialize(replayed, "replay")
     refused = outcome.select("content_id", F.inline("refused"), F.lit("daily").alias("load"))
     in_parallel(
         release.spark,
-        [
-            lambda: release.upsert(CONTENT_VERSIONS, outcome.select(F.inline("versions")), by=["content_id"]),
-            lambda: release.append(rejects_of(CONTENT_VERSIONS), refused),
-        ],
+        lambda: release.upsert(CONTENT_VERSIONS, outcome.select(F.inline("versions"))),
+        lambda: release.append(rejects_of(CONTENT_VERSIONS), refused),
     )
 
 
 ACCOUNT_CATCH_UP = CatchUp(DIM_ACCOUNTS, ("accounts_daily",), _write_first_accounts, _replay_accounts)
-CONTENT_CATCH_UP = CatchUp(
-    CONTENT_VERSIONS, ("contents_daily", "content_attributes_daily"), _write_first_contents, _replay_contents
-)
+CONTENT_CATCH_UP = CatchUp(CONTENT_VERSIONS, contents.DAILY_TABLES, _write_first_contents, _replay_contents)
 
 
 @job

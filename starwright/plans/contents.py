@@ -9,24 +9,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.keys import hash_key
+from starwright.functions.keys import DEFAULT_KEY, hash_key
 from starwright.jobs import job
 from starwright.model import CATEGORY, CONTENT_HISTORY, DIM_CONTENTS, DURATION, rejects_of
 from starwright.operators.attributes import pivot_attributes
 from starwright.operators.rows import union_all
-from starwright.operators.scd import Values, adds_version, differs_as_known_text, differs_with_nulls, old
+from starwright.operators.scd import (
+    Objection,
+    Values,
+    adds_version,
+    closes_version,
+    differs_as_known_text,
+    differs_with_nulls,
+    old,
+)
 from starwright.operators.screening import Screen
 from starwright.operators.skew import narrowed_to
 from starwright.session import in_parallel
-from starwright.sources.extracts import Extracts, delivery_order
+from starwright.sources.extracts import Extracts, delivery_order, tables_of
 from starwright.sources.warehouse import Release, Warehouse
 
+DAILY_TABLES = ("contents_daily", "content_attributes_daily")
 KEPT_ATTRIBUTES = {"category": CATEGORY, "duration": DURATION}
 TEXT_COLUMNS = ("title", "description", "content_type")
 LOADABLE_CONTENTS = Screen.requiring("title", "content_type", "created_at", "updated_at")
 
 STAGED_CHANGES = "content_change_set"
-CHANGE_SET_COLUMNS = ("content_id", *TEXT_COLUMNS, *KEPT_ATTRIBUTES, "updated_at", "existing_key", "change_flag", "scd_type")
+_CHANGED_VALUES = ("content_id", *TEXT_COLUMNS, *KEPT_ATTRIBUTES, "updated_at")
+_CHANGE_SET_COLUMNS = (*_CHANGED_VALUES, "existing_key", "change_flag", "scd_type")
 
 # What stands for a missing value inside a key: text and duration in the first load, anything in a delta.
 _FIRST_KEY_NO_TEXT = ""
@@ -54,20 +64,8 @@ def first_contents(extracts: Extracts) -> DataFrame:
         "updated_at",
     )
     members = contents.join(attributes, "content_id", "left")
-    return CONTENT_HISTORY.first_versions(members.withColumns({"content_key": key, "duration": whole_minutes("duration")}))
-
-
-def content_messages(contents: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Stack daily content rows and attribute rows, so that one aggregation can take the place of a full join."""
-    sent = contents.select("content_id", "extract_date", *TEXT_COLUMNS, "updated_at", F.col("extract_date").alias("sent_on"))
-    attribute_values = attributes.select(
-        "content_id",
-        "extract_date",
-        F.col("created_at").alias("set_at"),
-        *(attribute.value.alias(name) for name, attribute in KEPT_ATTRIBUTES.items()),
-        *(attribute.is_named.alias(f"is_{name}") for name, attribute in KEPT_ATTRIBUTES.items()),
-    )
-    return union_all([sent, attribute_values])
+    keyed = members.withColumns({"content_key": key, "duration": whole_minutes("duration")})
+    return CONTENT_HISTORY.first_versions(keyed)
 
 
 def content_deltas(contents: DataFrame, attributes: DataFrame, by: Sequence[str] = ("content_id",)) -> DataFrame:
@@ -75,10 +73,17 @@ def content_deltas(contents: DataFrame, attributes: DataFrame, by: Sequence[str]
 
     Texts come from the latest content row, which was `sent_on` that extract, and attributes are their
     greatest values. `only_category` and `only_duration` tell whether all attribute rows are of that
-    attribute, and are null without any.
+    attribute, and are null without any. Stacking both sources lets one aggregation do the work of a full join.
     """
+    sent = contents.selectExpr(*by, *TEXT_COLUMNS, "updated_at", "extract_date AS sent_on")
+    attribute_values = attributes.select(
+        *by,
+        F.col("created_at").alias("set_at"),
+        *(attribute.value.alias(name) for name, attribute in KEPT_ATTRIBUTES.items()),
+        *(attribute.is_named.alias(f"is_{name}") for name, attribute in KEPT_ATTRIBUTES.items()),
+    )
     return (
-        content_messages(contents, attributes)
+        union_all([sent, attribute_values])
         .groupBy(*by)
         .agg(
             F.expr("max(sent_on) AS sent_on"),
@@ -90,76 +95,121 @@ def content_deltas(contents: DataFrame, attributes: DataFrame, by: Sequence[str]
     )
 
 
+def daily_content_delta(extracts: Extracts, by: Sequence[str] = ("content_id",)) -> DataFrame:
+    return content_deltas(extracts["contents_daily"], extracts["content_attributes_daily"], by)
+
+
+def _delta_key(sent: Values, current: Values) -> Column:
+    """Return the key of a version that a delta adds: a hash of each value as sent, or else as stored.
+
+    Values can return to an earlier state. So a version that follows one from a delta, which is known by its
+    missing `created_at`, also hashes that one's key.
+    """
+    values = (
+        F.coalesce(sent(name).cast("string"), current(name).cast("string"), F.lit(_DELTA_KEY_NO_VALUE))
+        for name in (*TEXT_COLUMNS, *KEPT_ATTRIBUTES)
+    )
+    predecessor = F.coalesce(F.when(current("created_at").isNull(), current("content_key")), F.lit(""))
+    return hash_key(sent("content_id"), *values, predecessor)
+
+
 def content_change(sent: Values = F.col, current: Values = old) -> dict[str, Column]:
     """Return the classified change that a delta means for the content's current version.
 
     A text that wasn't sent keeps its value. Every row of another attribute vouches for an attribute's
-    stored value, and the greatest value wins, so such a row can hide a decrease. The key of a new version
-    takes attributes as sent, and `duration` isn't rounded yet.
+    stored value, and the greatest value wins, so such a row can hide a decrease. `duration` isn't rounded yet.
     """
     values = {name: F.coalesce(sent(name), current(name)) for name in TEXT_COLUMNS}
-    key_parts = list(values.values())
     for name in KEPT_ATTRIBUTES:
         values[name] = F.when(sent(f"only_{name}"), sent(name)).otherwise(F.greatest(sent(name), current(name)))
-        key_parts.append(F.coalesce(sent(name).cast("string"), current(name).cast("string")))
     return {
         "content_id": sent("content_id"),
         **values,
         "updated_at": sent("updated_at"),
         "existing_key": current("content_key"),
         **CONTENT_HISTORY.classification(values.get, current),
-        "content_key": hash_key(sent("content_id"), *(F.coalesce(part, F.lit(_DELTA_KEY_NO_VALUE)) for part in key_parts)),
+        "content_key": _delta_key(sent, current),
         "created_at": F.lit(None).cast("timestamp_ntz"),
         "valid_from": sent("updated_at").cast("date"),
     }
 
 
-def incomplete_version(change: Values = F.col) -> Column:
-    """Return why the version that a change would add can't be stored; null if it can, or if it adds none."""
+def incomplete(change: Values, current: Values) -> Column:
+    """Object to a change that would add a version without a required value."""
     missing = (F.when(change(name).isNull(), f"missing_{name}") for name in ("title", "content_type", "updated_at"))
     return F.when(adds_version(change), F.coalesce(*missing))
 
 
-def classify_contents(delta: DataFrame, current: DataFrame) -> DataFrame:
-    """Return the change set of a delta against the current versions."""
+def incomplete_or_backdated(change: Values, current: Values) -> Column:
+    """Also object to a new version that would start before the current one, and so overlap older ones."""
+    backdated = closes_version(change) & (change("valid_from") < current("valid_from"))
+    return F.coalesce(incomplete(change, current), F.when(backdated, "before_current_version"))
+
+
+def classify_contents(delta: DataFrame, current: DataFrame, object_to: Objection = incomplete) -> DataFrame:
+    """Return the change set of a delta against the current versions; changes to reject have a `reason`."""
     change = content_change()
-    return CONTENT_HISTORY.pair(delta, current).withColumns(change).select(*change)
+    classified = CONTENT_HISTORY.pair(delta, current).withColumns(change)
+    return classified.select(*change, object_to(F.col, old).alias("reason"))
 
 
-def _applicable(changes: DataFrame) -> DataFrame:
-    """Round durations as the dimension stores them, and turn changes that must be rejected into no change."""
-    flag = F.when(incomplete_version().isNull(), F.col("change_flag")).otherwise("S")
+def _applicable(changes: DataFrame, reason: Column) -> DataFrame:
+    """Round durations as the dimension stores them, and turn changes with a reason for rejection into none."""
+    flag = F.when(reason.isNull(), F.col("change_flag")).otherwise("S")
     return changes.withColumns({"duration": whole_minutes("duration"), "change_flag": flag})
 
 
 def _rejected_changes(changes: DataFrame) -> DataFrame:
-    rejected = changes.select("content_id", *TEXT_COLUMNS, *KEPT_ATTRIBUTES, "updated_at", incomplete_version().alias("reason"))
-    return rejected.where("reason IS NOT NULL").withColumn("load", F.lit("daily"))
+    return changes.where("reason IS NOT NULL").selectExpr(*_CHANGED_VALUES, "reason", "'daily' AS load")
 
 
 def rejected_first_contents(extracts: Extracts) -> DataFrame:
     return LOADABLE_CONTENTS.rejected(extracts["contents_historical"]).withColumn("load", F.lit("historical"))
 
 
-def daily_content_delta(extracts: Extracts) -> DataFrame:
-    return content_deltas(extracts["contents_daily"], extracts["content_attributes_daily"])
-
-
 def _touched_first_contents(extracts: Extracts) -> DataFrame:
     """Return the first versions of at least the contents in the daily extracts, skipping others early if it can."""
-    touched = union_all(extracts[name].select("content_id") for name in ("contents_daily", "content_attributes_daily"))
+    touched = union_all(extracts[name].select("content_id") for name in DAILY_TABLES)
     return first_contents(extracts.altered(lambda _, rows: narrowed_to(rows, touched, ["content_id"])))
 
 
 def derive_contents(extracts: Extracts) -> DataFrame:
     """Return the dimension after the daily delta, in one pass and without storing anything."""
     paired = CONTENT_HISTORY.pair_all(daily_content_delta(extracts), first_contents(extracts))
-    return DIM_CONTENTS.with_default_member(CONTENT_HISTORY.apply_paired(_applicable(paired.withColumns(content_change()))))
+    changes = _applicable(paired.withColumns(content_change()), incomplete(F.col, old))
+    return DIM_CONTENTS.with_default_member(CONTENT_HISTORY.apply_paired(changes))
+
+
+def _without_texts(extracts: Extracts, versioned: bool) -> Extracts:
+    """Empty all texts but keep their nulls, which decide what is rejected. Unless `versioned`, attributes go too."""
+    emptied = ("title",) if versioned else ("title", "content_type")
+
+    def slim(name: str, rows: DataFrame) -> DataFrame:
+        if name in tables_of("contents"):
+            texts = {column: F.expr(f"left({column}, 0)") for column in emptied}
+            return rows.withColumns({**texts, "description": F.lit("")})
+        if versioned:
+            return rows
+        return rows.withColumn("attribute_name", F.lit(""))
+
+    return extracts.altered(slim)
+
+
+def content_outline(extracts: Extracts, versioned: bool) -> DataFrame:
+    """Return the dimension as far as counting facts needs it, at a fraction of the cost of deriving it whole.
+
+    Titles and descriptions, which are most of the bytes, are empty, and keys are short stand-ins. Unless
+    `versioned`, so are type, category and duration, which leaves each content one version for its whole life.
+    Either way, as many facts result as from the real dimension, on the same accounts and days.
+    """
+    stand_in = f"coalesce(content_id || IF(created_at IS NULL, '+', ''), '{DEFAULT_KEY}')"
+    return derive_contents(_without_texts(extracts, versioned)).withColumn("content_key", F.expr(stand_in))
 
 
 def rejected_contents(extracts: Extracts) -> DataFrame:
     """Return the historical rows and the daily changes that `derive_contents` leaves out."""
-    changes = classify_contents(daily_content_delta(extracts), _touched_first_contents(extracts))
+    doubtful = daily_content_delta(extracts).where("title IS NULL OR content_type IS NULL OR updated_at IS NULL")
+    changes = classify_contents(doubtful, _touched_first_contents(extracts))
     return union_all([rejected_first_contents(extracts), _rejected_changes(changes)])
 
 
@@ -168,16 +218,15 @@ def write_first_contents(release: Release, extracts: Extracts) -> None:
     release.replace_all({DIM_CONTENTS: first_load, rejects_of(DIM_CONTENTS): rejected_first_contents(extracts)})
 
 
-def merge_contents(release: Release, delta: DataFrame) -> None:
-    """Stage a delta's change set against the stored dimension and apply it, writing only the versions it touches."""
+def merge_contents(release: Release, delta: DataFrame, object_to: Objection = incomplete) -> None:
+    """Stage a delta's change set against the stored dimension and apply it, writing only the contents it touches."""
     dimension = release.read(DIM_CONTENTS)
-    changes = release.replace(STAGED_CHANGES, classify_contents(delta, dimension.where(CONTENT_HISTORY.is_current)))
+    current = dimension.where(CONTENT_HISTORY.is_current)
+    changes = release.replace(STAGED_CHANGES, classify_contents(delta, current, object_to))
     in_parallel(
         release.spark,
-        [
-            lambda: release.upsert(DIM_CONTENTS, CONTENT_HISTORY.apply(dimension, _applicable(changes))),
-            lambda: release.append(rejects_of(DIM_CONTENTS), _rejected_changes(changes)),
-        ],
+        lambda: release.upsert(DIM_CONTENTS, CONTENT_HISTORY.apply(dimension, _applicable(changes, F.col("reason")))),
+        lambda: release.append(rejects_of(DIM_CONTENTS), _rejected_changes(changes)),
     )
 
 
@@ -204,19 +253,19 @@ def content_change_set(spark: SparkSession, source: str, target: str | None = No
     """Stage what the daily extracts would do to each content: insert, update or same, and of which type."""
     extracts = Extracts.at(spark, source)
     changes = classify_contents(daily_content_delta(extracts), _touched_first_contents(extracts))
-    return Warehouse(spark, target).store(STAGED_CHANGES, changes).select(*CHANGE_SET_COLUMNS)
+    return Warehouse(spark, target).store(STAGED_CHANGES, changes).select(*_CHANGE_SET_COLUMNS)
 
 
 @job
 def content_change_set_null_safe(spark: SparkSession, source: str) -> DataFrame:
     """Classify content changes so that first values and decreases count, which the plain change set misses."""
     extracts = Extracts.at(spark, source)
-    values = {name: F.coalesce(name, old(name)) for name in (*TEXT_COLUMNS, "category")}
-    comparisons = {**dict.fromkeys(values, differs_as_known_text), "duration": differs_with_nulls}
-    values["duration"] = F.coalesce(whole_minutes("duration"), old("duration"))
+    texts = {name: F.coalesce(name, old(name)) for name in (*TEXT_COLUMNS, "category")}
+    values = {**texts, "duration": F.coalesce(whole_minutes("duration"), old("duration"))}
+    comparisons = {**dict.fromkeys(texts, differs_as_known_text), "duration": differs_with_nulls}
+    flags = CONTENT_HISTORY.classification(values.get, old, comparisons)
     paired = CONTENT_HISTORY.pair(daily_content_delta(extracts), _touched_first_contents(extracts))
-    change = {**values, "existing_key": old("content_key"), **CONTENT_HISTORY.classification(values.get, old, comparisons)}
-    return paired.withColumns(change).select(*CHANGE_SET_COLUMNS)
+    return paired.withColumns({**values, "existing_key": old("content_key"), **flags}).select(*_CHANGE_SET_COLUMNS)
 
 
 @job

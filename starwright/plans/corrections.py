@@ -18,36 +18,35 @@ from starwright.model import (
     FACT_CONTENT_CREATION,
     FACT_SUBSCRIPTION_FIRST_SEEN,
     FACTS,
-    NO_EMAIL,
-    NOT_APPLICABLE,
     in_calendar,
 )
-from starwright.operators.constraints import orphan_violations, require_none
-from starwright.operators.lookup import high_water_mark, repoint, with_version_key_or_first
+from starwright.operators.constraints import reference_checks, require
+from starwright.operators.lookup import repoint, with_version_key_or_first
 from starwright.operators.rows import union_all, without_keys_of
-from starwright.plans.accounts import COMPLETE_ACCOUNTS, derive_accounts
-from starwright.plans.facts import CONTENT_CREATION, SUBSCRIPTION_FIRST_SEEN, Star, dated
-from starwright.plans.star import derived_star, working_star
-from starwright.plans.subscriptions import merge_plans, plan_delta, write_first_plans
+from starwright.plans.accounts import COMPLETE_ACCOUNTS
+from starwright.plans.facts import CONTENT_CREATION, SUBSCRIPTION_FIRST_SEEN, dated
+from starwright.plans.star import DerivedStar
+from starwright.plans.subscriptions import merge_plans, real_plans, write_first_plans
 from starwright.sources.extracts import Extracts
+from starwright.sources.tables import Star, Table
 from starwright.sources.warehouse import Release, Warehouse
 
 LATE_CREATIONS = "late_creations"
-KEY_REPAIRS = "default_key_repairs"
+DEFAULT_KEYED_CREATIONS = "default_keyed_creations"
+PLAN_KEY_MAP = "dim_subscriptions_key_map"
 INFERRED_ACCOUNTS = "inferred_accounts"
 
 _TRIPLE = FACT_CONTENT_CREATION.columns
 
 
 def _with_nearest_keys(events: DataFrame, star: Star, origin: DataFrame) -> DataFrame:
-    with_content = with_version_key_or_first(events, star(DIM_CONTENTS), CONTENT_HISTORY, "day", origin, skewed=False)
-    return with_version_key_or_first(with_content, star(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", origin)
+    keyed = with_version_key_or_first(events, star.read(DIM_CONTENTS), CONTENT_HISTORY, "day", origin, skewed=False)
+    return with_version_key_or_first(keyed, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", origin)
 
 
-def _write_findings(release: Release, star: Star, name: str, findings: DataFrame) -> DataFrame:
-    """Write what a correction has found, and beside it the content fact if that isn't stored yet."""
-    missing = {} if release.has(FACT_CONTENT_CREATION) else {FACT_CONTENT_CREATION: star(FACT_CONTENT_CREATION)}
-    release.replace_all({name: findings, **missing})
+def _write_findings(release: Release, name: str, findings: DataFrame, mended: Table, star: Star) -> DataFrame:
+    """Write what a correction has found, and beside it the table to be mended if that isn't stored yet."""
+    release.replace_all({name: findings} if release.has(mended) else {name: findings, mended: star.read(mended)})
     return release.read(name)
 
 
@@ -60,10 +59,9 @@ def late_creations(extracts: Extracts, star: Star) -> DataFrame:
         F.min("extract_date").alias("first_sent"),
         F.max(F.when(F.expr(in_calendar("day")), date_key("day"))).alias("latest_key"),
     )
-    mark = high_water_mark(dated(CONTENT_CREATION.events(extracts, "historical")), "date_key")
-    known = extracts["contents_historical"].select("content_id").distinct()
-    late = dated(contents).where(F.col("latest_key") <= mark).join(known, "content_id", "left_anti")
-    return _with_nearest_keys(late, star, daily).selectExpr("content_id", *_TRIPLE, "datediff(first_sent, day) AS days_late")
+    dropped = dated(contents).where(F.col("latest_key") <= CONTENT_CREATION.historical_mark(extracts))
+    late = _with_nearest_keys(without_keys_of(dropped, extracts["contents_historical"], ["content_id"]), star, daily)
+    return late.selectExpr("content_id", *_TRIPLE, "datediff(first_sent, day) AS days_late")
 
 
 def default_keyed_creations(extracts: Extracts, star: Star) -> DataFrame:
@@ -81,33 +79,36 @@ def default_keyed_creations(extracts: Extracts, star: Star) -> DataFrame:
     )
 
 
-def merge_plans_and_rekey(release: Release, delta: DataFrame) -> DataFrame:
+def merge_plans_and_rekey(release: Release, daily: DataFrame) -> DataFrame:
     """Overwrite the stored plans, repoint every stored fact to their new keys, and return the map of keys."""
-    before = release.read(DIM_SUBSCRIPTIONS)
-    merge_plans(release, delta)
-    after = release.read(DIM_SUBSCRIPTIONS)
 
     def keys(dimension: DataFrame, name: str) -> DataFrame:
-        return dimension.where(f"subscription_key <> '{DEFAULT_KEY}'").selectExpr("subscription_id", f"subscription_key AS {name}")
+        return real_plans(dimension).selectExpr("subscription_id", f"subscription_key AS {name}")
 
-    key_map = keys(before, "old_key").join(keys(after, "new_key"), "subscription_id")
+    before = keys(release.read(DIM_SUBSCRIPTIONS), "old_key")
+    after = keys(merge_plans(release, daily), "new_key")
+    compared = before.join(after, "subscription_id").withColumn("key_changed", F.expr("old_key <> new_key"))
+    key_map = release.replace(PLAN_KEY_MAP, compared)
+    any_changed = not key_map.where("key_changed").isEmpty()
     for fact in FACTS:
         if DIM_SUBSCRIPTIONS in fact.references and release.has(fact):
-            repointed = release.replace(fact, repoint(release.read(fact), "subscription_key", key_map))
-            require_none(fact, orphan_violations(repointed, DIM_SUBSCRIPTIONS, after))
+            if any_changed:
+                release.replace(fact, repoint(release.read(fact), "subscription_key", key_map), keep_notes=True)
+            require(fact, reference_checks(release.read(fact), [DIM_SUBSCRIPTIONS], release))
     return key_map
 
 
 def unknown_accounts(extracts: Extracts) -> DataFrame:
     """Return the accounts that contents or plan starts name, but of which no complete row has come."""
 
-    def mentions(rows: DataFrame, thing: str, day: str, counted_as: str) -> DataFrame:
-        return rows.groupBy("account_id").agg(F.expr(f"min({day}) AS first_seen"), F.count_distinct(thing).alias(counted_as))
+    def mentions(entity: str, day: str, counted: str, name: str) -> DataFrame:
+        by_account = extracts.pooled(entity).groupBy("account_id")
+        return by_account.agg(F.expr(f"min({day}) AS first_seen"), F.count_distinct(counted).alias(name))
 
     named = union_all(
         [
-            mentions(extracts.pooled("contents"), "content_id", "DATE(created_at)", "contents"),
-            mentions(extracts.pooled("accounts_subscription"), "subscription_id", "start_date", "plans"),
+            mentions("contents", "DATE(created_at)", "content_id", "contents"),
+            mentions("accounts_subscription", "start_date", "subscription_id", "plans"),
             COMPLETE_ACCOUNTS.accepted(extracts.pooled("accounts")).selectExpr("account_id", "true AS is_known"),
         ]
     )
@@ -117,8 +118,9 @@ def unknown_accounts(extracts: Extracts) -> DataFrame:
         F.expr("coalesce(sum(plans), 0) AS plans"),
         F.expr("count(is_known) AS account_rows"),
     )
-    key = hash_key(F.lit("inferred account "), "account_id").alias("account_key")
-    return accounts.where("account_id IS NOT NULL AND account_rows = 0").select("account_id", key, "first_seen", "contents", "plans")
+    unknown = accounts.where("account_id IS NOT NULL AND account_rows = 0")
+    key = hash_key(F.lit("inferred account "), "account_id")
+    return unknown.select("account_id", key.alias("account_key"), "first_seen", "contents", "plans")
 
 
 @job
@@ -129,10 +131,10 @@ def fact_content_late_backfill(spark: SparkSession, source: str, target: str | N
     """
     extracts = Extracts.at(spark, source)
     with Warehouse(spark, target).release() as release:
-        star = working_star(release, extracts, FACT_CONTENT_CREATION)
-        late = _write_findings(release, star, LATE_CREATIONS, late_creations(extracts, star))
-        triples = late.select(*_TRIPLE).distinct()
-        release.append(FACT_CONTENT_CREATION, without_keys_of(triples, release.read(FACT_CONTENT_CREATION), _TRIPLE))
+        star = DerivedStar(extracts, release.base).pin(DIM_CONTENTS, DIM_ACCOUNTS)
+        late = _write_findings(release, LATE_CREATIONS, late_creations(extracts, star), FACT_CONTENT_CREATION, star)
+        lacking = without_keys_of(late.select(*_TRIPLE).distinct(), release.read(FACT_CONTENT_CREATION), _TRIPLE)
+        release.append(FACT_CONTENT_CREATION, lacking)
     return late
 
 
@@ -141,15 +143,16 @@ def fact_default_key_repair(spark: SparkSession, source: str, target: str | None
     """Repoint content facts from the default member to the first version they predate, and return the repairs."""
     extracts = Extracts.at(spark, source)
     with Warehouse(spark, target).release() as release:
-        star = working_star(release, extracts, FACT_CONTENT_CREATION)
-        creations = _write_findings(release, star, KEY_REPAIRS, default_keyed_creations(extracts, star))
+        star = DerivedStar(extracts, release.base).pin(DIM_CONTENTS, DIM_ACCOUNTS)
+        findings = default_keyed_creations(extracts, star)
+        creations = _write_findings(release, DEFAULT_KEYED_CREATIONS, findings, FACT_CONTENT_CREATION, star)
         old_triples, new_triples = (
-            creations.select(f"{age}_content_key", f"{age}_account_key", "date_key").toDF(*_TRIPLE).distinct()
+            creations.select(f"{age}_content_key", f"{age}_account_key", "date_key").toDF(*_TRIPLE)
             for age in ("old", "new")
         )
         # Several contents can share a default-keyed triple, so it comes back if any of them still needs it.
         others = without_keys_of(release.read(FACT_CONTENT_CREATION), old_triples.union(new_triples), _TRIPLE)
-        release.replace(FACT_CONTENT_CREATION, others.union(new_triples))
+        release.replace(FACT_CONTENT_CREATION, others.union(new_triples.distinct()), keep_notes=True)
     return creations.where("old_content_key <> new_content_key OR old_account_key <> new_account_key")
 
 
@@ -157,31 +160,29 @@ def fact_default_key_repair(spark: SparkSession, source: str, target: str | None
 def fact_subscription_rekey(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the plan delta and repoint the stored facts in one release, returning each plan's keys and fact rows."""
     extracts = Extracts.at(spark, source)
-    plan_lists = extracts["subscription_extracts"]
     warehouse = Warehouse(spark, target)
     with warehouse.release() as release:
-        if not (release.has(DIM_SUBSCRIPTIONS) and release.has(FACT_SUBSCRIPTION_FIRST_SEEN)):
-            write_first_plans(release, plan_lists)
-            star = derived_star(extracts, {DIM_SUBSCRIPTIONS: release.read(DIM_SUBSCRIPTIONS)})
-            release.replace(FACT_SUBSCRIPTION_FIRST_SEEN, SUBSCRIPTION_FIRST_SEEN.historical(extracts, star))
+        if not release.has(DIM_SUBSCRIPTIONS):
+            write_first_plans(release, extracts)
+        if not release.has(FACT_SUBSCRIPTION_FIRST_SEEN):
+            starts = SUBSCRIPTION_FIRST_SEEN.historical(extracts, DerivedStar(extracts, release))
+            release.replace(FACT_SUBSCRIPTION_FIRST_SEEN, starts)
     with warehouse.release() as release:
-        key_map = merge_plans_and_rekey(release, plan_delta(plan_lists))
+        key_map = merge_plans_and_rekey(release, extracts["subscriptions_daily"])
     counts = release.read(FACT_SUBSCRIPTION_FIRST_SEEN).groupBy(F.col("subscription_key").alias("new_key")).count()
-    return key_map.join(counts, "new_key", "left").selectExpr(
-        "subscription_id", "old_key", "new_key", "old_key <> new_key AS key_changed", "coalesce(count, 0) AS fact_rows"
-    )
+    return key_map.join(counts, "new_key", "left").selectExpr(*key_map.columns, "coalesce(count, 0) AS fact_rows")
 
 
 @job
 def inferred_account_members(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Give accounts that are named before they arrive a placeholder in the dimension, and return them."""
+    """Give accounts that are named before they arrive a placeholder in the dimension, and return them.
+
+    A placeholder has its own key and id, and the default member's other values until a merge versions it.
+    """
     extracts = Extracts.at(spark, source)
     with Warehouse(spark, target).release() as release:
-        missing = {} if release.has(DIM_ACCOUNTS) else {DIM_ACCOUNTS: derive_accounts(extracts)}
-        release.replace_all({INFERRED_ACCOUNTS: unknown_accounts(extracts), **missing})
-        inferred = release.read(INFERRED_ACCOUNTS)
-        placeholders = without_keys_of(inferred, release.read(DIM_ACCOUNTS), ["account_id"]).withColumns(
-            {"account_name": F.lit(NOT_APPLICABLE), "email": F.lit(NO_EMAIL), "created_at": F.lit(None), "updated_at": F.lit(None)}
-        )
-        release.append(DIM_ACCOUNTS, ACCOUNT_HISTORY.first_versions(placeholders))
+        star = DerivedStar(extracts)
+        inferred = _write_findings(release, INFERRED_ACCOUNTS, unknown_accounts(extracts), DIM_ACCOUNTS, star)
+        lacking = without_keys_of(inferred, release.read(DIM_ACCOUNTS), ["account_id"])
+        release.append(DIM_ACCOUNTS, DIM_ACCOUNTS.filled_from_default(lacking))
     return inferred

@@ -3,7 +3,6 @@
 Run them against a new storage system before trusting it with a warehouse.
 """
 
-from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +38,8 @@ class StoppingWarehouse(Warehouse):
 class _HalfMergedRelease(Release):
     """A release whose writer stops after writing a merge's closed versions, and before its new ones."""
 
-    def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        super().upsert(table, rows.where("NOT is_current"), by)
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        super().upsert(table, rows.where("NOT is_current"))
         raise DrillStop(f"stopped inside the merge of {table.name}")
 
 

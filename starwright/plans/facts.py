@@ -1,9 +1,8 @@
 """The three facts. Each row is a triple of dimension keys, resolved as of the day on which it happened."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
@@ -20,17 +19,14 @@ from starwright.model import (
     in_calendar,
     rejects_of,
 )
-from starwright.operators.constraints import reference_violations, require_none
-from starwright.operators.lookup import above_high_water, with_member_key, with_version_key
+from starwright.operators.constraints import reference_checks, require
+from starwright.operators.lookup import above_high_water, high_water_mark, with_member_key, with_version_key
 from starwright.operators.rows import union_all
 from starwright.operators.screening import Screen
 from starwright.sources.extracts import LOADS, Extracts
-from starwright.sources.tables import Table
+from starwright.sources.tables import Star, Table
 from starwright.sources.warehouse import Release
 
-# Gives the rows of a table of the star, be they published, staged or derived from the extracts.
-Star = Callable[[Table], DataFrame]
-
 ON_THE_CALENDAR = Screen({"missing_date": "day IS NOT NULL", "outside_calendar": in_calendar("day")})
 
 
@@ -64,9 +60,13 @@ class FactLoad(ABC):
         """Return the rows that dated daily events add to the loaded ones."""
         return self.triples(above_high_water(daily, loaded, "date_key"), star)
 
+    def historical_mark(self, extracts: Extracts) -> Column:
+        """Return the high-water mark that the historical load leaves, which is known before any key is."""
+        return high_water_mark(dated(self.events(extracts, "historical")), "date_key")
+
     def loaded_events(self, extracts: Extracts) -> DataFrame:
-        """Return the dated events that pass the high-water mark, which is known before any key is."""
-        historical, daily = dated(self.events(extracts, "historical")), dated(self.events(extracts, "daily"))
+        """Return the dated events of both loads that pass the high-water mark."""
+        historical, daily = (dated(self.events(extracts, load)) for load in LOADS)
         return historical.unionByName(above_high_water(daily, historical, "date_key"))
 
     def derive(self, extracts: Extracts, star: Star) -> DataFrame:
@@ -76,15 +76,17 @@ class FactLoad(ABC):
     def rejected(self, extracts: Extracts) -> DataFrame:
         return ON_THE_CALENDAR.rejected(union_all(self.events(extracts, load) for load in LOADS))
 
-    def append_daily(self, release: Release, extracts: Extracts, star: Star) -> None:
-        """Append the daily events that the stored fact still wants; doing so again adds nothing."""
-        release.append(self.table, self.additions(dated(self.events(extracts, "daily")), release.read(self.table), star))
+    def append_daily(self, release: Release, extracts: Extracts, star: Star) -> DataFrame:
+        """Append the daily events that the stored fact still wants, and return them; a second time there are none."""
+        daily = dated(self.events(extracts, "daily"))
+        return release.append(self.table, self.additions(daily, release.read(self.table), star))
 
     def write(self, release: Release, extracts: Extracts, star: Star) -> None:
         """Write the historical load and the rejected rows, append the daily load, and validate all keys."""
-        release.replace_all({self.table: self.historical(extracts, star), rejects_of(self.table): self.rejected(extracts)})
+        historical = self.historical(extracts, star)
+        release.replace_all({self.table: historical, rejects_of(self.table): self.rejected(extracts)})
         self.append_daily(release, extracts, star)
-        require_none(self.table, reference_violations(self.table, release.read(self.table), star))
+        require(self.table, reference_checks(release.read(self.table), self.table.references, star))
 
 
 class ContentCreation(FactLoad):
@@ -98,8 +100,8 @@ class ContentCreation(FactLoad):
     def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
         # Without its copies a content has at most one row per extract, so only accounts can be hot.
         creations = events.select("content_id", "account_id", "day", "date_key").distinct()
-        with_content = with_version_key(creations, star(DIM_CONTENTS), CONTENT_HISTORY, "day", events, skewed=False)
-        return with_version_key(with_content, star(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", events)
+        with_content = with_version_key(creations, star.read(DIM_CONTENTS), CONTENT_HISTORY, "day", events, skewed=False)
+        return with_version_key(with_content, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", events)
 
 
 def creation_events(contents: DataFrame) -> DataFrame:
@@ -116,8 +118,8 @@ class _PlanStarts(FactLoad):
 
     def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
         starts = events.select("account_id", "subscription_id", "start_date", "date_key").distinct()
-        with_plan = with_member_key(starts, star(DIM_SUBSCRIPTIONS), "subscription_id", "subscription_key", events)
-        return with_version_key(with_plan, star(DIM_ACCOUNTS), ACCOUNT_HISTORY, "start_date", events)
+        with_plan = with_member_key(starts, star.read(DIM_SUBSCRIPTIONS), "subscription_id", "subscription_key", events)
+        return with_version_key(with_plan, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "start_date", events)
 
 
 class SubscriptionSnapshot(_PlanStarts):

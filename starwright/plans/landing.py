@@ -5,47 +5,50 @@ For these jobs, `source` is the landing folder. Its files are only ever read.
 
 import hashlib
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from starwright.functions.encodings import UTF8_MARK
+from starwright.functions.encodings import UTF8_MARK, count_replacements
 from starwright.jobs import job
 from starwright.model import DIM_ACCOUNTS
-from starwright.operators.rows import keep_last
+from starwright.operators.rows import keep_last, without_keys_of
 from starwright.plans.accounts import ACCOUNT_COLUMNS, derive_accounts, merge_accounts
 from starwright.session import in_parallel
 from starwright.sources.csv_files import decoded, delivered_files, table_name, written_to
-from starwright.sources.csv_records import split_records, typed_rows, with_reason
-from starwright.sources.extracts import DELIVERED_COLUMNS, Extracts
+from starwright.sources.csv_inference import INFERRED_TYPES, infer_column_types, records_by_guess
+from starwright.sources.csv_records import declared_types, rejection_reason, split_records, typed_rows, uneven_reason
+from starwright.sources.extracts import DELIVERED_COLUMNS, Extracts, base_table
 from starwright.sources.folders import materialize
 from starwright.sources.tables import Table, required
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import Release, Warehouse
 
 logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+CONVERSIONS = "csv_conversions"
+LANDED_ACCOUNTS = "landed_accounts"
+REJECTED_ACCOUNT_RECORDS = "landed_accounts_rejects"
+
 _FILE_PATH = required("file_path", StringType(), "The file's path inside the landing folder")
 
-# These names hold a slash, which no file's table name can.
-CONVERSIONS = "landing/conversions"
-LANDED_ACCOUNTS = "landing/account_delta"
-REJECTED_ACCOUNT_RECORDS = "landing/rejected_account_records"
 QUARANTINE = Table(
-    "landing/quarantine",
+    "csv_quarantine",
     (
         _FILE_PATH,
-        required("reason", StringType(), "field_count, bad_value or missing_id"),
+        required("reason", StringType(), "Why the record can't be loaded, such as field_count or bad_value"),
         required("record", StringType(), "The record's text as it was delivered"),
     ),
     key=(),
 )
+
 LOAD_LOG = Table(
-    "landing/load_log",
+    "csv_load_log",
     (
         _FILE_PATH,
         required("table_name", StringType(), "The base table that the file belongs to"),
@@ -55,61 +58,93 @@ LOAD_LOG = Table(
     key=("file_path",),
 )
 
+# The SQL type of each column, by base table.
+TableTypes = dict[str, dict[str, str]]
+
 
-def screened_records(files: DataFrame) -> DataFrame:
+def screened_records(files: DataFrame, required_columns: Sequence[str] = ()) -> DataFrame:
     """Return the records of the CSV files, each with the `reason` it is rejected for, if any."""
-    return with_reason(split_records(decoded(files).select("file_path", "text")))
+    records = split_records(decoded(files).select("file_path", "text"))
+    return records.withColumn("reason", rejection_reason(required_columns))
 
 
-def _base_table_columns(records: DataFrame) -> dict[str, list[str]]:
-    """Return each table's columns: those declared for it, then any others that its files' headers name."""
-    headers = records.select("table_name", "header").distinct()
-    named = headers.select("table_name", F.posexplode_outer("header").alias("position", "name"))
+def _declared_table_types(records: DataFrame) -> TableTypes:
+    """Give each table the columns declared for it, and then any others that its files' headers name."""
+    named = records.selectExpr("table_name", "posexplode_outer(header) AS (position, name)")
     found = named.groupBy("table_name", "name").agg(F.min("position").alias("position")).collect()
     columns = {row.table_name: list(DELIVERED_COLUMNS.get(row.table_name, ())) for row in found}
-    for row in sorted((row for row in found if row.name is not None), key=lambda row: (row.position, row.name)):
-        if row.name not in columns[row.table_name]:
-            columns[row.table_name].append(row.name)
-    return columns
+    for _, name, table in sorted((row.position, row.name, row.table_name) for row in found if row.name is not None):
+        columns[table].append(name)
+    return {table: declared_types(names) for table, names in columns.items()}
+
+
+def _inferred_table_types(records: DataFrame) -> TableTypes:
+    """Give each column the type that its values in all the table's files fit; its name decides only without any."""
+    types = _declared_table_types(records)
+    for row in infer_column_types(records, ["table_name", "column_name"]).where("filled_values > 0").collect():
+        types[row.table_name][row.column_name] = INFERRED_TYPES[row.inferred_type]
+    return types
 
 
-def load_files(files: DataFrame, write: Callable[[Table | str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
-    """Write the files' base tables, quarantine and load log, and return the rows written to each base table.
+def load_records(
+    screened: DataFrame,
+    write: Callable[[Table | str, DataFrame], DataFrame],
+    table_types: Callable[[DataFrame], TableTypes] = _declared_table_types,
+) -> dict[str, DataFrame]:
+    """Write base tables, quarantine and load log, and return the rows written to each base table.
 
-    `write` is a release's `replace` or `append`. Files are parsed once, and shelved by where their records
-    go, so that each table reads only its own.
+    `write` is a release's `replace` or `append`. Records are parsed once, and shelved by where they go, so
+    that each table reads only its own. Only the names and types of columns are collected.
     """
-    named = screened_records(files).withColumn("table_name", table_name())
-    shelved = named.selectExpr(
-        "file_path",
-        "table_name",
-        "header",
-        "fields",
-        "reason",
-        "IF(reason IS NULL, NULL, record) AS record",
-        "IF(reason IS NULL, md5(table_name), 'rejected') AS shelf",
+    shelved = screened.withColumn("table_name", table_name()).withColumns(
+        {
+            "record": F.expr("IF(reason IS NULL, NULL, record)"),
+            "shelf": F.expr("IF(reason IS NULL, md5(table_name), 'rejected')"),
+        }
     )
     records = materialize(shelved, "records", partition_by="shelf")
     log = records.groupBy("file_path", "table_name").agg(
         F.expr("count(fields) - count(reason) AS rows_loaded"), F.expr("count(reason) AS rows_rejected")
     )
 
-    def write_base_table(name: str, columns: list[str]) -> DataFrame:
+    def write_base_table(name: str, types: dict[str, str]) -> DataFrame:
         own = records.where(F.col("shelf") == hashlib.md5(name.encode()).hexdigest())
-        return write(name, typed_rows(own, columns))
+        return write(base_table(name), typed_rows(own, types))
+
+    tables = table_types(records)
+    *written, _, _ = in_parallel(
+        screened.sparkSession,
+        *(partial(write_base_table, name, types) for name, types in tables.items()),
+        partial(write, QUARANTINE, records.where("shelf = 'rejected'")),
+        partial(write, LOAD_LOG, log),
+    )
+    return dict(zip(tables, written, strict=True))
+
+
+def append_new_files(release: Release, files: DataFrame) -> dict[str, DataFrame]:
+    """Append the files whose paths the load log doesn't have, and return the rows added to each base table."""
+    release.declare(LOAD_LOG)
+    new_files = without_keys_of(files, release.read(LOAD_LOG), ["file_path"])
+    return load_records(screened_records(new_files), release.append)
+
 
-    tables = _base_table_columns(records)
-    steps = [partial(write_base_table, name, columns) for name, columns in tables.items()]
-    steps += [partial(write, QUARANTINE, records.where("shelf = 'rejected'")), partial(write, LOAD_LOG, log)]
-    return dict(zip(tables, in_parallel(files.sparkSession, steps)))
+def _replace_base_tables(
+    warehouse: Warehouse, screened: DataFrame, table_types: Callable[[DataFrame], TableTypes]
+) -> DataFrame:
+    """Publish the records as whole base tables, log the first rows of each, and count files and records."""
 
+    def log_first_rows(name: str, rows: DataFrame) -> None:
+        logger.info("first rows of %s:%s", name, "".join(f"\n  {row.asDict()}" for row in rows.take(PREVIEW_ROWS)))
 
-def _log_first_rows(name: str, rows: DataFrame) -> None:
-    logger.info("first rows of %s:%s", name, "".join(f"\n  {row.asDict()}" for row in rows.take(PREVIEW_ROWS)))
+    with warehouse.release() as release:
+        tables = load_records(screened, release.replace, table_types)
+    in_parallel(warehouse.spark, *(partial(log_first_rows, name, rows) for name, rows in tables.items()))
+    sums = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected"))
+    return release.read(LOAD_LOG).groupBy("table_name").agg(F.count("*").alias("files"), *sums)
 
 
 def _files_of(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return delivered_files(spark, source).where(F.col("file_path").endswith(f"{table}.csv") & (table_name() == table))
+    return delivered_files(spark, source).where(table_name() == table)
 
 
 @job
@@ -118,17 +153,18 @@ def csv_reencode_utf8(spark: SparkSession, source: str, target: str | None = Non
 
     The copies keep their relative paths in a new folder, which is published as the list's note `folder`.
     """
+    text = F.col("text")
     texts = decoded(delivered_files(spark, source))
-    converted = texts.withColumn("file_bytes", F.concat(F.lit(UTF8_MARK), F.col("text").cast("binary"))).selectExpr(
+    converted = texts.withColumn("file_bytes", F.concat(F.lit(UTF8_MARK), text.cast("binary"))).select(
         "file_path",
         "source_encoding",
-        "(octet_length(text) - octet_length(replace(text, '�'))) div octet_length('�') AS replacement_chars",
-        "BIGINT(length(file_bytes)) AS utf8_size",
-        "md5(file_bytes) AS utf8_md5",
+        count_replacements(text).alias("replacement_chars"),
+        F.length("file_bytes").cast("bigint").alias("utf8_size"),
+        F.md5("file_bytes").alias("utf8_md5"),
         "file_bytes",
     )
     with Warehouse(spark, target).release() as release:
-        folder = release.root / release.new_folder("utf8_files")
+        folder = release.root / f"utf8_files/{uuid.uuid4().hex}"
         conversions = release.replace(CONVERSIONS, written_to(converted, folder))
         release.note(CONVERSIONS, folder=folder)
     logger.info("the converted files are in %s", folder)
@@ -137,28 +173,37 @@ def csv_reencode_utf8(spark: SparkSession, source: str, target: str | None = Non
 
 @job
 def csv_folder_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load all CSV files into one typed base table per file name, and count files and records per table."""
-    with Warehouse(spark, target).release() as release:
-        tables = load_files(delivered_files(spark, source), release.replace)
-    in_parallel(spark, [partial(_log_first_rows, name, rows) for name, rows in tables.items()])
-    return (
-        release.read(LOAD_LOG)
-        .groupBy("table_name")
-        .agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected")))
-    )
+    """Load all CSV files into one typed base table per file name, and count files and records per table.
+
+    The target can then serve as the `source` of the other jobs.
+    """
+    records = screened_records(delivered_files(spark, source))
+    return _replace_base_tables(Warehouse(spark, target), records, _declared_table_types)
+
+
+@job
+def csv_inferred_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load CSV files from unknown senders, detecting each one's dialect and inferring each table's column types.
+
+    Types widen to fit every value, so only records with a wrong number of fields are rejected.
+    """
+    records = records_by_guess(delivered_files(spark, source)).withColumn("reason", uneven_reason())
+    return _replace_base_tables(Warehouse(spark, target), records, _inferred_table_types)
 
 
 @job
 def csv_contents_read(spark: SparkSession, source: str) -> DataFrame:
     """Read the delivered content files into typed rows, whatever each file's encoding and column order."""
-    return typed_rows(screened_records(_files_of(spark, source, "contents_daily")), DELIVERED_COLUMNS["contents_daily"])
+    records = screened_records(_files_of(spark, source, "contents_daily"))
+    return typed_rows(records, declared_types(DELIVERED_COLUMNS["contents_daily"]))
 
 
 @job
 def csv_rejected_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine the records that can't be loaded, and count them by file and reason for their senders."""
     rejected = screened_records(delivered_files(spark, source)).where("reason IS NOT NULL")
-    return Warehouse(spark, target).store(QUARANTINE, rejected).groupBy("file_path", "reason").agg(F.count("*").alias("records"))
+    quarantined = Warehouse(spark, target).store(QUARANTINE, rejected)
+    return quarantined.groupBy("file_path", "reason").agg(F.count("*").alias("records"))
 
 
 @job
@@ -168,12 +213,11 @@ def landing_accounts_merge(spark: SparkSession, source: str, target: str | None
     Records no later than the current version change nothing, so the same files can be merged again. If the
     target has no dimension yet, it is first loaded from extracts in `source`.
     """
-    records = split_records(decoded(_files_of(spark, source, "accounts_daily")).select("file_path", "text"))
-    screened = with_reason(records, required=ACCOUNT_COLUMNS)
+    records = screened_records(_files_of(spark, source, "accounts_daily"), ACCOUNT_COLUMNS)
     latest = F.struct("updated_at", "account_name", "email", "created_at")
     staged = {
-        LANDED_ACCOUNTS: keep_last(typed_rows(screened, ACCOUNT_COLUMNS), ["account_id"], latest),
-        REJECTED_ACCOUNT_RECORDS: QUARANTINE.conform(screened.where("reason IS NOT NULL")),
+        LANDED_ACCOUNTS: keep_last(typed_rows(records, declared_types(ACCOUNT_COLUMNS)), ["account_id"], latest),
+        REJECTED_ACCOUNT_RECORDS: QUARANTINE.conform(records.where("reason IS NOT NULL")),
     }
     with Warehouse(spark, target).release() as release:
         if not release.has(DIM_ACCOUNTS):

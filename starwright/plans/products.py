@@ -55,7 +55,7 @@ def merge_products(warehouse: Warehouse, staging_schema: str, warehouse_schema:
         last_key = dimension.selectExpr("coalesce(max(product_key), 0)").scalar()
         numbered = number_rows(changes.where(adds_version()), "product_id", "serial")
         added = PRODUCT_HISTORY.added(numbered.withColumn("product_key", last_key + F.col("serial")))
-        release.replace(DIM_PRODUCTS, PRODUCT_HISTORY.revised(dimension, changes, keep_untouched=True).unionByName(added))
+        release.replace(DIM_PRODUCTS, PRODUCT_HISTORY.revised(dimension, changes, keep_others=True).unionByName(added))
     catalog.expose(warehouse, warehouse_schema, DIM_PRODUCTS)
 
 

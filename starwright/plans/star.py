@@ -1,125 +1,103 @@
 """The whole star, as published in a warehouse or derived from the extracts, and the jobs that load one fact."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.jobs import job
-from starwright.model import (
-    CALENDAR_END,
-    CALENDAR_START,
-    DIM_ACCOUNTS,
-    DIM_CALENDAR,
-    DIM_CONTENTS,
-    DIM_SUBSCRIPTIONS,
-    LOAD_ORDER,
-)
+from starwright.model import CALENDAR_END, CALENDAR_START, DIM_ACCOUNTS, DIM_CALENDAR, DIM_CONTENTS, DIM_SUBSCRIPTIONS
 from starwright.operators.calendar import calendar
-from starwright.plans.accounts import derive_accounts, first_accounts
-from starwright.plans.contents import derive_contents, first_contents
+from starwright.plans.accounts import derive_accounts
+from starwright.plans.contents import content_outline, derive_contents
 from starwright.plans.facts import (
     CONTENT_CREATION,
     FACT_LOADS,
     SUBSCRIPTION_FIRST_SEEN,
     SUBSCRIPTION_SNAPSHOT,
     FactLoad,
-    Star,
 )
-from starwright.plans.subscriptions import derive_subscriptions, first_plans
+from starwright.plans.subscriptions import derive_subscriptions
 from starwright.session import in_parallel
 from starwright.sources.extracts import Extracts
 from starwright.sources.folders import materialize
 from starwright.sources.tables import Table
 from starwright.sources.warehouse import Snapshot, Warehouse
 
-_DERIVE_DIMENSION = {
-    DIM_SUBSCRIPTIONS: derive_subscriptions,
-    DIM_ACCOUNTS: derive_accounts,
-    DIM_CONTENTS: derive_contents,
-    DIM_CALENDAR: lambda extracts: calendar(extracts.spark, CALENDAR_START, CALENDAR_END),
-}
-
-_LOOKUP_COLUMNS = (
-    "subscription_key",
-    "subscription_id",
-    "account_key",
-    "account_id",
-    "content_key",
-    "content_id",
-    "valid_from",
-    "valid_to",
-)
-
-
-def derived_star(extracts: Extracts, given: Mapping[Table, DataFrame] | None = None) -> Star:
-    """Return the star that a build would store, as unevaluated plans over the extracts and the `given` tables."""
-    tables = dict(given or {})
-
-    def star(table: Table) -> DataFrame:
-        if table not in tables:
-            is_fact = table in FACT_LOADS
-            tables[table] = FACT_LOADS[table].derive(extracts, star) if is_fact else _DERIVE_DIMENSION[table](extracts)
-        return tables[table]
-
-    return star
-
-
-def first_load_star(extracts: Extracts) -> Star:
-    """Return the star as it is before any daily extract."""
-    first_loads = {
-        DIM_SUBSCRIPTIONS: first_plans(extracts["subscription_extracts"]),
-        DIM_ACCOUNTS: first_accounts(extracts["accounts_historical"]),
-        DIM_CONTENTS: first_contents(extracts),
-    }
-    dimensions = {table: table.with_default_member(rows) for table, rows in first_loads.items()}
-    return derived_star(extracts.historical_only(), dimensions)
-
+# What a fact needs of a dimension to find its keys.
+_LOOKUP_COLUMN_ENDINGS = ("_key", "_id", "valid_from", "valid_to")
 
-def published_tables(published: Snapshot) -> dict[Table, DataFrame]:
-    """Return those tables of the star that a warehouse has."""
-    return {table: published.read(table) for table in LOAD_ORDER if published.has(table)}
 
+class DerivedStar:
+    """Gives each table of the star: as `published` if it is, and otherwise as a build would make it.
 
-def without_descriptions(extracts: Extracts) -> Extracts:
-    """Return the extracts with all content descriptions null, for work that shows neither them nor content keys.
-
-    Descriptions are most of the bytes, yet decide only the values of content keys. Which versions and
-    facts exist doesn't depend on them.
+    Keys are hashes of the source rows, so published and derived tables fit together.
     """
-    no_text = F.lit(None).cast("string")
-    return extracts.altered(lambda name, rows: rows.withColumn("description", no_text) if name.startswith("contents_") else rows)
-
-
-def reporting_star(spark: SparkSession, source: str, target: str | None) -> Star:
-    """Return the star published in `target`; without a target, one derived `without_descriptions`."""
-    if target:
-        return Warehouse(spark, target).snapshot().read
-    return derived_star(without_descriptions(Extracts.at(spark, source)))
-
-
-def working_star(published: Snapshot, extracts: Extracts, fact: Table, attributes: Collection[str] = ()) -> Star:
-    """Return the star for a job that loads or mends a fact: tables as published, or else as derived.
 
-    Keys are hashes, so a fact that is loaded before its dimensions still fits them. As the job reads the
-    fact's dimensions several times, derived ones are written to scratch space first, cut down to their
-    keys, their validity and the given attributes.
-    """
-
-    def write_dimension(table: Table) -> DataFrame:
-        columns = [name for name in table.columns if name in _LOOKUP_COLUMNS or name in attributes]
-        return materialize(_DERIVE_DIMENSION[table](extracts).select(*columns), table.name)
-
-    missing = [table for table in fact.references if table is not DIM_CALENDAR and not published.has(table)]
-    given = dict(zip(missing, in_parallel(extracts.spark, [partial(write_dimension, table) for table in missing])))
-    return derived_star(extracts, {**given, **published_tables(published)})
+    def __init__(
+        self,
+        extracts: Extracts,
+        published: Snapshot | None = None,
+        contents: Callable[[Extracts], DataFrame] = derive_contents,
+    ):
+        self._extracts = extracts
+        self._published = published
+        self._dimensions = {
+            DIM_SUBSCRIPTIONS: derive_subscriptions,
+            DIM_ACCOUNTS: derive_accounts,
+            DIM_CONTENTS: contents,
+            DIM_CALENDAR: lambda _: calendar(extracts.spark, CALENDAR_START, CALENDAR_END),
+        }
+        self._tables: dict[Table, DataFrame] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        if table not in self._tables:
+            self._tables[table] = self._published.read(table) if self._is_published(table) else self._derive(table)
+        return self._tables[table]
+
+    def pin(self, *tables: Table, attributes: Collection[str] = ()) -> "DerivedStar":
+        """Compute derived tables that a job reads many times just once, by writing them to scratch space.
+
+        They are cut down to their keys, ids and validity, and the given attributes.
+        """
+
+        def write(table: Table) -> None:
+            columns = [name for name in table.columns if name.endswith(_LOOKUP_COLUMN_ENDINGS) or name in attributes]
+            self._tables[table] = materialize(self.read(table).select(*columns), table.name)
+
+        derived = [table for table in tables if not self._is_published(table)]
+        in_parallel(self._extracts.spark, *(partial(write, table) for table in derived))
+        return self
+
+    def first_load(self) -> "DerivedStar":
+        """Return the star as it was before any daily extract."""
+        return DerivedStar(self._extracts.historical_only(), contents=self._dimensions[DIM_CONTENTS])
+
+    def _is_published(self, table: Table) -> bool:
+        return self._published is not None and self._published.has(table)
+
+    def _derive(self, table: Table) -> DataFrame:
+        if table in FACT_LOADS:
+            return FACT_LOADS[table].derive(self._extracts, self)
+        return self._dimensions[table](self._extracts)
+
+
+def reporting_star(spark: SparkSession, source: str, target: str | None, content_versions: bool = False) -> DerivedStar:
+    """Return the star for a report: the one in `target`, or else one derived with a `content_outline`."""
+    extracts = Extracts.at(spark, source)
+    if not target:
+        return DerivedStar(extracts, contents=partial(content_outline, versioned=content_versions))
+    published = Warehouse(spark, target).snapshot()
+    if not published.tables:
+        raise LookupError(f"nothing is published in {target}")
+    return DerivedStar(extracts, published)
 
 
 def _load_fact(fact: FactLoad, spark: SparkSession, source: str, target: str | None) -> DataFrame:
     extracts = Extracts.at(spark, source)
+    looked_up = [dimension for dimension in fact.table.references if dimension is not DIM_CALENDAR]
     with Warehouse(spark, target).release() as release:
-        fact.write(release, extracts, working_star(release, extracts, fact.table))
+        fact.write(release, extracts, DerivedStar(extracts, release.base).pin(*looked_up))
     return release.read(fact.table)
 
 

@@ -1,7 +1,6 @@
 """The plan dimension, which keeps no history: a changed plan is overwritten and gets a new key (type 1)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.functions.keys import DEFAULT_KEY, hash_key
 from starwright.jobs import job
@@ -20,45 +19,40 @@ def _keyed(plans: DataFrame) -> DataFrame:
     return plans.select(hash_key(*PLAN_COLUMNS).alias("subscription_key"), *PLAN_COLUMNS)
 
 
-def _with_first_marked(plan_lists: DataFrame) -> DataFrame:
-    return plan_lists.withColumn("is_first", F.col("extract_date") == plan_lists.selectExpr("min(extract_date)").scalar())
+def real_plans(dimension: DataFrame) -> DataFrame:
+    """Return the dimension without its default member, whose id a source row could have as well."""
+    return dimension.where(f"subscription_key <> '{DEFAULT_KEY}'")
 
 
-def first_plans(plan_lists: DataFrame) -> DataFrame:
-    """Return the plans of the earliest list, which is the historical extract, with their keys."""
-    return _keyed(_with_first_marked(plan_lists).where("is_first").dropDuplicates(["subscription_id"]))
+def first_plans(extracts: Extracts) -> DataFrame:
+    """Return the plans of the historical list, with their keys."""
+    return _keyed(extracts["subscriptions_historical"].dropDuplicates(["subscription_id"]))
 
 
-def plan_delta(plan_lists: DataFrame) -> DataFrame:
-    """Return each plan's latest row in the lists after the first, with its key."""
-    return _keyed(keep_last(_with_first_marked(plan_lists).where("NOT is_first"), ["subscription_id"], "extract_date"))
-
-
-def upsert_plans(dimension: DataFrame, delta: DataFrame) -> DataFrame:
-    """Return the whole dimension after a delta: changed plans overwritten, new ones added, all others kept."""
-    plans = dimension.where(f"subscription_key <> '{DEFAULT_KEY}'")
+def upsert_plans(plans: DataFrame, daily: DataFrame) -> DataFrame:
+    """Return the dimension after each plan's latest daily row; plans that are no longer listed stay."""
+    delta = _keyed(keep_last(daily, ["subscription_id"], "extract_date"))
     return DIM_SUBSCRIPTIONS.with_default_member(overwrite_changed(plans, delta, "subscription_id", COMPARED_COLUMNS))
 
 
 def derive_subscriptions(extracts: Extracts) -> DataFrame:
-    """Return the dimension after the daily delta, without storing anything."""
-    plan_lists = extracts["subscription_extracts"]
-    return upsert_plans(first_plans(plan_lists), plan_delta(plan_lists))
+    """Return the dimension after the daily lists, without storing anything."""
+    return upsert_plans(first_plans(extracts), extracts["subscriptions_daily"])
 
 
-def write_first_plans(release: Release, plan_lists: DataFrame) -> None:
-    release.replace(DIM_SUBSCRIPTIONS, DIM_SUBSCRIPTIONS.with_default_member(first_plans(plan_lists)))
+def write_first_plans(release: Release, extracts: Extracts) -> None:
+    release.replace(DIM_SUBSCRIPTIONS, DIM_SUBSCRIPTIONS.with_default_member(first_plans(extracts)))
 
 
-def merge_plans(release: Release, delta: DataFrame) -> None:
-    release.replace(DIM_SUBSCRIPTIONS, upsert_plans(release.read(DIM_SUBSCRIPTIONS), delta))
+def merge_plans(release: Release, daily: DataFrame) -> DataFrame:
+    """Upsert daily lists into the stored dimension, and return it."""
+    return release.replace(DIM_SUBSCRIPTIONS, upsert_plans(real_plans(release.read(DIM_SUBSCRIPTIONS)), daily))
 
 
 @job
 def dim_subscriptions_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the plan dimension from the first list of plans, and overwrite it from the later lists."""
-    plan_lists = Extracts.at(spark, source)["subscription_extracts"]
+    extracts = Extracts.at(spark, source)
     with Warehouse(spark, target).release() as release:
-        write_first_plans(release, plan_lists)
-        merge_plans(release, plan_delta(plan_lists))
-    return release.read(DIM_SUBSCRIPTIONS)
+        write_first_plans(release, extracts)
+        return merge_plans(release, extracts["subscriptions_daily"])

@@ -21,11 +21,9 @@ from starwright.operators.lookup import with_member_key, with_version_key
 from starwright.operators.rows import union_all, with_keys_of, without_keys_of
 from starwright.operators.skew import broadcast_if_small, join_lookup
 from starwright.plans.activity import first_deliveries, plan_periods
-from starwright.plans.facts import Star
-from starwright.plans.star import derived_star, published_tables, working_star
+from starwright.plans.star import DerivedStar
 from starwright.sources.extracts import Extracts
-from starwright.sources.folders import materialize
-from starwright.sources.tables import Table, optional, required
+from starwright.sources.tables import Star, Table, optional, required
 from starwright.sources.warehouse import Release, Warehouse
 
 FIRST_SNAPSHOT_DAY = date(2024, 12, 31)
@@ -67,6 +65,7 @@ ACCOUNT_MILESTONES = Table(
         optional("days_to_first_content", IntegerType(), "Days from signup to first content; may be negative"),
     ),
     key=("account_id",),
+    clustered_by="account_id",
 )
 
 DAILY_PLANS = Table(
@@ -132,23 +131,24 @@ def milestones(extracts: Extracts) -> DataFrame:
 def daily_plans(subscriptions: DataFrame, star: Star, first_day: date, last_day: date) -> DataFrame:
     """Return every account's plan on every day of a range. Rows are multiplied by days only after the windows."""
     periods = plan_periods(subscriptions.where(f"start_date <= DATE '{last_day}'")).where(f"last_day >= DATE '{first_day}'")
-    keyed = with_member_key(periods, star(DIM_SUBSCRIPTIONS), "subscription_id", "subscription_key", subscriptions)
+    keyed = with_member_key(periods, star.read(DIM_SUBSCRIPTIONS), "subscription_id", "subscription_key", subscriptions)
     days = F.expr(f"explode(sequence(greatest(start_date, DATE '{first_day}'), least(last_day, DATE '{last_day}')))")
     daily = keyed.select("account_id", "subscription_id", "subscription_key", days.alias("day"))
-    with_account = with_version_key(daily, star(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", subscriptions, skewed=False)
+    with_account = with_version_key(daily, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", subscriptions, skewed=False)
     return with_account.withColumn("date_key", date_key("day"))
 
 
-def wide_creations(fact: DataFrame, star: Star) -> DataFrame:
+def wide_creations(star: Star) -> DataFrame:
     """Return the content fact with the attributes of its three dimensions."""
-    contents = star(DIM_CONTENTS).select("content_key", "content_id", "title", "content_type", "category", "duration")
-    accounts = star(DIM_ACCOUNTS).selectExpr(
+    fact = star.read(FACT_CONTENT_CREATION)
+    contents = star.read(DIM_CONTENTS).select("content_key", "content_id", "title", "content_type", "category", "duration")
+    accounts = star.read(DIM_ACCOUNTS).selectExpr(
         "account_key",
         "account_id",
         "account_name",
         "max(IF(is_current, account_name, NULL)) OVER (PARTITION BY account_id) AS current_account_name",
     )
-    days = star(DIM_CALENDAR).select("date_key", "calendar_date", "is_weekend")
+    days = star.read(DIM_CALENDAR).select("date_key", "calendar_date", "is_weekend")
     wide = join_lookup(join_lookup(fact, accounts, ["account_key"]), contents, ["content_key"], origin=fact)
     return wide.join(broadcast_if_small(days), "date_key", "left").select(
         *fact.columns, *contents.columns[1:], *accounts.columns[1:], *days.columns[1:]
@@ -197,7 +197,7 @@ def subscription_daily_snapshot(
     extracts = Extracts.at(spark, source)
     date_keys = [int(f"{first_day + timedelta(offset):%Y%m%d}") for offset in range((last_day - first_day).days + 1)]
     with Warehouse(spark, target).release() as release:
-        star = derived_star(extracts, published_tables(release))
+        star = DerivedStar(extracts, release.base)
         plans = daily_plans(extracts.pooled("accounts_subscription"), star, first_day, last_day)
         release.replace_slices(DAILY_PLANS, plans, "date_key", date_keys)
     return release.read(DAILY_PLANS)
@@ -208,7 +208,6 @@ def content_creation_wide(spark: SparkSession, source: str, target: str | None =
     """Store the content fact joined to its dimensions as one flat table, for tools that can't join."""
     attributes = ("title", "content_type", "category", "duration", "account_name", "is_current")
     with Warehouse(spark, target).release() as release:
-        star = working_star(release, Extracts.at(spark, source), FACT_CONTENT_CREATION, attributes)
-        fact = star(FACT_CONTENT_CREATION)
-        # The joins look for hot keys in the fact, which would otherwise be derived anew for each.
-        return release.replace(WIDE_CREATIONS, wide_creations(fact if release.has(FACT_CONTENT_CREATION) else materialize(fact, "fact"), star))
+        star = DerivedStar(Extracts.at(spark, source), release.base)
+        star.pin(DIM_CONTENTS, DIM_ACCOUNTS, attributes=attributes).pin(FACT_CONTENT_CREATION)
+        return release.replace(WIDE_CREATIONS, wide_creations(star))

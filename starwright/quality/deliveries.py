@@ -1,113 +1,36 @@
-"""Looking at delivered CSV files before they are loaded: their first lines, column types and dialect."""
+"""Looking at delivered CSV files before they are loaded: their first lines, column types and dialect.
 
-import re
+For these jobs, `source` is the landing folder.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starwright.functions.charsets import decode_legacy
-from starwright.functions.encodings import FALLBACK_ENCODING, with_line_feeds
-from starwright.functions.parsing import fits
 from starwright.jobs import job
-from starwright.operators.rows import keep_last
 from starwright.sources.csv_files import decoded, delivered_files
-from starwright.sources.csv_records import Dialect, split_records
+from starwright.sources.csv_inference import decoded_by_guess, detect_dialects, infer_column_types
+from starwright.sources.csv_records import split_records
 
 PREVIEW_LINES = 5
 
-# What unknown senders may use. Where a file fits several equally well, the first counts.
-DELIMITERS = (",", ";", "\t", "|")
-QUOTES = ('"', "'")
-DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd-MM-yyyy", "MM-dd-yyyy", "dd.MM.yyyy")
-
-_DATE_PARTS = {"yyyy": "[0-9]{4}", "MM": "(0?[1-9]|1[0-2])", "dd": "(0?[1-9]|[12][0-9]|3[01])", ".": r"\."}
-
-
-def infer_column_types(records: DataFrame) -> DataFrame:
-    """Return for each file and header field the narrowest type that all its values fit."""
-    whole = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
-    cells = records.select("file_path", whole.alias("fields"), F.posexplode("header").alias("index", "column_name"))
-    values = cells.selectExpr("file_path", "index + 1 AS position", "column_name", "nullif(get(fields, index), '') AS value")
-    value = F.col("value")
-    is_date = fits(value, "date")
-    fitting = {
-        "bigint": fits(value, "bigint"),
-        "double": fits(value, "double"),
-        "date": is_date,
-        "timestamp": is_date | fits(value, "timestamp_ntz"),
-    }
-    candidates = (F.when(F.bool_and(F.when(value.isNotNull(), test)), name) for name, test in fitting.items())
-    return values.groupBy("file_path", "position", "column_name").agg(
-        F.coalesce(*candidates, F.lit("string")).alias("inferred_type"), F.count("value").alias("filled_values")
-    )
-
-
-def decoded_by_guess(files: DataFrame) -> DataFrame:
-    """Like `decoded`, but guess the character set of files that are no Unicode, or UTF-16 without a mark."""
-    texts = decoded(files)
-    is_fallback = F.col("source_encoding") == FALLBACK_ENCODING
-    is_unmarked_utf16 = F.expr("source_encoding = 'utf-8' AND octet_length(replace(text, chr(0))) * 8L < octet_length(text) * 7L")
-    guessed = texts.withColumn("guess", decode_legacy(F.when(is_fallback | is_unmarked_utf16, F.col("file_bytes"))))
-    return guessed.select(
-        "file_path",
-        F.coalesce("guess.encoding", "source_encoding").alias("encoding"),
-        F.coalesce(with_line_feeds(F.col("guess.text")), "text").alias("text"),
-    )
-
-
-def _dates_written_as(date_format: str) -> Column:
-    """Count a record's fields that are a date in the format, alone or before a time."""
-    pattern = re.sub(r"yyyy|MM|dd|\.", lambda part: _DATE_PARTS[part.group()], date_format)
-    return F.array_size(F.filter("dated_fields", lambda field: field.rlike(rf"\A{pattern}(\z|[ T][0-9]{{1,2}}:)")))
-
-
-def detect_dialects(texts: DataFrame) -> DataFrame:
-    """Split each file by every dialect that it might have, and keep the one that gives the most even records."""
-    first_line = F.regexp_extract("text", r"[^\n]+", 0)
-    delimiters = F.filter(F.lit(list(DELIMITERS)), lambda mark, rank: (rank == 0) | first_line.contains(mark))
-    quotes = F.filter(F.lit(list(QUOTES)), lambda mark, rank: (rank == 0) | F.col("text").contains(mark))
-    readings = texts.select("*", F.posexplode(delimiters).alias("delimiter_rank", "delimiter")).select(
-        "*", F.posexplode(quotes).alias("quote_rank", "quote")
-    )
-    records = split_records(readings, Dialect(F.col("delimiter"), F.col("quote"))).withColumn(
-        "dated_fields", F.filter("fields", lambda field: field.rlike(r"\A[0-9]{1,4}[-/.][0-9]{1,2}[-/.]"))
-    )
-    scored = records.groupBy("file_path", "encoding", "delimiter_rank", "delimiter", "quote_rank", "quote").agg(
-        F.expr("coalesce(max(array_size(header)), 0) AS columns"),
-        F.expr("count(record) AS records"),
-        F.expr("count_if(array_size(fields) = array_size(header)) AS even_records"),
-        F.expr("count_if(contains(delimiter || record, delimiter || quote) AND record <> array_join(fields, delimiter)) AS quoted"),
-        F.array(*(F.sum(_dates_written_as(date_format)) for date_format in DATE_FORMATS)).alias("date_votes"),
-    )
-    merit = F.expr("struct(columns > 1, try_divide(even_records, records), quoted, columns, -delimiter_rank, -quote_rank)")
-    most_votes = F.nullif(F.array_max("date_votes"), F.lit(0))
-    return keep_last(scored, ["file_path"], merit).select(
-        "file_path",
-        "encoding",
-        "delimiter",
-        "quote",
-        F.element_at(F.lit(list(DATE_FORMATS)), F.array_position("date_votes", most_votes).cast("int")).alias("date_format"),
-        (F.array_size(F.filter("date_votes", lambda votes: votes == most_votes)) > 1).alias("date_format_is_ambiguous"),
-        "columns",
-        "records",
-        "even_records",
-    )
-
 
 @job
 def csv_preview(spark: SparkSession, source: str, lines: int = PREVIEW_LINES) -> DataFrame:
     """Show the first lines of every CSV file, trimmed, to see that it decodes before it is loaded."""
-    # Splitting off one part more than is shown leaves in that last part the rest, or the nothing after a final LF.
-    ended = "IF(text = '' OR endswith(text, '\\n'), text, text || '\\n')"
-    parts = decoded(delivered_files(spark, source)).selectExpr("file_path", f"split({ended}, '\\n', {lines + 1}) AS parts")
-    shown = parts.selectExpr("file_path", "posexplode(slice(parts, 1, size(parts) - 1)) AS (index, line)")
-    return shown.selectExpr("file_path", "index + 1 AS line_no", "btrim(line, ' \\t') AS line")
+    ended = r"IF(text = '' OR endswith(text, '\n'), text, text || '\n')"
+    # One part more than is shown holds the rest of the file, or the nothing after its last line break.
+    return (
+        decoded(delivered_files(spark, source))
+        .selectExpr("file_path", rf"split({ended}, '\n', {lines + 1}) AS parts")
+        .selectExpr("file_path", "posexplode(slice(parts, 1, size(parts) - 1)) AS (index, line)")
+        .selectExpr("file_path", "index + 1 AS line_no", r"btrim(line, ' \t') AS line")
+    )
 
 
 @job
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer each file's column types from all its values, to load files without a declared schema or spot drift."""
-    return infer_column_types(split_records(decoded(delivered_files(spark, source)).select("file_path", "text")))
+    records = split_records(decoded(delivered_files(spark, source)).select("file_path", "text"))
+    return infer_column_types(records, ["file_path", "position", "column_name"])
 
 
 @job

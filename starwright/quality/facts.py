@@ -1,4 +1,4 @@
-"""Checks that the facts account for their source rows and fit their dimensions."""
+"""Checks that the star keeps its constraints, and that the facts account for their source rows."""
 
 from collections.abc import Mapping
 
@@ -8,52 +8,71 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_key
 from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
-from starwright.model import DIMENSIONS, FACTS
-from starwright.operators.lookup import high_water_mark
+from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, DIM_SUBSCRIPTIONS, DIMENSIONS, FACTS, LOAD_ORDER
+from starwright.operators.constraints import violations
 from starwright.operators.rows import literal_rows, union_all
-from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR, Star, dated
-from starwright.plans.star import first_load_star, reporting_star, without_descriptions
+from starwright.plans.build import declared_checks
+from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR
+from starwright.plans.star import DerivedStar, reporting_star
 from starwright.sources.extracts import LOADS, Extracts, tables_of
+from starwright.sources.tables import Star, Table
+
+
+def _key_values(star: Star, table: Table, label: str) -> DataFrame:
+    """Return a table's key columns as rows of `label`, `column_name` and `value`."""
+    pairs = ", ".join(f"'{name}', STRING({name})" for name in table.key)
+    return star.read(table).selectExpr(f"'{label}' AS label", f"stack({len(table.key)}, {pairs}) AS (column_name, value)")
 
 
 def orphans_by_state(facts: Star, states: Mapping[str, Star]) -> DataFrame:
     """Count for each state of the dimensions, fact and key column the rows and keys that find no member.
 
-    Facts are read once, and reduced to their distinct keys before they meet the members of all states.
+    All uses of a key and its members in all states meet in one aggregation, so each table is read once.
     """
-
-    def as_values(rows: DataFrame, columns: tuple[str, ...], label: str) -> DataFrame:
-        pairs = ", ".join(f"'{name}', STRING({name})" for name in columns)
-        return rows.selectExpr(label, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
-
-    used = union_all(as_values(facts(fact), fact.key, f"'{fact.name}' AS table_name") for fact in FACTS)
-    # One row without weight per key column keeps an empty fact in the result.
-    columns = [(fact.name, name, 0) for fact in FACTS for name in fact.key]
-    counted = union_all(
-        [used.groupBy("table_name", "column_name", "value").count(), literal_rows(used.sparkSession, columns, "table_name", "column_name", "count")]
-    )
-    members = union_all(
-        as_values(star(dimension), dimension.key, f"'{state}' AS state") for state, star in states.items() for dimension in DIMENSIONS
-    )
-    presence = members.groupBy("column_name", "value").agg(*(F.expr(f"bool_or(state = '{state}') AS `{state}`") for state in states))
-    by_state = ", ".join(f"'{state}', `{state}` IS NOT TRUE" for state in states)
-    checked = counted.join(presence, ["column_name", "value"], "left").selectExpr(
-        "table_name", "column_name", "count", f"stack({len(states)}, {by_state}) AS (state, is_orphan)"
+    uses = [_key_values(facts, fact, fact.name) for fact in FACTS]
+    members = [_key_values(star, dimension, state) for state, star in states.items() for dimension in DIMENSIONS]
+    labels = [*(fact.name for fact in FACTS), *states]
+    keys = (
+        union_all(uses + members)
+        .groupBy("column_name", "value")
+        .agg(*(F.expr(f"count_if(label = '{label}') AS `{label}`") for label in labels))
     )
-    return checked.groupBy("state", "table_name", "column_name").agg(
-        F.expr("sum(count) AS rows_checked"),
-        F.expr("sum(IF(is_orphan, count, 0)) AS orphan_rows"),
-        F.expr("count_if(is_orphan AND count > 0) AS orphan_keys"),
+    findings = ", ".join(
+        f"""named_struct(
+            'state', '{state}',
+            'table_name', '{fact.name}',
+            'column_name', IF(column_name IN {fact.key}, column_name, NULL),
+            'rows_checked', sum({fact.name}),
+            'orphan_rows', sum(IF(`{state}` = 0, {fact.name}, 0)),
+            'orphan_keys', count_if(`{state}` = 0 AND {fact.name} > 0)
+        )"""
+        for state in states
+        for fact in FACTS
     )
+    columns = keys.groupBy("column_name").agg(F.expr(f"array({findings}) AS findings"))
+    return columns.selectExpr("inline(findings)").where("column_name IS NOT NULL")
 
 
 @job
 def check_star_foreign_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Check the facts against the dimensions as built, and as they would be if restored from their first load."""
-    extracts = Extracts.at(spark, source)
-    star = reporting_star(spark, source, target)
-    first_load = first_load_star(extracts if target else without_descriptions(extracts))
-    return orphans_by_state(star, {"final": star, "first_load": first_load})
+    star = reporting_star(spark, source, target, content_versions=True)
+    star.pin(DIM_SUBSCRIPTIONS, DIM_ACCOUNTS, DIM_CONTENTS)
+    return orphans_by_state(star, {"final": star, "first_load": star.first_load()})
+
+
+@job
+def check_star_constraints(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Count the violations of every key, required column, reference and validity rule of the star.
+
+    With a target this audits what is published. Without, it tells whether a build would pass, publishing nothing.
+    """
+    star = reporting_star(spark, source, target) if target else DerivedStar(Extracts.at(spark, source))
+    star.pin(*DIMENSIONS, attributes={name for table in DIMENSIONS for name in table.required_columns}).pin(*FACTS)
+    checks = {table.name: declared_checks(star, table) for table in LOAD_ORDER}
+    found = (violations(each).selectExpr(f"'{name}' AS table_name", "check", "1 AS found") for name, each in checks.items())
+    listed = literal_rows(spark, [(name, check) for name, each in checks.items() for check in each], "table_name", "check")
+    return union_all([*found, listed]).groupBy("table_name", "check").agg(F.count("found").alias("violations"))
 
 
 @job
@@ -69,17 +88,16 @@ def check_fact_key_collisions(spark: SparkSession, source: str, target: str | No
 def fact_load_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Account for every source row of the content fact: rejected, below the high-water mark, merged or loaded."""
     extracts = Extracts.at(spark, source)
-    events = {load: CONTENT_CREATION.events(extracts, load) for load in LOADS}
-    mark = high_water_mark(dated(events["historical"]), "date_key")
+    mark = CONTENT_CREATION.historical_mark(extracts)
     fate = (
         F.when(ON_THE_CALENDAR.reason.isNotNull(), "bad_date")
         .when((F.col("source_table") == "contents_daily") & (date_key("day") <= mark), "below_mark")
         .otherwise("passed")
     )
-    sent = union_all(events.values()).select("source_table", fate.alias("fate"))
+    sent = union_all(CONTENT_CREATION.events(extracts, load) for load in LOADS).select("source_table", fate.alias("fate"))
     # All historical facts are at or below the mark, and all daily ones above it.
     came_from = F.when(F.col("date_key") > mark, "contents_daily").otherwise("contents_historical")
-    fact = reporting_star(spark, source, target)(CONTENT_CREATION.table)
+    fact = reporting_star(spark, source, target).read(CONTENT_CREATION.table)
     loaded = fact.select(came_from.alias("source_table"), F.lit(True).alias("is_fact"))
     tables = literal_rows(spark, [(name,) for name in tables_of("contents")], "source_table")
     return (

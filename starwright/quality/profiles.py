@@ -10,7 +10,7 @@ from starwright.operators.attributes import pivot_attributes
 from starwright.operators.profiling import profile_columns
 from starwright.operators.rows import union_all
 from starwright.plans.facts import creation_events
-from starwright.sources.extracts import ENTITY_SCHEMAS, Extracts
+from starwright.sources.extracts import PAIRED_ENTITIES, Extracts
 from starwright.sources.tables import Table, required
 from starwright.sources.warehouse import Warehouse
 
@@ -85,5 +85,5 @@ def approx_source_profile(spark: SparkSession, source: str) -> DataFrame:
             "max_length": f"max(length({column}))" if is_text else "INT(NULL)",
         }
 
-    tables = (f"{entity}_historical" for entity in ENTITY_SCHEMAS)
+    tables = (f"{entity}_historical" for entity in PAIRED_ENTITIES)
     return union_all(profile_columns(name, extracts[name], measures) for name in tables)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import month_number, month_start
 from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
-from starwright.model import DIM_ACCOUNTS, FACT_CONTENT_CREATION, FACT_SUBSCRIPTION_FIRST_SEEN, FACT_SUBSCRIPTION_SNAPSHOT
+from starwright.model import DIM_ACCOUNTS, DIM_SUBSCRIPTIONS, FACT_CONTENT_CREATION, FACT_SUBSCRIPTION_FIRST_SEEN, FACT_SUBSCRIPTION_SNAPSHOT
 from starwright.operators.rows import union_all
 from starwright.plans.activity import creations
 from starwright.plans.star import reporting_star
@@ -20,7 +20,7 @@ LAST_REPORTED_MONTH = date(2025, 1, 1)
 @job
 def accounts_with_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List all versions of the accounts that have more than one, in order."""
-    versions = reporting_star(spark, source, target)(DIM_ACCOUNTS)
+    versions = reporting_star(spark, source, target).read(DIM_ACCOUNTS)
     changed = versions.selectExpr("*", "count(account_id) OVER (PARTITION BY account_id) AS versions").where("versions > 1")
     columns = ("account_id", "account_key", "account_name", "email", "valid_from", "valid_to", "is_current")
     return changed.select(*columns).orderBy("account_id", "valid_from")
@@ -33,10 +33,11 @@ def account_drill_across(spark: SparkSession, source: str, target: str | None =
     Each fact is reduced on its own and the results are stacked, so that none multiplies another's rows.
     """
     star = reporting_star(spark, source, target)
-    created = star(FACT_CONTENT_CREATION).groupBy("account_key").agg(F.count("*").alias("creations"), F.max("date_key").alias("created_key"))
-    started = star(FACT_SUBSCRIPTION_FIRST_SEEN).groupBy("account_key").agg(F.min("date_key").alias("started_key"))
-    plans = star(FACT_SUBSCRIPTION_SNAPSHOT).where(f"subscription_key <> '{DEFAULT_KEY}'").select("account_key", "subscription_key").distinct()
-    versions = star(DIM_ACCOUNTS).where("account_id IS NOT NULL").selectExpr(
+    star.pin(DIM_SUBSCRIPTIONS, DIM_ACCOUNTS, attributes=("account_name", "is_current"))
+    created = star.read(FACT_CONTENT_CREATION).groupBy("account_key").agg(F.count("*").alias("creations"), F.max("date_key").alias("created_key"))
+    started = star.read(FACT_SUBSCRIPTION_FIRST_SEEN).groupBy("account_key").agg(F.min("date_key").alias("started_key"))
+    plans = star.read(FACT_SUBSCRIPTION_SNAPSHOT).where(f"subscription_key <> '{DEFAULT_KEY}'").select("account_key", "subscription_key").distinct()
+    versions = star.read(DIM_ACCOUNTS).where("account_id IS NOT NULL").selectExpr(
         "account_key",
         "account_id",
         "max(IF(is_current, account_name, NULL)) OVER (PARTITION BY account_id) AS account_name",

@@ -14,8 +14,8 @@ from starwright.jobs import job
 from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, FACT_CONTENT_CREATION
 from starwright.operators.rows import literal_rows, union_all
 from starwright.operators.skew import broadcast_if_small
-from starwright.plans.facts import Star
 from starwright.plans.star import reporting_star
+from starwright.sources.tables import Star
 
 MEAN_DAYS = 7
 ACTIVE_DAYS = 28
@@ -24,17 +24,17 @@ TOP_PLACES = 10
 
 def with_account_id(rows: DataFrame, star: Star) -> DataFrame:
     """Add the `account_id` behind `account_key`, null for the default member, to rows that are few per key."""
-    return rows.join(broadcast_if_small(star(DIM_ACCOUNTS).select("account_key", "account_id")), "account_key", "left")
+    return rows.join(broadcast_if_small(star.read(DIM_ACCOUNTS).select("account_key", "account_id")), "account_key", "left")
 
 
 def _creations_by_version(star: Star, period: Column, *measures: Column) -> DataFrame:
     """Count `creations` per account version and period, where the period is an expression over `day`."""
-    facts = star(FACT_CONTENT_CREATION).withColumn("day", key_date("date_key"))
+    facts = star.read(FACT_CONTENT_CREATION).withColumn("day", key_date("date_key"))
     return with_account_id(facts.groupBy("account_key", period).agg(F.count("*").alias("creations"), *measures), star)
 
 
 def _creations_by_content(star: Star, attributes: DataFrame) -> DataFrame:
-    counted = star(FACT_CONTENT_CREATION).groupBy("content_key").agg(F.count("*").alias("creations"))
+    counted = star.read(FACT_CONTENT_CREATION).groupBy("content_key").agg(F.count("*").alias("creations"))
     return counted.join(attributes, "content_key")
 
 
@@ -64,8 +64,8 @@ def content_creation_rollup(spark: SparkSession, source: str, target: str | None
 @job
 def content_type_category_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report creations and their minutes by type and category as they were at creation, with all subtotals."""
-    star = reporting_star(spark, source, target)
-    contents = _creations_by_content(star, star(DIM_CONTENTS).select("content_key", "content_type", "category", "duration"))
+    star = reporting_star(spark, source, target, content_versions=True)
+    contents = _creations_by_content(star, star.read(DIM_CONTENTS).select("content_key", "content_type", "category", "duration"))
     totals = (
         _with_total_row(contents)
         .cube("content_type", "category")
@@ -90,9 +90,9 @@ def content_type_category_cube(spark: SparkSession, source: str, target: str | N
 @job
 def category_as_was_as_is(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count creations by their content's category at the time and its category today."""
-    star = reporting_star(spark, source, target)
+    star = reporting_star(spark, source, target, content_versions=True)
     categories = (
-        star(DIM_CONTENTS)
+        star.read(DIM_CONTENTS)
         .where(f"content_key <> '{DEFAULT_KEY}'")
         .selectExpr(
             "content_key",
@@ -151,7 +151,7 @@ def top_creators_by_month(spark: SparkSession, source: str, target: str | None =
     # Spark applies a limit on the row number in each task before the shuffle.
     leaders = counted.selectExpr("*", f"row_number() {in_order} AS rank").where(f"rank <= {places + 1}")
     ranked = leaders.selectExpr("*", f"creations / first(creations) {in_order} AS share").where("NOT is_total")
-    names = star(DIM_ACCOUNTS).where("is_current").select("account_id", "account_name")
+    names = star.read(DIM_ACCOUNTS).where("is_current").select("account_id", "account_name")
     # There are at most `places` rows for each month of the calendar.
     named = names.join(F.broadcast(ranked), "account_id")
     return named.selectExpr("month_start", "rank - 1 AS place", "account_id", "account_name", "creations", "share")

@@ -29,7 +29,7 @@ def accounts_changing_subscription(spark: SparkSession, source: str, target: str
 
     Each version of an account counts on its own, and the default members count like any other.
     """
-    snapshot = reporting_star(spark, source, target)(FACT_SUBSCRIPTION_SNAPSHOT)
+    snapshot = reporting_star(spark, source, target).read(FACT_SUBSCRIPTION_SNAPSHOT)
     plans = snapshot.groupBy("account_key").agg(F.count_distinct("subscription_key").alias("plans"))
     return plans.selectExpr("count_if(plans > 1) AS accounts_with_changes")
 
@@ -41,7 +41,7 @@ def accounts_changing_subscription_by_id(spark: SparkSession, source: str, targe
     Where `within_one_version` is false, a count by account key misses the change.
     """
     star = reporting_star(spark, source, target)
-    known = star(FACT_SUBSCRIPTION_SNAPSHOT).where(f"'{DEFAULT_KEY}' NOT IN (account_key, subscription_key)")
+    known = star.read(FACT_SUBSCRIPTION_SNAPSHOT).where(f"'{DEFAULT_KEY}' NOT IN (account_key, subscription_key)")
     pairs = with_account_id(known.select("account_key", "subscription_key").distinct(), star)
     accounts = pairs.groupBy("account_id").agg(
         F.expr("count(DISTINCT subscription_key) AS plans"),
@@ -55,8 +55,8 @@ def accounts_changing_subscription_by_id(spark: SparkSession, source: str, targe
 def new_accounts_by_plan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report how many accounts began on each plan in each month, and how many had by then."""
     star = reporting_star(spark, source, target)
-    plans = star(DIM_SUBSCRIPTIONS).select("subscription_key", "subscription_id", "subscription_name")
-    sightings = star(FACT_SUBSCRIPTION_FIRST_SEEN).where(f"account_key <> '{DEFAULT_KEY}'")
+    plans = star.read(DIM_SUBSCRIPTIONS).select("subscription_key", "subscription_id", "subscription_name")
+    sightings = star.read(FACT_SUBSCRIPTION_FIRST_SEEN).where(f"account_key <> '{DEFAULT_KEY}'")
     starts = with_account_id(join_lookup(sightings, plans, ["subscription_key"]), star)
     first = F.expr("max(struct(-date_key, subscription_id, subscription_name, date_key)) AS first")
     firsts = starts.groupBy("account_id").agg(first).select("first.*")

@@ -1,6 +1,6 @@
 """The Spark session: recommended settings and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,7 +49,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 
     The cluster stays busy while one action waits for its last tasks. All steps have ended by the

@@ -28,7 +28,7 @@ def register(warehouse: Warehouse, schema: str, name: str, location: str) -> Non
 def expose(warehouse: Warehouse, schema: str, table: Table) -> None:
     """Let SQL users read a table as it is published now, consolidating it first if it lies in several folders."""
     with warehouse.release() as release:
-        stored = release.tables[table.name]
+        stored = release.stored(table)
         if stored.patches or len(stored.folders) != 1:
             release.consolidate(table)
-    register(warehouse, schema, table.name, warehouse.root / release.tables[table.name].folders[0])
+    register(warehouse, schema, table.name, warehouse.root / release.stored(table).folders[0])

@@ -1,21 +1,28 @@
 """Delivered files as rows of `file_path` and `file_bytes`: finding, decoding and writing them."""
 
 import sys
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.encodings import decode_text, detect_encoding, with_line_feeds
-from starwright.sources.extracts import Extracts
+from starwright.sources.extracts import SCHEMAS, extract_location
 from starwright.sources.folders import Folder
 
 PACKED_FILES = "csv_files"
-_LOOSE_FILES = {"format": "binaryFile", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+_LOOSE_FILES = {
+    "format": "binaryFile",
+    "schema": "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.csv",
+}
 
 # The task code below travels with the query, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,28 +36,44 @@ def is_packed(spark: SparkSession, location: str) -> bool:
     return Folder(spark, location).has(f"{PACKED_FILES}.parquet")
 
 
+def _as_delivered(binary_files: DataFrame, folder: Folder) -> DataFrame:
+    return binary_files.selectExpr(f"substr(path, {len(folder / '') + 1}) AS file_path", "content AS file_bytes")
+
+
+def _empty_among(binary_files: DataFrame) -> DataFrame:
+    """Return the files of no bytes, which Spark lists but gives no row. Its listing never leaves the JVM."""
+    spark = binary_files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(binary_files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    paths = DataFrame(listing.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+    listed = paths.selectExpr("regexp_replace(path, '^([a-z]+):///', '$1:/') AS path", "X'' AS content")
+    return listed.join(binary_files.select("path"), "path", "left_anti")
+
+
 def delivered_files(spark: SparkSession, location: str) -> DataFrame:
     """Return the files of a landing folder, packed or loose at any depth, with their paths relative to it."""
     if is_packed(spark, location):
-        return Extracts.at(spark, location)[PACKED_FILES]
+        return spark.read.schema(SCHEMAS[PACKED_FILES]).parquet(extract_location(location, PACKED_FILES))
     folder = Folder(spark, location)
-    return _as_delivered(spark.read.load(folder.uri, **_LOOSE_FILES), folder)
+    loose = spark.read.load(folder.uri, **_LOOSE_FILES)
+    return _as_delivered(loose.select("path", "content").union(_empty_among(loose)), folder)
 
 
-def arriving_files(spark: SparkSession, location: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """Return the loose files of a landing folder as a stream."""
+def arriving_files(spark: SparkSession, location: str, max_batch_bytes: int) -> DataFrame:
+    """Return the loose files of a landing folder as a stream, but for the `empty_files`."""
     folder = Folder(spark, location)
-    schema = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
-    return _as_delivered(spark.readStream.load(folder.uri, schema=schema, maxBytesPerTrigger=max_batch_bytes, **_LOOSE_FILES), folder)
+    return _as_delivered(spark.readStream.load(folder.uri, maxBytesPerTrigger=max_batch_bytes, **_LOOSE_FILES), folder)
 
 
-def _as_delivered(binary_files: DataFrame, folder: Folder) -> DataFrame:
-    return binary_files.selectExpr(f"substr(path, {len(folder / '') + 1}) AS file_path", "content AS file_bytes")
+def empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """Return the loose files of a landing folder that have no bytes, without reading the others."""
+    folder = Folder(spark, location)
+    return _as_delivered(_empty_among(spark.read.load(folder.uri, **_LOOSE_FILES)), folder)
 
 
 def table_name() -> Column:
     """Return the table that a CSV file belongs to: its name without folders and extension."""
-    return F.regexp_extract("file_path", r"([^/]*)\.csv\z", 1)
+    return F.regexp_extract(F.substring_index("file_path", "/", -1), r"(?s)(.*)\.csv\z", 1)
 
 
 def decoded(files: DataFrame) -> DataFrame:
@@ -60,15 +83,27 @@ def decoded(files: DataFrame) -> DataFrame:
     return detected.withColumn("text", with_line_feeds(decode_text(data, F.col("source_encoding"))))
 
 
+def _write_whole(file_system: FileSystem, path: str, data: pa.Buffer) -> None:
+    """Write a file so that an attempt that is killed midway can't spoil what another attempt wrote."""
+    # Object stores have no folders, and show an object only once it is complete.
+    has_folders = file_system.type_name in ("local", "hdfs")
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}" if has_folders else path
+    if has_folders:
+        file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        stream.write(data)
+    if has_folders:
+        file_system.move(draft, path)
+
+
 def _write_batches(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(location.removeprefix("file:"))
+    file_system, root = FileSystem.from_uri(location.removeprefix("file:").replace("s3a://", "s3://"))
     for batch in batches:
-        for file_path, data in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+        for file_path, data in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
             # Paths come from senders, and must not lead out of the folder.
-            path = "/".join([root, *("%2E%2E" if part == ".." else part for part in file_path.split("/") if part)])
-            file_system.create_dir(path.rpartition("/")[0])
-            with file_system.open_output_stream(path, compression=None) as stream:
-                stream.write(data.as_buffer())
+            parts = ("%2E%2E" if part == ".." else part for part in file_path.split("/") if part)
+            _write_whole(file_system, "/".join([root, *parts]), data.as_buffer())
         yield batch.drop_columns("file_bytes")
 
 

@@ -5,7 +5,7 @@ breaks in a single task. Deliveries differ file by file, so their text is split
 functions instead, large files in pieces that are spread over the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ ID_COLUMNS = ("content_id", "account_id", "subscription_id")
 # closed properly is thus plain text, and spoils one record rather than the rest of the file.
 _FIELD = r"(?>[Q](?:[^Q]++|[Q][Q])*+[Q](?![^D\n])|[^D\n]*+)"
 _RECORD = rf"(?=[^\n]){_FIELD}(?:[D]{_FIELD})*+"
+_PIECE = rf"(?:{_RECORD}\n*+){{1,{RECORDS_PER_PIECE}}}+"
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,8 @@ class Dialect:
             return F.when(is_quoted, F.replace(inside, F.repeat(self.quote, 2), self.quote)).otherwise(field)
 
         written = F.regexp_extract_all(F.concat(self.delimiter, record), self.pattern(f"[D]({_FIELD})"))
-        return F.transform(written, unquoted)
+        plainly_split = F.split(record, self.pattern(r"\D"))
+        return F.when(record.contains(self.quote), F.transform(written, unquoted)).otherwise(plainly_split)
 
 
 def split_records(texts: DataFrame, dialect: Dialect | None = None) -> DataFrame:
@@ -64,28 +66,36 @@ def split_records(texts: DataFrame, dialect: Dialect | None = None) -> DataFrame
     """
     dialect = dialect or Dialect.standard()
     text, carried = F.col("text"), [name for name in texts.columns if name != "text"]
-    cut = F.regexp_extract_all(text, dialect.pattern(rf"(?:{_RECORD}\n*+){{1,{RECORDS_PER_PIECE}}}+|\A\n++\z"), 0)
-    pieces = texts.withColumn("header", F.regexp_substr(text, dialect.pattern(_RECORD))).select(
-        *carried,
-        "header",
-        F.posexplode(F.when(F.octet_length(text) > LARGE_FILE_BYTES, cut).otherwise(F.array(text))).alias("piece_no", "text"),
+    is_large = F.octet_length(text) > LARGE_FILE_BYTES
+    cut = F.when(is_large, F.regexp_extract_all(text, dialect.pattern(_PIECE), 0)).otherwise(F.array(text))
+    pieces = (
+        texts.withColumn("header", F.regexp_substr(text, dialect.pattern(_RECORD)))
+        .select(*carried, "header", F.posexplode_outer(cut).alias("piece_no", "text"))
+        .repartition("file_path", "piece_no")
+        .withColumn("header", dialect.fields(F.col("header")))
     )
-    spread = pieces.repartition("file_path", "piece_no").withColumn("header", dialect.fields(F.col("header")))
+
+    def with_fields(record: Column) -> Column:
+        return F.struct(record.alias("record"), dialect.fields(record).alias("fields"))
+
     records = F.regexp_extract_all(text, dialect.pattern(_RECORD), 0)
     after_header = F.filter(records, lambda _, index: (index > 0) | (F.col("piece_no") > 0))
     # Fields are made inside the generator, where filters on them can't be pushed down and repeat the work.
-    with_fields = F.transform(after_header, lambda record: F.struct(record.alias("record"), dialect.fields(record).alias("fields")))
-    return spread.select(*carried, "header", F.inline_outer(with_fields))
+    return pieces.select(*carried, "header", F.inline_outer(F.transform(after_header, with_fields)))
+
 
+def declared_types(columns: Iterable[str]) -> dict[str, str]:
+    """Return the SQL type that each column has by its name."""
 
-def column_type(name: str) -> str:
-    """Return the declared type of a column."""
-    by_suffix = (sql_type for suffix, sql_type in TYPES_BY_SUFFIX.items() if name.endswith(suffix))
-    return TYPES_BY_NAME.get(name) or next(by_suffix, "string")
+    def type_of(name: str) -> str:
+        by_suffix = (sql_type for suffix, sql_type in TYPES_BY_SUFFIX.items() if name.endswith(suffix))
+        return TYPES_BY_NAME.get(name) or next(by_suffix, "string")
+
+    return {name: type_of(name) for name in columns}
 
 
 def _field(name: str) -> Column:
-    """Return a record's field under a header name; null if the header lacks it."""
+    """Return a record's first field under a header name; null if the header lacks it."""
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
@@ -98,30 +108,36 @@ def _fits_column(name: Column, value: Column) -> Column:
     return fitting.otherwise(True)
 
 
-def with_reason(records: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """Add the first `reason` why a record can't be loaded; null if it can. Its id is always required."""
+def uneven_reason() -> Column:
+    """Return 'field_count' for a record that has more or fewer fields than its header, and otherwise null."""
+    return F.when(F.array_size("fields") != F.array_size("header"), "field_count")
+
+
+def rejection_reason(required: Sequence[str] = ()) -> Column:
+    """Return the first reason why a record doesn't fit the declared types; its id is always required."""
     reason = (
-        F.when(F.array_size("fields") != F.array_size("header"), "field_count")
+        uneven_reason()
         .when(F.array_contains(F.zip_with("header", "fields", _fits_column), False), "bad_value")
         .when(F.coalesce(*(_field(name) for name in ID_COLUMNS)) == "", "missing_id")
     )
     for name in required:
         reason = reason.when(F.coalesce(_field(name), F.lit("")) == "", f"missing_{name}")
-    return records.withColumn("reason", F.when(F.col("fields").isNotNull(), reason))
+    return F.when(F.col("fields").isNotNull(), reason)
 
 
-def typed_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return `file_path` and the named columns, in their declared types, of the records without a `reason`."""
-    values = (F.nullif(_field(name), F.lit("")).try_cast(column_type(name)) for name in columns)
+def typed_rows(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Return `file_path` and the given columns, in their SQL types, of the records without a `reason`."""
+    values = (F.nullif(_field(name), F.lit("")).try_cast(sql_type) for name, sql_type in types.items())
     accepted = records.where("fields IS NOT NULL AND reason IS NULL")
-    return accepted.select("file_path", *values).toDF(*_storable_names(["file_path", *columns]))
+    return accepted.select("file_path", *values).toDF(*_storable_names(["file_path", *types]))
 
 
 def _storable_names(names: Sequence[str]) -> list[str]:
     """Lengthen with underscores the names that are empty or that Spark couldn't tell from an earlier one."""
     taken: dict[str, str] = {}
     for name in names:
-        while not name or name.lower() in taken:
-            name += "_"
-        taken[name.lower()] = name
+        storable = name
+        while not storable or storable.lower() in taken:
+            storable += "_"
+        taken[storable.lower()] = storable
     return list(taken.values())

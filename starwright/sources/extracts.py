@@ -1,7 +1,8 @@
 """The extracts of the transactional system, read with declared schemas.
 
-Most entities come as a pair: `<entity>_historical` is one full extract, and `<entity>_daily` holds the
-deltas delivered since, each marked with its `extract_date`.
+Each entity comes as a pair: `<entity>_historical` is one full extract, and `<entity>_daily` holds the
+deltas delivered since, each marked with its `extract_date`. Plans, accounts and contents have one state per
+id and extract, though any row may come several times.
 """
 
 import uuid
@@ -12,14 +13,17 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.rows import union_all
+from starwright.functions.dates import BEGINNING_OF_TIME
+from starwright.operators.rows import keep_last, union_all
 from starwright.sources.folders import Folder
+from starwright.sources.warehouse import Warehouse
 
 LOADS = ("historical", "daily")
 
 _TIMESTAMPS = "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 
 ENTITY_SCHEMAS = {
+    "subscriptions": f"subscription_id BIGINT, subscription_name STRING, max_contents_per_month INT, {_TIMESTAMPS}",
     "accounts": f"account_id BIGINT, account_name STRING, email STRING, {_TIMESTAMPS}",
     "contents": (
         f"content_id BIGINT, account_id BIGINT, title STRING, description STRING, content_type STRING, {_TIMESTAMPS}"
@@ -30,13 +34,17 @@ ENTITY_SCHEMAS = {
     ),
     "accounts_subscription": "account_id BIGINT, subscription_id BIGINT, start_date DATE",
 }
+_STATE_IDS = {"subscriptions": "subscription_id", "accounts": "account_id", "contents": "content_id"}
 
-SUBSCRIPTION_SCHEMA = f"subscription_id BIGINT, subscription_name STRING, max_contents_per_month INT, {_TIMESTAMPS}"
+# The list of plans is sent whole each day, and all lists share one table; the earliest is the historical one.
+PLAN_LISTS = "subscription_extracts"
+PAIRED_ENTITIES = [entity for entity in ENTITY_SCHEMAS if entity != "subscriptions"]
 
+# The Parquet tables in a folder of extracts.
 SCHEMAS = {
-    **{f"{entity}_historical": schema for entity, schema in ENTITY_SCHEMAS.items()},
-    **{f"{entity}_daily": f"{schema}, extract_date DATE" for entity, schema in ENTITY_SCHEMAS.items()},
-    "subscription_extracts": f"{SUBSCRIPTION_SCHEMA}, extract_date DATE",
+    **{f"{entity}_historical": ENTITY_SCHEMAS[entity] for entity in PAIRED_ENTITIES},
+    **{f"{entity}_daily": f"{ENTITY_SCHEMAS[entity]}, extract_date DATE" for entity in PAIRED_ENTITIES},
+    PLAN_LISTS: f"{ENTITY_SCHEMAS['subscriptions']}, extract_date DATE",
     "stg_products": "product_id BIGINT, description STRING, category STRING",
     "dim_products": (
         "product_key BIGINT, product_id BIGINT, description STRING, category STRING, "
@@ -48,7 +56,7 @@ SCHEMAS = {
 # The columns that senders' CSV files are declared to have, by file name.
 DELIVERED_COLUMNS = {
     f"{entity}_{load}": tuple(column.split()[0] for column in schema.split(", "))
-    for entity, schema in {**ENTITY_SCHEMAS, "subscriptions": SUBSCRIPTION_SCHEMA}.items()
+    for entity, schema in ENTITY_SCHEMAS.items()
     for load in LOADS
 }
 
@@ -63,11 +71,33 @@ def extract_location(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def base_table(name: str) -> str:
+    """Return the name under which a warehouse stores the CSV files of a name, apart from its other tables."""
+    return f"base_{name}"
+
+
 def delivery_order() -> Column:
     """Return a number that orders pooled rows by delivery, the historical extract first."""
     return F.expr("coalesce(unix_date(extract_date), -2147483648)")
 
 
+def _as_extract(name: str, loaded: DataFrame) -> DataFrame:
+    """Turn a base table that was loaded from CSV files into an extract.
+
+    A daily row's `extract_date` is the first date in its file's path, and otherwise today. Of several states
+    of one id in an extract, a complete one counts before others, and then the latest.
+    """
+    entity, _, load = name.rpartition("_")
+    columns = DELIVERED_COLUMNS[name]
+    in_path = "try_cast(regexp_substr(file_path, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE)"
+    extract = {"extract_date": F.expr(f"coalesce({in_path}, DATE '{date.today()}')")} if load == "daily" else {}
+    rows = loaded.withColumns(extract).select(*columns, *extract)
+    if entity not in _STATE_IDS:
+        return rows
+    is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+    return keep_last(rows, [_STATE_IDS[entity], *extract], F.struct(is_complete, "updated_at", F.struct(*columns)))
+
+
 class Extracts:
     """The source tables by name, each opened when it is first asked for."""
 
@@ -80,12 +110,38 @@ class Extracts:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Extracts":
-        """Return the extracts that lie in a folder as `<name>.parquet`."""
+        """Return the extracts in a folder: files named `<table>.parquet`, or the base tables of a warehouse."""
+        published = Warehouse(spark, folder).snapshot()
+        if sent := [name for name in DELIVERED_COLUMNS if published.has(base_table(name))]:
+            folders = [folder for name in sent for folder in published.stored(base_table(name)).folders]
+            loaded = cls.of_base_tables(spark, {name: published.read(base_table(name)) for name in sent})
+            return cls(spark, loaded.__getitem__, lambda: " ".join(folders))
+
+        def open_table(name: str) -> DataFrame:
+            if name in SCHEMAS:
+                return spark.read.schema(SCHEMAS[name]).parquet(extract_location(folder, name))
+            plan_lists = open_table(PLAN_LISTS)
+            is_first = F.col("extract_date") == plan_lists.selectExpr("min(extract_date)").scalar()
+            if name == "subscriptions_historical":
+                return plan_lists.where(is_first).drop("extract_date")
+            if name == "subscriptions_daily":
+                return plan_lists.where(~is_first)
+            raise KeyError(name)
+
+        return cls(spark, open_table, published.root.stamp)
+
+    @classmethod
+    def of_base_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "Extracts":
+        """Return the extracts that base tables loaded from CSV files amount to; one that wasn't sent is empty."""
 
         def open_table(name: str) -> DataFrame:
-            return spark.read.schema(SCHEMAS[name]).parquet(extract_location(folder, name))
+            if name == PLAN_LISTS:
+                first = open_table("subscriptions_historical").withColumn("extract_date", F.lit(BEGINNING_OF_TIME))
+                return first.unionByName(open_table("subscriptions_daily"))
+            schema = f"file_path STRING, {ENTITY_SCHEMAS[name.rpartition('_')[0]]}"
+            return _as_extract(name, tables[name] if name in tables else spark.read.schema(schema).parquet())
 
-        return cls(spark, open_table, identify=lambda: Folder(spark, folder).stamp())
+        return cls(spark, open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -93,18 +149,18 @@ class Extracts:
     @cached_property
     def version(self) -> str:
         """A text that two sets of extracts share only if they are known to hold the same data."""
-        return self._identify() if self._identify else uuid.uuid4().hex
+        return (uuid.uuid5(uuid.NAMESPACE_URL, self._identify()) if self._identify else uuid.uuid4()).hex
 
     def pooled(self, entity: str) -> DataFrame:
         """Return an entity's historical and daily rows together; historical ones have no `extract_date`."""
-        return self[f"{entity}_historical"].unionByName(self[f"{entity}_daily"], allowMissingColumns=True)
+        return union_all(self[name] for name in tables_of(entity))
 
     def altered(self, alter: Callable[[str, DataFrame], DataFrame]) -> "Extracts":
         """Return a view of the extracts in which each table has passed through `alter(name, rows)`."""
         return Extracts(self.spark, lambda name: alter(name, self[name]))
 
     def historical_only(self) -> "Extracts":
-        """Return a view in which no daily extract has come yet."""
+        """Return a view in which the daily tables are empty."""
         return self._with_daily_rows("false")
 
     def delivered(self, after: date | None = None, through: date | None = None) -> "Extracts":

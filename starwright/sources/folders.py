@@ -1,8 +1,8 @@
 """Folders on whatever file system the cluster uses, and shared scratch space."""
 
-import hashlib
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,15 +31,20 @@ class Folder:
 
     def names(self) -> list[str]:
         """Return the sorted names of the visible entries; a missing folder has none."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def last_name(self) -> str | None:
+        """Return the last of `names`, without fetching the others."""
+        entries = self._entries()
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def stamp(self) -> str:
-        """Return a digest of the entries' paths, sizes and modification times, to notice that any was replaced."""
-        entries = sorted(f"{entry.getPath()} {entry.getLen()} {entry.getModificationTime()}" for entry in self._entries())
-        return hashlib.sha256("\n".join(entries).encode()).hexdigest()
+        """Return the entries' paths, sizes and modification times, to notice that any was replaced."""
+        return str([(str(entry.getPath()), entry.getLen(), entry.getModificationTime()) for entry in self._entries()])
 
-    def _entries(self) -> list:
-        return list(self._files.globStatus(self._make_path(self / "[!._]*")) or [])
+    def _entries(self) -> Sequence:
+        """Return the file statuses of the visible entries, which Hadoop sorts by path."""
+        return self._files.globStatus(self._make_path(self / "[!._]*")) or []
 
     def read_text(self, name: str) -> str:
         """Return the text of a small file."""
@@ -68,13 +73,13 @@ class Folder:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Folder":
         """Make a new folder that all executors share; it is removed when the application ends."""
-        folder = cls(spark, f"{_shared_root(spark)}/starwright-{label}-{uuid.uuid4().hex}")
+        folder = cls(spark, f"{shared_root(spark)}/starwright-{label}-{uuid.uuid4().hex}")
         folder.create()
         folder._files.deleteOnExit(folder._make_path(folder.uri))
         return folder
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

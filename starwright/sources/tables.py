@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -25,6 +25,8 @@ class Table:
 
     `references` lists the tables whose single key column occurs in this one under the same name.
     `default_member` holds the non-null values of the row that stands in for a missing match.
+    `clustered_by` names the id whose rows are kept and replaced together. A large table is bucketed by it,
+    and should be written from a shuffle on it.
     """
 
     name: str
@@ -32,6 +34,12 @@ class Table:
     key: tuple[str, ...]
     references: tuple["Table", ...] = ()
     default_member: Mapping[str, Any] = field(default_factory=dict)
+    clustered_by: str | None = None
+
+    @property
+    def merge_key(self) -> list[str]:
+        """The columns by which an upsert replaces stored rows."""
+        return [self.clustered_by] if self.clustered_by else list(self.key)
 
     @property
     def columns(self) -> list[str]:
@@ -54,11 +62,17 @@ class Table:
         """Select the declared columns, in their order and with their types and comments."""
         return rows.to(self.schema)
 
-    def default_row(self, spark: SparkSession) -> DataFrame:
-        """Return the default member as a row of this table."""
-        values = (F.lit(self.default_member.get(name)).alias(name) for name in self.columns)
-        return self.conform(spark.range(0, 1, numPartitions=1).select(*values))
+    def filled_from_default(self, rows: DataFrame) -> DataFrame:
+        """Conform rows after giving them the default member's values in the columns they lack."""
+        lacking = [name for name in self.columns if name not in rows.columns]
+        return self.conform(rows.withColumns({name: F.lit(self.default_member.get(name)) for name in lacking}))
 
     def with_default_member(self, rows: DataFrame) -> DataFrame:
         """Return the rows, conformed, together with the default member."""
-        return self.conform(rows).union(self.default_row(rows.sparkSession))
+        return self.conform(rows).union(self.filled_from_default(rows.sparkSession.range(0, 1, numPartitions=1)))
+
+
+class Star(Protocol):
+    """Anything that gives the rows of declared tables, be they published, staged or derived on the fly."""
+
+    def read(self, table: Table) -> DataFrame: ...

@@ -11,7 +11,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.operators.rows import overlay
+from starwright.operators.rows import overlay, union_all
 from starwright.session import in_parallel
+from starwright.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from starwright.sources.folders import Folder
 from starwright.sources.tables import Table
 
-# Every patch adds a little to each read, so a table is rewritten whole once it has more than this.
-MAX_PATCHES = 8
+# Every patch adds a little to each read, so a table that has this many is rewritten before it takes another.
+MAX_PATCHES = 16
 
 
 class ReleaseConflict(RuntimeError):
@@ -36,12 +37,13 @@ class ReleaseConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie. Rows in `patches` replace earlier rows with the same `patch_key`."""
+    """Where a table's rows lie. Rows in `patches` replace earlier rows with the same `merge_key`."""
 
     schema: dict[str, Any]
+    merge_key: list[str] = field(default_factory=list)
+    buckets: int = 0
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
-    patch_key: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -63,25 +65,32 @@ class Snapshot:
 
     def notes(self, table: Table | str) -> dict[str, Any]:
         """Return the progress that loads recorded with a table; nothing if it doesn't exist."""
-        return self.tables[_name_of(table)].notes if self.has(table) else {}
+        return self.stored(table).notes if self.has(table) else {}
 
-    def read(self, table: Table | str) -> DataFrame:
+    def stored(self, table: Table | str) -> StoredTable:
         if not self.has(table):
             raise LookupError(f"{_name_of(table)} is not published in {self.root.uri}")
-        return self._open(self.tables[_name_of(table)])
+        return self.tables[_name_of(table)]
+
+    def read(self, table: Table | str) -> DataFrame:
+        stored = self.stored(table)
+        patches = [self._open(stored, [folder]) for folder in stored.patches]
+        return overlay(self._open(stored, stored.folders), patches, stored.merge_key)
 
-    def _open(self, stored: StoredTable) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(stored.schema))
-        base = reader.parquet(*(self.root / folder for folder in stored.folders))
-        patches = [reader.parquet(self.root / folder) for folder in stored.patches]
-        return overlay(base, patches, stored.patch_key)
+    def _open(self, stored: StoredTable, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
+        locations = [self.root / folder for folder in folders]
+        if stored.buckets:
+            return union_all(read_bucketed(self.spark, at, schema, *stored.merge_key, stored.buckets) for at in locations)
+        return self.spark.read.schema(schema).parquet(*locations)
 
 
 class Release(Snapshot):
     """Changes that are written but not yet published; only the release itself can read them.
 
-    Different tables of one release may be written from different threads. `replace`, `append` and `upsert`
-    return the given rows as read back from their files, so that further steps needn't compute them again.
+    A table is given by its declaration, or by a name alone if it simply takes the columns of its rows.
+    Different tables may be written from different threads. `replace`, `append` and `upsert` return the
+    given rows as read back from their files, so that further steps needn't compute them again.
     """
 
     def __init__(self, base: Snapshot):
@@ -94,92 +103,107 @@ class Release(Snapshot):
 
     def clear(self, table: Table) -> None:
         """Make a table exist without rows or notes."""
-        self.tables[table.name] = StoredTable(table.schema.jsonValue())
+        self.tables[table.name] = StoredTable(table.schema.jsonValue(), table.merge_key)
 
     def declare(self, table: Table) -> None:
         """Create a table without rows, unless it exists."""
         if not self.has(table):
             self.clear(table)
 
-    def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and forget its notes."""
-        self.tables[_name_of(table)] = self._write(table, rows)
+    def replace(self, table: Table | str, rows: DataFrame, keep_notes: bool = False) -> DataFrame:
+        """Make the rows the whole table. Its notes are forgotten, unless this merely corrects it."""
+        notes = self.notes(table) if keep_notes else {}
+        if isinstance(table, Table):
+            self.clear(table)
+            self._update(table, buckets=bucket_count(rows) if table.clustered_by else 0)
+        else:
+            self.tables[table] = StoredTable(rows.schema.toNullable().jsonValue())
+        self._update(table, folders=[self._write(table, rows)], notes=notes)
         return self.read(table)
 
     def replace_all(self, tables: Mapping[Table | str, DataFrame]) -> None:
         """Replace several tables side by side."""
-        in_parallel(self.spark, [partial(self.replace, table, rows) for table, rows in tables.items()])
+        in_parallel(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
     def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be. Columns that are new read as null in older rows."""
-        added = self._write(table, rows)
-        stored = self.tables.setdefault(_name_of(table), StoredTable(added.schema))
-        known = {column["name"].lower() for column in stored.schema["fields"]}
-        new_columns = [column for column in added.schema["fields"] if column["name"].lower() not in known]
-        schema = {**stored.schema, "fields": stored.schema["fields"] + new_columns}
-        self._update(table, schema=schema, folders=stored.folders + added.folders)
-        return self._open(added)
-
-    def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """Let the rows replace all stored rows that have their values of `by` (default: the table's key).
+        """Add rows with keys that the table doesn't have. An undeclared table also takes new columns."""
+        if not self.has(table):
+            return self.replace(table, rows)
+        if not isinstance(table, Table):
+            rows = union_all([self._open(self.stored(table), []), rows])
+            self._update(table, schema=rows.schema.toNullable().jsonValue())
+        folder = self._write(table, self._in_buckets(table, rows))
+        self._update(table, folders=[*self.stored(table).folders, folder])
+        return self._open(self.stored(table), [folder])
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Let the rows replace all stored rows that have their values of the table's `merge_key`.
 
         Only the given rows are written, so the cost follows the change and not the table.
         """
         self.declare(table)
-        patch_key = list(by or table.key)
-        patch = self._write(table, rows)
-        stored = self.tables[table.name]
-        if stored.patches and (stored.patch_key != patch_key or len(stored.patches) >= MAX_PATCHES):
+        if len(self.stored(table).patches) >= MAX_PATCHES:
             self.consolidate(table)
-        self._update(table, patches=self.tables[table.name].patches + patch.folders, patch_key=patch_key)
-        return self._open(patch)
+        folder = self._write(table, self._in_buckets(table, rows))
+        self._update(table, patches=[*self.stored(table).patches, folder])
+        return self._open(self.stored(table), [folder])
 
     def replace_slices(self, table: Table, rows: DataFrame, column: str, values: Iterable[int]) -> None:
         """Replace the parts of a table in which `column` has one of the values, and keep all others."""
         self.declare(table)
-        folder = self.new_folder(table)
+        folder = self._new_folder(table)
         table.conform(rows).withColumn("slice", F.col(column)).write.parquet(self.root / folder, partitionBy="slice")
         written = Folder(self.spark, self.root / folder).names()
         replaced = {f"slice={value}" for value in values}.union(written)
-        kept = [old for old in self.tables[table.name].folders if old.rpartition("/")[2] not in replaced]
+        kept = [old for old in self.stored(table).folders if old.rpartition("/")[2] not in replaced]
         self._update(table, folders=kept + [f"{folder}/{name}" for name in written])
 
     def consolidate(self, table: Table | str) -> None:
         """Rewrite a table into a single folder, which any Parquet reader can use."""
-        self._update(table, folders=self._write(table, self.read(table)).folders, patches=[], patch_key=[])
+        self._update(table, folders=[self._write(table, self.read(table))], patches=[])
 
     def note(self, table: Table | str, **notes: Any) -> None:
         """Record progress with a table, so that both are published together."""
         self._update(table, notes={**self.notes(table), **notes})
 
-    def new_folder(self, table: Table | str) -> str:
+    def _new_folder(self, table: Table | str) -> str:
         """Return an unused location below the root. Table names may come from file names, so they are tamed."""
         return f"tables/{re.sub(r'[^A-Za-z0-9_]', '-', _name_of(table))[:100] or '-'}/{uuid.uuid4().hex}"
 
-    def _write(self, table: Table | str, rows: DataFrame) -> StoredTable:
-        if isinstance(table, Table):
-            rows = table.conform(rows)
-        folder = self.new_folder(table)
-        rows.write.parquet(self.root / folder)
-        return StoredTable(rows.schema.jsonValue(), [folder])
+    def _in_buckets(self, table: Table | str, rows: DataFrame) -> DataFrame:
+        stored = self.stored(table)
+        return rows.repartition(stored.buckets, *stored.merge_key) if stored.buckets else rows
+
+    def _write(self, table: Table | str, rows: DataFrame) -> str:
+        stored, folder = self.stored(table), self._new_folder(table)
+        typed = rows.to(StructType.fromJson(stored.schema))
+        if stored.buckets:
+            write_bucketed(typed, self.root / folder, *stored.merge_key, stored.buckets)
+        else:
+            typed.write.parquet(self.root / folder)
+        return folder
 
     def _update(self, table: Table | str, **changes: Any) -> None:
-        self.tables[_name_of(table)] = dataclasses.replace(self.tables[_name_of(table)], **changes)
+        self.tables[_name_of(table)] = dataclasses.replace(self.stored(table), **changes)
 
 
 class Warehouse:
-    """The published tables in one folder; without a location, in a new scratch folder."""
+    """The published tables in one folder; without a location, in a new scratch folder.
+
+    Any number of processes may read it, and one at a time may write.
+    """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
+        self.is_scratch = not location
         self.root = Folder(spark, location) if location else Folder.scratch(spark, "warehouse")
         self._releases = Folder(spark, self.root / "_releases")
         self._publishing = threading.Lock()
 
     def snapshot(self, number: int | None = None) -> Snapshot:
-        """Return the newest release, or an earlier one by its number."""
+        """Return the newest release, or an earlier one by its number; release 0 has no tables."""
         if number is None:
-            number = max((int(name.removesuffix(".json")) for name in self._releases.names()), default=0)
+            number = int((self._releases.last_name() or "0").removesuffix(".json"))
         listed = json.loads(self._releases.read_text(f"{number:010}.json")) if number else {}
         return Snapshot(self.spark, self.root, number, {name: StoredTable(**entry) for name, entry in listed.items()})
 
@@ -217,3 +241,11 @@ class Warehouse:
         """Publish the rows as a whole table, and return them as stored."""
         with self.release() as release:
             return release.replace(table, rows)
+
+    def unused_folders(self) -> list[str]:
+        """List the folders of superseded and failed writes, for an operator to remove while nothing is running."""
+        stored = self.snapshot().tables.values()
+        used = {folder.split("/")[2] for table in stored for folder in table.folders + table.patches}
+        tables = Folder(self.spark, self.root / "tables")
+        homes = (Folder(self.spark, tables / name) for name in tables.names())
+        return [home / folder for home in homes for folder in home.names() if folder not in used]

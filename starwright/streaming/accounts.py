@@ -34,11 +34,9 @@ class AccountHistoryStream(StreamLoad):
         earlier = with_keys_of(release.read(ACCOUNT_STATES), arrived, ["account_id"])
         in_parallel(
             self.spark,
-            [
-                lambda: release.upsert(self.table, account_timeline(union_all([earlier, arrived])), by=["account_id"]),
-                lambda: release.append(ACCOUNT_STATES, arrived),
-                lambda: release.append(rejects_of(self.table), COMPLETE_ACCOUNTS.rejected(batch)),
-            ],
+            lambda: release.upsert(self.table, account_timeline(union_all([earlier, arrived]))),
+            lambda: release.append(ACCOUNT_STATES, arrived),
+            lambda: release.append(rejects_of(self.table), COMPLETE_ACCOUNTS.rejected(batch)),
         )
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from starwright.jobs import job
-from starwright.model import FACT_CONTENT_CREATION, rejects_of
+from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, FACT_CONTENT_CREATION, rejects_of
 from starwright.operators.rows import union_all, with_keys_of, without_keys_of
 from starwright.plans.contents import content_deltas
-from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR, Star, creation_events, dated
-from starwright.plans.star import working_star
+from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR, creation_events, dated
+from starwright.plans.star import DerivedStar
 from starwright.session import in_parallel
 from starwright.sources.extracts import Extracts
 from starwright.sources.folders import materialize
-from starwright.sources.tables import Table, optional, required
+from starwright.sources.tables import Star, Table, optional, required
 from starwright.sources.warehouse import Release, Warehouse
 from starwright.streaming.loader import StreamLoad
 
@@ -38,6 +38,7 @@ LATEST_CONTENTS = Table(
         *(optional(f"{name}_as_of", _RECENCY, f"How recent the row is that {name} comes from") for name in _VALUE_COLUMNS),
     ),
     key=("content_id",),
+    clustered_by="content_id",
 )
 
 STREAMED_CREATIONS = Table(
@@ -104,7 +105,7 @@ class CreationFactStream(StreamLoad):
 
     @cached_property
     def _star(self) -> Star:
-        return working_star(self.warehouse.snapshot(), self.extracts, FACT_CONTENT_CREATION)
+        return DerivedStar(self.extracts, self.warehouse.snapshot()).pin(DIM_CONTENTS, DIM_ACCOUNTS)
 
     def merge(self, release: Release, batch: DataFrame) -> None:
         # Once written, the new events are known to be few, which spares the dimensions a shuffle.
@@ -113,10 +114,8 @@ class CreationFactStream(StreamLoad):
         stored = with_keys_of(release.read(self.table), events, ["content_id"])
         in_parallel(
             self.spark,
-            [
-                lambda: release.append(self.table, facts.subtract(stored)),
-                lambda: release.append(rejects_of(self.table), ON_THE_CALENDAR.rejected(events)),
-            ],
+            lambda: release.append(self.table, facts.subtract(stored)),
+            lambda: release.append(rejects_of(self.table), ON_THE_CALENDAR.rejected(events)),
         )
 
 

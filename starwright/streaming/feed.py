@@ -1,8 +1,10 @@
 """Deliveries as a stream: a watched inbox folder, and the replay of stored extracts into one."""
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.sources.folders import Folder
@@ -13,25 +15,30 @@ MAX_BATCH_BYTES = 64 << 30
 
 def watch_inbox(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Return the Parquet files that appear in a folder, at any depth, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(location)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return reader.parquet(location)
 
 
 class Replay:
-    """Hands a table's rows, all of them and unchanged, to an inbox in the order of their deliveries."""
+    """Hands a table's rows, all of them and unchanged, to an inbox in the order of their deliveries.
+
+    Deliveries that the inbox has from an earlier run aren't handed over again.
+    """
 
     def __init__(self, location: str, rows: DataFrame, delivery: Column):
         spark = rows.sparkSession
         self._inbox = Folder(spark, f"{location}/inbox")
         self._outbox = Folder(spark, f"{location}/outbox-{uuid.uuid4().hex}")
         self._inbox.create()
-        rows.withColumn("delivery", delivery).write.parquet(self._outbox.uri, partitionBy="delivery")
-        delivered = self._inbox.names()
-        self._waiting = [name for name in self._outbox.names() if name not in delivered]
+        labelled = rows.withColumn("delivery", delivery.cast("string"))
+        delivered = [name.removeprefix("delivery=") for name in self._inbox.names()]
+        labelled.where(~F.col("delivery").isin(delivered)).write.parquet(self._outbox.uri, partitionBy="delivery")
+        self._waiting = self._outbox.names()
         self.stream = watch_inbox(spark, self._inbox.uri, rows.schema)
 
     def deliver(self, waves_left: int) -> None:
         """Move the next of so many even shares of the waiting deliveries into the inbox."""
-        share = -(-len(self._waiting) // waves_left)
+        share = math.ceil(len(self._waiting) / waves_left)
         due, self._waiting = self._waiting[:share], self._waiting[share:]
         for name in due:
             self._outbox.move(name, self._inbox / name)

@@ -1,21 +1,22 @@
 """Loading CSV files into their base tables as they arrive."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.jobs import job
-from starwright.operators.rows import without_keys_of
-from starwright.plans.landing import LOAD_LOG, load_files
-from starwright.sources.csv_files import arriving_files, delivered_files, is_packed
+from starwright.plans.landing import LOAD_LOG, append_new_files
+from starwright.sources.csv_files import arriving_files, delivered_files, empty_files, is_packed
 from starwright.sources.extracts import Extracts
 from starwright.sources.warehouse import Release, Warehouse
+from starwright.streaming.feed import MAX_BATCH_BYTES
 from starwright.streaming.loader import REPLAY_WAVES, StreamLoad
 
 
 class LandingStream(StreamLoad):
-    """Appends each batch of files to the base tables, the quarantine and the load log."""
+    """Appends each batch of files to the base tables, the quarantine and the load log.
+
+    It carries on from whatever the log has, so files that a batch load took earlier aren't loaded again.
+    """
 
     table = LOAD_LOG
 
@@ -23,8 +24,7 @@ class LandingStream(StreamLoad):
         release.declare(self.table)
 
     def merge(self, release: Release, batch: DataFrame) -> None:
-        # The log, unlike Spark's checkpoint, also knows the files that a batch load took before the stream began.
-        load_files(without_keys_of(batch, release.read(self.table), ["file_path"]), release.append)
+        append_new_files(release, batch)
 
 
 @job
@@ -33,10 +33,14 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
 
     Loose files are watched where they lie. Packed files are replayed, each sender's folder as a whole.
     """
-    load = LandingStream(Warehouse(spark, target), Extracts.at(spark, source))
+    extracts = Extracts.at(spark, source)
+    load = LandingStream(Warehouse(spark, target), extracts)
     if is_packed(spark, source):
-        wave = F.expr(f"pmod(xxhash64(regexp_replace(file_path, '[^/]*$', '')), {REPLAY_WAVES})")
-        load.replay(delivered_files(spark, source), delivery=F.concat_ws("-", wave, F.lit(uuid.uuid4().hex)))
+        wave = F.pmod(F.xxhash64(F.regexp_extract("file_path", r"\A.*/", 0)), F.lit(REPLAY_WAVES))
+        load.replay(delivered_files(spark, source), delivery=F.concat_ws("-", wave, F.lit(extracts.version)))
     else:
-        load.start(arriving_files(spark, source)).awaitTermination()
+        load.start(arriving_files(spark, source, MAX_BATCH_BYTES)).awaitTermination()
+        release = load.warehouse.begin()
+        if append_new_files(release, empty_files(spark, source)):
+            load.warehouse.publish(release)
     return load.warehouse.read(LOAD_LOG)

@@ -4,14 +4,17 @@ Spark may present a batch again after a failure. So the batch's number is publis
 its rows, and a batch whose number is already there is passed over.
 """
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starwright.operators.skew import input_bytes
 from starwright.session import in_parallel, session_settings
 from starwright.sources.extracts import Extracts
 from starwright.sources.tables import Table
@@ -22,10 +25,17 @@ REPLAY_WAVES = 3
 
 # No row is ever too late, so state has no watermark to expire it and must not live on the executors' heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MIN_BYTES_PER_PARTITION = 1 << 20
+
+# A query copies the session's settings as it starts, so loads that start at once must take turns.
+_starting = threading.Lock()
 
 
 class StreamLoad(ABC):
@@ -40,6 +50,10 @@ class StreamLoad(ABC):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.extracts = extracts
+        # The id is noted with the table, so a table that was rebuilt never meets an old checkpoint.
+        self._id = warehouse.snapshot().notes(self.table).get("stream", uuid.uuid4().hex)
+        self.home = warehouse.root / f"streams/{self._id}"
+        self._backlog: Sequence[DataFrame] = ()
 
     def initialize(self, release: Release) -> None:
         """Write the tables as they are before the first batch."""
@@ -56,41 +70,47 @@ class StreamLoad(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the load. Without a `trigger`, it stops once it has worked off what is there."""
+        self._initialize_once()
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update" if self.is_stateful else "append")
-            .option("checkpointLocation", f"{self._home()}/checkpoint")
+            .option("checkpointLocation", f"{self.home}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._commit)
         )
-        with session_settings(self.spark, _STATE_SETTINGS if self.is_stateful else {}):
+        with _starting, session_settings(self.spark, self._state_settings()):
             return writer.start()
 
     def replay(self, *tables: DataFrame, delivery: Column | None = None, waves: int = REPLAY_WAVES) -> Snapshot:
         """Stream stored deliveries, by default each `extract_date`, and return the tables afterwards.
 
         They arrive in waves. After each the load stops, and for the next it resumes from its saved progress,
-        as it does when a scheduler starts it once per delivery.
+        as it does when it is started once per delivery.
         """
-        home = self._home()
-        delivery = F.col("extract_date") if delivery is None else delivery
-        feeds = in_parallel(self.spark, [partial(Replay, f"{home}/feed-{place}", rows, delivery) for place, rows in enumerate(tables)])
+        self._backlog = tables
+        label = F.col("extract_date") if delivery is None else delivery
+        replays = (partial(Replay, f"{self.home}/feed-{place}", rows, label) for place, rows in enumerate(tables))
+        _, *feeds = in_parallel(self.spark, self._initialize_once, *replays)
         for waves_left in range(waves, 0, -1):
             for feed in feeds:
                 feed.deliver(waves_left)
             self.start(*(feed.stream for feed in feeds)).awaitTermination()
         return self.warehouse.snapshot()
 
-    def _home(self) -> str:
-        """Return the folder of the load's saved progress, initializing the tables if the load is new.
+    def _state_settings(self) -> dict[str, str]:
+        if not self.is_stateful:
+            return {}
+        partitions = int(self.spark.conf.get(_PARTITIONS_SETTING))
+        if self._backlog and self.warehouse.is_scratch:
+            # Each partition costs a commit per batch, and scratch state will never outgrow its backlog.
+            partitions = min(partitions, 2 + sum(map(input_bytes, self._backlog)) // _MIN_BYTES_PER_PARTITION)
+        return {**_STATE_SETTINGS, _PARTITIONS_SETTING: str(partitions)}
 
-        The folder is named in the table's notes, so a table that is rebuilt never meets an old checkpoint.
-        """
+    def _initialize_once(self) -> None:
         with self.warehouse.release() as release:
-            if "stream" not in release.notes(self.table):
+            if release.notes(self.table).get("stream") != self._id:
                 self.initialize(release)
-                release.note(self.table, stream=uuid.uuid4().hex, batch=-1)
-        return self.warehouse.root / f"streams/{release.notes(self.table)['stream']}"
+                release.note(self.table, stream=self._id, batch=-1)
 
     def _commit(self, batch: DataFrame, number: int) -> None:
         with self.warehouse.release() as release:

@@ -32,6 +32,7 @@ ACCOUNT_PLANS = Table(
         optional("opening_plan", LongType(), "Its plan when the stream began"),
     ),
     key=("account_id",),
+    clustered_by="account_id",
 )
 
 PLAN_SUBSCRIBERS = Table(
@@ -111,7 +112,10 @@ def _counted_contents(contents: DataFrame) -> DataFrame:
 
 
 class QuotaAlertStream(StreamLoad):
-    """Counts each account's contents per month, and writes an alert in the batch that takes it over its quota."""
+    """Counts each account's contents per month, and writes an alert in the batch that takes it over its quota.
+
+    Each account's quota is fixed when the stream begins, so that a month can cross it only once.
+    """
 
     table = QUOTA_USAGE
 

@@ -3,19 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from starwright.operators.skew import ROWS_PER_TASK_SETTING
 from starwright.session import build_session, session_settings
+from starwright.sources.warehouse import Warehouse
 from tests.made_up import write_extracts, write_tangled_extracts
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The zone has daylight saving time, so that any dependence on the session's zone shows.
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.sql.session.timeZone": "America/Santiago",
+        "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # This zone has daylight saving time, so any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Santiago",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -46,13 +47,23 @@ def empty(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def extracts_of(tmp_path_factory):
+    """Write the given rows as a folder of extracts."""
+    return lambda **tables: write_extracts(tmp_path_factory.mktemp("extracts"), **tables)
+
+
 @pytest.fixture
 def target(tmp_path):
-    return str(tmp_path / "warehouse")
+    return str(tmp_path / "ware house")
+
+
+@pytest.fixture
+def warehouse(spark, target):
+    return Warehouse(spark, target)
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make jobs take the routes meant for large data: nothing is small enough to broadcast, and keys get hot."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "10"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starwright.sources.extracts import SCHEMAS
+from starwright.sources.extracts import SCHEMAS, extract_location
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -35,6 +35,29 @@ def write_extracts(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_filtered_extracts(folder: Path, source: str, **limits: tuple[str, date]) -> str:
+    """Copy extracts, keeping of the named tables only the rows in which a column is at most a limit."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        filters = [(limits[name][0], "<=", limits[name][1])] if name in limits else None
+        pq.write_table(pq.read_table(extract_location(source, name), filters=filters), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_earlier_extracts(folder: Path, source: str, through: date) -> str:
+    """Copy extracts with the daily tables cut off after a day."""
+    limits = {name: ("extract_date", through) for name in SCHEMAS if name.endswith("_daily")}
+    return write_filtered_extracts(folder, source, **limits)
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write loose files below a folder."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 class _Tangle(random.Random):
     """Draws from so few values that every kind of tie and collision occurs."""
 

@@ -9,15 +9,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from starwright.operators.skew import ROWS_PER_TASK_SETTING
+from starwright.sources.buckets import MIN_BYTES_SETTING
 from starwright.sources.extracts import SCHEMAS, extract_location
 from starwright.specifications import specification
 
+# Makes jobs take the routes meant for large data: nothing is broadcast, keys get hot and tables are bucketed.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_TASK_SETTING: "10",
+    MIN_BYTES_SETTING: "0",
+}
 
-def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
+Rows = DataFrame | pa.Table | Iterable
+
+
+def tuples(rows: Rows) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
-        return list(zip(*(column.to_pylist() for column in rows.columns)))
+        return list(zip(*(column.to_pylist() for column in rows.columns), strict=True))
     return [tuple(row) for row in rows]
 
 
@@ -36,24 +48,33 @@ def specified(source: str, name: str) -> pa.Table:
     return run_sql(source, specification(name))
 
 
-def assert_same_rows(actual, expected) -> None:
-    """Compare as bags of rows; only floating-point values may differ, and only by rounding."""
+def _without_floats(row: tuple) -> tuple:
+    return tuple(float if isinstance(value, float) else value for value in row)
+
 
-    def exact(row):
-        return tuple(float if isinstance(value, float) else value for value in row)
+def _floats(rows: list[tuple]) -> list[float]:
+    in_order = sorted(rows, key=lambda row: (repr(_without_floats(row)), repr(row)))
+    return [value for row in in_order for value in row if isinstance(value, float)]
 
-    def floats(rows):
-        return [value for row in sorted(rows, key=lambda row: repr(exact(row))) for value in row if isinstance(value, float)]
 
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
+    """Compare as bags of rows; only floating-point values may differ, and only by rounding."""
     actual, expected = tuples(actual), tuples(expected)
-    found, wanted = Counter(map(exact, actual)), Counter(map(exact, expected))
-    unexpected, missing = list((found - wanted).elements()), list((wanted - found).elements())
-    if unexpected or missing:
-        pytest.fail(f"{len(unexpected)} unexpected rows: {unexpected[:3]}\n{len(missing)} missing rows: {missing[:3]}")
-    assert floats(actual) == pytest.approx(floats(expected), rel=1e-9, abs=1e-9)
+    found, wanted = Counter(map(_without_floats, actual)), Counter(map(_without_floats, expected))
+    extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
+    if extra or missing:
+        pytest.fail(f"{len(extra)} unexpected rows: {extra[:3]}\n{len(missing)} missing rows: {missing[:3]}")
+    if _floats(actual) != pytest.approx(_floats(expected), rel=1e-9, abs=1e-9):
+        pytest.fail("floating-point values differ")
+
+
+def assert_as_specified(result: DataFrame | pa.Table, source: str, name: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = specified(source, name)
+    if (actual.schema.names, actual.schema.types) != (expected.schema.names, expected.schema.types):
+        pytest.fail(f"columns are\n{actual.schema}\ninstead of\n{expected.schema}")
+    assert_same_rows(actual, expected)
 
 
-def assert_as_specified(result: DataFrame, source: str, name: str) -> None:
-    actual, expected = result.toArrow(), specified(source, name)
-    assert [(column.name, column.type) for column in actual.schema] == [(column.name, column.type) for column in expected.schema]
-    assert_same_rows(actual, expected)
+def physical_plan(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
