@@ -31,7 +31,7 @@ def _add_job(commands: argparse._SubParsersAction, name: str, run: Callable[...,
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="starwright", description="Build, maintain, check and report on a star schema.")
+    parser = argparse.ArgumentParser("starwright", description="Build, maintain, check and report on a star schema.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, run in all_jobs().items():
         _add_job(commands, name, run)

@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 
 # The character sets that are tried; of equally plausible ones the first wins.
 CHARSETS = (
-    "iso-8859-1", "cp1252", "cp850", "mac-roman", "cp1250", "iso-8859-2", "cp1254", "cp1251", "koi8-r", "cp866", "cp1253",
+    "iso-8859-1",
+    "cp1252",
+    "cp850",
+    "mac-roman",
+    "cp1250",
+    "iso-8859-2",
+    "cp1254",
+    "cp1251",
+    "koi8-r",
+    "cp866",
+    "cp1253",
 )
 
 _LATIN = "abcdefghijklmnopqrstuvwxyz"
@@ -51,7 +61,10 @@ def _plausibility(words: Counter[bytes], charset: str) -> int:
         if not word or word.islower() or word.istitle() or word.isupper():
             # Capitals alone count for less, as swapping Cyrillic character sets also swaps the case.
             well_formed[frozenset(word.lower())] += count * len(data) * (1 if word.isupper() else 2)
-    return max(sum(weight for letters, weight in well_formed.items() if letters.issubset(alphabet)) for alphabet in ALPHABETS.values())
+    return max(
+        sum(weight for letters, weight in well_formed.items() if letters.issubset(alphabet))
+        for alphabet in ALPHABETS.values()
+    )
 
 
 def guess_charset(data: bytes) -> str:

@@ -81,4 +81,5 @@ def category_prediction(spark: SparkSession, source: str, test_from: date = TEST
     contents = extracts["contents_historical"].dropDuplicates(["content_id"])
     categories = pivot_attributes(extracts["content_attributes_historical"], "content_id", {"category": CATEGORY})
     split = F.when(F.col("category").isNull(), "unlabelled").when(F.to_date("created_at") < test_from, "train")
-    return predict_categories(contents.join(categories, "content_id", "left").withColumn("split", split.otherwise("test")))
+    labelled = contents.join(categories, "content_id", "left")
+    return predict_categories(labelled.withColumn("split", split.otherwise("test")))

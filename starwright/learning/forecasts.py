@@ -1,16 +1,14 @@
-"""Looking ahead: the daily volume of creations, and the mix of plans."""
+"""Forecasting the daily volume of content creations."""
 
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import month_number
 from starwright.jobs import job
 from starwright.operators.calendar import calendar
-from starwright.operators.skew import broadcast_if_small
-from starwright.plans.activity import month_end_moves
+from starwright.plans.facts import creation_events
 from starwright.sources.extracts import Extracts
 from starwright.sources.folders import materialize
 
@@ -24,9 +22,13 @@ BASELINE_DAYS = 28
 TREND_HALF_LIFE = 4
 WEEKDAY_HALF_LIFE = 26
 
-FIRST_MONTH_OF_MOVES = date(2023, 2, 1)
-LAST_MONTH_OF_MOVES = date(2024, 12, 1)
-PROJECTED_MONTHS = 12
+
+def _discounted_mean(value: Column, half_life: int, *within: Column) -> Column:
+    """Return the mean over the observed days, older weeks counting less. Days are added in order, to be repeatable."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    days = Window.partitionBy(*within).orderBy("calendar_date").rowsBetween(*whole)
+    weight = F.expr(f"IF(week < 0, pow(2, week / {half_life}), NULL)")
+    return F.sum(weight * value).over(days) / F.sum(weight).over(days)
 
 
 def forecast_days(series: DataFrame, last_observed: date) -> DataFrame:
@@ -35,63 +37,24 @@ def forecast_days(series: DataFrame, last_observed: date) -> DataFrame:
     The forecast is a straight line through the weeks, by discounted least squares, times the weekday's
     factor. The series has one row per day, so its windows need no partitions.
     """
-
-    def mean(value: str, half_life: int, over: str = "") -> str:
-        weight = f"IF(week < 0, pow(2, week / {half_life}), NULL)"
-        return f"sum({weight} * ({value})) OVER ({over}) / sum({weight}) OVER ({over})"
-
-    weeks = series.selectExpr("*", f"datediff(calendar_date, DATE '{last_observed}') AS ahead").selectExpr("*", "floor((ahead - 1) / 7) AS week")
-    # A fixed order makes the floating-point sums the same in every run.
-    centred = weeks.repartition(1).sortWithinPartitions("calendar_date").selectExpr(
-        "*",
-        f"avg(IF(ahead BETWEEN {1 - BASELINE_DAYS} AND 0, actual, NULL)) OVER () AS baseline",
-        f"{mean('actual', TREND_HALF_LIFE)} AS level",
-        f"week - {mean('week', TREND_HALF_LIFE)} AS offset",
-        f"{mean('actual', WEEKDAY_HALF_LIFE)} AS usual",
-    )
-    fitted = centred.selectExpr(
-        "*",
-        f"try_divide({mean('offset * actual', TREND_HALF_LIFE)}, {mean('offset * offset', TREND_HALF_LIFE)}) AS slope",
-        f"try_divide({mean('actual', WEEKDAY_HALF_LIFE, 'PARTITION BY weekday(calendar_date)')}, usual) AS factor",
-    )
-    forecast = "greatest((level + coalesce(slope, 0) * offset) * coalesce(factor, 1), 0) AS forecast"
-    return fitted.where("ahead > 0").selectExpr("calendar_date", "actual", "baseline", forecast)
-
-
-def transition_rates(moves: DataFrame, last_month: date) -> DataFrame:
-    """Turn `month_end_moves` into the monthly `rate` from plan to plan, staying included.
-
-    Every plan has a row to itself, which also carries its `holders` at the end of the last month. Stays
-    aren't listed among the moves: an account stays in all months after it arrives, less those after it leaves.
-    """
-    spans = moves.withColumn("months_left", month_number(F.lit(last_month)) - month_number("month_start"))
-    entries = spans.selectExpr(
-        """stack(3,
-            from_plan, to_plan, accounts, 0L,
-            to_plan, to_plan, accounts * months_left, accounts,
-            from_plan, from_plan, -accounts * (months_left + 1), -accounts
-        ) AS (from_plan, to_plan, observations, holders)"""
-    )
-    counted = (
-        entries.where("from_plan IS NOT NULL")
-        .groupBy("from_plan", "to_plan")
-        .agg(F.sum("observations").alias("observations"), F.sum("holders").alias("holders"))
+    actual, week, offset = F.col("actual"), F.col("week"), F.col("offset")
+
+    def trend_mean(value: Column) -> Column:
+        return _discounted_mean(value, TREND_HALF_LIFE)
+
+    slope = F.try_divide(trend_mean(offset * actual), trend_mean(offset * offset))
+    line = trend_mean(actual) + F.coalesce(slope, F.lit(0)) * offset
+    on_this_weekday = _discounted_mean(actual, WEEKDAY_HALF_LIFE, F.weekday("calendar_date"))
+    factor = F.try_divide(on_this_weekday, _discounted_mean(actual, WEEKDAY_HALF_LIFE))
+    return (
+        series.withColumn("ahead", F.datediff("calendar_date", F.lit(last_observed)))
+        .withColumn("week", F.expr("floor((ahead - 1) / 7)"))
+        .withColumn("offset", week - trend_mean(week))
+        .withColumn("baseline", F.expr(f"avg(IF(ahead BETWEEN {1 - BASELINE_DAYS} AND 0, actual, NULL)) OVER ()"))
+        .withColumn("forecast", F.greatest(line * F.coalesce(factor, F.lit(1)), F.lit(0)))
+        .where("ahead > 0")
+        .select("calendar_date", "actual", "baseline", "forecast")
     )
-    return counted.withColumn("rate", F.expr("coalesce(try_divide(observations, sum(observations) OVER (PARTITION BY from_plan)), 1)"))
-
-
-def project(rates: DataFrame, months: int) -> DataFrame:
-    """Pass the holders on by the rates, month after month.
-
-    Each plan carries its series along its row to itself, so every step reads the step before only once.
-    """
-    series = rates.where("from_plan = to_plan").selectExpr("from_plan", "array(DOUBLE(holders)) AS amounts")
-    steps = broadcast_if_small(rates)
-    extended = F.expr("array_append(any_value(IF(from_plan = to_plan, amounts, NULL), true), sum(rate * element_at(amounts, -1)))")
-    for _ in range(months):
-        series = series.join(steps, "from_plan").groupBy("to_plan").agg(extended).toDF("from_plan", "amounts")
-    by_month = series.selectExpr("from_plan AS subscription_id", "posexplode(amounts) AS (months_ahead, expected_accounts)")
-    return by_month.select("months_ahead", "subscription_id", "expected_accounts")
 
 
 @job
@@ -103,24 +66,11 @@ def creation_volume_forecast(
     days: int = FORECAST_DAYS,
 ) -> DataFrame:
     """Forecast daily creations from the observed days, beside what happened and a flat baseline; log both errors."""
-    created = Extracts.at(spark, source)["contents_historical"].selectExpr("content_id", "DATE(created_at) AS calendar_date")
-    counts = created.groupBy("calendar_date").agg(F.count_distinct("content_id").alias("actual"))
+    created = creation_events(Extracts.at(spark, source)["contents_historical"])
+    counts = created.groupBy(F.col("day").alias("calendar_date")).agg(F.count_distinct("content_id").alias("actual"))
     all_days = calendar(spark, first_observed, last_observed + timedelta(days)).select("calendar_date")
     series = all_days.join(counts, "calendar_date", "left").fillna(0, "actual")
     forecast = materialize(forecast_days(series, last_observed), "forecast")
     errors = forecast.selectExpr("sum(abs(forecast - actual))", "sum(abs(baseline - actual))").first()
     logger.info("summed absolute error of the forecast: %s, of the baseline: %s", *errors)
     return forecast
-
-
-@job
-def plan_mix_projection(
-    spark: SparkSession,
-    source: str,
-    first_month: date = FIRST_MONTH_OF_MOVES,
-    last_month: date = LAST_MONTH_OF_MOVES,
-    months: int = PROJECTED_MONTHS,
-) -> DataFrame:
-    """Project the accounts on each plan month by month, if they go on moving as they did in the given months."""
-    moves = month_end_moves(Extracts.at(spark, source)["accounts_subscription_historical"], first_month, last_month)
-    return project(materialize(transition_rates(moves, last_month), "rates"), months)

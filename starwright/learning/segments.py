@@ -21,9 +21,10 @@ MEASURES = ("contents", "active_days", "idle_days")
 
 def account_activity(contents: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Return the measures of each account that created contents in a range of days."""
-    created = creation_events(contents).where(f"account_id IS NOT NULL AND day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     return (
-        created.distinct()
+        creation_events(contents)
+        .where(F.col("account_id").isNotNull() & F.col("day").between(first_day, last_day))
+        .distinct()
         .groupBy("account_id")
         .agg(
             F.count("*").alias("contents"),
@@ -33,21 +34,27 @@ def account_activity(contents: DataFrame, first_day: date, last_day: date) -> Da
     )
 
 
-def learn_segments(activity: DataFrame, segments: int) -> Column:
-    """Cluster accounts by k-means on the logs of their measures, and return the nearest segment as an expression.
+def learn_centres(activity: DataFrame, segments: int) -> list[list[float]]:
+    """Cluster accounts by k-means on the logs of their measures, and return the centres, fewest contents first.
 
-    Segments are numbered from the fewest contents to the most. Accounts are first counted on a fine grid,
-    so the iterations cost the same whatever their number.
+    Accounts are first counted on a fine grid, so the iterations cost the same whatever their number. Putting
+    the grid's cells in a fixed order makes the centres the same in every run.
     """
     cells = activity.groupBy(*(F.round(F.log1p(name), 1).alias(name) for name in MEASURES)).count()
-    # A fixed order makes the segments the same in every run.
-    points = cells.repartition(1).sortWithinPartitions(*MEASURES).select(array_to_vector(F.array(*MEASURES)).alias("features"), "count")
-    if activity.isEmpty():
-        return F.lit(0)
-    centres = sorted(map(tuple, KMeans(k=segments, weightCol="count", seed=0, tol=0.01).fit(points).clusterCenters()))
-    distances = (" + ".join(f"pow(log1p({name}) - {value}D, 2)" for name, value in zip(MEASURES, centre)) for centre in centres)
-    ranked = ", ".join(f"named_struct('distance', {distance}, 'segment', {number})" for number, distance in enumerate(distances))
-    return F.expr(f"array_min(array({ranked})).segment")
+    ordered = cells.repartition(1).sortWithinPartitions(*MEASURES)
+    points = ordered.withColumn("features", array_to_vector(F.array(*MEASURES)))
+    model = KMeans(k=segments, weightCol="count", seed=0, tol=0.02).fit(points)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def nearest_centre(centres: list[list[float]]) -> Column:
+    """Return the number of the centre that lies nearest to an account's measures."""
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.log1p(name) - value) ** 2 for name, value in zip(MEASURES, centre, strict=True))
+
+    distances = F.array(*map(squared_distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 @job
@@ -59,5 +66,7 @@ def account_activity_segments(
     segments: int = SEGMENTS,
 ) -> DataFrame:
     """Put each creator in a segment by its contents, its days with any, and the days since the last."""
-    activity = materialize(account_activity(Extracts.at(spark, source)["contents_historical"], first_day, last_day), "activity")
-    return activity.withColumn("segment", learn_segments(activity, segments))
+    contents = Extracts.at(spark, source)["contents_historical"]
+    activity = materialize(account_activity(contents, first_day, last_day), "activity")
+    segment = F.lit(0) if activity.isEmpty() else nearest_centre(learn_centres(activity, segments))
+    return activity.withColumn("segment", segment)

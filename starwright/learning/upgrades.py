@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.jobs import job
-from starwright.operators.rows import literal_rows
 from starwright.operators.skew import join_lookup
 from starwright.plans.activity import plan_periods
 from starwright.plans.facts import creation_events
@@ -19,6 +18,8 @@ from starwright.sources.folders import materialize
 SCORING_DAY = date(2024, 9, 30)
 TRAINING_QUARTERS = 6
 USAGE_DAYS = 365
+# With fewer examples of either outcome, the features can't be trusted and all accounts get the overall rate.
+MIN_EXAMPLES = 5
 
 # `pressure` is the log of contents per 30 days against the quota, smoothed for new and idle accounts, and
 # `tenure` the log of the days since the first plan. Both are rounded, which bounds the distinct examples.
@@ -28,27 +29,36 @@ FEATURES = {
 }
 
 
-def account_quarters(extracts: Extracts, scoring_day: date) -> DataFrame:
-    """Return each account's plan and features at quarter ends up to the scoring day, and whether it then `upgraded`."""
-    subscriptions = extracts["accounts_subscription_historical"]
-    quarter_ends = f"transform(sequence(-{TRAINING_QUARTERS}, 1), step -> last_day(add_months(DATE '{scoring_day}', 3 * step)))"
-    periods = plan_periods(subscriptions).selectExpr("*", "min(start_date) OVER (PARTITION BY account_id) AS first_start")
-    held = periods.withColumn("cutoff", F.expr(f"explode(filter({quarter_ends}, day -> day BETWEEN start_date AND last_day))"))
-    quotas = first_plans(extracts).selectExpr("subscription_id", "max_contents_per_month AS quota")
-    outcomes = join_lookup(held, quotas, ["subscription_id"], origin=subscriptions).selectExpr(
+def _plans_at(cutoffs: Column, subscriptions: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Return each account's plan, quota and age at each cutoff, and whether it had `upgraded` by the next."""
+    periods = plan_periods(subscriptions).selectExpr("*", "min(start_date) OVER (PARTITION BY account_id) AS joined")
+    held = periods.withColumn("cutoff", F.explode(cutoffs)).where("cutoff BETWEEN start_date AND last_day")
+    return join_lookup(held, quotas, ["subscription_id"], origin=subscriptions).selectExpr(
         "account_id",
         "cutoff",
         "subscription_id",
         "quota",
-        "datediff(cutoff, first_start) AS age",
+        "datediff(cutoff, joined) AS age",
         "(lead(quota) OVER (PARTITION BY account_id ORDER BY cutoff) > quota) IS TRUE AS upgraded",
     )
-    recent = f"explode(filter({quarter_ends}, cutoff -> datediff(cutoff, day) BETWEEN 0 AND {USAGE_DAYS - 1})) AS cutoff"
-    created = creation_events(extracts["contents_historical"]).distinct().selectExpr("account_id", recent)
-    usage = created.groupBy("account_id", "cutoff").agg(F.count("*").alias("contents"))
+
+
+def _usage_before(cutoffs: Column, contents: DataFrame) -> DataFrame:
+    """Count each account's `contents` in the year up to each cutoff."""
+    created = creation_events(contents).distinct().withColumn("cutoff", F.explode(cutoffs))
+    recent = created.where(f"datediff(cutoff, day) BETWEEN 0 AND {USAGE_DAYS - 1}")
+    return recent.groupBy("account_id", "cutoff").agg(F.count("*").alias("contents"))
+
+
+def account_quarters(extracts: Extracts, scoring_day: date) -> DataFrame:
+    """Return each account's plan, features and outcome at the scoring day and at the quarters' ends before it."""
+    quarters = range(-TRAINING_QUARTERS, 2)
+    cutoffs = F.array(*(F.last_day(F.add_months(F.lit(scoring_day), 3 * quarter)) for quarter in quarters))
+    quotas = first_plans(extracts).selectExpr("subscription_id", "max_contents_per_month AS quota")
     return (
-        outcomes.where(f"quota IS NOT NULL AND cutoff <= last_day(DATE '{scoring_day}')")
-        .join(usage, ["account_id", "cutoff"], "left")
+        _plans_at(cutoffs, extracts["accounts_subscription_historical"], quotas)
+        .where(f"quota IS NOT NULL AND cutoff <= last_day(DATE '{scoring_day}')")
+        .join(_usage_before(cutoffs, extracts["contents_historical"]), ["account_id", "cutoff"], "left")
         .fillna(0, "contents")
         .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
         .withColumn("can_upgrade", F.col("quota") < quotas.selectExpr("max(quota)").scalar())
@@ -58,17 +68,18 @@ def account_quarters(extracts: Extracts, scoring_day: date) -> DataFrame:
 def learn_chance(examples: DataFrame) -> Column:
     """Fit a logistic regression of `upgraded` on the features, and return its estimate as an expression.
 
-    Equal examples are counted first, so the optimizer's passes cost the same whatever the number of accounts.
+    Equal examples are counted first, so the fit costs the same whatever the number of accounts. Putting the
+    counts in a fixed order makes the floating-point sums, and so the scores, the same in every run.
     """
-    counted = examples.groupBy(*FEATURES, "upgraded").count()
-    # One made-up example of each outcome keeps the fit defined where history shows only one, or none.
-    prior = literal_rows(examples.sparkSession, [(*(0.0 for _ in FEATURES), outcome, 1) for outcome in (False, True)], *counted.columns)
-    # A fixed order makes the floating-point sums, and so the scores, the same in every run.
-    ordered = counted.union(prior).repartition(1).sortWithinPartitions(*counted.columns)
-    training = ordered.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col("upgraded").cast("double").alias("label"), "count")
-    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(training)
-    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    upgraded, stayed = examples.selectExpr("count_if(upgraded)", "count_if(NOT upgraded)").first()
+    if min(upgraded, stayed) < MIN_EXAMPLES:
+        return F.lit((upgraded + 1) / (upgraded + stayed + 2))
+    rates = examples.groupBy(*FEATURES).agg(F.count("*").alias("examples"), F.expr("avg(INT(upgraded)) AS label"))
+    ordered = rates.repartition(1).sortWithinPartitions(*FEATURES)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=1e-4, tol=1e-3)
+    model = regression.fit(ordered.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True))
+    return 1 / (1 + F.exp(-model.intercept - sum(terms)))
 
 
 @job

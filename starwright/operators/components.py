@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-In each round, every task joins up the nodes that its own edges connect, and each node then merges into
+In each pass, every task joins up the nodes that its own edges connect, and each node then merges into
 the node that ranks first, by a hash, in any of its groups. The edges are rewritten to the merged nodes.
-As ranks are drawn anew each round, a round is expected to remove at least a quarter of the nodes even on
+As ranks are drawn anew each time, a pass is expected to remove at least a quarter of the nodes even on
 a long chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). No step needs
 all edges of a node, or all nodes of a component, in one place.
 """
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starwright.operators.skew import join_lookup
 from starwright.sources.folders import materialize
@@ -25,6 +26,9 @@ from starwright.sources.folders import materialize
 # A task holds this many Arrow batches of edges at a time: two million edges with Spark's defaults.
 _BATCHES_AT_ONCE = 200
 
+_EDGES = StructType().add("left", "long").add("right", "long")
+_OFFERS = "node LONG, component LONG, rank LONG"
+
 # The task code below travels with the query, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -63,14 +67,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is some `node` of the component; which one may differ between runs.
     """
-    edges = materialize(edges.toDF("left", "right").selectExpr("BIGINT(left) AS left", "BIGINT(right) AS right"), "edges")
+    edges = materialize(edges.toDF("left", "right").to(_EDGES), "edges")
     contractions = []
     while not contractions or not edges.isEmpty():
-        offers = edges.mapInArrow(partial(_merge_locally, seed=len(contractions)), "node LONG, component LONG, rank LONG")
+        offers = edges.mapInArrow(partial(_merge_locally, seed=len(contractions)), _OFFERS)
         merges = materialize(offers.groupBy("node").agg(F.min_by("component", "rank").alias("component")), "merges")
         contractions.append(merges)
         contracted = _relabel(_relabel(edges, "left", merges, edges), "right", merges, edges).where("left <> right")
-        edges = materialize(contracted.selectExpr("least(left, right)", "greatest(left, right)").toDF("left", "right").distinct(), "edges")
+        undirected = contracted.withColumns({"left": F.least("left", "right"), "right": F.greatest("left", "right")})
+        edges = materialize(undirected.distinct(), "edges")
 
     labels = contractions.pop()
     for merges in reversed(contractions):

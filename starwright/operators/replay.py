@@ -5,6 +5,7 @@ affect each other, so each member's deltas are instead gathered in order and fol
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,48 +16,57 @@ from starwright.operators.scd import History, Objection, Values, adds_version
 # Turns a delta and the then current version (all null for a new member) into a classified change.
 Proposal = Callable[[Values, Values], Mapping[str, Column]]
 
+_REFUSALS = "ARRAY<STRUCT<extract_date: DATE, reason: STRING>>"
+
 
 def _struct(values: Mapping[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in values.items()))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Return `use(value)` with the value computed once; Spark doesn't share expressions inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
-def replay(history: History, versions: DataFrame, deltas: DataFrame, propose: Proposal, object_to: Objection) -> DataFrame:
-    """Apply deltas by `extract_date`, and return one row per member that has any.
-
-    `versions` is the member's versions afterwards, and `refused` the `extract_date` and `reason` of each
-    change that wasn't applied. There must be one delta per member and extract; as each adds at most one
-    version, no member's row is longer than the number of extracts.
-    """
-    key = history.natural_key
-    sent = F.struct("extract_date", *(name for name in deltas.columns if name != "extract_date"))
-    pending = deltas.groupBy(key).agg(F.sort_array(F.collect_list(sent)).alias("deltas"))
-    stored = with_keys_of(versions, deltas, [key]).groupBy(key).agg(F.collect_list(F.struct(*history.columns)).alias("stored"))
-
-    def applied(before: Column, change: Values) -> Column:
-        revised = F.transform(before, lambda version: _struct(history.revised_version(version.getField, change)))
-        return F.when(adds_version(change), F.array_append(revised, _struct(history.added_version(change)))).otherwise(revised)
-
-    def step(state: Column, delta: Column) -> Column:
-        def decide(current: Values, change: Values) -> Column:
-            reason = object_to(change, current)
-            refusal = _struct({"extract_date": delta["extract_date"], "reason": reason})
-            return F.when(reason.isNull(), state.withField("versions", applied(state["versions"], change))).otherwise(
-                state.withField("refused", F.array_append(state["refused"], refusal))
-            )
-
-        def against(current: Column) -> Column:
-            proposed = _struct(propose(delta.getField, current.getField))
-            return _once(proposed, lambda change: decide(current.getField, change.getField))
-
-        flag = history.flag
-        return _once(F.get(F.filter(state["versions"], lambda version: version[flag.name] == flag.current), 0), against)
-
-    nothing_refused = F.array().cast("ARRAY<STRUCT<extract_date: DATE, reason: STRING>>")
-    start = _struct({"versions": F.coalesce("stored", F.array()), "refused": nothing_refused})
-    outcome = F.aggregate("deltas", start, step)
-    return pending.join(stored, key, "left").select(key, F.inline(F.array(outcome)))
+def _once(row: Column, use: Callable[[Values], Column]) -> Column:
+    """Return `use` of a struct's fields, computing the struct once; Spark shares no expressions inside a lambda."""
+    return F.transform(F.array(row), lambda computed: use(computed.getField))[0]
+
+
+@dataclass(frozen=True)
+class Replay:
+    """The rules by which a dimension takes one delta after another."""
+
+    history: History
+    propose: Proposal
+    object_to: Objection
+
+    def apply(self, versions: DataFrame, deltas: DataFrame) -> DataFrame:
+        """Apply deltas by `extract_date`, and return one row per member that has any.
+
+        `versions` is the member's versions afterwards, and `refused` the `extract_date` and `reason` of each
+        change that wasn't applied. There must be one delta per member and extract; as each adds at most one
+        version, no member's row is longer than the number of extracts.
+        """
+        key = self.history.natural_key
+        sent = F.struct("extract_date", *(name for name in deltas.columns if name != "extract_date"))
+        pending = deltas.groupBy(key).agg(F.sort_array(F.collect_list(sent)).alias("deltas"))
+        touched = with_keys_of(versions, deltas, [key])
+        stored = touched.groupBy(key).agg(F.collect_list(F.struct(*self.history.columns)).alias("stored"))
+        start = _struct({"versions": F.coalesce("stored", F.array()), "refused": F.array().cast(_REFUSALS)})
+        outcome = F.aggregate("deltas", start, self._after_delta)
+        return pending.join(stored, key, "left").select(key, F.inline(F.array(outcome)))
+
+    def _after_delta(self, member: Column, delta: Column) -> Column:
+        def against(current: Values) -> Column:
+            change = _struct({**self.propose(delta.getField, current), "extract_date": delta["extract_date"]})
+            return _once(change, lambda proposed: self._after_change(member, proposed, current))
+
+        flag = self.history.flag
+        return _once(F.get(F.filter(member["versions"], lambda each: each[flag.name] == flag.current), 0), against)
+
+    def _after_change(self, member: Column, change: Values, current: Values) -> Column:
+        def revise(version: Column) -> Column:
+            return _struct(self.history.revised_version(version.getField, change))
+
+        added = F.when(adds_version(change), F.array(_struct(self.history.added_version(change)))).otherwise(F.array())
+        applied = member.withField("versions", F.concat(F.transform(member["versions"], revise), added))
+        reason = self.object_to(change, current)
+        refusal = _struct({"extract_date": change("extract_date"), "reason": reason})
+        refused = member.withField("refused", F.array_append(member["refused"], refusal))
+        return F.when(reason.isNull(), applied).otherwise(refused)

@@ -1,7 +1,7 @@
-"""Values that hold from one day until the key's next change.
+"""Keys along the days: values that hold until the key's next change, and spans of activity.
 
-All inputs have at most one row per key and day. However many source rows a key has, its window is then
-no longer than the calendar.
+All inputs must be summed up per key and day. However many source rows a key has, its window is then no
+longer than the calendar.
 """
 
 from collections.abc import Sequence
@@ -43,4 +43,35 @@ def with_value_as_of(rows: DataFrame, day: str, changes: DataFrame, change_day:
     changed = changes.selectExpr(key, value, f"{change_day} AS _day", "false AS _asked")
     so_far = Window.partitionBy(key).orderBy("_day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
     timeline = asked.unionByName(changed, allowMissingColumns=True)
-    return timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).where("_asked").drop("_day", "_asked")
+    filled = timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    return filled.where("_asked").drop("_day", "_asked")
+
+
+def rolling_distinct(activity: DataFrame, key: str, amount: str, days: int) -> DataFrame:
+    """Return for every `day` from the first to the last its summed amount, and the `active_keys` of so many days.
+
+    A key is active from each of its days until the span ends or its next day comes. The exact rolling count
+    is then a running sum of these beginnings and ends, and no row is repeated for each day of the span. Null
+    is no key, though its amount counts.
+    """
+    spans = activity.selectExpr(
+        "day",
+        amount,
+        f"IF({key} IS NULL, 0, 1) AS weight",
+        f"least(date_add(day, {days}), lead(day) OVER (PARTITION BY {key} ORDER BY day)) AS ends_on",
+    )
+    changes = (
+        spans.selectExpr(f"stack(2, day, {amount}, weight, ends_on, NULL, -weight) AS (day, amount, change)")
+        .groupBy("day")
+        .agg(F.sum("amount").alias("amount"), F.sum("change").alias("change"))
+    )
+    # From here on there is one row per day, so windows need no partitions.
+    last_active_day = "max(IF(amount IS NULL, NULL, day)) OVER ()"
+    levels = changes.selectExpr(
+        "day AS since",
+        "amount",
+        "sum(change) OVER (ORDER BY day) AS active_keys",
+        f"least(date_sub(lead(day) OVER (ORDER BY day), 1), {last_active_day}) AS until",
+    )
+    gapless = levels.where("since <= until").withColumn("day", F.explode(F.sequence("since", "until")))
+    return gapless.selectExpr("day", f"IF(day = since, coalesce(amount, 0), 0) AS {amount}", "active_keys")

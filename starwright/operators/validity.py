@@ -110,7 +110,11 @@ def repair(versions: DataFrame, history: History) -> DataFrame:
     last_of_each_day = (
         versions.groupBy(member, "valid_from")
         .agg(F.max(key).alias(key))
-        .selectExpr(key, "true AS _ends_day", f"lead(valid_from) OVER (PARTITION BY {member} ORDER BY valid_from) AS _next")
+        .selectExpr(
+            key,
+            "true AS _ends_day",
+            f"lead(valid_from) OVER (PARTITION BY {member} ORDER BY valid_from) AS _next",
+        )
     )
     successor_start = F.when(F.col("_ends_day"), F.col("_next")).otherwise(F.col("valid_from"))
     is_open = history.is_current | F.col("valid_to").isNull() | (F.col("valid_to") == END_OF_TIME)
@@ -134,10 +138,12 @@ def merge_map(versions: DataFrame, history: History, state: Column) -> DataFrame
     """
     member, key = history.natural_key, history.surrogate_key
     alone = F.struct("valid_from", "valid_to", F.col(key).alias("surviving_key"))
-    rows = versions.select(key, member, F.struct("valid_from", key).alias("place"), state.alias("state"), alone.alias("run"))
+    place = F.struct("valid_from", key)
+    rows = versions.select(key, member, place.alias("place"), state.alias("state"), alone.alias("run"))
     hot = find_hot_keys(versions, [member])
     if hot:
-        merged = _merge_runs(rows.where(~hot.matches), [member]).unionByName(_merge_in_blocks(rows.where(hot.matches), member))
+        ordinary = _merge_runs(rows.where(~hot.matches), [member])
+        merged = ordinary.unionByName(_merge_in_blocks(rows.where(hot.matches), member))
     else:
         merged = _merge_runs(rows, [member])
     return merged.select(key, member, "run.surviving_key", "run.valid_from", "run.valid_to")

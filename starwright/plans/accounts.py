@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
 from starwright.functions.keys import hash_key
 from starwright.jobs import job
-from starwright.model import ACCOUNT_HISTORY, DIM_ACCOUNTS, rejects_of
+from starwright.model import ACCOUNT_HISTORY, DIM_ACCOUNTS, VALIDITY, rejects_of
 from starwright.operators.constraints import history_checks, require
 from starwright.operators.rows import keep_last
 from starwright.operators.scd import Values, adds_version, old
@@ -24,7 +24,7 @@ STAGED_CHANGES = "account_changes"
 
 ACCOUNT_TIMELINE = Table(
     "account_history",
-    DIM_ACCOUNTS.fields_named("account_id", "updated_at", "account_name", "email", "valid_from", "valid_to", "is_current"),
+    DIM_ACCOUNTS.fields_named("account_id", "updated_at", "account_name", "email") + VALIDITY,
     key=("account_id", "updated_at"),
     clustered_by="account_id",
 )
@@ -98,7 +98,7 @@ def account_timeline(states: DataFrame) -> DataFrame:
 
     Of the rows of one day the latest counts, and among equally late ones the one delivered last.
     """
-    dated = states.selectExpr("account_id", "account_name", "email", "updated_at", "extract_date", "DATE(updated_at) AS day")
+    dated = states.withColumn("day", F.to_date("updated_at"))
     daily_states = keep_last(dated, ["account_id", "day"], F.struct("updated_at", "extract_date"))
     versions = unbroken_periods(daily_states, "account_id", "day", ACCOUNT_HISTORY.versioned)
     return versions.selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.rows import keep_first
 from starwright.operators.timeline import unbroken_periods, with_value_as_of
-from starwright.sources.extracts import Extracts, delivery_order
+from starwright.sources.extracts import PLAN_LISTS, Extracts, delivery_order
 
 _COMPLETE_START = "subscription_id IS NOT NULL AND start_date IS NOT NULL"
 
@@ -35,7 +35,8 @@ def plan_starts(subscriptions: DataFrame) -> DataFrame:
 def latest_plans(subscriptions: DataFrame, *within: str) -> DataFrame:
     """Return each account's last plan start, or its last within each value of further columns."""
     latest = F.max(F.struct("start_date", "subscription_id")).alias("latest")
-    return subscriptions.where(_COMPLETE_START).groupBy("account_id", *within).agg(latest).select("account_id", *within, "latest.*")
+    key = ("account_id", *within)
+    return subscriptions.where(_COMPLETE_START).groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
 def plan_periods(subscriptions: DataFrame) -> DataFrame:
@@ -65,6 +66,7 @@ def month_end_moves(subscriptions: DataFrame, first_month: date, last_month: dat
     return changed.groupBy("month_start", "from_plan", "to_plan").agg(F.count("*").alias("accounts"))
 
 
-def latest_quotas(plan_lists: DataFrame) -> DataFrame:
+def latest_quotas(extracts: Extracts) -> DataFrame:
     """Return each plan's monthly `quota` in the last list that has the plan."""
-    return plan_lists.groupBy("subscription_id").agg(F.max_by("max_contents_per_month", "extract_date").alias("quota"))
+    quota = F.max_by("max_contents_per_month", "extract_date")
+    return extracts[PLAN_LISTS].groupBy("subscription_id").agg(quota.alias("quota"))

@@ -10,7 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.jobs import job
-from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, DIMENSIONS, FACTS, HISTORIES, LOAD_ORDER, has_default_key, rejects_of
+from starwright.model import (
+    DIM_ACCOUNTS,
+    DIM_CONTENTS,
+    DIMENSIONS,
+    FACTS,
+    HISTORIES,
+    LOAD_ORDER,
+    has_default_key,
+    rejects_of,
+)
 from starwright.operators.constraints import Checks, history_checks, reference_checks, require, row_checks
 from starwright.operators.rows import union_all
 from starwright.plans.accounts import rejected_accounts

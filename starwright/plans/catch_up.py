@@ -5,9 +5,8 @@ The last applied extract is published together with the rows, so a stopped run r
 """
 
 import dataclasses
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql.types import IntegerType
 
 from starwright.jobs import job
 from starwright.model import ACCOUNT_HISTORY, CONTENT_HISTORY, DIM_ACCOUNTS, DIM_CONTENTS, rejects_of
-from starwright.operators.replay import replay
+from starwright.operators.replay import Replay
 from starwright.operators.scd import Values
 from starwright.plans import accounts, contents
 from starwright.session import in_parallel
@@ -37,57 +36,60 @@ CONTENT_VERSIONS = Table(
     key=("content_id", "version_no"),
     clustered_by="content_id",
 )
-_NUMBERED_HISTORY = dataclasses.replace(CONTENT_HISTORY, columns=CONTENT_VERSIONS.columns)
 
 
-@dataclasses.dataclass(frozen=True)
-class CatchUp:
+class CatchUp(ABC):
     """How to start one dimension from the historical extract, and how to replay daily extracts onto it."""
 
     table: Table
     daily_tables: tuple[str, ...]
-    write_first_load: Callable[[Release, Extracts], None]
-    apply: Callable[[Release, Extracts], None]
+
+    @abstractmethod
+    def write_first_load(self, release: Release, extracts: Extracts) -> None:
+        """Write the dimension as of the historical extract, and that extract's rejected rows."""
+
+    @abstractmethod
+    def apply(self, release: Release, extracts: Extracts) -> None:
+        """Apply all daily extracts that are in view to the stored dimension."""
 
     def run(self, warehouse: Warehouse, extracts: Extracts, through: date | None = None) -> DataFrame:
         """Apply the extracts after the last applied one, up to `through` if given, and return the dimension."""
-        if "applied_through" not in warehouse.snapshot().notes(self.table):
-            with warehouse.release() as release:
-                self.write_first_load(release, extracts)
+        with warehouse.release() as release:
+            if "applied_through" not in release.notes(self.table):
+                self.write_first_load(release, extracts.historical_only())
                 release.note(self.table, applied_through=None)
-        applied = warehouse.snapshot().notes(self.table)["applied_through"]
-        pending = extracts.delivered(after=applied and date.fromisoformat(applied), through=through)
-        for days in batched(pending.extract_dates(self.daily_tables), EXTRACTS_PER_RELEASE):
+        noted = release.notes(self.table)["applied_through"]
+        applied = date.fromisoformat(noted) if noted else None
+        pending = extracts.delivered(after=applied, through=through).extract_dates(self.daily_tables)
+        for start in range(0, len(pending), EXTRACTS_PER_RELEASE):
+            last = pending[start : start + EXTRACTS_PER_RELEASE][-1]
             with warehouse.release() as release:
-                self.apply(release, pending.delivered(through=days[-1]))
-                release.note(self.table, applied_through=days[-1].isoformat())
-            pending = pending.delivered(after=days[-1])
+                self.apply(release, extracts.delivered(after=applied, through=last))
+                release.note(self.table, applied_through=last.isoformat())
+            applied = last
         return warehouse.read(self.table)
 
 
-def _write_first_accounts(release: Release, extracts: Extracts) -> None:
-    accounts.write_first_accounts(release, extracts.historical_only())
+def _stale_account(change: Values, current: Values) -> Column:
+    return F.when(accounts.is_stale(change, current), "not_later_than_current")
 
 
-def _replay_accounts(release: Release, extracts: Extracts) -> None:
-    daily = extracts["accounts_daily"]
-    outcome = replay(
-        ACCOUNT_HISTORY,
-        release.read(DIM_ACCOUNTS),
-        accounts.COMPLETE_ACCOUNTS.accepted(daily).distinct(),
-        propose=accounts.account_change,
-        object_to=lambda change, current: F.when(accounts.is_stale(change, current), "not_later_than_current"),
-    )
-    in_parallel(
-        release.spark,
-        lambda: release.upsert(DIM_ACCOUNTS, outcome.select(F.inline("versions"))),
-        lambda: release.append(rejects_of(DIM_ACCOUNTS), accounts.COMPLETE_ACCOUNTS.rejected(daily)),
-    )
+class AccountCatchUp(CatchUp):
+    table = DIM_ACCOUNTS
+    daily_tables = ("accounts_daily",)
 
+    def write_first_load(self, release: Release, extracts: Extracts) -> None:
+        accounts.write_first_accounts(release, extracts)
 
-def _write_first_contents(release: Release, extracts: Extracts) -> None:
-    first_load = contents.first_contents(extracts).withColumn("version_no", F.lit(1))
-    release.replace_all({CONTENT_VERSIONS: first_load, rejects_of(CONTENT_VERSIONS): contents.rejected_first_contents(extracts)})
+    def apply(self, release: Release, extracts: Extracts) -> None:
+        daily = extracts["accounts_daily"]
+        replay = Replay(ACCOUNT_HISTORY, accounts.account_change, _stale_account)
+        outcome = replay.apply(release.read(self.table), accounts.COMPLETE_ACCOUNTS.accepted(daily).distinct())
+        in_parallel(
+            release.spark,
+            lambda: release.upsert(self.table, outcome.select(F.inline("versions"))),
+            lambda: release.append(rejects_of(self.table), accounts.COMPLETE_ACCOUNTS.rejected(daily)),
+        )
 
 
 def _numbered_content_change(sent: Values, current: Values) -> dict[str, Column]:
@@ -96,21 +98,26 @@ def _numbered_content_change(sent: Values, current: Values) -> dict[str, Column]
     return {**change, "duration": contents.whole_minutes(change["duration"]), "version_no": version_no}
 
 
-def _replay_contents(release: Release, extracts: Extracts) -> None:
-    deltas = contents.daily_content_delta(extracts, by=("content_id", "extract_date"))
-    versions = release.read(CONTENT_VERSIONS)
-    replayed = replay(_NUMBERED_HISTORY, versions, deltas, _numbered_content_change, contents.incomplete_or_backdated)
-    outcome = materialize(replayed, "replay")
-    refused = outcome.select("content_id", F.inline("refused"), F.lit("daily").alias("load"))
-    in_parallel(
-        release.spark,
-        lambda: release.upsert(CONTENT_VERSIONS, outcome.select(F.inline("versions"))),
-        lambda: release.append(rejects_of(CONTENT_VERSIONS), refused),
-    )
+class ContentCatchUp(CatchUp):
+    table = CONTENT_VERSIONS
+    daily_tables = contents.DAILY_TABLES
 
+    def write_first_load(self, release: Release, extracts: Extracts) -> None:
+        first_load = contents.first_contents(extracts).withColumn("version_no", F.lit(1))
+        rejected = contents.rejected_first_contents(extracts)
+        release.replace_all({self.table: first_load, rejects_of(self.table): rejected})
 
-ACCOUNT_CATCH_UP = CatchUp(DIM_ACCOUNTS, ("accounts_daily",), _write_first_accounts, _replay_accounts)
-CONTENT_CATCH_UP = CatchUp(CONTENT_VERSIONS, contents.DAILY_TABLES, _write_first_contents, _replay_contents)
+    def apply(self, release: Release, extracts: Extracts) -> None:
+        numbered_history = dataclasses.replace(CONTENT_HISTORY, columns=self.table.columns)
+        replay = Replay(numbered_history, _numbered_content_change, contents.incomplete_or_backdated)
+        deltas = contents.daily_content_delta(extracts, by=("content_id", "extract_date"))
+        outcome = materialize(replay.apply(release.read(self.table), deltas), "replay")
+        refused = outcome.select("content_id", F.inline("refused"), F.lit("daily").alias("load"))
+        in_parallel(
+            release.spark,
+            lambda: release.upsert(self.table, outcome.select(F.inline("versions"))),
+            lambda: release.append(rejects_of(self.table), refused),
+        )
 
 
 @job
@@ -118,7 +125,7 @@ def dim_accounts_replay(
     spark: SparkSession, source: str, target: str | None = None, through: date | None = None
 ) -> DataFrame:
     """Catch the account dimension up extract by extract; a row no later than the current version is ignored."""
-    return ACCOUNT_CATCH_UP.run(Warehouse(spark, target), Extracts.at(spark, source), through)
+    return AccountCatchUp().run(Warehouse(spark, target), Extracts.at(spark, source), through)
 
 
 @job
@@ -129,4 +136,4 @@ def dim_contents_replay(
 
     A type 2 change that is dated before the current version began is rejected.
     """
-    return CONTENT_CATCH_UP.run(Warehouse(spark, target), Extracts.at(spark, source), through)
+    return ContentCatchUp().run(Warehouse(spark, target), Extracts.at(spark, source), through)

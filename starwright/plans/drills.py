@@ -48,10 +48,11 @@ def warehouse_restart(spark: SparkSession, source: str, target: str | None = Non
     """Stop a build between writing and publishing its first fact, start it again, and count the facts per day."""
     warehouse = Warehouse(spark, target)
     with suppress(DrillStop):
-        build_star(StoppingWarehouse(spark, warehouse.root.uri, before=FACT_CONTENT_CREATION), Extracts.at(spark, source))
+        stopping = StoppingWarehouse(spark, warehouse.root.uri, before=FACT_CONTENT_CREATION)
+        build_star(stopping, Extracts.at(spark, source))
     build_star(warehouse, Extracts.at(spark, source))
     published = warehouse.snapshot()
-    facts = union_all(published.read(fact).selectExpr(f"'{fact.name}' AS table_name", "date_key", "account_key") for fact in FACTS)
+    facts = union_all(published.read(fact).withColumn("table_name", F.lit(fact.name)) for fact in FACTS)
     return facts.groupBy("table_name", "date_key").agg(
         F.count("*").alias("fact_rows"), F.count_distinct("account_key").alias("account_keys")
     )

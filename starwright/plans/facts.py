@@ -100,8 +100,8 @@ class ContentCreation(FactLoad):
     def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
         # Without its copies a content has at most one row per extract, so only accounts can be hot.
         creations = events.select("content_id", "account_id", "day", "date_key").distinct()
-        with_content = with_version_key(creations, star.read(DIM_CONTENTS), CONTENT_HISTORY, "day", events, skewed=False)
-        return with_version_key(with_content, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", events)
+        keyed = with_version_key(creations, star.read(DIM_CONTENTS), CONTENT_HISTORY, "day", events, skewed=False)
+        return with_version_key(keyed, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", events)
 
 
 def creation_events(contents: DataFrame) -> DataFrame:
@@ -123,13 +123,15 @@ class _PlanStarts(FactLoad):
 
 
 class SubscriptionSnapshot(_PlanStarts):
-    """Which account has which plan. The history holds no daily pictures, so all of it opens the fact on its last day."""
+    """Which account has which plan. History has no daily pictures, so all of it opens the fact on its last day."""
 
     table = FACT_SUBSCRIPTION_SNAPSHOT
 
     def events(self, extracts: Extracts, load: str) -> DataFrame:
         starts = super().events(extracts, load)
-        return starts.withColumn("day", starts.selectExpr("max(start_date)").scalar()) if load == "historical" else starts
+        if load == "daily":
+            return starts
+        return starts.withColumn("day", starts.selectExpr("max(start_date)").scalar())
 
 
 class SubscriptionFirstSeen(_PlanStarts):

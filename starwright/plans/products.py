@@ -31,7 +31,8 @@ KEY_MAP = "dim_products_key_map"
 def classify_products(staged: DataFrame, dimension: DataFrame, load_date: date) -> DataFrame:
     """Return the change set of a staged list. Of several current versions, the highest key is compared."""
     current = keep_last(dimension.where(PRODUCT_HISTORY.is_current), ["product_id"], "product_key")
-    classified = PRODUCT_HISTORY.classification(comparisons=dict.fromkeys(PRODUCT_HISTORY.compared, differs_as_known_text))
+    null_safe = dict.fromkeys(PRODUCT_HISTORY.compared, differs_as_known_text)
+    classified = PRODUCT_HISTORY.classification(comparisons=null_safe)
     return PRODUCT_HISTORY.pair(staged.dropDuplicates(["product_id"]), current).select(
         "product_id",
         "description",
@@ -100,10 +101,14 @@ def dim_products_merge(
 
 
 @job
-def dim_products_as_of(spark: SparkSession, source: str, target: str | None = None, day: date = REPORTING_DAY) -> DataFrame:
+def dim_products_as_of(
+    spark: SparkSession, source: str, target: str | None = None, day: date = REPORTING_DAY
+) -> DataFrame:
     """Return the product dimension as it stood on a day; `valid_versions` above 1 betrays an overlap."""
     versions = validity.versions_as_of(stored_products(spark, source, target), PRODUCT_HISTORY, day)
-    return versions.select("product_id", "product_key", "description", "category", "valid_from", "valid_to", "valid_versions")
+    return versions.select(
+        "product_id", "product_key", "description", "category", "valid_from", "valid_to", "valid_versions"
+    )
 
 
 @job

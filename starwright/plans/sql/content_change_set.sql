@@ -16,7 +16,8 @@ compared AS (
     SELECT
         *,
         title <> stored.title OR description <> stored.description AS is_reworded,
-        content_type <> stored.content_type OR category <> stored.category OR duration <> stored.duration AS is_versioned
+        content_type <> stored.content_type OR category <> stored.category OR duration <> stored.duration
+            AS is_versioned
     FROM offered
 )
 SELECT

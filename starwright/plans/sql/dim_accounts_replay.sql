@@ -1,6 +1,8 @@
 -- uses: complete_accounts, dim_accounts_initial
 WITH RECURSIVE sent AS (
-    SELECT * EXCLUDE (extract_date), row_number() OVER (PARTITION BY account_id ORDER BY extract_date NULLS FIRST) AS turn
+    SELECT
+        * EXCLUDE (extract_date),
+        row_number() OVER (PARTITION BY account_id ORDER BY extract_date NULLS FIRST) AS turn
     FROM complete_accounts
 ),
 versions AS (

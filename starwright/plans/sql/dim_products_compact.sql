@@ -7,7 +7,9 @@ WITH marked AS (
     WINDOW in_order AS (PARTITION BY product_id ORDER BY valid_from, product_key)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY product_id ORDER BY valid_from, product_key) AS run
+    SELECT
+        *,
+        count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY product_id ORDER BY valid_from, product_key) AS run
     FROM marked
 )
 SELECT
@@ -18,5 +20,6 @@ SELECT
     last_value(valid_to) OVER whole_run AS valid_to
 FROM numbered
 WINDOW whole_run AS (
-    PARTITION BY product_id, run ORDER BY valid_from, product_key ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    PARTITION BY product_id, run ORDER BY valid_from, product_key
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
 )

@@ -10,6 +10,7 @@ from starwright.functions.dates import END_OF_TIME, date_key, month_start
 from starwright.jobs import job
 from starwright.model import (
     ACCOUNT_HISTORY,
+    CONTENT_HISTORY,
     DIM_ACCOUNTS,
     DIM_CALENDAR,
     DIM_CONTENTS,
@@ -102,7 +103,7 @@ def _summed(summary_rows: DataFrame) -> DataFrame:
 def merge_monthly_creations(release: Release, extracts: Extracts) -> None:
     """Add the daily contents that the stored summary hasn't counted, rewriting only the months they fall in."""
     release.declare(SUMMARIZED_CONTENTS)
-    counted = union_all(rows.select("content_id") for rows in (extracts["contents_historical"], release.read(SUMMARIZED_CONTENTS)))
+    counted = union_all([extracts["contents_historical"], release.read(SUMMARIZED_CONTENTS)])
     unseen = without_keys_of(first_deliveries(extracts["contents_daily"]), counted, ["content_id"])
     additions = _as_summary_rows(release.append(SUMMARIZED_CONTENTS, unseen), added=True)
     touched = with_keys_of(release.read(MONTHLY_CREATIONS), additions, MONTHLY_CREATIONS.key)
@@ -124,13 +125,15 @@ def milestones(extracts: Extracts) -> DataFrame:
             ),
         ]
     )
-    earliest = reached.groupBy("account_id").agg(*(F.min(name).alias(name) for name in reached.columns if name != "account_id"))
-    return earliest.where("is_known").withColumn("days_to_first_content", F.datediff("first_content_date", "signup_date"))
+    earliest = (F.min(name).alias(name) for name in reached.columns if name != "account_id")
+    accounts = reached.groupBy("account_id").agg(*earliest).where("is_known")
+    return accounts.withColumn("days_to_first_content", F.datediff("first_content_date", "signup_date"))
 
 
 def daily_plans(subscriptions: DataFrame, star: Star, first_day: date, last_day: date) -> DataFrame:
     """Return every account's plan on every day of a range. Rows are multiplied by days only after the windows."""
-    periods = plan_periods(subscriptions.where(f"start_date <= DATE '{last_day}'")).where(f"last_day >= DATE '{first_day}'")
+    begun = subscriptions.where(F.col("start_date") <= last_day)
+    periods = plan_periods(begun).where(F.col("last_day") >= first_day)
     keyed = with_member_key(periods, star.read(DIM_SUBSCRIPTIONS), "subscription_id", "subscription_key", subscriptions)
     days = F.expr(f"explode(sequence(greatest(start_date, DATE '{first_day}'), least(last_day, DATE '{last_day}')))")
     daily = keyed.select("account_id", "subscription_id", "subscription_key", days.alias("day"))
@@ -141,7 +144,7 @@ def daily_plans(subscriptions: DataFrame, star: Star, first_day: date, last_day:
 def wide_creations(star: Star) -> DataFrame:
     """Return the content fact with the attributes of its three dimensions."""
     fact = star.read(FACT_CONTENT_CREATION)
-    contents = star.read(DIM_CONTENTS).select("content_key", "content_id", "title", "content_type", "category", "duration")
+    contents = star.read(DIM_CONTENTS).select("content_key", "content_id", "title", *CONTENT_HISTORY.versioned)
     accounts = star.read(DIM_ACCOUNTS).selectExpr(
         "account_key",
         "account_id",
@@ -206,7 +209,7 @@ def subscription_daily_snapshot(
 @job
 def content_creation_wide(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the content fact joined to its dimensions as one flat table, for tools that can't join."""
-    attributes = ("title", "content_type", "category", "duration", "account_name", "is_current")
+    attributes = ("title", *CONTENT_HISTORY.versioned, "account_name", "is_current")
     with Warehouse(spark, target).release() as release:
         star = DerivedStar(Extracts.at(spark, source), release.base)
         star.pin(DIM_CONTENTS, DIM_ACCOUNTS, attributes=attributes).pin(FACT_CONTENT_CREATION)

@@ -90,7 +90,9 @@ def check_required_nulls(spark: SparkSession, source: str) -> DataFrame:
 def check_calendar_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Find the fact dates in the extracts, null included, that the calendar dimension lacks."""
     extracts = Extracts.at(spark, source)
-    days = union_all(extracts[name].selectExpr(f"'{name}' AS table_name", f"{day} AS fact_date") for name, day in FACT_DATES.items())
+    days = union_all(
+        extracts[name].selectExpr(f"'{name}' AS table_name", f"{day} AS fact_date") for name, day in FACT_DATES.items()
+    )
     uncovered = days.where(f"({in_calendar('fact_date')}) IS NOT TRUE")
     return uncovered.groupBy("table_name", "fact_date").agg(F.count("*").alias("row_count"))
 

@@ -21,7 +21,8 @@ from starwright.sources.tables import Star, Table
 def _key_values(star: Star, table: Table, label: str) -> DataFrame:
     """Return a table's key columns as rows of `label`, `column_name` and `value`."""
     pairs = ", ".join(f"'{name}', STRING({name})" for name in table.key)
-    return star.read(table).selectExpr(f"'{label}' AS label", f"stack({len(table.key)}, {pairs}) AS (column_name, value)")
+    values = f"stack({len(table.key)}, {pairs}) AS (column_name, value)"
+    return star.read(table).selectExpr(f"'{label}' AS label", values)
 
 
 def orphans_by_state(facts: Star, states: Mapping[str, Star]) -> DataFrame:
@@ -70,9 +71,10 @@ def check_star_constraints(spark: SparkSession, source: str, target: str | None
     star = reporting_star(spark, source, target) if target else DerivedStar(Extracts.at(spark, source))
     star.pin(*DIMENSIONS, attributes={name for table in DIMENSIONS for name in table.required_columns}).pin(*FACTS)
     checks = {table.name: declared_checks(star, table) for table in LOAD_ORDER}
-    found = (violations(each).selectExpr(f"'{name}' AS table_name", "check", "1 AS found") for name, each in checks.items())
-    listed = literal_rows(spark, [(name, check) for name, each in checks.items() for check in each], "table_name", "check")
-    return union_all([*found, listed]).groupBy("table_name", "check").agg(F.count("found").alias("violations"))
+    found = (violations(each).selectExpr(f"'{name}' AS table_name", "*", "1 AS found") for name, each in checks.items())
+    names = [(name, check) for name, each in checks.items() for check in each]
+    listed = union_all([*found, literal_rows(spark, names, "table_name", "check")])
+    return listed.groupBy("table_name", "check").agg(F.count("found").alias("violations"))
 
 
 @job
@@ -94,7 +96,8 @@ def fact_load_reconciliation(spark: SparkSession, source: str, target: str | Non
         .when((F.col("source_table") == "contents_daily") & (date_key("day") <= mark), "below_mark")
         .otherwise("passed")
     )
-    sent = union_all(CONTENT_CREATION.events(extracts, load) for load in LOADS).select("source_table", fate.alias("fate"))
+    events = union_all(CONTENT_CREATION.events(extracts, load) for load in LOADS)
+    sent = events.select("source_table", fate.alias("fate"))
     # All historical facts are at or below the mark, and all daily ones above it.
     came_from = F.when(F.col("date_key") > mark, "contents_daily").otherwise("contents_historical")
     fact = reporting_star(spark, source, target).read(CONTENT_CREATION.table)

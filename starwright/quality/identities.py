@@ -26,15 +26,17 @@ def shared_email_links(accounts: DataFrame, placeholder_holders: int) -> DataFra
 
 
 @job
-def account_identity_clusters(spark: SparkSession, source: str, placeholder_holders: int = PLACEHOLDER_HOLDERS) -> DataFrame:
+def account_identity_clusters(
+    spark: SparkSession, source: str, placeholder_holders: int = PLACEHOLDER_HOLDERS
+) -> DataFrame:
     """Group accounts that any chain of shared email addresses, past or present, links; the lowest id names a group."""
     accounts = Extracts.at(spark, source).pooled("accounts")
-    linked = connected_components(shared_email_links(accounts, placeholder_holders)).withColumnRenamed("node", "account_id")
-    clusters = linked.groupBy("component").agg(F.min("account_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    members = join_lookup(linked, clusters, ["component"], "inner")
+    linked = connected_components(shared_email_links(accounts, placeholder_holders))
+    clusters = linked.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    members = join_lookup(linked, clusters, ["component"], "inner").withColumnRenamed("node", "account_id")
     return (
         accounts.select("account_id")
         .distinct()
         .join(members, "account_id", "left")
-        .selectExpr("account_id", "coalesce(cluster_id, account_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
+        .selectExpr("account_id", "coalesce(lowest, account_id) AS cluster_id", "coalesce(size, 1) AS cluster_size")
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
 from starwright.jobs import job
-from starwright.model import DURATION, in_calendar
+from starwright.model import DURATION
 from starwright.operators.attributes import pivot_attributes
 from starwright.operators.profiling import profile_columns
 from starwright.operators.rows import union_all
-from starwright.plans.facts import creation_events
+from starwright.plans.facts import creation_events, dated
 from starwright.sources.extracts import PAIRED_ENTITIES, Extracts
 from starwright.sources.tables import Table, required
 from starwright.sources.warehouse import Warehouse
@@ -33,11 +33,12 @@ DAILY_CREATORS = Table(
 @job
 def approx_distinct_creators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a sketch of each day's creators, and estimate from these the creators per month, per year and in all."""
-    events = creation_events(Extracts.at(spark, source).pooled("contents")).where(f"account_id IS NOT NULL AND {in_calendar('day')}")
+    events = dated(creation_events(Extracts.at(spark, source).pooled("contents"))).where("account_id IS NOT NULL")
     sketches = events.groupBy("day").agg(F.hll_sketch_agg("account_id", SKETCH_BITS).alias("creators"))
     stored = Warehouse(spark, target).store(DAILY_CREATORS, sketches)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("creators")).alias("creators")
-    periods = stored.selectExpr("explode(array(format_string('%d-%02d', year(day), month(day)), STRING(year(day)))) AS period", "creators")
+    month_and_year = F.expr("array(format_string('%d-%02d', year(day), month(day)), STRING(year(day)))")
+    periods = stored.withColumn("period", F.explode(month_and_year))
     return periods.groupBy("period").agg(estimate).union(stored.agg(F.lit("all"), estimate))
 
 
@@ -68,7 +69,7 @@ def approx_heavy_accounts(spark: SparkSession, source: str, min_percent: float =
     sketch = rows.stat.freqItems(["account_id"], support=min_percent / 200)
     candidates = F.broadcast(sketch.selectExpr("explode(account_id_freqItems) AS candidate"))
     counted = rows.join(candidates, F.expr("account_id = candidate"), "left").groupBy("candidate").count()
-    totalled = counted.selectExpr("candidate AS account_id", "count AS estimated_rows", "sum(count) OVER () AS total_rows")
+    totalled = counted.toDF("account_id", "estimated_rows").selectExpr("*", "sum(estimated_rows) OVER () AS total_rows")
     return totalled.where(f"account_id IS NOT NULL AND estimated_rows * 100 >= total_rows * {min_percent}")
 
 

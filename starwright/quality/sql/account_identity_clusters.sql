@@ -6,7 +6,9 @@ WITH RECURSIVE held AS (
     FROM account_rows
 ),
 linking AS (FROM held WHERE address <> '' QUALIFY count(*) OVER (PARTITION BY address) <= 20),
-links AS (SELECT one.account_id AS here, other.account_id AS there FROM linking AS one JOIN linking AS other USING (address)),
+links AS (
+    SELECT one.account_id AS here, other.account_id AS there FROM linking AS one JOIN linking AS other USING (address)
+),
 reached (account_id, here) AS (
     SELECT DISTINCT account_id, account_id FROM held
     UNION

@@ -13,7 +13,10 @@ WITH orphans (entity, extract_date, column_name, missing_id) AS (
     FROM subscription_rows ANTI JOIN subscription_extracts USING (subscription_id)
 )
 SELECT
-    entity || if(extract_date IS NULL, '_historical', '_daily') AS table_name, column_name, missing_id, count(*) AS row_count
+    entity || if(extract_date IS NULL, '_historical', '_daily') AS table_name,
+    column_name,
+    missing_id,
+    count(*) AS row_count
 FROM orphans
 WHERE missing_id IS NOT NULL
 GROUP BY ALL

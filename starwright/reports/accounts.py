@@ -8,48 +8,69 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import month_number, month_start
 from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
-from starwright.model import DIM_ACCOUNTS, DIM_SUBSCRIPTIONS, FACT_CONTENT_CREATION, FACT_SUBSCRIPTION_FIRST_SEEN, FACT_SUBSCRIPTION_SNAPSHOT
+from starwright.model import (
+    DIM_ACCOUNTS,
+    DIM_SUBSCRIPTIONS,
+    FACT_CONTENT_CREATION,
+    FACT_SUBSCRIPTION_FIRST_SEEN,
+    FACT_SUBSCRIPTION_SNAPSHOT,
+)
 from starwright.operators.rows import union_all
 from starwright.plans.activity import creations
 from starwright.plans.star import reporting_star
 from starwright.sources.extracts import Extracts
+from starwright.sources.tables import Star
 
 LAST_REPORTED_MONTH = date(2025, 1, 1)
 
 
+def _facts_by_version(star: Star) -> DataFrame:
+    """Reduce each fact by account key on its own, and stack the results so that none multiplies another's rows."""
+    created = star.read(FACT_CONTENT_CREATION).groupBy("account_key")
+    started = star.read(FACT_SUBSCRIPTION_FIRST_SEEN).groupBy("account_key")
+    known_plans = star.read(FACT_SUBSCRIPTION_SNAPSHOT).where(f"subscription_key <> '{DEFAULT_KEY}'")
+    return union_all(
+        [
+            created.agg(F.count("*").alias("creations"), F.max("date_key").alias("last_created")),
+            started.agg(F.min("date_key").alias("first_started")),
+            known_plans.select("account_key", "subscription_key").distinct(),
+        ]
+    )
+
+
 @job
 def accounts_with_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List all versions of the accounts that have more than one, in order."""
-    versions = reporting_star(spark, source, target).read(DIM_ACCOUNTS)
-    changed = versions.selectExpr("*", "count(account_id) OVER (PARTITION BY account_id) AS versions").where("versions > 1")
-    columns = ("account_id", "account_key", "account_name", "email", "valid_from", "valid_to", "is_current")
-    return changed.select(*columns).orderBy("account_id", "valid_from")
+    return (
+        reporting_star(spark, source, target)
+        .read(DIM_ACCOUNTS)
+        .selectExpr("*", "count(account_id) OVER (PARTITION BY account_id) AS versions")
+        .where("versions > 1")
+        .select("account_id", "account_key", "account_name", "email", "valid_from", "valid_to", "is_current")
+        .orderBy("account_id", "valid_from")
+    )
 
 
 @job
 def account_drill_across(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Sum up the three facts in one row per account, over all its versions.
-
-    Each fact is reduced on its own and the results are stacked, so that none multiplies another's rows.
-    """
+    """Sum up the three facts in one row per account, over all its versions."""
     star = reporting_star(spark, source, target)
     star.pin(DIM_SUBSCRIPTIONS, DIM_ACCOUNTS, attributes=("account_name", "is_current"))
-    created = star.read(FACT_CONTENT_CREATION).groupBy("account_key").agg(F.count("*").alias("creations"), F.max("date_key").alias("created_key"))
-    started = star.read(FACT_SUBSCRIPTION_FIRST_SEEN).groupBy("account_key").agg(F.min("date_key").alias("started_key"))
-    plans = star.read(FACT_SUBSCRIPTION_SNAPSHOT).where(f"subscription_key <> '{DEFAULT_KEY}'").select("account_key", "subscription_key").distinct()
-    versions = star.read(DIM_ACCOUNTS).where("account_id IS NOT NULL").selectExpr(
-        "account_key",
-        "account_id",
-        "max(IF(is_current, account_name, NULL)) OVER (PARTITION BY account_id) AS account_name",
-        "count(*) OVER (PARTITION BY account_id) AS versions",
-    )
     return (
-        versions.join(union_all([created, started, plans]), "account_key", "left")
+        star.read(DIM_ACCOUNTS)
+        .where("account_id IS NOT NULL")
+        .selectExpr(
+            "account_key",
+            "account_id",
+            "max(IF(is_current, account_name, NULL)) OVER (PARTITION BY account_id) AS account_name",
+            "count(*) OVER (PARTITION BY account_id) AS versions",
+        )
+        .join(_facts_by_version(star), "account_key", "left")
         .groupBy("account_id", "account_name", "versions")
         .agg(
             F.expr("coalesce(sum(creations), 0) AS creations"),
-            F.expr("max(created_key) AS last_creation_key"),
-            F.expr("min(started_key) AS first_plan_key"),
+            F.expr("max(last_created) AS last_creation_key"),
+            F.expr("min(first_started) AS first_plan_key"),
             F.expr("count(DISTINCT subscription_key) AS snapshot_plans"),
         )
     )

@@ -5,15 +5,18 @@ counted per key before they meet a dimension, so that a prolific account or the
 in the join.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import is_weekend, key_date, month_start
 from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
-from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, FACT_CONTENT_CREATION
+from starwright.model import CONTENT_HISTORY, DIM_ACCOUNTS, DIM_CONTENTS, FACT_CONTENT_CREATION
 from starwright.operators.rows import literal_rows, union_all
 from starwright.operators.skew import broadcast_if_small
+from starwright.operators.timeline import rolling_distinct
 from starwright.plans.star import reporting_star
 from starwright.sources.tables import Star
 
@@ -24,125 +27,100 @@ TOP_PLACES = 10
 
 def with_account_id(rows: DataFrame, star: Star) -> DataFrame:
     """Add the `account_id` behind `account_key`, null for the default member, to rows that are few per key."""
-    return rows.join(broadcast_if_small(star.read(DIM_ACCOUNTS).select("account_key", "account_id")), "account_key", "left")
+    accounts = star.read(DIM_ACCOUNTS).select("account_key", "account_id")
+    return rows.join(broadcast_if_small(accounts), "account_key", "left")
 
 
-def _creations_by_version(star: Star, period: Column, *measures: Column) -> DataFrame:
+def _creations_by_account(star: Star, period: Column, *measures: Column) -> DataFrame:
     """Count `creations` per account version and period, where the period is an expression over `day`."""
     facts = star.read(FACT_CONTENT_CREATION).withColumn("day", key_date("date_key"))
     return with_account_id(facts.groupBy("account_key", period).agg(F.count("*").alias("creations"), *measures), star)
 
 
-def _creations_by_content(star: Star, attributes: DataFrame) -> DataFrame:
+def _creations_by_content(spark: SparkSession, source: str, target: str | None, *attributes: str) -> DataFrame:
+    """Count `creations` per content version, beside SQL expressions over the dimension's versioned attributes."""
+    star = reporting_star(spark, source, target, content_versions=True)
+    star.pin(DIM_CONTENTS, attributes=(*CONTENT_HISTORY.versioned, "is_current"))
     counted = star.read(FACT_CONTENT_CREATION).groupBy("content_key").agg(F.count("*").alias("creations"))
-    return counted.join(attributes, "content_key")
-
-
-def _with_total_row(counted: DataFrame) -> DataFrame:
-    """Add a row of no creations, since Spark's subtotals leave out even the grand total if there are no rows."""
-    return union_all([counted, literal_rows(counted.sparkSession, [(0,)], "creations")])
-
-
-_OCCURRING_OR_TOTAL = "creations > 0 OR level = 'total'"
+    return counted.join(star.read(DIM_CONTENTS).selectExpr("content_key", *attributes), "content_key")
+
+
+def _subtotals(counted: DataFrame, levels: Mapping[str, list[str]], *measures: str) -> DataFrame:
+    """Sum `creations` and SQL measures for each named `level` of grouping; the first level has all its columns."""
+    columns = next(iter(levels.values()))
+    level_names = [
+        F.when(F.expr(" AND ".join(f"grouping({name}) = {int(name not in kept)}" for name in columns)), level)
+        for level, kept in levels.items()
+    ]
+    # Spark leaves out even the grand total if there are no rows, so one of no creations stands by for it.
+    padded = union_all([counted, literal_rows(counted.sparkSession, [(0,)], "creations")])
+    totals = padded.groupingSets(list(levels.values()), *columns).agg(
+        F.sum("creations").alias("creations"), *map(F.expr, measures), F.coalesce(*level_names).alias("level")
+    )
+    return totals.where("creations > 0 OR level = 'total'").select("level", *totals.columns[:-1])
 
 
 @job
 def content_creation_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report creations, those on weekends, and distinct creators by month, quarter, year and in total."""
-    on_weekends = F.count_if(is_weekend("day")).alias("weekend_creations")
-    monthly = _creations_by_version(reporting_star(spark, source, target), month_start("day").alias("first_day"), on_weekends)
-    periods = _with_total_row(monthly).withColumns({unit: F.expr(f"{unit}(first_day)") for unit in ("year", "quarter", "month")})
-    totals = periods.rollup("year", "quarter", "month").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END AS level"),
-        F.expr("sum(creations) AS creations"),
-        F.expr("coalesce(sum(weekend_creations), 0) AS weekend_creations"),
-        F.expr("count(DISTINCT account_id) AS creators"),
+    star = reporting_star(spark, source, target)
+    on_weekends = F.count_if(is_weekend("day")).alias("on_weekends")
+    monthly = _creations_by_account(star, month_start("day").alias("start"), on_weekends)
+    return _subtotals(
+        monthly.selectExpr("*", "year(start) AS year", "quarter(start) AS quarter", "month(start) AS month"),
+        {"month": ["year", "quarter", "month"], "quarter": ["year", "quarter"], "year": ["year"], "total": []},
+        "coalesce(sum(on_weekends), 0) AS weekend_creations",
+        "count(DISTINCT account_id) AS creators",
     )
-    return totals.where(_OCCURRING_OR_TOTAL).select("level", "year", "quarter", "month", "creations", "weekend_creations", "creators")
 
 
 @job
 def content_type_category_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Report creations and their minutes by type and category as they were at creation, with all subtotals."""
-    star = reporting_star(spark, source, target, content_versions=True)
-    contents = _creations_by_content(star, star.read(DIM_CONTENTS).select("content_key", "content_type", "category", "duration"))
-    totals = (
-        _with_total_row(contents)
-        .cube("content_type", "category")
-        .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'both' WHEN 1 THEN 'type' WHEN 2 THEN 'category' ELSE 'total' END AS level"),
-            F.expr("sum(creations) AS creations"),
-            F.expr("sum(IF(duration IS NULL, 0, creations)) AS timed_creations"),
-            F.expr("sum(duration * creations) AS total_minutes"),
-        )
-    )
-    return totals.where(_OCCURRING_OR_TOTAL).selectExpr(
-        "level",
-        "content_type",
-        "category",
-        "creations",
-        "timed_creations",
-        "total_minutes",
-        "try_divide(total_minutes, timed_creations) AS mean_minutes",
+    totals = _subtotals(
+        _creations_by_content(spark, source, target, "content_type", "category", "duration"),
+        {"both": ["content_type", "category"], "type": ["content_type"], "category": ["category"], "total": []},
+        "sum(IF(duration IS NULL, 0, creations)) AS timed_creations",
+        "sum(duration * creations) AS total_minutes",
     )
+    return totals.withColumn("mean_minutes", F.try_divide("total_minutes", "timed_creations"))
 
 
 @job
 def category_as_was_as_is(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count creations by their content's category at the time and its category today."""
-    star = reporting_star(spark, source, target, content_versions=True)
-    categories = (
-        star.read(DIM_CONTENTS)
+    today = "max(IF(is_current, category, NULL)) OVER (PARTITION BY content_id) AS category_now"
+    return (
+        _creations_by_content(spark, source, target, "category AS category_then", today)
         .where(f"content_key <> '{DEFAULT_KEY}'")
-        .selectExpr(
-            "content_key",
-            "category AS category_then",
-            "max(IF(is_current, category, NULL)) OVER (PARTITION BY content_id) AS category_now",
-        )
+        .groupBy("category_then", "category_now")
+        .agg(F.sum("creations").alias("creations"))
     )
-    return _creations_by_content(star, categories).groupBy("category_then", "category_now").agg(F.sum("creations").alias("creations"))
 
 
 @job
 def daily_creation_trend(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Give a gapless daily series of creations, their 7-day mean and total, and the creators of the last 28 days.
-
-    Each day on which an account creates makes it active until 28 days later or until its next such day. The
-    exact rolling count of creators is then a running sum of these beginnings and ends.
-    """
-    active_days = _creations_by_version(reporting_star(spark, source, target), F.col("day"))
-    spans = active_days.selectExpr(
-        "day",
-        "creations",
-        "IF(account_id IS NULL, 0, 1) AS creator",
-        f"least(date_add(day, {ACTIVE_DAYS}), lead(day) OVER (PARTITION BY account_id ORDER BY day)) AS ends_on",
-    )
-    changes = spans.selectExpr("stack(2, day, creations, creator, ends_on, 0L, -creator) AS (day, creations, creators)")
-    days = changes.groupBy("day").agg(F.sum("creations").alias("creations"), F.sum("creators").alias("creators"))
-    # From here on there is at most one row per day of the calendar, so windows need no partitions.
-    levels = days.selectExpr(
-        "day",
-        "creations",
-        "sum(creators) OVER (ORDER BY day) AS creators_28d",
-        "least(date_sub(lead(day) OVER (ORDER BY day), 1), max(IF(creations > 0, day, NULL)) OVER ()) AS holds_until",
-    )
-    gapless = levels.where("day <= holds_until").withColumn("calendar_date", F.expr("explode(sequence(day, holds_until))"))
-    return gapless.withColumn("creations", F.expr("IF(calendar_date = day, creations, 0)")).selectExpr(
-        "calendar_date",
+    """Give a gapless daily series of creations, their 7-day mean and total, and the creators of the last 28 days."""
+    active_days = _creations_by_account(reporting_star(spark, source, target), F.col("day"))
+    # There is at most one row per day of the calendar, so these windows need no partitions.
+    return rolling_distinct(active_days, "account_id", "creations", ACTIVE_DAYS).selectExpr(
+        "day AS calendar_date",
         "creations",
-        f"sum(creations) OVER (ORDER BY calendar_date ROWS {MEAN_DAYS - 1} PRECEDING) / {MEAN_DAYS} AS mean_7d",
-        "sum(creations) OVER (ORDER BY calendar_date) AS running_total",
-        "creators_28d",
+        f"sum(creations) OVER (ORDER BY day ROWS {MEAN_DAYS - 1} PRECEDING) / {MEAN_DAYS} AS mean_7d",
+        "sum(creations) OVER (ORDER BY day) AS running_total",
+        "active_keys AS creators_28d",
     )
 
 
 @job
-def top_creators_by_month(spark: SparkSession, source: str, target: str | None = None, places: int = TOP_PLACES) -> DataFrame:
+def top_creators_by_month(
+    spark: SparkSession, source: str, target: str | None = None, places: int = TOP_PLACES
+) -> DataFrame:
     """Rank the accounts that created most in each month, under their current names and with their share of it."""
     star = reporting_star(spark, source, target)
     # The month's total is ranked along, ahead of every account, so that the fact is read only once.
     counted = (
-        _creations_by_version(star, month_start("day").alias("month_start"))
+        _creations_by_account(star, month_start("day").alias("month_start"))
         .groupingSets([["month_start", "account_id"], ["month_start"]], "month_start", "account_id")
         .agg(F.sum("creations").alias("creations"), F.expr("grouping(account_id) = 1 AS is_total"))
         .where("is_total OR account_id IS NOT NULL")

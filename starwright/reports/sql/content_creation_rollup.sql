@@ -1,6 +1,6 @@
 -- uses: content_creation_wide
 SELECT
-    CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END AS level,
+    ['month', 'quarter', 'year', 'total'][bit_count(grouping(year, quarter, month)) + 1] AS level,
     year,
     quarter,
     month,
@@ -8,7 +8,8 @@ SELECT
     count(*) FILTER (is_weekend) AS weekend_creations,
     count(DISTINCT account_id) AS creators
 FROM (
-    SELECT *, year(calendar_date)::INT AS year, quarter(calendar_date)::INT AS quarter, month(calendar_date)::INT AS month
+    SELECT
+        *, year(calendar_date)::INT AS year, quarter(calendar_date)::INT AS quarter, month(calendar_date)::INT AS month
     FROM content_creation_wide
 )
 GROUP BY ROLLUP (year, quarter, month)

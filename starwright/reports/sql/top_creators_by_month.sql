@@ -10,7 +10,7 @@ WITH counted AS (
 )
 SELECT
     month_start,
-    (row_number() OVER (PARTITION BY month_start ORDER BY account_id IS NULL, creations DESC, account_id))::INT AS place,
+    (rank() OVER (PARTITION BY month_start ORDER BY account_id IS NULL, creations DESC, account_id))::INT AS place,
     account_id,
     account_name,
     creations,

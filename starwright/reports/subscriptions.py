@@ -60,7 +60,8 @@ def new_accounts_by_plan(spark: SparkSession, source: str, target: str | None =
     starts = with_account_id(join_lookup(sightings, plans, ["subscription_key"]), star)
     first = F.expr("max(struct(-date_key, subscription_id, subscription_name, date_key)) AS first")
     firsts = starts.groupBy("account_id").agg(first).select("first.*")
-    monthly = firsts.groupBy(month_start(key_date("date_key")).alias("month_start"), "subscription_id", "subscription_name")
+    month = month_start(key_date("date_key")).alias("month_start")
+    monthly = firsts.groupBy(month, "subscription_id", "subscription_name")
     return monthly.agg(F.count("*").alias("new_accounts")).selectExpr(
         "*", "sum(new_accounts) OVER (PARTITION BY subscription_id ORDER BY month_start) AS total_accounts"
     )
@@ -86,17 +87,16 @@ def monthly_quota_usage(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("contents"))
     )
     planned = with_plan_on(usage, "last_day(month_start)", subscriptions)
-    with_quota = join_lookup(planned, latest_quotas(extracts["subscription_extracts"]), ["subscription_id"], origin=subscriptions)
-    return with_quota.selectExpr(
-        "account_id", "month_start", "contents", "subscription_id", "quota", "IF(contents < quota, 0, contents - quota) AS excess"
-    )
+    with_quota = join_lookup(planned, latest_quotas(extracts), ["subscription_id"], origin=subscriptions)
+    return with_quota.withColumn("excess", F.expr("IF(contents < quota, 0, contents - quota)"))
 
 
 @job
 def creations_by_plan(spark: SparkSession, source: str) -> DataFrame:
     """Count contents and their creators by month and by the plan that the account held on the day of creation."""
     extracts = Extracts.at(spark, source)
-    daily = creations(extracts).groupBy("account_id", F.to_date("created_at").alias("day")).agg(F.count("*").alias("contents"))
+    days = creations(extracts).withColumn("day", F.to_date("created_at"))
+    daily = days.groupBy("account_id", "day").agg(F.count("*").alias("contents"))
     return (
         with_plan_on(daily, "day", extracts.pooled("accounts_subscription"))
         .groupBy(month_start("day").alias("month_start"), "subscription_id")
@@ -118,7 +118,7 @@ def subscription_transition_matrix(spark: SparkSession, source: str) -> DataFram
         .groupBy("from_subscription_id", "to_subscription_id")
         .agg(F.count("*").alias("moves"), F.count_distinct("account_id").alias("accounts"))
     )
-    quotas = broadcast_if_small(latest_quotas(extracts["subscription_extracts"]))
+    quotas = broadcast_if_small(latest_quotas(extracts))
     for end in ("from", "to"):
         matrix = matrix.join(quotas.toDF(f"{end}_subscription_id", f"{end}_quota"), f"{end}_subscription_id", "left")
     direction = (
@@ -140,7 +140,8 @@ def plan_movements_monthly(
         "AS (subscription_id, flow, change)",
     ).where("subscription_id IS NOT NULL")
     # A flow counts in the balances of its own month and of every later one.
-    carried = flows.withColumn("month_start", F.expr(f"explode(sequence(flow_month, DATE '{last_month}', INTERVAL 1 MONTH))"))
+    later_months = F.expr(f"sequence(flow_month, DATE '{last_month}', INTERVAL 1 MONTH)")
+    carried = flows.withColumn("month_start", F.explode(later_months))
     balances = (
         carried.where(f"last_day(month_start) >= DATE '{first_month}'")
         .groupBy("month_start", "subscription_id")

@@ -21,7 +21,8 @@ def register(warehouse: Warehouse, schema: str, name: str, location: str) -> Non
     """
     spark = warehouse.spark
     data = _quoted(Folder(spark, location).uri)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :home", {"home": warehouse.root / f"_schemas/{schema}"})
+    home = warehouse.root / f"schemas/{schema}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :home", {"home": home})
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS SELECT * FROM parquet.{data}")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import BEGINNING_OF_TIME
 from starwright.operators.rows import keep_last, union_all
-from starwright.sources.folders import Folder
 from starwright.sources.warehouse import Warehouse
 
 LOADS = ("historical", "daily")

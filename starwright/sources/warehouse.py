@@ -81,7 +81,8 @@ class Snapshot:
         schema = StructType.fromJson(stored.schema)
         locations = [self.root / folder for folder in folders]
         if stored.buckets:
-            return union_all(read_bucketed(self.spark, at, schema, *stored.merge_key, stored.buckets) for at in locations)
+            (key,) = stored.merge_key
+            return union_all(read_bucketed(self.spark, location, schema, key, stored.buckets) for location in locations)
         return self.spark.read.schema(schema).parquet(*locations)
 
 

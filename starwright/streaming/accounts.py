@@ -26,8 +26,13 @@ class AccountHistoryStream(StreamLoad):
     def initialize(self, release: Release) -> None:
         historical = self.extracts.historical_only().pooled("accounts")
         states = COMPLETE_ACCOUNTS.accepted(historical)
-        rejected = COMPLETE_ACCOUNTS.rejected(historical)
-        release.replace_all({self.table: account_timeline(states), ACCOUNT_STATES: states, rejects_of(self.table): rejected})
+        release.replace_all(
+            {
+                self.table: account_timeline(states),
+                ACCOUNT_STATES: states,
+                rejects_of(self.table): COMPLETE_ACCOUNTS.rejected(historical),
+            }
+        )
 
     def merge(self, release: Release, batch: DataFrame) -> None:
         arrived = COMPLETE_ACCOUNTS.accepted(batch)
@@ -44,4 +49,5 @@ class AccountHistoryStream(StreamLoad):
 def stream_account_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep versioned account history up to date from the daily changes as a stream; no row is too late."""
     extracts = Extracts.at(spark, source)
-    return AccountHistoryStream(Warehouse(spark, target), extracts).replay(extracts["accounts_daily"]).read(ACCOUNT_TIMELINE)
+    load = AccountHistoryStream(Warehouse(spark, target), extracts)
+    return load.replay(extracts["accounts_daily"]).read(ACCOUNT_TIMELINE)

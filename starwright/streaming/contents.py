@@ -26,7 +26,7 @@ _LATEST_VALUES = (
     optional("description", StringType(), "Newest description that was sent"),
     optional("content_type", StringType(), "Newest type that was sent"),
 )
-_VALUE_COLUMNS = [column.name for column in _LATEST_VALUES]
+_VALUES = [column.name for column in _LATEST_VALUES]
 _RECENCY = StructType([StructField("updated_at", TimestampNTZType()), StructField("extract_date", DateType())])
 
 LATEST_CONTENTS = Table(
@@ -35,14 +35,16 @@ LATEST_CONTENTS = Table(
         _CONTENT_ID,
         *_LATEST_VALUES,
         optional("updated_at", TimestampNTZType(), "Latest time of change that was sent"),
-        *(optional(f"{name}_as_of", _RECENCY, f"How recent the row is that {name} comes from") for name in _VALUE_COLUMNS),
+        *(optional(f"{name}_as_of", _RECENCY, f"Time and delivery of the row behind {name}") for name in _VALUES),
     ),
     key=("content_id",),
     clustered_by="content_id",
 )
 
 STREAMED_CREATIONS = Table(
-    "fact_content_creation_streamed", (_CONTENT_ID, *FACT_CONTENT_CREATION.fields), key=("content_id", *FACT_CONTENT_CREATION.key)
+    "fact_content_creation_streamed",
+    (_CONTENT_ID, *FACT_CONTENT_CREATION.fields),
+    key=("content_id", *FACT_CONTENT_CREATION.key),
 )
 
 HOURLY_ACTIVITY = Table(
@@ -85,17 +87,18 @@ class LatestContentsStream(StreamLoad):
         release.replace(self.table, self._with_recency(historical))
 
     def merge(self, release: Release, batch: DataFrame) -> None:
-        candidates = union_all([with_keys_of(release.read(self.table), batch, self.table.key), self._with_recency(batch)])
+        touched = with_keys_of(release.read(self.table), batch, self.table.key)
+        candidates = union_all([touched, self._with_recency(batch)])
         newest = candidates.groupBy("content_id").agg(
             F.expr("max(updated_at) AS updated_at"),
-            *(F.expr(f"max_by({name}, {name}_as_of) AS {name}") for name in _VALUE_COLUMNS),
-            *(F.expr(f"max({name}_as_of) AS {name}_as_of") for name in _VALUE_COLUMNS),
+            *(F.expr(f"max_by({name}, {name}_as_of) AS {name}") for name in _VALUES),
+            *(F.expr(f"max({name}_as_of) AS {name}_as_of") for name in _VALUES),
         )
         release.upsert(self.table, newest)
 
     def _with_recency(self, rows: DataFrame) -> DataFrame:
-        as_of = (f"IF({name} IS NULL, NULL, struct(updated_at, extract_date)) AS {name}_as_of" for name in _VALUE_COLUMNS)
-        return rows.selectExpr("content_id", *_VALUE_COLUMNS, "updated_at", *as_of)
+        as_of = (f"IF({name} IS NULL, NULL, struct(updated_at, extract_date)) AS {name}_as_of" for name in _VALUES)
+        return rows.selectExpr("content_id", *_VALUES, "updated_at", *as_of)
 
 
 class CreationFactStream(StreamLoad):
@@ -109,7 +112,8 @@ class CreationFactStream(StreamLoad):
 
     def merge(self, release: Release, batch: DataFrame) -> None:
         # Once written, the new events are known to be few, which spares the dimensions a shuffle.
-        events = materialize(without_keys_of(creation_events(batch), self.extracts["contents_historical"], ["content_id"]), "events")
+        fresh = without_keys_of(creation_events(batch), self.extracts["contents_historical"], ["content_id"])
+        events = materialize(fresh, "events")
         facts = CONTENT_CREATION.with_keys(dated(events), self._star).select(*self.table.columns)
         stored = with_keys_of(release.read(self.table), events, ["content_id"])
         in_parallel(
@@ -127,10 +131,12 @@ class HourlyActivityStream(StreamLoad):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (contents,) = streams
-        events = contents.select("content_id", "content_type", "created_at", "updated_at").where("updated_at IS NOT NULL")
-        hour = F.expr("make_timestamp_ntz(year(updated_at), month(updated_at), day(updated_at), hour(updated_at), 0, 0)")
+        events = contents.select("content_id", "content_type", "created_at", "updated_at")
+        # Truncating would go through the session's time zone, in which some hours don't exist.
+        hour = F.expr("CAST(DATE(updated_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(updated_at))")
         return (
-            events.dropDuplicates()
+            events.where("updated_at IS NOT NULL")
+            .dropDuplicates()
             .groupBy(hour.alias("hour_start"), "content_type")
             .agg(
                 F.expr("count_if(updated_at = created_at) AS creations"),
@@ -155,7 +161,8 @@ class PairedChangesStream(StreamLoad):
     def transform(self, *streams: DataFrame) -> DataFrame:
         contents, attributes = streams
         sides = "CASE WHEN sent_on IS NULL THEN 'attributes' WHEN only_category IS NULL THEN 'content' ELSE 'both' END"
-        return content_deltas(contents, attributes, by=self.table.key).withColumn("sides", F.expr(sides)).select(*self.table.columns)
+        pairs = content_deltas(contents, attributes, by=self.table.key)
+        return pairs.withColumn("sides", F.expr(sides)).select(*self.table.columns)
 
     def merge(self, release: Release, batch: DataFrame) -> None:
         release.upsert(self.table, batch)
@@ -166,7 +173,7 @@ def stream_contents_upsert(spark: SparkSession, source: str, target: str | None
     """Keep each content's latest values from a stream of updates; a null never clears and a stale row never wins."""
     extracts = Extracts.at(spark, source)
     published = LatestContentsStream(Warehouse(spark, target), extracts).replay(extracts["contents_daily"])
-    return published.read(LATEST_CONTENTS).select("content_id", *_VALUE_COLUMNS, "updated_at")
+    return published.read(LATEST_CONTENTS).select("content_id", *_VALUES, "updated_at")
 
 
 @job

@@ -19,7 +19,7 @@ def watch_inbox(spark: SparkSession, location: str, schema: StructType | str) ->
     return reader.parquet(location)
 
 
-class Replay:
+class Feed:
     """Hands a table's rows, all of them and unchanged, to an inbox in the order of their deliveries.
 
     Deliveries that the inbox has from an earlier run aren't handed over again.

@@ -19,7 +19,7 @@ from starwright.session import in_parallel, session_settings
 from starwright.sources.extracts import Extracts
 from starwright.sources.tables import Table
 from starwright.sources.warehouse import Release, Snapshot, Warehouse
-from starwright.streaming.feed import Replay
+from starwright.streaming.feed import Feed
 
 REPLAY_WAVES = 3
 
@@ -89,8 +89,8 @@ class StreamLoad(ABC):
         """
         self._backlog = tables
         label = F.col("extract_date") if delivery is None else delivery
-        replays = (partial(Replay, f"{self.home}/feed-{place}", rows, label) for place, rows in enumerate(tables))
-        _, *feeds = in_parallel(self.spark, self._initialize_once, *replays)
+        openers = (partial(Feed, f"{self.home}/feed-{place}", rows, label) for place, rows in enumerate(tables))
+        _, *feeds = in_parallel(self.spark, self._initialize_once, *openers)
         for waves_left in range(waves, 0, -1):
             for feed in feeds:
                 feed.deliver(waves_left)

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType
 
 from starwright.functions.dates import month_start
 from starwright.jobs import job
-from starwright.operators.rows import union_all, with_keys_of, without_keys_of
+from starwright.operators.rows import union_all, without_keys_of
 from starwright.operators.skew import join_lookup
 from starwright.plans.activity import latest_plans, latest_quotas
 from starwright.sources.extracts import Extracts
@@ -72,7 +72,10 @@ QUOTA_ALERTS = Table("quota_alerts", (_ACCOUNT_ID, _MONTH_START, _QUOTA), key=("
 def _contributions(accounts: DataFrame, plan: str, sign: int) -> DataFrame:
     """Return what accounts add to the plans' counts by being on a plan, or with a sign of -1 take away by leaving."""
     moved = f"IF({plan} <=> opening_plan, 0, {sign})"
-    rows = f"stack(2, {plan}, {sign}, {moved}, 0, opening_plan, 0, 0, {moved}) AS (subscription_id, subscribers, gained, lost)"
+    rows = f"""stack(2,
+        {plan}, {sign}, {moved}, 0,
+        opening_plan, 0, 0, {moved}
+    ) AS (subscription_id, subscribers, gained, lost)"""
     return accounts.where(f"{plan} IS NOT NULL").selectExpr(rows).where("subscription_id IS NOT NULL")
 
 
@@ -92,7 +95,8 @@ class PlanSubscribersStream(StreamLoad):
 
     def initialize(self, release: Release) -> None:
         opening = latest_plans(self.extracts["accounts_subscription_historical"].where(self._has_begun))
-        accounts = release.replace(self.table, opening.selectExpr("*", "NULL AS previous_plan", "subscription_id AS opening_plan"))
+        unmoved = opening.selectExpr("*", "NULL AS previous_plan", "subscription_id AS opening_plan")
+        accounts = release.replace(self.table, unmoved)
         release.replace(PLAN_SUBSCRIBERS, _plan_counts(_contributions(accounts, "subscription_id", 1)))
 
     def merge(self, release: Release, batch: DataFrame) -> None:
@@ -100,8 +104,8 @@ class PlanSubscribersStream(StreamLoad):
             "account_id", "opening_plan", "subscription_id AS previous_plan", "start_date AS previous_start"
         )
         paired = join_lookup(latest_plans(batch.where(self._has_begun)), stored, ["account_id"], skewed=False)
-        later = "previous_start IS NULL OR start_date > previous_start OR (start_date = previous_start AND subscription_id > previous_plan)"
-        moved = release.upsert(self.table, paired.where(later))
+        is_later = "(struct(start_date, subscription_id) <= struct(previous_start, previous_plan)) IS NOT TRUE"
+        moved = release.upsert(self.table, paired.where(is_later))
         changes = _contributions(moved, "previous_plan", -1), _contributions(moved, "subscription_id", 1)
         release.replace(PLAN_SUBSCRIBERS, _plan_counts(release.read(PLAN_SUBSCRIBERS), *changes))
 
@@ -121,10 +125,10 @@ class QuotaAlertStream(StreamLoad):
 
     def initialize(self, release: Release) -> None:
         subscriptions = self.extracts["accounts_subscription_historical"]
-        plan_quotas = latest_quotas(self.extracts["subscription_extracts"])
-        quotas = join_lookup(latest_plans(subscriptions), plan_quotas, ["subscription_id"], "inner", origin=subscriptions)
+        plans = latest_plans(subscriptions)
+        quotas = join_lookup(plans, latest_quotas(self.extracts), ["subscription_id"], "inner", origin=subscriptions)
         opening = _counted_contents(self.extracts["contents_historical"]).distinct().groupBy(*self.table.key).count()
-        usage = opening.withColumns(dict.fromkeys(("opening_contents", "previous_contents", "contents"), F.col("count")))
+        usage = opening.selectExpr("*", "count AS opening_contents", "count AS previous_contents", "count AS contents")
         release.replace_all({self.table: usage, ACCOUNT_QUOTAS: quotas})
         release.clear(COUNTED_CONTENTS)
         release.clear(QUOTA_ALERTS)
@@ -141,7 +145,8 @@ class QuotaAlertStream(StreamLoad):
         )
         usage = release.upsert(self.table, grown)
         crosses = "previous_contents <= quota AND contents > quota"
-        release.append(QUOTA_ALERTS, join_lookup(usage, release.read(ACCOUNT_QUOTAS), ["account_id"], "inner", crosses, skewed=False))
+        alerts = join_lookup(usage, release.read(ACCOUNT_QUOTAS), ["account_id"], "inner", crosses, skewed=False)
+        release.append(QUOTA_ALERTS, alerts)
 
 
 @job

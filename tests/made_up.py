@@ -100,7 +100,8 @@ class _Tangle(random.Random):
         return [(key, day) for key in ids for day in EXTRACT_DAYS if self.random() < chance]
 
     def account(self, key, moment):
-        email = self.choice([f"user{key}@example.com"] * 4 + [f" USER{key + 1}@example.com", "none@example.com", "", "É"])
+        shared = [f" USER{key + 1}@example.com", "none@example.com", "", "É"]
+        email = self.choice([f"user{key}@example.com"] * 4 + shared)
         return key, self.text(), self.maybe(email, 0.95), self.maybe(self.past(), 0.95), self.maybe(moment(), 0.95)
 
     def content(self, key, moment):
@@ -114,7 +115,8 @@ class _Tangle(random.Random):
         return self.hot(size), name, self.text(), self.maybe(minutes), self.maybe(moment())
 
     def start(self, moment):
-        return self.hot(100), self.maybe(self.choice([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 77, -1])), self.maybe(moment().date())
+        plans = [1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 77, -1]
+        return self.hot(100), self.maybe(self.choice(plans)), self.maybe(moment().date())
 
     def plan(self, key, day):
         created, updated = (datetime(2022, 1, self.choice([1, 1, 1, 2]), 0, 0, 0, 120_000) for _ in range(2))
@@ -123,7 +125,14 @@ class _Tangle(random.Random):
     def product_version(self, key):
         start = date(2024, 6, 26) + timedelta(self.randrange(9))
         end = self.choice([start + timedelta(self.choice([-3, -1, -1, 0, 0, 0, 1, 2]))] * 10 + [OPEN_END, None])
-        return key, self.hot(120), self.text(), self.choice(["a", None, None, "UNKNOWN"]), start, end, self.choice("0001x")
+        categories = ["a", None, None, "UNKNOWN"]
+        return key, self.hot(120), self.text(), self.choice(categories), start, end, self.choice("0001x")
+
+    def product(self, key):
+        return key, self.text(), self.choice(["a", "A", None, "UNKNOWN"])
+
+    def on_any_day(self, row):
+        return *row, self.choice(EXTRACT_DAYS)
 
     def with_copies(self, rows):
         rows = rows + self.sample(rows, len(rows) // 10) + [self.choice(rows)] * 30
@@ -141,10 +150,11 @@ def write_tangled_extracts(folder: Path, seed: int) -> str:
         "contents_historical": [draw.content(key, draw.past) for key in range(1, 301)],
         "contents_daily": [(*draw.content(key, draw.recent), day) for key, day in draw.deliveries(range(1, 451), 0.2)],
         "content_attributes_historical": [draw.attribute(320, draw.past) for _ in range(900)],
-        "content_attributes_daily": [(*draw.attribute(480, draw.recent), draw.choice(EXTRACT_DAYS)) for _ in range(900)],
+        "content_attributes_daily": [draw.on_any_day(draw.attribute(480, draw.recent)) for _ in range(900)],
         "accounts_subscription_historical": [draw.start(draw.past) for _ in range(400)],
-        "accounts_subscription_daily": [(*draw.start(draw.recent), draw.choice(EXTRACT_DAYS)) for _ in range(250)],
-        "stg_products": [(key, draw.text(), draw.choice(["a", "A", None, "UNKNOWN"])) for key in range(1, 140) if key % 7],
+        "accounts_subscription_daily": [draw.on_any_day(draw.start(draw.recent)) for _ in range(250)],
+        "stg_products": [draw.product(key) for key in range(1, 140) if key % 7],
     }
     versions = [draw.product_version(key) for key in draw.sample(range(1, 10_000), 600)]
-    return write_extracts(folder, dim_products=versions, **{name: draw.with_copies(rows) for name, rows in delivered_twice.items()})
+    tables = {name: draw.with_copies(rows) for name, rows in delivered_twice.items()}
+    return write_extracts(folder, dim_products=versions, **tables)

@@ -83,7 +83,8 @@ def test_the_constraint_audit_finds_each_kind_of_damage(spark, built, tangled, w
     member = tables[DIM_ACCOUNTS].where("account_key = 'NA'")
     damaged = member.selectExpr("* EXCEPT (email, valid_to)", "NULL AS email", "DATE '2024-01-01' AS valid_to")
     tables[DIM_ACCOUNTS] = tables[DIM_ACCOUNTS].unionByName(damaged)
-    tables[FACT_SUBSCRIPTION_SNAPSHOT] = tables[FACT_SUBSCRIPTION_SNAPSHOT].union(spark.sql("SELECT 'x', 'NA', 19990101"))
+    orphan = spark.sql("SELECT 'x', 'NA', 19990101")
+    tables[FACT_SUBSCRIPTION_SNAPSHOT] = tables[FACT_SUBSCRIPTION_SNAPSHOT].union(orphan)
     with warehouse.release() as release:
         release.replace_all(tables)
     account_checks = ("duplicate_key", "missing_value", "current_but_ended", "overlapping_versions")
@@ -106,7 +107,7 @@ def test_a_build_resumes_wherever_it_stopped(spark, tangled, warehouse, target):
     assert_star_as_specified(warehouse, tangled)
 
 
-def test_a_failed_table_blocks_only_its_facts_and_new_extracts_start_afresh(spark, extracts_of, empty, warehouse, target):
+def test_a_failure_blocks_only_its_facts_and_new_extracts_start_afresh(spark, extracts_of, empty, warehouse, target):
     # Joined without a separator, these two plans spell the same text and so get the same key.
     clashing = [(key, name, 5, "2020-01-01", "2020-01-01", "2024-12-31") for key, name in ((1, "1x"), (11, "x"))]
     with pytest.raises(BuildFailed, match="duplicate_key") as failure:

@@ -96,7 +96,8 @@ def _apply_by_hand(versions, content_id, row, attributes):
     old = versions[-1] if versions else defaultdict(lambda: None)
     new = {name: old[name] if row.get(name) is None else row[name] for name in ("title", "description", "content_type")}
     new["updated_at"] = row.get("updated_at") or _greatest(each["created_at"] for each in attributes)
-    for name, attribute, value in (("category", "Categoría", "string_value"), ("duration", "Duración", "decimal_value")):
+    sources = {"category": ("Categoría", "string_value"), "duration": ("Duración", "decimal_value")}
+    for name, (attribute, value) in sources.items():
         offers = [each[value] if each["attribute_name"] == attribute else old[name] for each in attributes]
         new[name] = _greatest(offers or [old[name]])
     differing = {name for name, value in new.items() if None not in (value, old[name]) and value != old[name]}
@@ -135,7 +136,8 @@ def replayed_by_hand(source):
 
 
 @pytest.mark.parametrize(
-    ("data", "stops"), [("sample", []), ("tangled", []), ("tangled", [date(2025, 1, 1), date(2025, 1, 5)]), ("empty", [])]
+    ("data", "stops"),
+    [("sample", []), ("tangled", []), ("tangled", [date(2025, 1, 1), date(2025, 1, 5)]), ("empty", [])],
 )
 def test_a_content_catch_up_equals_applying_each_extract_by_hand(spark, request, warehouse, target, data, stops):
     source = request.getfixturevalue(data)
