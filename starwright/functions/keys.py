@@ -20,7 +20,6 @@ def hash_key(*parts: Column | str) -> Column:
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
-    """Return a 128-bit digest of the columns that tells null from empty and 'ab','c' from 'a','bc'."""
-    texts = (f"CAST(`{name}` AS STRING)" for name in columns)
-    framed = ", ".join(f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
-    return F.expr(f"unhex(md5(concat({framed})))")
+    """Return a 128-bit hash of the columns. Spark's hashes pass over nulls, so where those stand is hashed too."""
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}), xxhash64(2, {values}))")

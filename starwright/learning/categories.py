@@ -37,7 +37,7 @@ def _established_categories(training: DataFrame) -> dict[str, float]:
 
 def _words(contents: DataFrame) -> DataFrame:
     """Return one row per word of each content's whole text; a content without words keeps one, with a null `word`."""
-    found = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    found = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"[^\s\p{Punct}]+"), 0)
     words = contents.select("content_id", "split", "category", F.explode_outer(found).alias("word"))
     return words.withColumn("word", F.expr(f"IF(word IS NULL, NULL, pmod(hash(word), {WORD_BUCKETS}))"))
 
@@ -78,7 +78,8 @@ def predict_categories(contents: DataFrame) -> DataFrame:
 def category_prediction(spark: SparkSession, source: str, test_from: date = TEST_FROM) -> DataFrame:
     """Predict every historical content's category. Labelled contents from `test_from` on are held out as a test."""
     extracts = Extracts.at(spark, source)
-    contents = extracts["contents_historical"].dropDuplicates(["content_id"])
+    # Training implies this filter; stating it for all rows lets training and prediction share one shuffle.
+    contents = extracts["contents_historical"].where("content_id IS NOT NULL").dropDuplicates(["content_id"])
     categories = pivot_attributes(extracts["content_attributes_historical"], "content_id", {"category": CATEGORY})
     split = F.when(F.col("category").isNull(), "unlabelled").when(F.to_date("created_at") < test_from, "train")
     labelled = contents.join(categories, "content_id", "left")

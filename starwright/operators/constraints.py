@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwright.operators.rows import union_all
 from starwright.operators.scd import History
 from starwright.operators.screening import Screen
-from starwright.operators.skew import broadcast_if_small
+from starwright.operators.skew import is_small
 from starwright.operators.validity import current_but_ended, doubly_covered_starts
 from starwright.sources.tables import Star, Table
 
@@ -16,11 +17,11 @@ Checks = dict[str, DataFrame]
 
 
 class ConstraintViolation(RuntimeError):
-    """A table breaks its declaration; `counts` has the number of violations of each failed check."""
+    """A table breaks its declaration; `examples` has one finding of each failed check."""
 
-    def __init__(self, table: Table, counts: dict[str, int]):
-        super().__init__(f"{table.name} breaks its constraints: {counts}")
-        self.counts = counts
+    def __init__(self, table: Table, examples: dict[str, str]):
+        super().__init__(f"{table.name} breaks its constraints: {examples}")
+        self.examples = examples
 
 
 def row_checks(table: Table, rows: DataFrame) -> Checks:
@@ -32,12 +33,14 @@ def row_checks(table: Table, rows: DataFrame) -> Checks:
 
 
 def reference_checks(rows: DataFrame, dimensions: Iterable[Table], star: Star) -> Checks:
-    """Look for distinct keys into each dimension that none of its members has."""
+    """Look for keys into each dimension that none of its members has."""
     checks = {}
     for dimension in dimensions:
         (key,) = dimension.key
-        members = broadcast_if_small(star.read(dimension).select(key))
-        checks[f"orphan_{key}"] = rows.select(key).distinct().join(members, key, "left_anti")
+        used, members = rows.select(key), star.read(dimension).select(key)
+        # Before a shuffle, the many uses of a hot key are reduced to one.
+        used, members = (used, F.broadcast(members)) if is_small(members) else (used.distinct(), members)
+        checks[f"orphan_{key}"] = used.join(members, key, "left_anti")
     return checks
 
 
@@ -50,12 +53,12 @@ def history_checks(history: History, versions: DataFrame) -> Checks:
 
 
 def violations(checks: Checks) -> DataFrame:
-    """Return one row, with the name of its `check`, for each violation."""
-    return union_all(found.selectExpr(f"'{name}' AS check") for name, found in checks.items())
+    """Return what each `check` finds, as a `finding` in JSON that may come more than once."""
+    described = "to_json(struct(*)) AS finding"
+    return union_all(found.selectExpr(f"'{name}' AS check", described) for name, found in checks.items())
 
 
 def require(table: Table, checks: Checks) -> None:
     """Run the checks as one query, and raise ConstraintViolation if any finds something."""
-    counts = dict(violations(checks).groupBy("check").count().collect())
-    if counts:
-        raise ConstraintViolation(table, counts)
+    if examples := dict(violations(checks).groupBy("check").agg(F.min("finding")).collect()):
+        raise ConstraintViolation(table, examples)

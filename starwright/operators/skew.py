@@ -102,6 +102,14 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
     return HotKeys(on, [row.key_hash for row in hottest], splits)
 
 
+def without_hot_copies(rows: DataFrame) -> DataFrame:
+    """Make rows distinct if any has too many copies for one task, since no salt can tell copies apart.
+
+    For callers that drop copies later anyway, this spares a shuffle of all rows in the usual case.
+    """
+    return rows.distinct() if find_hot_keys(rows, rows.columns) else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -46,11 +46,10 @@ def _coverage(versions: DataFrame, history: History) -> DataFrame:
     """Per member and start day: the versions `starting` then, and the day earlier ones have `covered_to`."""
     member = history.natural_key
     covering = versions.selectExpr(member, "valid_from", f"coalesce(valid_to, DATE '{END_OF_TIME}') AS valid_to")
-    starts = (
-        covering.where("valid_from <= valid_to")
-        .groupBy(member, "valid_from")
-        .agg(F.count("*").alias("starting"), F.max("valid_to").alias("valid_to"))
-    )
+    starts = covering.where("valid_from <= valid_to").withColumn("starting", F.lit(1))
+    if history.unbounded_versions:
+        by_day = starts.groupBy(member, "valid_from")
+        starts = by_day.agg(F.count("*").alias("starting"), F.max("valid_to").alias("valid_to"))
     earlier = Window.partitionBy(member).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
     return starts.withColumn("covered_to", F.max("valid_to").over(earlier))
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
 from starwright.functions.keys import DEFAULT_KEY, hash_key
 from starwright.jobs import job
 from starwright.model import CATEGORY, CONTENT_HISTORY, DIM_CONTENTS, DURATION, rejects_of
@@ -33,6 +34,8 @@ DAILY_TABLES = ("contents_daily", "content_attributes_daily")
 KEPT_ATTRIBUTES = {"category": CATEGORY, "duration": DURATION}
 TEXT_COLUMNS = ("title", "description", "content_type")
 LOADABLE_CONTENTS = Screen.requiring("title", "content_type", "created_at", "updated_at")
+_NEEDED_BY_VERSIONS = ("title", "content_type", "updated_at")
+_STORABLE_VERSIONS = Screen.requiring(*_NEEDED_BY_VERSIONS)
 
 STAGED_CHANGES = "content_change_set"
 _CHANGED_VALUES = ("content_id", *TEXT_COLUMNS, *KEPT_ATTRIBUTES, "updated_at")
@@ -136,7 +139,7 @@ def content_change(sent: Values = F.col, current: Values = old) -> dict[str, Col
 
 def incomplete(change: Values, current: Values) -> Column:
     """Object to a change that would add a version without a required value."""
-    missing = (F.when(change(name).isNull(), f"missing_{name}") for name in ("title", "content_type", "updated_at"))
+    missing = (F.when(change(name).isNull(), f"missing_{name}") for name in _NEEDED_BY_VERSIONS)
     return F.when(adds_version(change), F.coalesce(*missing))
 
 
@@ -180,35 +183,35 @@ def derive_contents(extracts: Extracts) -> DataFrame:
     return DIM_CONTENTS.with_default_member(CONTENT_HISTORY.apply_paired(changes))
 
 
-def _without_texts(extracts: Extracts, versioned: bool) -> Extracts:
-    """Empty all texts but keep their nulls, which decide what is rejected. Unless `versioned`, attributes go too."""
-    emptied = ("title",) if versioned else ("title", "content_type")
+def content_outline(extracts: Extracts) -> DataFrame:
+    """Return the dimension without titles and descriptions, which are most of its bytes, and under short keys.
 
-    def slim(name: str, rows: DataFrame) -> DataFrame:
-        if name in tables_of("contents"):
-            texts = {column: F.expr(f"left({column}, 0)") for column in emptied}
-            return rows.withColumns({**texts, "description": F.lit("")})
-        if versioned:
-            return rows
-        return rows.withColumn("attribute_name", F.lit(""))
-
-    return extracts.altered(slim)
+    Texts decide only the values of keys, and by their nulls what is rejected. So the outline has the same
+    versions as the real dimension, and gives as many facts, at a fraction of the cost.
+    """
+    emptied = {"title": F.expr("left(title, 0)"), "description": F.lit("")}
+    slim = extracts.altered(lambda name, rows: rows.withColumns(emptied) if name in tables_of("contents") else rows)
+    stand_in = f"coalesce(content_id || IF(created_at IS NULL, '+', ''), '{DEFAULT_KEY}')"
+    return derive_contents(slim).withColumn("content_key", F.expr(stand_in))
 
 
-def content_outline(extracts: Extracts, versioned: bool) -> DataFrame:
-    """Return the dimension as far as counting facts needs it, at a fraction of the cost of deriving it whole.
+def content_lifetimes(extracts: Extracts) -> DataFrame:
+    """Return one stand-in version per content that spans all its real ones, for work that only counts facts.
 
-    Titles and descriptions, which are most of the bytes, are empty, and keys are short stand-ins. Unless
-    `versioned`, so are type, category and duration, which leaves each content one version for its whole life.
-    Either way, as many facts result as from the real dimension, on the same accounts and days.
+    Versions leave no gaps, so a fact finds a stand-in exactly if it would find a real version.
     """
-    stand_in = f"coalesce(content_id || IF(created_at IS NULL, '+', ''), '{DEFAULT_KEY}')"
-    return derive_contents(_without_texts(extracts, versioned)).withColumn("content_key", F.expr(stand_in))
+    first_load = LOADABLE_CONTENTS.accepted(extracts["contents_historical"])
+    from_delta = _STORABLE_VERSIONS.accepted(daily_content_delta(extracts))
+    starts = first_load.select("content_id", F.lit(BEGINNING_OF_TIME).alias("valid_from")).union(
+        from_delta.select("content_id", F.to_date("updated_at"))
+    )
+    lifetimes = starts.groupBy("content_id").agg(F.min("valid_from").alias("valid_from"))
+    return lifetimes.withColumns({"content_key": F.col("content_id").cast("string"), "valid_to": F.lit(END_OF_TIME)})
 
 
 def rejected_contents(extracts: Extracts) -> DataFrame:
     """Return the historical rows and the daily changes that `derive_contents` leaves out."""
-    doubtful = daily_content_delta(extracts).where("title IS NULL OR content_type IS NULL OR updated_at IS NULL")
+    doubtful = _STORABLE_VERSIONS.rejected(daily_content_delta(extracts)).drop("reason")
     changes = classify_contents(doubtful, _touched_first_contents(extracts))
     return union_all([rejected_first_contents(extracts), _rejected_changes(changes)])
 

@@ -23,6 +23,7 @@ from starwright.model import (
 from starwright.operators.constraints import reference_checks, require
 from starwright.operators.lookup import repoint, with_version_key_or_first
 from starwright.operators.rows import union_all, without_keys_of
+from starwright.operators.skew import without_hot_copies
 from starwright.plans.accounts import COMPLETE_ACCOUNTS
 from starwright.plans.facts import CONTENT_CREATION, SUBSCRIPTION_FIRST_SEEN, dated
 from starwright.plans.star import DerivedStar
@@ -67,8 +68,9 @@ def late_creations(extracts: Extracts, star: Star) -> DataFrame:
 def default_keyed_creations(extracts: Extracts, star: Star) -> DataFrame:
     """Return the loaded creations that have a default key, with their keys as loaded and as they could be."""
     events = CONTENT_CREATION.loaded_events(extracts)
-    keyed = _with_nearest_keys(events.select("content_id", "account_id", "day", "date_key").distinct(), star, events)
-    return keyed.where(f"'{DEFAULT_KEY}' IN (strict_content_key, strict_account_key)").selectExpr(
+    keyed = _with_nearest_keys(without_hot_copies(events.drop("source_table")), star, events)
+    default_keyed = keyed.where(f"'{DEFAULT_KEY}' IN (strict_content_key, strict_account_key)").distinct()
+    return default_keyed.selectExpr(
         "content_id",
         "account_id",
         "date_key",

@@ -23,6 +23,7 @@ from starwright.operators.constraints import reference_checks, require
 from starwright.operators.lookup import above_high_water, high_water_mark, with_member_key, with_version_key
 from starwright.operators.rows import union_all
 from starwright.operators.screening import Screen
+from starwright.operators.skew import without_hot_copies
 from starwright.sources.extracts import LOADS, Extracts
 from starwright.sources.tables import Star, Table
 from starwright.sources.warehouse import Release
@@ -46,7 +47,7 @@ class FactLoad(ABC):
 
     @abstractmethod
     def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
-        """Return the distinct dated events with their dimension keys."""
+        """Return dated events with their dimension keys; copies may or may not remain."""
 
     def triples(self, events: DataFrame, star: Star) -> DataFrame:
         """Return the fact rows of dated events; events that share a triple give one row."""
@@ -99,7 +100,7 @@ class ContentCreation(FactLoad):
 
     def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
         # Without its copies a content has at most one row per extract, so only accounts can be hot.
-        creations = events.select("content_id", "account_id", "day", "date_key").distinct()
+        creations = without_hot_copies(events.select("content_id", "account_id", "day", "date_key"))
         keyed = with_version_key(creations, star.read(DIM_CONTENTS), CONTENT_HISTORY, "day", events, skewed=False)
         return with_version_key(keyed, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", events)
 
@@ -117,7 +118,7 @@ class _PlanStarts(FactLoad):
         return extracts[name].selectExpr(*columns)
 
     def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
-        starts = events.select("account_id", "subscription_id", "start_date", "date_key").distinct()
+        starts = without_hot_copies(events.select("account_id", "subscription_id", "start_date", "date_key"))
         with_plan = with_member_key(starts, star.read(DIM_SUBSCRIPTIONS), "subscription_id", "subscription_key", events)
         return with_version_key(with_plan, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "start_date", events)
 

@@ -16,13 +16,14 @@ from pyspark.sql.types import LongType, StringType
 from starwright.functions.encodings import UTF8_MARK, count_replacements
 from starwright.jobs import job
 from starwright.model import DIM_ACCOUNTS
-from starwright.operators.rows import keep_last, without_keys_of
+from starwright.operators.rows import keep_last
 from starwright.plans.accounts import ACCOUNT_COLUMNS, derive_accounts, merge_accounts
 from starwright.session import in_parallel
-from starwright.sources.csv_files import decoded, delivered_files, table_name, written_to
+from starwright.sources.csv_files import Landing, decoded, table_name
 from starwright.sources.csv_inference import INFERRED_TYPES, infer_column_types, records_by_guess
 from starwright.sources.csv_records import declared_types, rejection_reason, split_records, typed_rows, uneven_reason
 from starwright.sources.extracts import DELIVERED_COLUMNS, Extracts, base_table
+from starwright.sources.file_tasks import written_to
 from starwright.sources.folders import materialize
 from starwright.sources.tables import Table, required
 from starwright.sources.warehouse import Release, Warehouse
@@ -121,11 +122,15 @@ def load_records(
     return dict(zip(tables, written, strict=True))
 
 
-def append_new_files(release: Release, files: DataFrame) -> dict[str, DataFrame]:
-    """Append the files whose paths the load log doesn't have, and return the rows added to each base table."""
+def load_log(release: Release) -> DataFrame:
+    """Return the log of the files that are loaded so far."""
     release.declare(LOAD_LOG)
-    new_files = without_keys_of(files, release.read(LOAD_LOG), ["file_path"])
-    return load_records(screened_records(new_files), release.append)
+    return release.read(LOAD_LOG)
+
+
+def append_files(release: Release, files: DataFrame) -> dict[str, DataFrame]:
+    """Append files to their base tables, and return the rows added to each."""
+    return load_records(screened_records(files), release.append)
 
 
 def _replace_base_tables(
@@ -144,7 +149,7 @@ def _replace_base_tables(
 
 
 def _files_of(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return delivered_files(spark, source).where(table_name() == table)
+    return Landing(spark, source).parts().where(table_name() == table)
 
 
 @job
@@ -154,7 +159,7 @@ def csv_reencode_utf8(spark: SparkSession, source: str, target: str | None = Non
     The copies keep their relative paths in a new folder, which is published as the list's note `folder`.
     """
     text = F.col("text")
-    texts = decoded(delivered_files(spark, source))
+    texts = decoded(Landing(spark, source).files())
     converted = texts.withColumn("file_bytes", F.concat(F.lit(UTF8_MARK), text.cast("binary"))).select(
         "file_path",
         "source_encoding",
@@ -177,7 +182,7 @@ def csv_folder_load(spark: SparkSession, source: str, target: str | None = None)
 
     The target can then serve as the `source` of the other jobs.
     """
-    records = screened_records(delivered_files(spark, source))
+    records = screened_records(Landing(spark, source).parts())
     return _replace_base_tables(Warehouse(spark, target), records, _declared_table_types)
 
 
@@ -187,7 +192,7 @@ def csv_inferred_load(spark: SparkSession, source: str, target: str | None = Non
 
     Types widen to fit every value, so only records with a wrong number of fields are rejected.
     """
-    records = records_by_guess(delivered_files(spark, source)).withColumn("reason", uneven_reason())
+    records = records_by_guess(Landing(spark, source).files()).withColumn("reason", uneven_reason())
     return _replace_base_tables(Warehouse(spark, target), records, _inferred_table_types)
 
 
@@ -201,7 +206,7 @@ def csv_contents_read(spark: SparkSession, source: str) -> DataFrame:
 @job
 def csv_rejected_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Quarantine the records that can't be loaded, and count them by file and reason for their senders."""
-    rejected = screened_records(delivered_files(spark, source)).where("reason IS NOT NULL")
+    rejected = screened_records(Landing(spark, source).parts()).where("reason IS NOT NULL")
     quarantined = Warehouse(spark, target).store(QUARANTINE, rejected)
     return quarantined.groupBy("file_path", "reason").agg(F.count("*").alias("records"))
 

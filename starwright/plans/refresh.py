@@ -12,9 +12,9 @@ from starwright.plans.build import build_star, declared_checks, star_inventory
 from starwright.plans.contents import daily_content_delta, incomplete_or_backdated, merge_contents
 from starwright.plans.corrections import merge_plans_and_rekey
 from starwright.plans.facts import FACT_LOADS, FactLoad
-from starwright.plans.landing import append_new_files
+from starwright.plans.landing import append_files, load_log
 from starwright.session import in_parallel
-from starwright.sources.csv_files import delivered_files
+from starwright.sources.csv_files import Landing
 from starwright.sources.extracts import Extracts
 from starwright.sources.warehouse import Release, Warehouse
 
@@ -55,7 +55,7 @@ def warehouse_refresh(
     if not all(map(warehouse.snapshot().has, LOAD_ORDER)):
         build_star(warehouse, Extracts.at(spark, source))
     release = warehouse.begin()
-    if base_tables := append_new_files(release, delivered_files(spark, landing or source)):
+    if base_tables := append_files(release, Landing(spark, landing or source, load_log(release)).parts()):
         apply_delivery(release, Extracts.of_base_tables(spark, base_tables))
         warehouse.publish(release)
     return star_inventory(warehouse.snapshot())

@@ -9,7 +9,7 @@ from starwright.jobs import job
 from starwright.model import CALENDAR_END, CALENDAR_START, DIM_ACCOUNTS, DIM_CALENDAR, DIM_CONTENTS, DIM_SUBSCRIPTIONS
 from starwright.operators.calendar import calendar
 from starwright.plans.accounts import derive_accounts
-from starwright.plans.contents import content_outline, derive_contents
+from starwright.plans.contents import content_lifetimes, derive_contents
 from starwright.plans.facts import (
     CONTENT_CREATION,
     FACT_LOADS,
@@ -82,11 +82,13 @@ class DerivedStar:
         return self._dimensions[table](self._extracts)
 
 
-def reporting_star(spark: SparkSession, source: str, target: str | None, content_versions: bool = False) -> DerivedStar:
-    """Return the star for a report: the one in `target`, or else one derived with a `content_outline`."""
+def reporting_star(
+    spark: SparkSession, source: str, target: str | None, contents: Callable[[Extracts], DataFrame] = content_lifetimes
+) -> DerivedStar:
+    """Return the star in `target`, or else one derived with no more of the `contents` than a report needs."""
     extracts = Extracts.at(spark, source)
     if not target:
-        return DerivedStar(extracts, contents=partial(content_outline, versioned=content_versions))
+        return DerivedStar(extracts, contents=contents)
     published = Warehouse(spark, target).snapshot()
     if not published.tables:
         raise LookupError(f"nothing is published in {target}")

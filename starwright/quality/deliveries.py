@@ -6,7 +6,7 @@ For these jobs, `source` is the landing folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.jobs import job
-from starwright.sources.csv_files import decoded, delivered_files
+from starwright.sources.csv_files import Landing, decoded
 from starwright.sources.csv_inference import decoded_by_guess, detect_dialects, infer_column_types
 from starwright.sources.csv_records import split_records
 
@@ -19,7 +19,7 @@ def csv_preview(spark: SparkSession, source: str, lines: int = PREVIEW_LINES) ->
     ended = r"IF(text = '' OR endswith(text, '\n'), text, text || '\n')"
     # One part more than is shown holds the rest of the file, or the nothing after its last line break.
     return (
-        decoded(delivered_files(spark, source))
+        decoded(Landing(spark, source).files())
         .selectExpr("file_path", rf"split({ended}, '\n', {lines + 1}) AS parts")
         .selectExpr("file_path", "posexplode(slice(parts, 1, size(parts) - 1)) AS (index, line)")
         .selectExpr("file_path", "index + 1 AS line_no", r"btrim(line, ' \t') AS line")
@@ -29,7 +29,7 @@ def csv_preview(spark: SparkSession, source: str, lines: int = PREVIEW_LINES) ->
 @job
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer each file's column types from all its values, to load files without a declared schema or spot drift."""
-    records = split_records(decoded(delivered_files(spark, source)).select("file_path", "text"))
+    records = split_records(decoded(Landing(spark, source).parts()).select("file_path", "text"))
     return infer_column_types(records, ["file_path", "position", "column_name"])
 
 
@@ -40,4 +40,4 @@ def csv_dialect_detection(spark: SparkSession, source: str) -> DataFrame:
     `even_records` of its `records` have the header's number of fields in that dialect. The date format is
     null without dates, and ambiguous if another one, such as month before day, fits them equally well.
     """
-    return detect_dialects(decoded_by_guess(delivered_files(spark, source)))
+    return detect_dialects(decoded_by_guess(Landing(spark, source).files()))

@@ -12,6 +12,7 @@ from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, DIM_SUBSCRIPTIONS, DIME
 from starwright.operators.constraints import violations
 from starwright.operators.rows import literal_rows, union_all
 from starwright.plans.build import declared_checks
+from starwright.plans.contents import content_outline
 from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR
 from starwright.plans.star import DerivedStar, reporting_star
 from starwright.sources.extracts import LOADS, Extracts, tables_of
@@ -57,24 +58,24 @@ def orphans_by_state(facts: Star, states: Mapping[str, Star]) -> DataFrame:
 @job
 def check_star_foreign_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Check the facts against the dimensions as built, and as they would be if restored from their first load."""
-    star = reporting_star(spark, source, target, content_versions=True)
+    star = reporting_star(spark, source, target, content_outline)
     star.pin(DIM_SUBSCRIPTIONS, DIM_ACCOUNTS, DIM_CONTENTS)
     return orphans_by_state(star, {"final": star, "first_load": star.first_load()})
 
 
 @job
 def check_star_constraints(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count the violations of every key, required column, reference and validity rule of the star.
+    """Count the distinct violations of every key, required column, reference and validity rule of the star.
 
     With a target this audits what is published. Without, it tells whether a build would pass, publishing nothing.
     """
     star = reporting_star(spark, source, target) if target else DerivedStar(Extracts.at(spark, source))
     star.pin(*DIMENSIONS, attributes={name for table in DIMENSIONS for name in table.required_columns}).pin(*FACTS)
     checks = {table.name: declared_checks(star, table) for table in LOAD_ORDER}
-    found = (violations(each).selectExpr(f"'{name}' AS table_name", "*", "1 AS found") for name, each in checks.items())
+    found = (violations(each).withColumn("table_name", F.lit(name)) for name, each in checks.items())
     names = [(name, check) for name, each in checks.items() for check in each]
     listed = union_all([*found, literal_rows(spark, names, "table_name", "check")])
-    return listed.groupBy("table_name", "check").agg(F.count("found").alias("violations"))
+    return listed.groupBy("table_name", "check").agg(F.count_distinct("finding").alias("violations"))
 
 
 @job

@@ -17,6 +17,7 @@ from starwright.model import CONTENT_HISTORY, DIM_ACCOUNTS, DIM_CONTENTS, FACT_C
 from starwright.operators.rows import literal_rows, union_all
 from starwright.operators.skew import broadcast_if_small
 from starwright.operators.timeline import rolling_distinct
+from starwright.plans.contents import content_outline
 from starwright.plans.star import reporting_star
 from starwright.sources.tables import Star
 
@@ -39,7 +40,7 @@ def _creations_by_account(star: Star, period: Column, *measures: Column) -> Data
 
 def _creations_by_content(spark: SparkSession, source: str, target: str | None, *attributes: str) -> DataFrame:
     """Count `creations` per content version, beside SQL expressions over the dimension's versioned attributes."""
-    star = reporting_star(spark, source, target, content_versions=True)
+    star = reporting_star(spark, source, target, content_outline)
     star.pin(DIM_CONTENTS, attributes=(*CONTENT_HISTORY.versioned, "is_current"))
     counted = star.read(FACT_CONTENT_CREATION).groupBy("content_key").agg(F.count("*").alias("creations"))
     return counted.join(star.read(DIM_CONTENTS).selectExpr("content_key", *attributes), "content_key")

@@ -1,18 +1,14 @@
-"""Delivered files as rows of `file_path` and `file_bytes`: finding, decoding and writing them."""
+"""Delivered files as rows of `file_path` and `file_bytes`: finding and decoding them."""
 
-import sys
-import uuid
-from collections.abc import Iterator
-from functools import partial
+from functools import cached_property
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.encodings import decode_text, detect_encoding, with_line_feeds
+from starwright.operators.rows import without_keys_of
 from starwright.sources.extracts import SCHEMAS, extract_location
+from starwright.sources.file_tasks import read_in_parts
 from starwright.sources.folders import Folder
 
 PACKED_FILES = "csv_files"
@@ -24,51 +20,67 @@ _LOOSE_FILES = {
     "pathGlobFilter": "*.csv",
 }
 
-# The task code below travels with the query, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+class Landing:
+    """The files of a landing folder, by their paths relative to it, but for those whose `file_path` is `loaded`.
 
-def is_packed(spark: SparkSession, location: str) -> bool:
-    """Return whether a landing folder holds its files as the table `csv_files.parquet`, rather than loose.
-
-    Packing spares the file system a great many small files.
+    Files lie loose at any depth, or packed into the table `csv_files.parquet`, which spares the file system a
+    great many small files.
     """
-    return Folder(spark, location).has(f"{PACKED_FILES}.parquet")
-
-
-def _as_delivered(binary_files: DataFrame, folder: Folder) -> DataFrame:
-    return binary_files.selectExpr(f"substr(path, {len(folder / '') + 1}) AS file_path", "content AS file_bytes")
-
-
-def _empty_among(binary_files: DataFrame) -> DataFrame:
-    """Return the files of no bytes, which Spark lists but gives no row. Its listing never leaves the JVM."""
-    spark = binary_files.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(binary_files._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    paths = DataFrame(listing.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
-    listed = paths.selectExpr("regexp_replace(path, '^([a-z]+):///', '$1:/') AS path", "X'' AS content")
-    return listed.join(binary_files.select("path"), "path", "left_anti")
-
-
-def delivered_files(spark: SparkSession, location: str) -> DataFrame:
-    """Return the files of a landing folder, packed or loose at any depth, with their paths relative to it."""
-    if is_packed(spark, location):
-        return spark.read.schema(SCHEMAS[PACKED_FILES]).parquet(extract_location(location, PACKED_FILES))
-    folder = Folder(spark, location)
-    loose = spark.read.load(folder.uri, **_LOOSE_FILES)
-    return _as_delivered(loose.select("path", "content").union(_empty_among(loose)), folder)
-
-
-def arriving_files(spark: SparkSession, location: str, max_batch_bytes: int) -> DataFrame:
-    """Return the loose files of a landing folder as a stream, but for the `empty_files`."""
-    folder = Folder(spark, location)
-    return _as_delivered(spark.readStream.load(folder.uri, maxBytesPerTrigger=max_batch_bytes, **_LOOSE_FILES), folder)
 
-
-def empty_files(spark: SparkSession, location: str) -> DataFrame:
-    """Return the loose files of a landing folder that have no bytes, without reading the others."""
-    folder = Folder(spark, location)
-    return _as_delivered(_empty_among(spark.read.load(folder.uri, **_LOOSE_FILES)), folder)
+    def __init__(self, spark: SparkSession, location: str, loaded: DataFrame | None = None):
+        self._spark = spark
+        self._folder = Folder(spark, location)
+        self._loaded = loaded
+        self._task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        self.is_packed = self._folder.has(f"{PACKED_FILES}.parquet")
+
+    def files(self) -> DataFrame:
+        """Return one row per file, which limits a file to 2 GB."""
+        if self.is_packed:
+            reader = self._spark.read.schema(SCHEMAS[PACKED_FILES])
+            return self._new(reader.parquet(extract_location(self._folder.uri, PACKED_FILES)))
+        return self._new(self._as_delivered(self._loose).union(self._empty_files()))
+
+    def parts(self) -> DataFrame:
+        """Like `files`, but a loose file that is too large for one task comes in parts, each with its header."""
+        if self.is_packed:
+            return self.files()
+        ordinary = self._loose.where(F.col("length") <= self._task_bytes)
+        return self._new(self._as_delivered(ordinary)).union(self.unstreamed_parts())
+
+    def stream(self, max_batch_bytes: int) -> DataFrame:
+        """Return the loose files that are neither empty nor too large for one task, as they arrive."""
+        arriving = self._spark.readStream.load(self._folder.uri, maxBytesPerTrigger=max_batch_bytes, **_LOOSE_FILES)
+        return self._as_delivered(arriving.where(F.col("length") <= self._task_bytes))
+
+    def unstreamed_parts(self) -> DataFrame:
+        """Return the `parts` of the loose files that `stream` leaves out."""
+        large = self._loose.where(F.col("length") > self._task_bytes).select("path", "length", self._relative_path())
+        in_parts = self._as_delivered(read_in_parts(self._new(large), self._task_bytes))
+        return in_parts.union(self._new(self._empty_files()))
+
+    @cached_property
+    def _loose(self) -> DataFrame:
+        return self._spark.read.load(self._folder.uri, **_LOOSE_FILES)
+
+    def _empty_files(self) -> DataFrame:
+        """Spark lists a file of no bytes, but gives it no row. Its listing is used as it is, inside the JVM."""
+        jvm = self._spark._jvm
+        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._loose._jdf.inputFiles())
+        listing = self._spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+        path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([a-z]+):///', '$1:/')"
+        listed = DataFrame(listing.toDF(), self._spark).selectExpr(f"{path} AS path", "X'' AS content")
+        return self._as_delivered(listed.join(self._loose.select("path"), "path", "left_anti"))
+
+    def _relative_path(self) -> Column:
+        return F.expr(f"substr(path, {len(self._folder / '') + 1}) AS file_path")
+
+    def _as_delivered(self, loose: DataFrame) -> DataFrame:
+        return loose.select(self._relative_path(), F.col("content").alias("file_bytes"))
+
+    def _new(self, files: DataFrame) -> DataFrame:
+        return files if self._loaded is None else without_keys_of(files, self._loaded, ["file_path"])
 
 
 def table_name() -> Column:
@@ -81,35 +93,3 @@ def decoded(files: DataFrame) -> DataFrame:
     data = F.col("file_bytes")
     detected = files.where("endswith(file_path, '.csv')").withColumn("source_encoding", detect_encoding(data))
     return detected.withColumn("text", with_line_feeds(decode_text(data, F.col("source_encoding"))))
-
-
-def _write_whole(file_system: FileSystem, path: str, data: pa.Buffer) -> None:
-    """Write a file so that an attempt that is killed midway can't spoil what another attempt wrote."""
-    # Object stores have no folders, and show an object only once it is complete.
-    has_folders = file_system.type_name in ("local", "hdfs")
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}" if has_folders else path
-    if has_folders:
-        file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(data)
-    if has_folders:
-        file_system.move(draft, path)
-
-
-def _write_batches(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(location.removeprefix("file:").replace("s3a://", "s3://"))
-    for batch in batches:
-        for file_path, data in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
-            # Paths come from senders, and must not lead out of the folder.
-            parts = ("%2E%2E" if part == ".." else part for part in file_path.split("/") if part)
-            _write_whole(file_system, "/".join([root, *parts]), data.as_buffer())
-        yield batch.drop_columns("file_bytes")
-
-
-def written_to(files: DataFrame, location: str) -> DataFrame:
-    """Return the rows without `file_bytes`; evaluating them makes executors write each file below a folder.
-
-    A task that is run again writes the same bytes to the same paths.
-    """
-    return files.mapInArrow(partial(_write_batches, location=location), files.drop("file_bytes").schema)

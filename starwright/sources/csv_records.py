@@ -71,7 +71,7 @@ def split_records(texts: DataFrame, dialect: Dialect | None = None) -> DataFrame
     pieces = (
         texts.withColumn("header", F.regexp_substr(text, dialect.pattern(_RECORD)))
         .select(*carried, "header", F.posexplode_outer(cut).alias("piece_no", "text"))
-        .repartition("file_path", "piece_no")
+        .repartition(F.hash("file_path", "piece_no", "text"))
         .withColumn("header", dialect.fields(F.col("header")))
     )
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.jobs import job
-from starwright.plans.landing import LOAD_LOG, append_new_files
-from starwright.sources.csv_files import arriving_files, delivered_files, empty_files, is_packed
+from starwright.operators.rows import without_keys_of
+from starwright.plans.landing import LOAD_LOG, append_files, load_log
+from starwright.sources.csv_files import Landing
 from starwright.sources.extracts import Extracts
 from starwright.sources.warehouse import Release, Warehouse
 from starwright.streaming.feed import MAX_BATCH_BYTES
@@ -24,7 +25,7 @@ class LandingStream(StreamLoad):
         release.declare(self.table)
 
     def merge(self, release: Release, batch: DataFrame) -> None:
-        append_new_files(release, batch)
+        append_files(release, without_keys_of(batch, load_log(release), ["file_path"]))
 
 
 @job
@@ -33,14 +34,14 @@ def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = Non
 
     Loose files are watched where they lie. Packed files are replayed, each sender's folder as a whole.
     """
-    extracts = Extracts.at(spark, source)
-    load = LandingStream(Warehouse(spark, target), extracts)
-    if is_packed(spark, source):
+    warehouse, extracts, landing = Warehouse(spark, target), Extracts.at(spark, source), Landing(spark, source)
+    load = LandingStream(warehouse, extracts)
+    if landing.is_packed:
         wave = F.pmod(F.xxhash64(F.regexp_extract("file_path", r"\A.*/", 0)), F.lit(REPLAY_WAVES))
-        load.replay(delivered_files(spark, source), delivery=F.concat_ws("-", wave, F.lit(extracts.version)))
+        load.replay(landing.files(), delivery=F.concat_ws("-", wave, F.lit(extracts.version)))
     else:
-        load.start(arriving_files(spark, source, MAX_BATCH_BYTES)).awaitTermination()
-        release = load.warehouse.begin()
-        if append_new_files(release, empty_files(spark, source)):
-            load.warehouse.publish(release)
-    return load.warehouse.read(LOAD_LOG)
+        load.start(landing.stream(MAX_BATCH_BYTES)).awaitTermination()
+        release = warehouse.begin()
+        if append_files(release, Landing(spark, source, load_log(release)).unstreamed_parts()):
+            warehouse.publish(release)
+    return warehouse.read(LOAD_LOG)

@@ -16,6 +16,7 @@ from starwright.plans.accounts import ACCOUNT_COLUMNS
 from starwright.plans.landing import (
     CONVERSIONS,
     QUARANTINE,
+    append_files,
     csv_contents_read,
     csv_folder_load,
     csv_reencode_utf8,
@@ -23,6 +24,8 @@ from starwright.plans.landing import (
     landing_accounts_merge,
 )
 from starwright.quality.deliveries import csv_preview, csv_schema_inference
+from starwright.session import session_settings
+from starwright.sources.csv_files import Landing
 from starwright.sources.csv_records import LARGE_FILE_BYTES
 from starwright.sources.extracts import DELIVERED_COLUMNS, base_table
 from starwright.streaming.landing import stream_csv_ingest
@@ -176,6 +179,20 @@ def test_a_stream_loads_each_file_once(spark, landing, warehouse, target):
     assert_base_tables_hold(warehouse, files)
 
 
+@pytest.mark.parametrize("task_bytes", ["23", "150"])
+def test_files_too_large_for_a_task_load_the_same_in_parts(spark, tmp_path, warehouse, task_bytes):
+    files = {path: data for path, data in ODD_FILES.items() if len(data) < LARGE_FILE_BYTES}
+    files["wide_letters.csv"] = ("word\n" + "é€\U0001f600\n" * 40).encode()
+    files["latin_at_last.csv"] = files["wide_letters.csv"] + b"\xf1"
+    files["only_header.csv"] = b"x" * 200
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        landing = Landing(spark, write_files(tmp_path / "landing", files))
+    assert landing.parts().where("file_path = 'wide_letters.csv'").count() > 2
+    with warehouse.release() as release:
+        append_files(release, landing.parts())
+    assert_base_tables_hold(warehouse, read_files(files))
+
+
 def test_a_stream_carries_on_from_a_batch_load_and_takes_new_columns(spark, tmp_path, warehouse, target):
     landing = write_files(tmp_path / "landing", {"1/pets.csv": "pet_id\n1\n"})
     csv_folder_load(spark, landing, target)
