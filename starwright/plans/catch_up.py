@@ -23,8 +23,8 @@ from starwright.sources.folders import materialize
 from starwright.sources.tables import Table, required
 from starwright.sources.warehouse import Release, Warehouse
 
-# A month of extracts is applied in one pass. This also bounds how many deltas one member's row holds.
-EXTRACTS_PER_RELEASE = 31
+# Up to a year of extracts is applied in one pass. This also bounds how many deltas one member's row holds.
+EXTRACTS_PER_RELEASE = 366
 
 CONTENT_VERSIONS = Table(
     "dim_content_versions",

@@ -25,7 +25,7 @@ class AccountHistoryStream(StreamLoad):
 
     def initialize(self, release: Release) -> None:
         historical = self.extracts.historical_only().pooled("accounts")
-        states = COMPLETE_ACCOUNTS.accepted(historical)
+        states = COMPLETE_ACCOUNTS.accepted(historical).dropDuplicates(["account_id"])
         release.replace_all(
             {
                 self.table: account_timeline(states),
@@ -35,8 +35,8 @@ class AccountHistoryStream(StreamLoad):
         )
 
     def merge(self, release: Release, batch: DataFrame) -> None:
-        arrived = COMPLETE_ACCOUNTS.accepted(batch)
-        earlier = with_keys_of(release.read(ACCOUNT_STATES), arrived, ["account_id"])
+        arrived = COMPLETE_ACCOUNTS.accepted(batch).distinct()
+        earlier = with_keys_of(release.read(ACCOUNT_STATES), batch, ["account_id"])
         in_parallel(
             self.spark,
             lambda: release.upsert(self.table, account_timeline(union_all([earlier, arrived]))),

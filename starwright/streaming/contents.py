@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from starwright.jobs import job
 from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, FACT_CONTENT_CREATION, rejects_of
 from starwright.operators.rows import union_all, with_keys_of, without_keys_of
+from starwright.operators.skew import without_hot_copies
 from starwright.plans.contents import content_deltas
 from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR, creation_events, dated
 from starwright.plans.star import DerivedStar
@@ -111,9 +112,9 @@ class CreationFactStream(StreamLoad):
         return DerivedStar(self.extracts, self.warehouse.snapshot()).pin(DIM_CONTENTS, DIM_ACCOUNTS)
 
     def merge(self, release: Release, batch: DataFrame) -> None:
+        sent = without_hot_copies(creation_events(batch))
         # Once written, the new events are known to be few, which spares the dimensions a shuffle.
-        fresh = without_keys_of(creation_events(batch), self.extracts["contents_historical"], ["content_id"])
-        events = materialize(fresh, "events")
+        events = materialize(without_keys_of(sent, self.extracts["contents_historical"], ["content_id"]), "events")
         facts = CONTENT_CREATION.with_keys(dated(events), self._star).select(*self.table.columns)
         stored = with_keys_of(release.read(self.table), events, ["content_id"])
         in_parallel(
@@ -124,28 +125,40 @@ class CreationFactStream(StreamLoad):
 
 
 class HourlyActivityStream(StreamLoad):
-    """Counts creations and edits per hour and type, each event once however often it is sent."""
+    """Counts creations and edits per hour and type, each event once however often it is sent.
+
+    Streaming `dropDuplicates` would send all copies of an event to one task. An aggregation reduces them
+    before the shuffle, and knows a new event by its having been seen in a single batch.
+    """
 
     table = HOURLY_ACTIVITY
     is_stateful = True
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (contents,) = streams
-        events = contents.select("content_id", "content_type", "created_at", "updated_at")
-        # Truncating would go through the session's time zone, in which some hours don't exist.
-        hour = F.expr("CAST(DATE(updated_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(updated_at))")
         return (
-            events.where("updated_at IS NOT NULL")
-            .dropDuplicates()
-            .groupBy(hour.alias("hour_start"), "content_type")
-            .agg(
-                F.expr("count_if(updated_at = created_at) AS creations"),
-                F.expr("count_if(updated_at IS DISTINCT FROM created_at) AS edits"),
-            )
+            contents.where("updated_at IS NOT NULL")
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("content_id", "content_type", "created_at", "updated_at")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         )
 
     def merge(self, release: Release, batch: DataFrame) -> None:
-        release.upsert(self.table, batch)
+        # Truncating would go through the session's time zone, in which some hours don't exist.
+        hour = F.expr("CAST(DATE(updated_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(updated_at))")
+        added = (
+            batch.where("is_new")
+            .groupBy(hour.alias("hour"), F.col("content_type").alias("type"))
+            .agg(F.count("*").alias("events"), F.expr("count_if(updated_at = created_at) AS created"))
+        )
+        paired = added.join(release.read(self.table), F.expr("hour = hour_start AND type <=> content_type"), "left")
+        totals = paired.selectExpr(
+            "hour AS hour_start",
+            "type AS content_type",
+            "coalesce(creations, 0) + created AS creations",
+            "coalesce(edits, 0) + events - created AS edits",
+        )
+        release.upsert(self.table, totals)
 
 
 class PairedChangesStream(StreamLoad):
