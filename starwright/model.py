@@ -116,6 +116,7 @@ FACT_CONTENT_CREATION = Table(
     ),
     key=("content_key", "account_key", "date_key"),
     references=(DIM_CONTENTS, DIM_ACCOUNTS, DIM_CALENDAR),
+    sorted_by="date_key",
 )
 
 
@@ -129,6 +130,7 @@ def _subscription_fact(name: str, day_comment: str) -> Table:
         ),
         key=("account_key", "subscription_key", "date_key"),
         references=(DIM_ACCOUNTS, DIM_SUBSCRIPTIONS, DIM_CALENDAR),
+        sorted_by="date_key",
     )
 
 

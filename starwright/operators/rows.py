@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.skew import is_small
+from starwright.operators.skew import is_small, picks_few_of
 
 _NUMBERING_BUCKETS = 65_536
 
@@ -40,11 +40,12 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how:
     other_keys = others.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
     equals = "=" if len(key) == 1 else "<=>"
     same_key = F.expr(" AND ".join(f"`{name}` {equals} `_other_{name}`" for name in key))
-    if is_small(other_keys):
-        return rows.join(F.broadcast(other_keys), same_key, how)
-    if is_small(own_keys := rows.select(*key)):
+    own_keys = rows.select(*key)
+    if picks_few_of(own_keys, other_keys):
         shared_keys = other_keys.join(F.broadcast(own_keys), same_key, "left_semi").distinct()
         return rows.join(F.broadcast(shared_keys), same_key, how)
+    if is_small(other_keys):
+        return rows.join(F.broadcast(other_keys), same_key, how)
     return rows.join(other_keys.distinct(), same_key, how)
 
 

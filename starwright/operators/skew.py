@@ -21,6 +21,9 @@ _PROBE_HITS = 100
 # Keys beyond the hottest thousand hold under 0.1% of the rows each, and join unsalted.
 _MAX_HOT_KEYS = 1000
 
+_FAR_LARGER = 8
+_MIN_FILTERED_BYTES = 1 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """Return the total size of the inputs that a plan reads, without running it."""
@@ -28,14 +31,25 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Return whether rows fit the session's broadcast threshold, by Catalyst's estimate or by their `input_bytes`.
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Return the lesser of Catalyst's estimate and the `input_bytes`.
 
     Catalyst assumes that every join multiplies its rows, so it never finds a derived dimension small. The
     size of the inputs is the better bound for the plans passed here, none of which does.
     """
+    return min(rows._jdf.queryExecution().analyzed().stats().sizeInBytes(), input_bytes(rows))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Return whether rows fit the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold or input_bytes(rows) <= threshold
+    return _estimated_bytes(rows) <= threshold
+
+
+def picks_few_of(keys: DataFrame, table: DataFrame) -> bool:
+    """Return whether it pays to broadcast keys in order to filter a table: they are small, and it is far larger."""
+    table_bytes = _estimated_bytes(table)
+    return table_bytes > _MIN_FILTERED_BYTES and table_bytes > _FAR_LARGER * _estimated_bytes(keys) and is_small(keys)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -50,7 +64,7 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataF
     delta never makes a large table shuffle.
     """
     keys = wanted.select(*on)
-    return table.join(F.broadcast(keys), list(on), "left_semi") if is_small(keys) else table
+    return table.join(F.broadcast(keys), list(on), "left_semi") if picks_few_of(keys, table) else table
 
 
 @dataclass(frozen=True)
@@ -121,8 +135,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key, by a left, inner, semi or anti join.
 
-    A small lookup is broadcast. If instead the rows are few, the lookup is cut down to their keys while
-    it is scanned. If both are large, the rows of hot keys are salted and their lookup rows repeated.
+    If the rows are few, the lookup is cut down to their keys while it is scanned. A small lookup is
+    broadcast. Otherwise the rows of hot keys are salted, and their lookup rows repeated.
 
     `condition` is a further SQL test on the joined columns. `origin` is a frame that is cheaper to
     compute than `rows`, has all their keys and is about as skewed: typically the scan they come from.
@@ -130,13 +144,13 @@ def join_lookup(
     """
     origin = rows if origin is None else origin
     keys = list(on)
-    if is_small(lookup):
+    broadcast = is_small(lookup)
+    lookup = narrowed_to(lookup, origin, keys)
+    if broadcast:
         lookup = F.broadcast(lookup)
     elif skewed and (hot := find_hot_keys(origin, keys)):
         rows, lookup = hot.salted(rows), hot.repeated(lookup)
         keys.append("_salt")
-    else:
-        lookup = narrowed_to(lookup, origin, keys)
     renamed = {name: f"_lookup_{name}" for name in keys}
     same_key = " AND ".join(f"`{name}` = `{other}`" for name, other in renamed.items())
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(f"{same_key} AND ({condition})"), how)

@@ -70,8 +70,11 @@ def screened_records(files: DataFrame, required_columns: Sequence[str] = ()) ->
 
 
 def _declared_table_types(records: DataFrame) -> TableTypes:
-    """Give each table the columns declared for it, and then any others that its files' headers name."""
-    named = records.selectExpr("table_name", "posexplode_outer(header) AS (position, name)")
+    """Give each table the columns declared for it, and then any others that its files' headers name.
+
+    A file of which every record is rejected, such as one that lacks its header, adds no columns.
+    """
+    named = records.selectExpr("table_name", "posexplode_outer(IF(reason IS NULL, header, NULL)) AS (position, name)")
     found = named.groupBy("table_name", "name").agg(F.min("position").alias("position")).collect()
     columns = {row.table_name: list(DELIVERED_COLUMNS.get(row.table_name, ())) for row in found}
     for _, name, table in sorted((row.position, row.name, row.table_name) for row in found if row.name is not None):

@@ -83,11 +83,17 @@ def dim_products_merge(
     source: str,
     target: str | None = None,
     load_date: date = LOAD_DATE,
-    staging_schema: str = "starwright_staging",
-    warehouse_schema: str = "starwright_warehouse",
+    staging_schema: str | None = None,
+    warehouse_schema: str | None = None,
 ) -> DataFrame:
-    """Merge the staged product list into the product dimension; `previous_key` is null in the versions added."""
+    """Merge the staged product list into the product dimension; `previous_key` is null in the versions added.
+
+    Both are read through the catalog, by default from the schemas `starwright_staging` and
+    `starwright_warehouse`. A run without a target has schemas of its own, so that it repoints no one's views.
+    """
     warehouse = Warehouse(spark, target)
+    prefix = "starwright_scratch" if warehouse.is_scratch else "starwright"
+    staging_schema, warehouse_schema = staging_schema or f"{prefix}_staging", warehouse_schema or f"{prefix}_warehouse"
     before = stored_products(spark, source, target)
     catalog.register(warehouse, staging_schema, STAGED_PRODUCTS, extract_location(source, STAGED_PRODUCTS))
     if warehouse.has(DIM_PRODUCTS):

@@ -20,7 +20,7 @@ RECORDS_PER_PIECE = 5000
 # The types of columns by name, or by how their name ends; all others are text.
 TYPES_BY_NAME = {"start_date": "date", "decimal_value": "decimal(10,2)", "max_contents_per_month": "int"}
 TYPES_BY_SUFFIX = {"_id": "bigint", "_at": "timestamp_ntz"}
-# The first of these columns that a file has identifies its records.
+# The first of these columns that a file has identifies its records; without any, they have no id.
 ID_COLUMNS = ("content_id", "account_id", "subscription_id")
 
 # A field is quoted, with its quote marks doubled, or else runs to the next delimiter. A quote that isn't
@@ -118,7 +118,7 @@ def rejection_reason(required: Sequence[str] = ()) -> Column:
     reason = (
         uneven_reason()
         .when(F.array_contains(F.zip_with("header", "fields", _fits_column), False), "bad_value")
-        .when(F.coalesce(*(_field(name) for name in ID_COLUMNS)) == "", "missing_id")
+        .when(F.coalesce(*(_field(name) for name in ID_COLUMNS), F.lit("")) == "", "missing_id")
     )
     for name in required:
         reason = reason.when(F.coalesce(_field(name), F.lit("")) == "", f"missing_{name}")

@@ -26,7 +26,8 @@ class Table:
     `references` lists the tables whose single key column occurs in this one under the same name.
     `default_member` holds the non-null values of the row that stands in for a missing match.
     `clustered_by` names the id whose rows are kept and replaced together. A large table is bucketed by it,
-    and should be written from a shuffle on it.
+    and should be written from a shuffle on it. `sorted_by` instead orders the rows in each file, so that
+    readers who filter on that column can skip most of it.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     references: tuple["Table", ...] = ()
     default_member: Mapping[str, Any] = field(default_factory=dict)
     clustered_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def merge_key(self) -> list[str]:

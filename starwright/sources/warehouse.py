@@ -29,6 +29,8 @@ from starwright.sources.tables import Table
 
 # Every patch adds a little to each read, so a table that has this many is rewritten before it takes another.
 MAX_PATCHES = 16
+# Likewise, so many appended folders are gathered into one.
+MAX_APPENDS = 128
 
 
 class ReleaseConflict(RuntimeError):
@@ -133,8 +135,12 @@ class Release(Snapshot):
         if not isinstance(table, Table):
             rows = union_all([self._open(self.stored(table), []), rows])
             self._update(table, schema=rows.schema.toNullable().jsonValue())
+        stored = self.stored(table)
+        folders = stored.folders
+        if len(folders) > MAX_APPENDS:
+            folders = [folders[0], self._write(table, self._in_buckets(table, self._open(stored, folders[1:])))]
         folder = self._write(table, self._in_buckets(table, rows))
-        self._update(table, folders=[*self.stored(table).folders, folder])
+        self._update(table, folders=[*folders, folder])
         return self._open(self.stored(table), [folder])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -161,7 +167,7 @@ class Release(Snapshot):
 
     def consolidate(self, table: Table | str) -> None:
         """Rewrite a table into a single folder, which any Parquet reader can use."""
-        self._update(table, folders=[self._write(table, self.read(table))], patches=[])
+        self._update(table, folders=[self._write(table, self._in_buckets(table, self.read(table)))], patches=[])
 
     def note(self, table: Table | str, **notes: Any) -> None:
         """Record progress with a table, so that both are published together."""
@@ -180,6 +186,8 @@ class Release(Snapshot):
         typed = rows.to(StructType.fromJson(stored.schema))
         if stored.buckets:
             write_bucketed(typed, self.root / folder, *stored.merge_key, stored.buckets)
+        elif isinstance(table, Table) and table.sorted_by:
+            typed.sortWithinPartitions(table.sorted_by).write.parquet(self.root / folder)
         else:
             typed.write.parquet(self.root / folder)
         return folder

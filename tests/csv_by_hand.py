@@ -80,7 +80,7 @@ class File:
         if None in row.values():
             return "bad_value"
         ids = [name for name in ("content_id", "account_id", "subscription_id") if name in self.header]
-        return "missing_id" if ids and ids[0] not in row else row
+        return row if ids and ids[0] in row else "missing_id"
 
     def inferred_columns(self):
         for index, name in enumerate(self.header):

@@ -182,8 +182,8 @@ def test_a_stream_loads_each_file_once(spark, landing, warehouse, target):
 @pytest.mark.parametrize("task_bytes", ["23", "150"])
 def test_files_too_large_for_a_task_load_the_same_in_parts(spark, tmp_path, warehouse, task_bytes):
     files = {path: data for path, data in ODD_FILES.items() if len(data) < LARGE_FILE_BYTES}
-    files["wide_letters.csv"] = ("word\n" + "é€\U0001f600\n" * 40).encode()
-    files["latin_at_last.csv"] = files["wide_letters.csv"] + b"\xf1"
+    files["wide_letters.csv"] = ("content_id,word\n" + "1,é€\U0001f600\n" * 40).encode()
+    files["latin_at_last.csv"] = files["wide_letters.csv"] + b"2,\xf1"
     files["only_header.csv"] = b"x" * 200
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
         landing = Landing(spark, write_files(tmp_path / "landing", files))
@@ -194,20 +194,27 @@ def test_files_too_large_for_a_task_load_the_same_in_parts(spark, tmp_path, ware
 
 
 def test_a_stream_carries_on_from_a_batch_load_and_takes_new_columns(spark, tmp_path, warehouse, target):
-    landing = write_files(tmp_path / "landing", {"1/pets.csv": "pet_id\n1\n"})
+    landing = write_files(tmp_path / "landing", {"1/pets.csv": "account_id\n1\n"})
     csv_folder_load(spark, landing, target)
-    for path, text in {"2/pets.csv": "kind,pet_id\ncat,2\n", "3/pets.csv": "pet_id\n3\n"}.items():
+    for path, text in {"2/pets.csv": "kind,account_id\ncat,2\n", "3/pets.csv": "account_id\n3\n"}.items():
         stream_csv_ingest(spark, write_files(tmp_path / "landing", {path: text}), target)
     expected = [("1/pets.csv", 1, None), ("2/pets.csv", 2, "cat"), ("3/pets.csv", 3, None)]
     assert_same_rows(warehouse.read(base_table("pets")), expected)
 
 
 def test_broken_quotes_and_headers_spoil_nothing_else(spark, extracts_of, warehouse, target):
-    files = [("quotes.csv", b'a,b\n"open,1,2\n3,4\n'), ("names.csv", b"a,A,,file_path,x.`y z\n1,2,3,4,5\n")]
+    files = [
+        ("quotes.csv", b'account_id,b\n"open,1,2\n3,4\n'),
+        ("headless/quotes.csv", b"5,6\n7,8\n"),
+        ("names.csv", b"account_id,a,A,,file_path,x.`y z\n0,1,2,3,4,5\n"),
+    ]
     csv_folder_load(spark, extracts_of(csv_files=files), target)
-    assert_same_rows(warehouse.read(base_table("quotes")), [("quotes.csv", "3", "4")])
-    assert_same_rows(warehouse.read(QUARANTINE), [("quotes.csv", "field_count", '"open,1,2')])
-    assert_same_rows(warehouse.read(base_table("names")), [("names.csv", "1", "2", "3", "4", "5")])
+    assert_same_rows(warehouse.read(base_table("quotes")), [("quotes.csv", 3, "4")])
+    assert_same_rows(warehouse.read(base_table("names")), [("names.csv", 0, "1", "2", "3", "4", "5")])
+    assert_same_rows(
+        warehouse.read(QUARANTINE),
+        [("quotes.csv", "field_count", '"open,1,2'), ("headless/quotes.csv", "missing_id", "7,8")],
+    )
 
 
 def test_an_empty_landing_folder_loads_nothing(spark, empty):

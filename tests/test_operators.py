@@ -12,7 +12,7 @@ from starwright.operators.components import connected_components
 from starwright.operators.rows import number_rows, with_keys_of, without_keys_of
 from starwright.operators.screening import Screen
 from starwright.operators.skew import find_hot_keys, is_small, join_lookup
-from starwright.session import in_parallel, session_settings
+from starwright.session import in_parallel
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
@@ -48,10 +48,11 @@ def test_only_rows_of_a_checked_size_are_broadcast(spark):
 
 
 def test_few_rows_are_filtered_by_the_keys_of_many(spark):
-    few, many = spark.range(-2, 2), spark.range(10_000).selectExpr("id div 2 AS id")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert_same_rows(with_keys_of(few, many, ["id"]), [(0,), (1,)])
-        assert_same_rows(without_keys_of(few, many, ["id"]), [(-2,), (-1,)])
+    few, many = spark.range(-2, 2), spark.range(2_000_000).selectExpr("id div 2 AS id")
+    assert "SortMergeJoin" not in physical_plan(without_keys_of(few, many, ["id"]))
+    assert_same_rows(with_keys_of(few, many, ["id"]), [(0,), (1,)])
+    assert_same_rows(without_keys_of(few, many, ["id"]), [(-2,), (-1,)])
+    assert_same_rows(join_lookup(few, many, ["id"]), [(-2,), (-1,), (0,), (0,), (1,), (1,)])
 
 
 def test_rows_are_numbered_without_gaps_however_they_are_partitioned(spark):

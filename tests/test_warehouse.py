@@ -62,7 +62,7 @@ def test_overlapping_releases_conflict_only_on_the_same_table(warehouse, items):
 
 
 @pytest.mark.parametrize("table", [ITEMS, PAIRS], ids=["bucketed", "plain"])
-def test_files_carry_declared_types_and_comments(spark, warehouse, items, table):
+def test_files_carry_declared_types_and_comments(spark, warehouse, items, as_if_large, table):
     warehouse.store(table, items((1, "a")).select("label", "id"))
     on_disk = spark.read.parquet(warehouse.root / warehouse.snapshot().stored(table).folders[0]).schema
     assert on_disk == warehouse.read(table).schema == table.schema
@@ -83,6 +83,17 @@ def test_upserts_replace_all_rows_of_a_key_and_survive_consolidation(warehouse,
     assert_same_rows(warehouse.read(ITEMS), [(1, "d"), (2, "h"), (3, "f"), (3, "g"), (None, "default")])
 
 
+def test_many_appends_are_gathered_without_rewriting_the_first_load(warehouse, items, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_APPENDS", 2)
+    for number in range(4):
+        with warehouse.release() as release:
+            release.append(PAIRS, items((number, "a")))
+    first_load, *appended = warehouse.snapshot().stored(PAIRS).folders
+    assert [first_load] == warehouse.snapshot(1).stored(PAIRS).folders
+    assert len(appended) == 2
+    assert_same_rows(warehouse.read(PAIRS), [(number, "a") for number in range(4)])
+
+
 def test_null_can_be_part_of_a_composite_merge_key(warehouse, items):
     with warehouse.release() as release:
         release.upsert(PAIRS, items((1, None)))
