@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starwright.jobs import all_jobs
 from starwright.session import build_session
 
-_PARSERS = {date: date.fromisoformat, int: int, float: float}
+_PARSERS = {date: date.fromisoformat, date | None: date.fromisoformat, int: int, float: float}
 _HELP = {"target": "the warehouse folder", "landing": "the folder of delivered CSV files"}
 
 
@@ -22,9 +22,9 @@ def _add_job(commands: argparse._SubParsersAction, name: str, run: Callable[...,
     for parameter in list(inspect.signature(run).parameters.values())[2:]:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=_PARSERS.get(parameter.annotation, _PARSERS[date] if parameter.annotation == date | None else str),
+            type=_PARSERS.get(parameter.annotation, str),
             default=parameter.default,
-            help=_HELP.get(parameter.name, "default: %(default)s"),
+            help=_HELP.get(parameter.name) if parameter.default is None else "default: %(default)s",
         )
     command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
     command.set_defaults(run=run)

@@ -12,15 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has more rows than one task should take.
-ROWS_PER_TASK_SETTING = "spark.starwright.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+# A key with more rows than this is hot. Splitting one needlessly costs little, so the bar is low.
+HOT_KEY_ROWS_SETTING = "spark.starwright.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # The probe for hot keys expects to see this many rows of a key that is just hot.
 _PROBE_HITS = 100
 # Keys beyond the hottest thousand hold under 0.1% of the rows each, and join unsalted.
 _MAX_HOT_KEYS = 1000
+# Salts fall on tasks by their hash, so an even spread takes several for each.
+_SPLITS_PER_TASK = 4
 
+# Filtering a table by keys costs a broadcast, which pays only from this ratio and this size on.
 _FAR_LARGER = 8
 _MIN_FILTERED_BYTES = 1 << 20
 
@@ -95,29 +98,32 @@ def _key_hash(columns: Sequence[str]) -> str:
 
 
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
-    """Estimate which values of `on`, null included, have too many rows for one task; None if none has."""
+    """Estimate which values of `on`, null included, are hot; None if none is, or the rows are too few to matter.
+
+    The sample only steers how work is spread. No result is computed from it.
+    """
     if is_small(rows):
         return None
     settings = rows.sparkSession.conf
-    rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    hits_per_task = min(_PROBE_HITS, rows_per_task)
+    hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_hits = min(_PROBE_HITS, hot_rows)
     hottest = (
         rows.select(*on)
-        .sample(fraction=hits_per_task / rows_per_task, seed=0)
+        .sample(fraction=hot_hits / hot_rows, seed=0)
         .groupBy(F.expr(_key_hash(on)).alias("key_hash"))
         .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") > hits_per_task)
+        .where(F.col("hits") > hot_hits)
         .orderBy(F.desc("hits"))
         .take(_MAX_HOT_KEYS)
     )
     if not hottest:
         return None
-    splits = min(4 * math.ceil(hottest[0].hits / hits_per_task), 4 * int(settings.get("spark.sql.shuffle.partitions")))
-    return HotKeys(on, [row.key_hash for row in hottest], splits)
+    tasks = min(math.ceil(hottest[0].hits / hot_hits), int(settings.get("spark.sql.shuffle.partitions")))
+    return HotKeys(on, [row.key_hash for row in hottest], _SPLITS_PER_TASK * tasks)
 
 
 def without_hot_copies(rows: DataFrame) -> DataFrame:
-    """Make rows distinct if any has too many copies for one task, since no salt can tell copies apart.
+    """Make rows distinct if any is copied so often that it is hot, since no salt can tell copies apart.
 
     For callers that drop copies later anyway, this spares a shuffle of all rows in the usual case.
     """

@@ -56,6 +56,6 @@ def warehouse_refresh(
         build_star(warehouse, Extracts.at(spark, source))
     release = warehouse.begin()
     if base_tables := append_files(release, Landing(spark, landing or source, load_log(release)).parts()):
-        apply_delivery(release, Extracts.of_base_tables(spark, base_tables))
+        apply_delivery(release, Extracts.of_delivery(spark, base_tables))
         warehouse.publish(release)
     return star_inventory(warehouse.snapshot())

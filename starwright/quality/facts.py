@@ -75,7 +75,8 @@ def check_star_constraints(spark: SparkSession, source: str, target: str | None
     found = (violations(each).withColumn("table_name", F.lit(name)) for name, each in checks.items())
     names = [(name, check) for name, each in checks.items() for check in each]
     listed = union_all([*found, literal_rows(spark, names, "table_name", "check")])
-    return listed.groupBy("table_name", "check").agg(F.count_distinct("finding").alias("violations"))
+    counted = listed.groupBy("table_name", "check").agg(F.count_distinct("finding").alias("violations"))
+    return counted.orderBy(F.desc("violations"), "table_name", "check")
 
 
 @job

@@ -6,16 +6,16 @@ id and extract, though any row may come several times.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import BEGINNING_OF_TIME
 from starwright.operators.rows import keep_last, union_all
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import Snapshot, Warehouse
 
 LOADS = ("historical", "daily")
 
@@ -80,17 +80,25 @@ def delivery_order() -> Column:
     return F.expr("coalesce(unix_date(extract_date), -2147483648)")
 
 
-def _as_extract(name: str, loaded: DataFrame) -> DataFrame:
-    """Turn a base table that was loaded from CSV files into an extract.
+def _is_daily(name: str) -> bool:
+    return name.endswith("_daily")
+
+
+def _from_base_tables(spark: SparkSession, loaded: Callable[[str], DataFrame | None], name: str) -> DataFrame:
+    """Return an extract from the base tables that CSV files were loaded into.
 
     A daily row's `extract_date` is the first date in its file's path, and otherwise today. Of several states
     of one id in an extract, a complete one counts before others, and then the latest.
     """
-    entity, _, load = name.rpartition("_")
-    columns = DELIVERED_COLUMNS[name]
+    if name == PLAN_LISTS:
+        first, later = (_from_base_tables(spark, loaded, part) for part in tables_of("subscriptions"))
+        return first.withColumn("extract_date", F.lit(BEGINNING_OF_TIME)).unionByName(later)
+    entity, columns = name.rpartition("_")[0], DELIVERED_COLUMNS[name]
+    if (base := loaded(name)) is None:
+        base = spark.read.schema(f"file_path STRING, {ENTITY_SCHEMAS[entity]}").parquet()
     in_path = "try_cast(regexp_substr(file_path, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE)"
-    extract = {"extract_date": F.expr(f"coalesce({in_path}, DATE '{date.today()}')")} if load == "daily" else {}
-    rows = loaded.withColumns(extract).select(*columns, *extract)
+    extract = {"extract_date": F.expr(f"coalesce({in_path}, DATE '{date.today()}')")} if _is_daily(name) else {}
+    rows = base.withColumns(extract).select(*columns, *extract)
     if entity not in _STATE_IDS:
         return rows
     is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
@@ -111,36 +119,34 @@ class Extracts:
     def at(cls, spark: SparkSession, folder: str) -> "Extracts":
         """Return the extracts in a folder: files named `<table>.parquet`, or the base tables of a warehouse."""
         published = Warehouse(spark, folder).snapshot()
-        if sent := [name for name in DELIVERED_COLUMNS if published.has(base_table(name))]:
-            folders = [folder for name in sent for folder in published.stored(base_table(name)).folders]
-            loaded = cls.of_base_tables(spark, {name: published.read(base_table(name)) for name in sent})
-            return cls(spark, loaded.__getitem__, lambda: " ".join(folders))
+        if any(published.has(base_table(name)) for name in DELIVERED_COLUMNS):
+            return cls._published_in(published)
 
         def open_table(name: str) -> DataFrame:
-            if name in SCHEMAS:
+            if name not in tables_of("subscriptions"):
                 return spark.read.schema(SCHEMAS[name]).parquet(extract_location(folder, name))
             plan_lists = open_table(PLAN_LISTS)
             is_first = F.col("extract_date") == plan_lists.selectExpr("min(extract_date)").scalar()
-            if name == "subscriptions_historical":
-                return plan_lists.where(is_first).drop("extract_date")
-            if name == "subscriptions_daily":
-                return plan_lists.where(~is_first)
-            raise KeyError(name)
+            return plan_lists.where(~is_first) if _is_daily(name) else plan_lists.where(is_first).drop("extract_date")
 
         return cls(spark, open_table, published.root.stamp)
 
     @classmethod
-    def of_base_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "Extracts":
-        """Return the extracts that base tables loaded from CSV files amount to; one that wasn't sent is empty."""
+    def of_delivery(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Extracts":
+        """Return the extracts that one delivery's rows of base tables amount to; a table that wasn't sent is empty."""
+        return cls(spark, partial(_from_base_tables, spark, tables.get))
 
-        def open_table(name: str) -> DataFrame:
-            if name == PLAN_LISTS:
-                first = open_table("subscriptions_historical").withColumn("extract_date", F.lit(BEGINNING_OF_TIME))
-                return first.unionByName(open_table("subscriptions_daily"))
-            schema = f"file_path STRING, {ENTITY_SCHEMAS[name.rpartition('_')[0]]}"
-            return _as_extract(name, tables[name] if name in tables else spark.read.schema(schema).parquet())
+    @classmethod
+    def _published_in(cls, published: Snapshot) -> "Extracts":
+        def loaded(name: str) -> DataFrame | None:
+            # A daily table may not have come yet, but history that is missing must not pass for empty.
+            is_awaited = _is_daily(name) and not published.has(base_table(name))
+            return None if is_awaited else published.read(base_table(name))
+
+        def identify() -> str:
+            return str([published.tables.get(base_table(name)) for name in DELIVERED_COLUMNS])
 
-        return cls(spark, open_table)
+        return cls(published.spark, partial(_from_base_tables, published.spark, loaded), identify)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -173,4 +179,4 @@ class Extracts:
         return sorted(row.extract_date for row in days.collect())
 
     def _with_daily_rows(self, condition: str) -> "Extracts":
-        return self.altered(lambda name, rows: rows.where(condition) if name.endswith("_daily") else rows)
+        return self.altered(lambda name, rows: rows.where(condition) if _is_daily(name) else rows)

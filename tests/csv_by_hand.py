@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 
+from tests.support import source_rows
+
 csv.field_size_limit(1 << 30)
 
 _MARKS = {
@@ -92,3 +94,7 @@ class File:
 
 def read_files(files: dict[str, bytes]) -> list[File]:
     return [File(path, *decode(data)) for path, data in files.items() if path.endswith(".csv")]
+
+
+def read_packed_files(source: str) -> list[File]:
+    return read_files({row["file_path"]: row["file_bytes"] for row in source_rows(source, "csv_files")})

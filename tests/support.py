@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from starwright.operators.skew import ROWS_PER_TASK_SETTING
+from starwright.operators.skew import HOT_KEY_ROWS_SETTING
 from starwright.sources.buckets import MIN_BYTES_SETTING
 from starwright.sources.extracts import SCHEMAS, extract_location
 from starwright.specifications import specification
@@ -18,7 +18,7 @@ from starwright.specifications import specification
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    ROWS_PER_TASK_SETTING: "10",
+    HOT_KEY_ROWS_SETTING: "10",
     MIN_BYTES_SETTING: "0",
 }
 

@@ -6,13 +6,11 @@ import io
 import logging
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
 from hashlib import md5
 from pathlib import Path
 
 import pytest
 
-from starwright.plans.accounts import ACCOUNT_COLUMNS
 from starwright.plans.landing import (
     CONVERSIONS,
     QUARANTINE,
@@ -29,9 +27,10 @@ from starwright.sources.csv_files import Landing
 from starwright.sources.csv_records import LARGE_FILE_BYTES
 from starwright.sources.extracts import DELIVERED_COLUMNS, base_table
 from starwright.streaming.landing import stream_csv_ingest
-from tests.csv_by_hand import decode, read_files
-from tests.made_up import OPEN_END, write_files
-from tests.support import assert_same_rows, source_rows, specified
+from tests.csv_by_hand import decode, read_files, read_packed_files
+from tests.made_up import write_files
+from tests.merges_by_hand import merge_account_records
+from tests.support import assert_same_rows, specified
 
 _TIME = "2025-01-08 07:05:00"
 _ODD_CONTENTS = (
@@ -82,7 +81,7 @@ def landing(request, sample, tmp_path_factory):
     """A landing folder, and its files as read by hand."""
     if request.param == "odd_loose":
         return write_files(tmp_path_factory.mktemp("landing") / "the inbox", ODD_FILES), read_files(ODD_FILES)
-    return sample, read_files({row["file_path"]: row["file_bytes"] for row in source_rows(sample, "csv_files")})
+    return sample, read_packed_files(sample)
 
 
 def assert_base_tables_hold(warehouse, files):
@@ -222,27 +221,10 @@ def test_an_empty_landing_folder_loads_nothing(spark, empty):
     assert stream_csv_ingest(spark, empty).isEmpty()
 
 
-def _as_in_keys(value):
-    text = str(value)
-    return text.rstrip("0") if getattr(value, "microsecond", 0) else text
-
-
 def test_landed_accounts_are_merged_once(spark, sample, target):
-    files = read_files({row["file_path"]: row["file_bytes"] for row in source_rows(sample, "csv_files")})
-    records = [row for file in files if file.table == "accounts_daily" for row in file.accepted]
-    complete = [row for row in records if set(ACCOUNT_COLUMNS) <= set(row)]
-    complete.sort(key=lambda row: (row["updated_at"], row["account_name"], row["email"], row["created_at"]))
     versions = specified(sample, "dim_accounts_load").to_pylist()
-    current = {row["account_id"]: row for row in versions if row["is_current"]}
-    for row in {row["account_id"]: row for row in complete}.values():
-        start = row["updated_at"].date()
-        if held := current.get(row["account_id"]):
-            same = (row["account_name"], row["email"]) == (held["account_name"], held["email"])
-            if same or row["updated_at"] <= held["updated_at"]:
-                continue
-            held.update(valid_to=start - timedelta(1), is_current=False)
-        key = md5("".join(_as_in_keys(row[name]) for name in ACCOUNT_COLUMNS).encode()).hexdigest()
-        versions.append({"account_key": key, **row, "valid_from": start, "valid_to": OPEN_END, "is_current": True})
+    account_files = (file for file in read_packed_files(sample) if file.table == "accounts_daily")
+    merge_account_records(versions, [row for file in account_files for row in file.accepted])
     for _ in range(2):
         merged = landing_accounts_merge(spark, sample, target)
         assert_same_rows(merged, [[version[name] for name in merged.columns] for version in versions])

@@ -1,9 +1,7 @@
 """Loading and catching up dimensions. Names and addresses here are made up for the tests."""
 
 from collections import defaultdict
-from datetime import date, timedelta
-from decimal import ROUND_HALF_UP, Decimal
-from hashlib import md5
+from datetime import date
 
 import pytest
 
@@ -15,16 +13,12 @@ from starwright.plans.catch_up import CONTENT_VERSIONS, dim_accounts_replay, dim
 from starwright.plans.contents import content_change_set, content_change_set_null_safe, dim_contents_load
 from starwright.plans.subscriptions import dim_subscriptions_load
 from starwright.sources.extracts import Extracts
-from tests.made_up import OPEN_END
+from tests.merges_by_hand import key_of, merge_content_rows
 from tests.support import assert_as_specified, assert_same_rows, source_rows, specified, tuples
 
 THEN, NOW, TODAY = "2024-03-09 07:05:00.120", "2025-01-02 08:00:00", "2025-01-02"
 
 
-def key_of(text):
-    return md5(text.encode()).hexdigest()
-
-
 @pytest.mark.parametrize("load", [dim_subscriptions_load, dim_accounts_load, dim_contents_load])
 def test_a_rerun_leaves_the_same_table(spark, tangled, target, load):
     load(spark, tangled, target)
@@ -87,38 +81,6 @@ def test_an_account_catch_up_resumes_and_applies_no_extract_twice(spark, tangled
     assert warehouse.read(rejects_of(DIM_ACCOUNTS)).count() == sum(None in row for row in accounts)
 
 
-def _greatest(values):
-    return max((value for value in values if value is not None), default=None)
-
-
-def _apply_by_hand(versions, content_id, row, attributes):
-    """Apply one extract's rows to one content's versions, and return whether the change was accepted."""
-    old = versions[-1] if versions else defaultdict(lambda: None)
-    new = {name: old[name] if row.get(name) is None else row[name] for name in ("title", "description", "content_type")}
-    new["updated_at"] = row.get("updated_at") or _greatest(each["created_at"] for each in attributes)
-    sources = {"category": ("Categoría", "string_value"), "duration": ("Duración", "decimal_value")}
-    for name, (attribute, value) in sources.items():
-        offers = [each[value] if each["attribute_name"] == attribute else old[name] for each in attributes]
-        new[name] = _greatest(offers or [old[name]])
-    differing = {name for name, value in new.items() if None not in (value, old[name]) and value != old[name]}
-
-    if versions and not differing & {"content_type", "category", "duration"}:
-        for version in versions if differing & {"title", "description"} else []:
-            version.update({name: new[name] for name in ("title", "description", "updated_at")})
-        return True
-    if None in (new["title"], new["content_type"], new["updated_at"]):
-        return False
-    start = new["updated_at"].date()
-    if versions and start < old["valid_from"]:
-        return False
-    old.update(valid_to=start - timedelta(1), is_current=False)
-    if new["duration"] is not None:
-        new["duration"] = int(Decimal(new["duration"]).to_integral_value(ROUND_HALF_UP))
-    identity = {"content_id": content_id, "version_no": len(versions) + 1, "created_at": None}
-    versions.append({**new, **identity, "valid_from": start, "valid_to": OPEN_END, "is_current": True})
-    return True
-
-
 def replayed_by_hand(source):
     first_load = (row for row in specified(source, "dim_contents_initial").to_pylist() if row["content_key"] != "NA")
     versions = defaultdict(list, {row["content_id"]: [{**row, "version_no": 1}] for row in first_load})
@@ -129,7 +91,7 @@ def replayed_by_hand(source):
     refused = [
         (day, key)
         for day, key in sorted({*rows, *attributes})
-        if not _apply_by_hand(versions[key], key, rows.get((day, key), {}), attributes[day, key])
+        if not merge_content_rows(versions[key], key, rows.get((day, key), {}), attributes[day, key])
     ]
     columns = CONTENT_VERSIONS.columns[1:]
     return [[version[name] for name in columns] for each in versions.values() for version in each], refused
