@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
@@ -26,6 +26,20 @@ def _key_values(star: Star, table: Table, label: str) -> DataFrame:
     return star.read(table).selectExpr(f"'{label}' AS label", values)
 
 
+def _orphan_counts(state: str, fact: Table) -> Column:
+    """Sum up one key column's values for a fact and a state of the dimensions; null if the fact lacks the column."""
+    uses, is_orphan = F.col(fact.name), F.col(state) == 0
+    counts = F.struct(
+        F.lit(state).alias("state"),
+        F.lit(fact.name).alias("table_name"),
+        "column_name",
+        F.sum(uses).alias("rows_checked"),
+        F.sum(F.when(is_orphan, uses).otherwise(0)).alias("orphan_rows"),
+        F.count_if(is_orphan & (uses > 0)).alias("orphan_keys"),
+    )
+    return F.when(F.col("column_name").isin(*fact.key), counts)
+
+
 def orphans_by_state(facts: Star, states: Mapping[str, Star]) -> DataFrame:
     """Count for each state of the dimensions, fact and key column the rows and keys that find no member.
 
@@ -39,20 +53,8 @@ def orphans_by_state(facts: Star, states: Mapping[str, Star]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(*(F.expr(f"count_if(label = '{label}') AS `{label}`") for label in labels))
     )
-    findings = ", ".join(
-        f"""named_struct(
-            'state', '{state}',
-            'table_name', '{fact.name}',
-            'column_name', IF(column_name IN {fact.key}, column_name, NULL),
-            'rows_checked', sum({fact.name}),
-            'orphan_rows', sum(IF(`{state}` = 0, {fact.name}, 0)),
-            'orphan_keys', count_if(`{state}` = 0 AND {fact.name} > 0)
-        )"""
-        for state in states
-        for fact in FACTS
-    )
-    columns = keys.groupBy("column_name").agg(F.expr(f"array({findings}) AS findings"))
-    return columns.selectExpr("inline(findings)").where("column_name IS NOT NULL")
+    findings = F.array_compact(F.array(*(_orphan_counts(state, fact) for state in states for fact in FACTS)))
+    return keys.groupBy("column_name").agg(findings.alias("findings")).select(F.inline("findings"))
 
 
 @job
@@ -65,7 +67,7 @@ def check_star_foreign_keys(spark: SparkSession, source: str, target: str | None
 
 @job
 def check_star_constraints(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count the distinct violations of every key, required column, reference and validity rule of the star.
+    """Count the distinct violations of every key, required column, foreign key and validity rule of the star.
 
     With a target this audits what is published. Without, it tells whether a build would pass, publishing nothing.
     """

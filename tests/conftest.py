@@ -31,7 +31,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """Realistic extracts with enough rows to judge estimates and models by."""
+    """Realistic extracts with enough rows to measure estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, must not look ahead, and must cope with odd input."""
+"""Models are measured on held-out rows, must not look ahead, and must cope with odd input."""
 
 import logging
 from datetime import date, datetime
