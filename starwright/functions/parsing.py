@@ -23,6 +23,4 @@ _WRITTEN_AS = {
 
 def fits(text: Column, sql_type: str) -> Column:
     """Return whether text is written as a value of the type, and the type can hold that value."""
-    if sql_type == "string":
-        return F.lit(True)
     return text.rlike(rf"\A{_WRITTEN_AS[sql_type]}\z") & text.try_cast(sql_type).isNotNull()

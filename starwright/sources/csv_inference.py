@@ -39,6 +39,16 @@ def _date_pattern(date_format: str) -> str:
     return rf"\A{written}(?=\z|[ T][0-9]{{1,2}}:)"
 
 
+def _narrowest_rank(value: Column) -> Column:
+    """Return the place among INFERRED_TYPES of the first that a value fits; null for null."""
+    *typed, _ = INFERRED_TYPES.values()
+    # Only text can sort after the digits, which spares most text the patterns.
+    narrowest = F.when(value.isNull(), None).when(value >= ":", len(typed))
+    for rank, sql_type in enumerate(typed):
+        narrowest = narrowest.when(fits(value, sql_type), rank)
+    return narrowest.otherwise(len(typed))
+
+
 def infer_column_types(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return for each group of cells the narrowest `inferred_type` that all its `filled_values` fit.
 
@@ -49,11 +59,7 @@ def infer_column_types(records: DataFrame, by: Sequence[str]) -> DataFrame:
     # A plain explode would imply a filter on the header, and Catalyst would decode each file anew to push it down.
     named = whole.selectExpr("*", "posexplode_outer(header) AS (index, column_name)").where("index IS NOT NULL")
     cells = named.selectExpr("*", "index + 1 AS position", "nullif(get(fields, index), '') AS value")
-    value = F.col("value")
-    narrowest = F.when(value.isNull(), None)
-    for rank, sql_type in enumerate(INFERRED_TYPES.values()):
-        narrowest = narrowest.when(fits(value, sql_type), rank)
-    ranges = cells.withColumn("rank", narrowest).groupBy(*by)
+    ranges = cells.withColumn("rank", _narrowest_rank(F.col("value"))).groupBy(*by)
     # Each number type widens to the next, and so does each time type; numbers and times mix only as text.
     names = list(INFERRED_TYPES)
     is_mixed = (F.min("rank") < names.index("date")) & (F.max("rank") >= names.index("date"))

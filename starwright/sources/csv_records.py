@@ -26,7 +26,8 @@ ID_COLUMNS = ("content_id", "account_id", "subscription_id")
 # A field is quoted, with its quote marks doubled, or else runs to the next delimiter. A quote that isn't
 # closed properly is thus plain text, and spoils one record rather than the rest of the file.
 _FIELD = r"(?>[Q](?:[^Q]++|[Q][Q])*+[Q](?![^D\n])|[^D\n]*+)"
-_RECORD = rf"(?=[^\n]){_FIELD}(?:[D]{_FIELD})*+"
+# Most lines have no quote, and are matched without looking for their fields.
+_RECORD = rf"(?>[^Q\n]++(?![^\n])|(?=[^\n]){_FIELD}(?:[D]{_FIELD})*+)"
 _PIECE = rf"(?:{_RECORD}\n*+){{1,{RECORDS_PER_PIECE}}}+"
 
 
