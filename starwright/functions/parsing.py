@@ -5,7 +5,6 @@ exactly as senders are asked to, so that a sender's drift is noticed instead of
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 _INTEGER = r"-?[0-9]+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

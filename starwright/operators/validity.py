@@ -1,7 +1,7 @@
 """Reading, checking and mending the validity ranges of a versioned dimension that may be damaged.
 
 A damaged dimension can hold any number of versions of one member. So versions are never paired with each
-other, and are summed up per start day before a window orders a member's history.
+other, and where their number is unbounded they are summed up per start day before a window orders them.
 """
 
 from collections.abc import Sequence

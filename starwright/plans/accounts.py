@@ -72,7 +72,7 @@ def rejected_accounts(extracts: Extracts) -> DataFrame:
 
 
 def write_first_accounts(release: Release, extracts: Extracts) -> None:
-    """Write the first load, and the incomplete rows of both extracts."""
+    """Write the first load, and the incomplete rows of all extracts in view."""
     first_load = DIM_ACCOUNTS.with_default_member(first_accounts(extracts["accounts_historical"]))
     release.replace_all({DIM_ACCOUNTS: first_load, rejects_of(DIM_ACCOUNTS): rejected_accounts(extracts)})
 
@@ -116,7 +116,7 @@ def account_timeline(states: DataFrame) -> DataFrame:
 def dim_accounts_initial(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the account dimension as of the historical extract, ready for daily merges."""
     with Warehouse(spark, target).release() as release:
-        write_first_accounts(release, Extracts.at(spark, source))
+        write_first_accounts(release, Extracts.at(spark, source).historical_only())
     return release.read(DIM_ACCOUNTS)
 
 

@@ -14,7 +14,7 @@ from starwright.functions.keys import DEFAULT_KEY, hash_key
 from starwright.jobs import job
 from starwright.model import CATEGORY, CONTENT_HISTORY, DIM_CONTENTS, DURATION, rejects_of
 from starwright.operators.attributes import pivot_attributes
-from starwright.operators.rows import union_all
+from starwright.operators.rows import literal_rows, union_all
 from starwright.operators.scd import (
     Objection,
     Values,
@@ -183,6 +183,11 @@ def derive_contents(extracts: Extracts) -> DataFrame:
     return DIM_CONTENTS.with_default_member(CONTENT_HISTORY.apply_paired(changes))
 
 
+def _stand_in_key(is_later_version: Column) -> Column:
+    """Return a short key that is unique where a content has at most one version after its first load's."""
+    return F.coalesce(F.concat("content_id", F.when(is_later_version, "+").otherwise("")), F.lit(DEFAULT_KEY))
+
+
 def content_outline(extracts: Extracts) -> DataFrame:
     """Return the dimension without titles and descriptions, which are most of its bytes, and under short keys.
 
@@ -191,8 +196,7 @@ def content_outline(extracts: Extracts) -> DataFrame:
     """
     emptied = {"title": F.expr("left(title, 0)"), "description": F.lit("")}
     slim = extracts.altered(lambda name, rows: rows.withColumns(emptied) if name in tables_of("contents") else rows)
-    stand_in = f"coalesce(content_id || IF(created_at IS NULL, '+', ''), '{DEFAULT_KEY}')"
-    return derive_contents(slim).withColumn("content_key", F.expr(stand_in))
+    return derive_contents(slim).withColumn("content_key", _stand_in_key(F.col("created_at").isNull()))
 
 
 def content_lifetimes(extracts: Extracts) -> DataFrame:
@@ -206,7 +210,8 @@ def content_lifetimes(extracts: Extracts) -> DataFrame:
         from_delta.select("content_id", F.to_date("updated_at"))
     )
     lifetimes = starts.groupBy("content_id").agg(F.min("valid_from").alias("valid_from"))
-    return lifetimes.withColumns({"content_key": F.col("content_id").cast("string"), "valid_to": F.lit(END_OF_TIME)})
+    members = lifetimes.withColumns({"content_key": _stand_in_key(F.lit(False)), "valid_to": F.lit(END_OF_TIME)})
+    return union_all([members, literal_rows(extracts.spark, [(DEFAULT_KEY,)], "content_key")])
 
 
 def rejected_contents(extracts: Extracts) -> DataFrame:

@@ -69,10 +69,6 @@ class DerivedStar:
         in_parallel(self._extracts.spark, *(partial(write, table) for table in derived))
         return self
 
-    def first_load(self) -> "DerivedStar":
-        """Return the star as it was before any daily extract."""
-        return DerivedStar(self._extracts.historical_only(), contents=self._dimensions[DIM_CONTENTS])
-
     def _is_published(self, table: Table) -> bool:
         return self._published is not None and self._published.has(table)
 

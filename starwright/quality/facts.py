@@ -12,7 +12,7 @@ from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, DIM_SUBSCRIPTIONS, DIME
 from starwright.operators.constraints import violations
 from starwright.operators.rows import literal_rows, union_all
 from starwright.plans.build import declared_checks
-from starwright.plans.contents import content_outline
+from starwright.plans.contents import content_lifetimes, content_outline
 from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR
 from starwright.plans.star import DerivedStar, reporting_star
 from starwright.sources.extracts import LOADS, Extracts, tables_of
@@ -62,7 +62,9 @@ def check_star_foreign_keys(spark: SparkSession, source: str, target: str | None
     """Check the facts against the dimensions as built, and as they would be if restored from their first load."""
     star = reporting_star(spark, source, target, content_outline)
     star.pin(DIM_SUBSCRIPTIONS, DIM_ACCOUNTS, DIM_CONTENTS)
-    return orphans_by_state(star, {"final": star, "first_load": star.first_load()})
+    history = Extracts.at(spark, source).historical_only()
+    first_load = DerivedStar(history) if target else DerivedStar(history, contents=content_lifetimes)
+    return orphans_by_state(star, {"final": star, "first_load": first_load})
 
 
 @job
