@@ -45,6 +45,7 @@ ALPHABETS = {
     "Russian": "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
     "Greek": "αάβγδεέζηήθιίϊκλμνξοόπρσςτυύϋφχψωώ",
 }
+_LETTER_SETS = [frozenset(alphabet) for alphabet in ALPHABETS.values()]
 # Marks that may stand before a word, and after it.
 _OPENING_MARKS = "¡¿«“„‘€£§©–—"
 _CLOSING_MARKS = "»”“’…€°®™–—"
@@ -61,10 +62,7 @@ def _plausibility(words: Counter[bytes], charset: str) -> int:
         if not word or word.islower() or word.istitle() or word.isupper():
             # Capitals alone count for less, as swapping Cyrillic character sets also swaps the case.
             well_formed[frozenset(word.lower())] += count * len(data) * (1 if word.isupper() else 2)
-    return max(
-        sum(weight for letters, weight in well_formed.items() if letters.issubset(alphabet))
-        for alphabet in ALPHABETS.values()
-    )
+    return max(sum(weight for letters, weight in well_formed.items() if letters <= known) for known in _LETTER_SETS)
 
 
 def guess_charset(data: bytes) -> str:

@@ -15,6 +15,7 @@ from starwright.functions.parsing import fits
 from starwright.operators.rows import keep_last
 from starwright.sources.csv_files import decoded
 from starwright.sources.csv_records import Dialect, split_records
+from starwright.sources.folders import materialize
 
 # What unknown senders may use. Where a file fits several equally well, the first counts.
 DELIMITERS = [",", ";", "\t", "|"]
@@ -127,7 +128,7 @@ def detect_dialects(texts: DataFrame) -> DataFrame:
 
 def records_by_guess(files: DataFrame) -> DataFrame:
     """Split each CSV file in its own detected dialect, and rewrite its dates as yyyy-MM-dd."""
-    texts = decoded_by_guess(files)
+    texts = materialize(decoded_by_guess(files), "texts")
     dialects = detect_dialects(texts).select("file_path", "delimiter", "quote", "date_format")
     records = split_records(texts.drop("encoding").join(dialects, "file_path"), _own_dialect())
     patterns = F.map_from_arrays(F.lit(DATE_FORMATS), F.lit([_date_pattern(written) for written in DATE_FORMATS]))
