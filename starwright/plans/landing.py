@@ -146,9 +146,13 @@ def _replace_base_tables(
 
     with warehouse.release() as release:
         tables = load_records(screened, release.replace, table_types)
+        loaded = release.read(LOAD_LOG)
+        # Base tables that this load leaves alone must stay accounted for, or their files would load twice.
+        for ledger in filter(release.base.has, (LOAD_LOG, QUARANTINE)):
+            release.append(ledger, release.base.read(ledger).where(~table_name().isin(list(tables))))
     in_parallel(warehouse.spark, *(partial(log_first_rows, name, rows) for name, rows in tables.items()))
     sums = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected"))
-    return release.read(LOAD_LOG).groupBy("table_name").agg(F.count("*").alias("files"), *sums)
+    return loaded.groupBy("table_name").agg(F.count("*").alias("files"), *sums)
 
 
 def _files_of(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -201,6 +201,16 @@ def test_a_stream_carries_on_from_a_batch_load_and_takes_new_columns(spark, tmp_
     assert_same_rows(warehouse.read(base_table("pets")), expected)
 
 
+def test_loading_another_folder_keeps_the_log_of_tables_it_does_not_replace(spark, extracts_of, warehouse, target):
+    pets = extracts_of(csv_files=[("pets.csv", b"account_id\n1\nx\n")])
+    csv_folder_load(spark, pets, target)
+    toys = csv_folder_load(spark, extracts_of(csv_files=[("toys.csv", b"account_id\n2\n")]), target)
+    assert_same_rows(toys, [("toys", 1, 1, 0)])
+    assert_same_rows(warehouse.read(QUARANTINE), [("pets.csv", "bad_value", "x")])
+    stream_csv_ingest(spark, pets, target)
+    assert_same_rows(warehouse.read(base_table("pets")), [("pets.csv", 1)])
+
+
 def test_broken_quotes_and_headers_spoil_nothing_else(spark, extracts_of, warehouse, target):
     files = [
         ("quotes.csv", b'account_id,b\n"open,1,2\n3,4\n'),
