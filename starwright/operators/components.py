@@ -33,7 +33,7 @@ _OFFERS = "node LONG, component LONG, rank LONG"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _first_in_group(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def first_in_group(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Return for the nodes 0 to size - 1 the lowest node that the edges connect each to."""
     first = np.arange(size)
     while (apart := left != right).any():
@@ -51,7 +51,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
         # Pandas hashes 64-bit integers one to one, so a rank also identifies its node.
         ranks, seen_at, numbered = np.unique(pd.util.hash_array(ends ^ seed), return_index=True, return_inverse=True)
         nodes = ends[seen_at]
-        first = _first_in_group(len(nodes), *np.split(numbered, 2))
+        first = first_in_group(len(nodes), *np.split(numbered, 2))
         yield pa.record_batch({"node": nodes, "component": nodes[first], "rank": (ranks[first] >> 1).astype(np.int64)})
 
 
