@@ -1,85 +1,77 @@
 """Proposing a category for the contents that lack one, from the words of their title and description.
 
-The model is naive Bayes: one aggregation learns it and one join applies it. Word counts are smoothed towards
-the word's frequency in all categories, which on sparse vocabularies does far better than adding a constant.
+The model is naive Bayes, kept as rows of word and category: one aggregation learns it and one join applies it, for
+any number of either. A category's word frequencies are blended with those of all categories, which on sparse
+vocabularies does far better than adding a constant, and lets a word be silent on categories it never occurred in.
 """
 
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.jobs import job
 from starwright.model import CATEGORY
 from starwright.operators.attributes import pivot_attributes
+from starwright.operators.skew import join_lookup
 from starwright.sources.extracts import Extracts
+from starwright.sources.folders import materialize
 
 TEST_FROM = date(2024, 10, 1)
 
-# Words are hashed, so the model's size doesn't depend on the vocabulary.
-WORD_BUCKETS = 1 << 17
-# A category with a smaller share of the training rows is taken for a misspelling, and is never proposed.
-MIN_CATEGORY_SHARE = 0.005
-# Every word counts as if it had also been seen this often without favouring any category.
-NEUTRAL_SIGHTINGS = 20
+# The share that all categories together have in the word frequencies of each.
+COMMON_SHARE = 0.3
 # Scores are whole numbers, so that their sums don't depend on the order of adding.
 _POINTS_PER_LOG_UNIT = 10_000
-
-
-def _established_categories(training: DataFrame) -> dict[str, float]:
-    """Return the shares of the categories worth proposing: at most 1 / MIN_CATEGORY_SHARE, and always the commonest."""
-    counts = training.groupBy("category").count()
-    shares = counts.withColumn("share", F.col("count") / counts.selectExpr("sum(count)").scalar())
-    commonest = shares.orderBy(F.desc("count"), "category").take(round(1 / MIN_CATEGORY_SHARE))
-    return {row.category: row.share for row in commonest if row is commonest[0] or row.share >= MIN_CATEGORY_SHARE}
+# Every content has this word once, so it counts the contents of each category.
+_ANY_CONTENT = ""
 
 
 def _words(contents: DataFrame) -> DataFrame:
-    """Return one row per word of each content's whole text; a content without words keeps one, with a null `word`."""
+    """Return one row per word of each content's whole text."""
     found = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"[^\s\p{Punct}]+"), 0)
-    words = contents.select("content_id", "split", "category", F.explode_outer(found).alias("word"))
-    return words.withColumn("word", F.expr(f"IF(word IS NULL, NULL, pmod(hash(word), {WORD_BUCKETS}))"))
+    word = F.explode(F.array_append(found, _ANY_CONTENT)).alias("word")
+    return contents.select("content_id", "split", "category", word)
 
 
-def _word_points(training_words: DataFrame, categories: list[str]) -> DataFrame:
-    """Return for each word the `points` it gives each category: the log of how much likelier it is there."""
-    labels = range(len(categories))
-    labelled = training_words.withColumn("label", F.array_position(F.lit(categories), F.col("category")) - 1)
-    counts = labelled.where("label >= 0").groupBy("word").agg(
-        F.count("*").alias("seen"), *(F.expr(f"count_if(label = {label}) AS seen_{label}") for label in labels)
-    )
+def _points(ratio: Column) -> Column:
+    return F.round(_POINTS_PER_LOG_UNIT * F.ln(ratio)).cast("long")
 
-    def points(label: int) -> str:
-        # These windows span one row per word bucket.
-        as_if_all = f"seen_{label} / greatest(sum(seen_{label}) OVER (), 1) * sum(seen) OVER ()"
-        return f"INT({_POINTS_PER_LOG_UNIT} * ln(({as_if_all} + {NEUTRAL_SIGHTINGS}) / (seen + {NEUTRAL_SIGHTINGS})))"
 
-    return counts.selectExpr("word", f"array({', '.join(map(points, labels))}) AS points")
+def _learn(training: DataFrame) -> DataFrame:
+    """Return the `points` that each word gives each `proposal` it occurred in, and that category's `prior` points."""
+    counts = materialize(_words(training).groupBy("word", F.col("category").alias("proposal")).count(), "word-counts")
+    is_word = F.col("word") != _ANY_CONTENT
+    categories = counts.groupBy("proposal").agg(
+        _points(F.sum(F.when(~is_word, F.col("count")))).alias("prior"), F.sum("count").alias("in_category")
+    )
+    words = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
+    pairs = join_lookup(join_lookup(counts.where(is_word), words, ["word"]), categories, ["proposal"], origin=counts)
+    lift = F.expr("count / in_category / of_word") * counts.selectExpr("sum(count)").scalar()
+    points = _points(1 + lift * (1 - COMMON_SHARE) / COMMON_SHARE).alias("points")
+    # Of the categories that share no word with a content, only the commonest can win.
+    commonest = categories.orderBy(F.desc("prior"), F.desc("proposal")).limit(1)
+    fallback = commonest.select(F.lit(_ANY_CONTENT), "proposal", "prior", F.lit(0))
+    return materialize(pairs.select("word", "proposal", "prior", points).union(fallback), "category-model")
 
 
 def predict_categories(contents: DataFrame) -> DataFrame:
     """Return each content's `predicted_category`, learned from the rows whose `split` is 'train'."""
-    shares = _established_categories(contents.where("split = 'train'"))
-    if not shares:
-        return contents.selectExpr("content_id", "split", "category", "STRING(NULL) AS predicted_category")
-    # The model has at most WORD_BUCKETS rows, of at most 1 / MIN_CATEGORY_SHARE integers.
-    model = F.broadcast(_word_points(_words(contents.where("split = 'train'")), list(shares)))
-    scores = (
-        F.expr(f"{round(_POINTS_PER_LOG_UNIT * math.log(share))} + coalesce(sum(points[{label}]), 0)")
-        for label, share in enumerate(shares.values())
+    model = _learn(contents.where("split = 'train'"))
+    return (
+        join_lookup(_words(contents), model, ["word"])
+        .groupBy("content_id", "split", "category", "proposal")
+        .agg((F.max("prior") + F.sum("points")).alias("score"))
+        .groupBy("content_id", "split", "category")
+        .agg(F.max(F.struct("score", "proposal"))["proposal"].alias("predicted_category"))
     )
-    scored = _words(contents).join(model, "word", "left").groupBy("content_id", "split", "category")
-    best = F.element_at(F.lit(list(shares)), F.expr("INT(array_position(scores, array_max(scores)))"))
-    return scored.agg(F.array(*scores).alias("scores")).withColumn("predicted_category", best).drop("scores")
 
 
 @job
 def category_prediction(spark: SparkSession, source: str, test_from: date = TEST_FROM) -> DataFrame:
     """Predict every historical content's category. Labelled contents from `test_from` on are held out as a test."""
     extracts = Extracts.at(spark, source)
-    # Training implies this filter; stating it for all rows lets training and prediction share one shuffle.
-    contents = extracts["contents_historical"].where("content_id IS NOT NULL").dropDuplicates(["content_id"])
+    contents = extracts["contents_historical"].dropDuplicates(["content_id"])
     categories = pivot_attributes(extracts["content_attributes_historical"], "content_id", {"category": CATEGORY})
     split = F.when(F.col("category").isNull(), "unlabelled").when(F.to_date("created_at") < test_from, "train")
     labelled = contents.join(categories, "content_id", "left")

@@ -18,8 +18,6 @@ from starwright.sources.folders import materialize
 SCORING_DAY = date(2024, 9, 30)
 TRAINING_QUARTERS = 6
 USAGE_DAYS = 365
-# With fewer examples of either outcome, the features can't be trusted and all accounts get the overall rate.
-MIN_EXAMPLES = 5
 
 # `pressure` is the log of contents per 30 days against the quota, smoothed for new and idle accounts, and
 # `tenure` the log of the days since the first plan. Both are rounded, which bounds the distinct examples.
@@ -50,9 +48,9 @@ def _usage_before(cutoffs: Column, contents: DataFrame) -> DataFrame:
     return recent.groupBy("account_id", "cutoff").agg(F.count("*").alias("contents"))
 
 
-def account_quarters(extracts: Extracts, scoring_day: date) -> DataFrame:
+def account_quarters(extracts: Extracts, scoring_day: date, training_quarters: int) -> DataFrame:
     """Return each account's plan, features and outcome at the scoring day and at the quarters' ends before it."""
-    quarters = range(-TRAINING_QUARTERS, 2)
+    quarters = range(-training_quarters, 2)
     cutoffs = F.array(*(F.last_day(F.add_months(F.lit(scoring_day), 3 * quarter)) for quarter in quarters))
     quotas = first_plans(extracts).selectExpr("subscription_id", "max_contents_per_month AS quota")
     return (
@@ -69,10 +67,11 @@ def learn_chance(examples: DataFrame) -> Column:
     """Fit a logistic regression of `upgraded` on the features, and return its estimate as an expression.
 
     Equal examples are counted first, so the fit costs the same whatever the number of accounts. Putting the
-    counts in a fixed order makes the floating-point sums, and so the scores, the same in every run.
+    counts in a fixed order makes the floating-point sums, and so the scores, the same in every run. If an
+    outcome never occurred there is nothing to tell apart, and the estimate is the smoothed overall rate.
     """
     upgraded, stayed = examples.selectExpr("count_if(upgraded)", "count_if(NOT upgraded)").first()
-    if min(upgraded, stayed) < MIN_EXAMPLES:
+    if not (upgraded and stayed):
         return F.lit((upgraded + 1) / (upgraded + stayed + 2))
     rates = examples.groupBy(*FEATURES).agg(F.count("*").alias("examples"), F.expr("avg(INT(upgraded)) AS label"))
     ordered = rates.repartition(1).sortWithinPartitions(*FEATURES)
@@ -83,12 +82,14 @@ def learn_chance(examples: DataFrame) -> Column:
 
 
 @job
-def upgrade_propensity(spark: SparkSession, source: str, scoring_day: date = SCORING_DAY) -> DataFrame:
+def upgrade_propensity(
+    spark: SparkSession, source: str, scoring_day: date = SCORING_DAY, training_quarters: int = TRAINING_QUARTERS
+) -> DataFrame:
     """Score at a month's end each account's chance of a higher quota three months on, beside what happened.
 
-    The model learns from earlier quarters, and sees nothing dated after the scoring day.
+    The model learns from all accounts in the `training_quarters` before, and sees nothing after the scoring day.
     """
-    quarters = materialize(account_quarters(Extracts.at(spark, source), scoring_day), "quarters")
+    quarters = materialize(account_quarters(Extracts.at(spark, source), scoring_day, training_quarters), "quarters")
     is_scored = F.col("cutoff") >= scoring_day
     chance = learn_chance(quarters.where(~is_scored & F.col("can_upgrade")))
     score = F.when(F.col("can_upgrade"), chance).otherwise(0.0)

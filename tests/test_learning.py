@@ -9,7 +9,7 @@ import pytest
 from starwright.learning.categories import category_prediction
 from starwright.learning.forecasts import creation_volume_forecast
 from starwright.learning.segments import MEASURES, account_activity_segments
-from starwright.learning.upgrades import upgrade_propensity
+from starwright.learning.upgrades import learn_chance, upgrade_propensity
 from tests.made_up import write_filtered_extracts
 from tests.support import assert_as_specified, assert_same_rows, tuples
 
@@ -48,6 +48,22 @@ def test_one_training_category_is_always_proposed_and_none_never(spark, extracts
     assert_same_rows(category_prediction(spark, source).select("predicted_category"), [(predicted,)] * 2)
 
 
+def test_any_number_of_categories_is_learnt_however_rare(spark, extracts_of):
+    training = [0] * 2000 + list(range(1, 250))
+    contents = [(subject, "2024-01-01") for subject in training] + [(subject, "2024-12-01") for subject in range(250)]
+    source = extracts_of(
+        contents_historical=[(n, 1, f"on w{own}", "", "video", day, day) for n, (own, day) in enumerate(contents)],
+        content_attributes_historical=[(n, "Categoría", f"c{own}", None, day) for n, (own, day) in enumerate(contents)],
+    )
+    assert category_prediction(spark, source).where("split = 'test' AND category = predicted_category").count() == 250
+
+
+def test_one_example_of_each_outcome_is_enough_to_fit(spark):
+    examples = spark.sql("VALUES (2.0D, 3.0D, true), (-2.0D, 3.0D, false) AS examples(pressure, tenure, upgraded)")
+    chances = dict(tuples(examples.select("upgraded", learn_chance(examples))))
+    assert chances[True] > 0.5 > chances[False]
+
+
 def test_accounts_that_upgrade_score_higher_without_a_look_ahead(spark, large_sample, tmp_path):
     scored = upgrade_propensity(spark, large_sample).toPandas()
     assert scored.score.between(0, 1).all()
