@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.operators.rows import union_all
 from starwright.operators.scd import History
 from starwright.operators.screening import Screen
-from starwright.operators.skew import is_small
+from starwright.operators.skew import is_small, narrowed_to
 from starwright.operators.validity import current_but_ended, doubly_covered_starts
 from starwright.sources.tables import Star, Table
 
@@ -38,8 +38,11 @@ def reference_checks(rows: DataFrame, dimensions: Iterable[Table], star: Star) -
     for dimension in dimensions:
         (key,) = dimension.key
         used, members = rows.select(key), star.read(dimension).select(key)
-        # Before a shuffle, the many uses of a hot key are reduced to one.
-        used, members = (used, F.broadcast(members)) if is_small(members) else (used.distinct(), members)
+        if is_small(members):
+            members = F.broadcast(members)
+        else:
+            # Before a shuffle, the many uses of a hot key are reduced to one, and few rows narrow the dimension.
+            used, members = used.distinct(), narrowed_to(members, used, [key])
         checks[f"orphan_{key}"] = used.join(members, key, "left_anti")
     return checks
 

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from starwright.functions.keys import DEFAULT_KEY
 from starwright.operators.scd import History
-from starwright.operators.skew import join_lookup
+from starwright.operators.skew import KeyProbe, join_lookup
 
 
 def with_member_key(
-    rows: DataFrame, dimension: DataFrame, natural_key: str, surrogate_key: str, origin: DataFrame | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    natural_key: str,
+    surrogate_key: str,
+    origin: DataFrame | None = None,
+    skewed: bool | KeyProbe = True,
 ) -> DataFrame:
     """Add the key of each row's member in a dimension without history; the default key if it has none.
 
-    `origin` is as in `join_lookup`.
+    `origin` and `skewed` are as in `join_lookup`.
     """
     members = dimension.select(natural_key, surrogate_key).where(f"{surrogate_key} <> '{DEFAULT_KEY}'")
-    return join_lookup(rows, members, [natural_key], origin=origin).fillna(DEFAULT_KEY, surrogate_key)
+    return join_lookup(rows, members, [natural_key], origin=origin, skewed=skewed).fillna(DEFAULT_KEY, surrogate_key)
 
 
 def with_version_key(
@@ -25,7 +30,7 @@ def with_version_key(
     history: History,
     day: str,
     origin: DataFrame | None = None,
-    skewed: bool = True,
+    skewed: bool | KeyProbe = True,
 ) -> DataFrame:
     """Add the key of the version that is valid on each row's day; the default key if none is.
 
@@ -43,7 +48,7 @@ def with_version_key_or_first(
     history: History,
     day: str,
     origin: DataFrame | None = None,
-    skewed: bool = True,
+    skewed: bool | KeyProbe = True,
 ) -> DataFrame:
     """Like `with_version_key`, but a day before a member's first version takes that version.
 

@@ -6,6 +6,7 @@ itself. Every choice made here affects only how the work is spread, never the re
 """
 
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -97,29 +98,51 @@ def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'CAST(`{name}` AS STRING)' for name in columns)})"
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
-    """Estimate which values of `on`, null included, are hot; None if none is, or the rows are too few to matter.
+class KeyProbe:
+    """Estimates the hot values, null included, of several keys of the same rows, in one scan and only when asked.
 
     The sample only steers how work is spread. No result is computed from it.
     """
-    if is_small(rows):
-        return None
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_hits = min(_PROBE_HITS, hot_rows)
-    hottest = (
-        rows.select(*on)
-        .sample(fraction=hot_hits / hot_rows, seed=0)
-        .groupBy(F.expr(_key_hash(on)).alias("key_hash"))
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") > hot_hits)
-        .orderBy(F.desc("hits"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not hottest:
-        return None
-    tasks = min(math.ceil(hottest[0].hits / hot_hits), int(settings.get("spark.sql.shuffle.partitions")))
-    return HotKeys(on, [row.key_hash for row in hottest], _SPLITS_PER_TASK * tasks)
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._keys = [tuple(key) for key in keys]
+        self._found: list[HotKeys | None] = []
+        self._scanning = threading.Lock()
+
+    def hot(self, on: Sequence[str]) -> HotKeys | None:
+        """Return the hot values of one of the keys; None if there are none, or the rows are too few to matter."""
+        with self._scanning:
+            self._found = self._found or ([None] * len(self._keys) if is_small(self._rows) else self._scan())
+        return self._found[self._keys.index(tuple(on))]
+
+    def _scan(self) -> list[HotKeys | None]:
+        settings = self._rows.sparkSession.conf
+        hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        hot_hits = min(_PROBE_HITS, hot_rows)
+        hottest = (
+            self._rows.select(*{name for key in self._keys for name in key})
+            .sample(fraction=hot_hits / hot_rows, seed=0)
+            .selectExpr(f"posexplode(array({', '.join(map(_key_hash, self._keys))})) AS (key, key_hash)")
+            .groupBy("key", "key_hash")
+            .agg(F.count("*").alias("hits"))
+            .where(F.col("hits") > hot_hits)
+            .orderBy(F.desc("hits"))
+            .take(_MAX_HOT_KEYS * len(self._keys))
+        )
+
+        def of_key(number: int, on: Sequence[str]) -> HotKeys | None:
+            if not (own := [row for row in hottest if row.key == number]):
+                return None
+            tasks = min(math.ceil(own[0].hits / hot_hits), int(settings.get("spark.sql.shuffle.partitions")))
+            return HotKeys(on, [row.key_hash for row in own], _SPLITS_PER_TASK * tasks)
+
+        return [of_key(number, on) for number, on in enumerate(self._keys)]
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
+    """Probe a single key."""
+    return KeyProbe(rows, on).hot(on)
 
 
 def without_hot_copies(rows: DataFrame) -> DataFrame:
@@ -137,7 +160,7 @@ def join_lookup(
     how: str = "left",
     condition: str = "true",
     origin: DataFrame | None = None,
-    skewed: bool = True,
+    skewed: bool | KeyProbe = True,
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key, by a left, inner, semi or anti join.
 
@@ -146,15 +169,17 @@ def join_lookup(
 
     `condition` is a further SQL test on the joined columns. `origin` is a frame that is cheaper to
     compute than `rows`, has all their keys and is about as skewed: typically the scan they come from.
-    `skewed=False` promises that the rows per key are bounded, which spares the search for hot keys.
+    `skewed=False` promises that the rows per key are bounded, which spares the search for hot keys; so does
+    passing a probe that other joins share.
     """
     origin = rows if origin is None else origin
     keys = list(on)
+    probe = KeyProbe(origin, keys) if skewed is True else skewed
     broadcast = is_small(lookup)
     lookup = narrowed_to(lookup, origin, keys)
     if broadcast:
         lookup = F.broadcast(lookup)
-    elif skewed and (hot := find_hot_keys(origin, keys)):
+    elif probe and (hot := probe.hot(keys)):
         rows, lookup = hot.salted(rows), hot.repeated(lookup)
         keys.append("_salt")
     renamed = {name: f"_lookup_{name}" for name in keys}
