@@ -3,17 +3,17 @@
 For these jobs, `source` is the landing folder. Its files are only ever read.
 """
 
+import dataclasses
 import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from starwright.functions.encodings import UTF8_MARK, count_replacements
 from starwright.jobs import job
 from starwright.model import DIM_ACCOUNTS
 from starwright.operators.rows import keep_last
@@ -21,11 +21,12 @@ from starwright.plans.accounts import ACCOUNT_COLUMNS, derive_accounts, merge_ac
 from starwright.session import in_parallel
 from starwright.sources.csv_files import Landing, decoded, table_name
 from starwright.sources.csv_inference import INFERRED_TYPES, infer_column_types, records_by_guess
-from starwright.sources.csv_records import declared_types, rejection_reason, split_records, typed_rows, uneven_reason
+from starwright.sources.csv_records import declared_types, rejection_reason, split_records, typed_rows
 from starwright.sources.extracts import DELIVERED_COLUMNS, Extracts, base_table
-from starwright.sources.file_tasks import written_to
+from starwright.sources.file_tasks import copied_as_utf8
 from starwright.sources.folders import materialize
-from starwright.sources.tables import Table, required
+from starwright.sources.ledgers import LOAD_DATES, LOAD_LOG, QUARANTINE
+from starwright.sources.tables import Table
 from starwright.sources.warehouse import Release, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,30 +37,7 @@ CONVERSIONS = "csv_conversions"
 LANDED_ACCOUNTS = "landed_accounts"
 REJECTED_ACCOUNT_RECORDS = "landed_accounts_rejects"
 
-_FILE_PATH = required("file_path", StringType(), "The file's path inside the landing folder")
-
-QUARANTINE = Table(
-    "csv_quarantine",
-    (
-        _FILE_PATH,
-        required("reason", StringType(), "Why the record can't be loaded, such as field_count or bad_value"),
-        required("record", StringType(), "The record's text as it was delivered"),
-    ),
-    key=(),
-)
-
-LOAD_LOG = Table(
-    "csv_load_log",
-    (
-        _FILE_PATH,
-        required("table_name", StringType(), "The base table that the file belongs to"),
-        required("rows_loaded", LongType(), "Records of the file that are in that table"),
-        required("rows_rejected", LongType(), "Records of the file that are in quarantine"),
-    ),
-    key=("file_path",),
-)
-
-# The SQL type of each column, by base table.
+# The SQL type of each column, by table.
 TableTypes = dict[str, dict[str, str]]
 
 
@@ -83,19 +61,42 @@ def _declared_table_types(records: DataFrame) -> TableTypes:
 
 
 def _inferred_table_types(records: DataFrame) -> TableTypes:
-    """Give each column the type that its values in all the table's files fit; its name decides only without any."""
+    """Give each column the type that keeps its values in all the table's files; its name decides only without any."""
     types = _declared_table_types(records)
-    for row in infer_column_types(records, ["table_name", "column_name"]).where("filled_values > 0").collect():
-        types[row.table_name][row.column_name] = INFERRED_TYPES[row.inferred_type]
+    inferred = infer_column_types(records.where("reason IS NULL"), ["table_name", "column_name"])
+    for row in inferred.where("filled_values > 0").collect():
+        types[row.table_name][row.column_name] = INFERRED_TYPES[row.inferred_type] if row.is_lossless else "string"
     return types
 
 
-def load_records(
-    screened: DataFrame,
-    write: Callable[[Table | str, DataFrame], DataFrame],
-    table_types: Callable[[DataFrame], TableTypes] = _declared_table_types,
-) -> dict[str, DataFrame]:
-    """Write base tables, quarantine and load log, and return the rows written to each base table.
+def inferred_table(name: str) -> str:
+    """Return the name of a table with inferred types. The star never reads these, as it relies on declared types."""
+    return f"inferred_{name}"
+
+
+@dataclasses.dataclass(frozen=True)
+class Destination:
+    """How a load names and types its tables, and where it accounts for its files."""
+
+    table: Callable[[str], str]
+    types: Callable[[DataFrame], TableTypes]
+    quarantine: Table
+    log: Table
+
+
+BASE_TABLES = Destination(base_table, _declared_table_types, QUARANTINE, LOAD_LOG)
+INFERRED_TABLES = Destination(
+    inferred_table,
+    _inferred_table_types,
+    dataclasses.replace(QUARANTINE, name="csv_inferred_quarantine"),
+    dataclasses.replace(LOAD_LOG, name="csv_inferred_load_log"),
+)
+
+
+def _load_records(
+    screened: DataFrame, write: Callable[[Table | str, DataFrame], DataFrame], to: Destination
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write tables, quarantine and log, and return the rows written to each table and to the log.
 
     `write` is a release's `replace` or `append`. Records are parsed once, and shelved by where they go, so
     that each table reads only its own. Only the names and types of columns are collected.
@@ -111,18 +112,23 @@ def load_records(
         F.expr("count(fields) - count(reason) AS rows_loaded"), F.expr("count(reason) AS rows_rejected")
     )
 
-    def write_base_table(name: str, types: dict[str, str]) -> DataFrame:
+    def write_table(name: str, types: dict[str, str]) -> DataFrame:
         own = records.where(F.col("shelf") == hashlib.md5(name.encode()).hexdigest())
-        return write(base_table(name), typed_rows(own, types))
+        return write(to.table(name), typed_rows(own, types))
 
-    tables = table_types(records)
-    *written, _, _ = in_parallel(
+    tables = to.types(records)
+    *written, _, logged = in_parallel(
         screened.sparkSession,
-        *(partial(write_base_table, name, types) for name, types in tables.items()),
-        partial(write, QUARANTINE, records.where("shelf = 'rejected'")),
-        partial(write, LOAD_LOG, log),
+        *(partial(write_table, name, types) for name, types in tables.items()),
+        partial(write, to.quarantine, records.where("shelf = 'rejected'")),
+        partial(write, to.log, log),
     )
-    return dict(zip(tables, written, strict=True))
+    return dict(zip(tables, written, strict=True)), logged
+
+
+def _date_files(release: Release, files: DataFrame, load_date: date | None) -> None:
+    if load_date:
+        release.upsert(LOAD_DATES, files.withColumn("load_date", F.lit(load_date)))
 
 
 def load_log(release: Release) -> DataFrame:
@@ -131,28 +137,30 @@ def load_log(release: Release) -> DataFrame:
     return release.read(LOAD_LOG)
 
 
-def append_files(release: Release, files: DataFrame) -> dict[str, DataFrame]:
+def append_files(release: Release, files: DataFrame, load_date: date | None = None) -> dict[str, DataFrame]:
     """Append files to their base tables, and return the rows added to each."""
-    return load_records(screened_records(files), release.append)
+    tables, logged = _load_records(screened_records(files), release.append, BASE_TABLES)
+    _date_files(release, logged, load_date)
+    return tables
 
 
-def _replace_base_tables(
-    warehouse: Warehouse, screened: DataFrame, table_types: Callable[[DataFrame], TableTypes]
+def replace_tables(
+    warehouse: Warehouse, screened: DataFrame, to: Destination = BASE_TABLES, load_date: date | None = None
 ) -> DataFrame:
-    """Publish the records as whole base tables, log the first rows of each, and count files and records."""
+    """Publish the records as whole tables, log the first rows of each, and count files and records."""
 
     def log_first_rows(name: str, rows: DataFrame) -> None:
         logger.info("first rows of %s:%s", name, "".join(f"\n  {row.asDict()}" for row in rows.take(PREVIEW_ROWS)))
 
     with warehouse.release() as release:
-        tables = load_records(screened, release.replace, table_types)
-        loaded = release.read(LOAD_LOG)
-        # Base tables that this load leaves alone must stay accounted for, or their files would load twice.
-        for ledger in filter(release.base.has, (LOAD_LOG, QUARANTINE)):
+        tables, logged = _load_records(screened, release.replace, to)
+        _date_files(release, logged, load_date)
+        # Tables that this load leaves alone must stay accounted for, or their files would load twice.
+        for ledger in filter(release.base.has, (to.log, to.quarantine)):
             release.append(ledger, release.base.read(ledger).where(~table_name().isin(list(tables))))
     in_parallel(warehouse.spark, *(partial(log_first_rows, name, rows) for name, rows in tables.items()))
     sums = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected"))
-    return loaded.groupBy("table_name").agg(F.count("*").alias("files"), *sums)
+    return logged.groupBy("table_name").agg(F.count("*").alias("files"), *sums)
 
 
 def _files_of(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -165,42 +173,35 @@ def csv_reencode_utf8(spark: SparkSession, source: str, target: str | None = Non
 
     The copies keep their relative paths in a new folder, which is published as the list's note `folder`.
     """
-    text = F.col("text")
-    texts = decoded(Landing(spark, source).files())
-    converted = texts.withColumn("file_bytes", F.concat(F.lit(UTF8_MARK), text.cast("binary"))).select(
-        "file_path",
-        "source_encoding",
-        count_replacements(text).alias("replacement_chars"),
-        F.length("file_bytes").cast("bigint").alias("utf8_size"),
-        F.md5("file_bytes").alias("utf8_md5"),
-        "file_bytes",
-    )
     with Warehouse(spark, target).release() as release:
         folder = release.root / f"utf8_files/{uuid.uuid4().hex}"
-        conversions = release.replace(CONVERSIONS, written_to(converted, folder))
+        conversions = release.replace(CONVERSIONS, copied_as_utf8(Landing(spark, source).texts(), folder))
         release.note(CONVERSIONS, folder=folder)
     logger.info("the converted files are in %s", folder)
     return conversions
 
 
 @job
-def csv_folder_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def csv_folder_load(
+    spark: SparkSession, source: str, target: str | None = None, load_date: date | None = None
+) -> DataFrame:
     """Load all CSV files into one typed base table per file name, and count files and records per table.
 
-    The target can then serve as the `source` of the other jobs.
+    The target can then serve as the `source` of the other jobs. For them, a file was delivered on the date in its
+    path, else on `load_date`, and without either before all others.
     """
     records = screened_records(Landing(spark, source).parts())
-    return _replace_base_tables(Warehouse(spark, target), records, _declared_table_types)
+    return replace_tables(Warehouse(spark, target), records, load_date=load_date)
 
 
 @job
 def csv_inferred_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load CSV files from unknown senders, detecting each one's dialect and inferring each table's column types.
 
-    Types widen to fit every value, so only records with a wrong number of fields are rejected.
+    The tables are named `inferred_` and the file's name. Types widen until they keep every value, so records are
+    rejected only for their number of fields, or for a date of which no file tells whether day or month comes first.
     """
-    records = records_by_guess(Landing(spark, source).files()).withColumn("reason", uneven_reason())
-    return _replace_base_tables(Warehouse(spark, target), records, _inferred_table_types)
+    return replace_tables(Warehouse(spark, target), records_by_guess(Landing(spark, source).files()), INFERRED_TABLES)
 
 
 @job

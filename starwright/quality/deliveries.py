@@ -17,12 +17,19 @@ PREVIEW_LINES = 5
 def csv_preview(spark: SparkSession, source: str, lines: int = PREVIEW_LINES) -> DataFrame:
     """Show the first lines of every CSV file, trimmed, to see that it decodes before it is loaded."""
     ended = r"IF(text = '' OR endswith(text, '\n'), text, text || '\n')"
-    # One part more than is shown holds the rest of the file, or the nothing after its last line break.
+    # One cut more than is shown holds the rest of the text, or the nothing after its last line break.
     return (
-        decoded(Landing(spark, source).files())
-        .selectExpr("file_path", rf"split({ended}, '\n', {lines + 1}) AS parts")
-        .selectExpr("file_path", "posexplode(slice(parts, 1, size(parts) - 1)) AS (index, line)")
-        .selectExpr("file_path", "index + 1 AS line_no", r"btrim(line, ' \t') AS line")
+        Landing(spark, source)
+        .texts()
+        .where(f"part_no < {lines}")
+        .selectExpr("file_path", "part_no", rf"split({ended}, '\n', {lines + 1}) AS cuts")
+        .selectExpr("file_path", "part_no", "posexplode(slice(cuts, 1, size(cuts) - 1)) AS (index, line)")
+        .selectExpr(
+            "file_path",
+            "row_number() OVER (PARTITION BY file_path ORDER BY part_no, index) AS line_no",
+            r"btrim(line, ' \t') AS line",
+        )
+        .where(f"line_no <= {lines}")
     )
 
 
@@ -30,7 +37,7 @@ def csv_preview(spark: SparkSession, source: str, lines: int = PREVIEW_LINES) ->
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer each file's column types from all its values, to load files without a declared schema or spot drift."""
     records = split_records(decoded(Landing(spark, source).parts()).select("file_path", "text"))
-    return infer_column_types(records, ["file_path", "position", "column_name"])
+    return infer_column_types(records, ["file_path", "position", "column_name"]).drop("is_lossless")
 
 
 @job
@@ -40,4 +47,4 @@ def csv_dialect_detection(spark: SparkSession, source: str) -> DataFrame:
     `even_records` of its `records` have the header's number of fields in that dialect. The date format is
     null without dates, and ambiguous if another one, such as month before day, fits them equally well.
     """
-    return detect_dialects(decoded_by_guess(Landing(spark, source).files()))
+    return detect_dialects(decoded_by_guess(Landing(spark, source).files())).drop("date_formats")

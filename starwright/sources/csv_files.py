@@ -2,14 +2,16 @@
 
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.encodings import decode_text, detect_encoding, with_line_feeds
-from starwright.operators.rows import without_keys_of
+from starwright.functions.encodings import UTF8_MARK, decode_text, detect_encoding, with_line_feeds
+from starwright.operators.rows import union_all, without_keys_of
 from starwright.sources.extracts import SCHEMAS, extract_location
-from starwright.sources.file_tasks import read_in_parts
-from starwright.sources.folders import Folder
+from starwright.sources.file_tasks import with_content
+from starwright.sources.folders import Folder, literal_glob
+from starwright.sources.large_files import read_line_parts, with_whole_records
 
 PACKED_FILES = "csv_files"
 
@@ -21,63 +23,100 @@ _LOOSE_FILES = {
 }
 
 
+def _as_path(uri: str) -> Column:
+    """Return a column of URIs the way Hadoop prints paths."""
+    return F.expr(f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^([a-z]+):///', '$1:/')")
+
+
 class Landing:
     """The files of a landing folder, by their paths relative to it, but for those whose `file_path` is `loaded`.
 
-    Files lie loose at any depth, or packed into the table `csv_files.parquet`, which spares the file system a
+    Files lie loose at any depth and under any names, or in the `packed` table, which spares the file system a
     great many small files.
     """
 
-    def __init__(self, spark: SparkSession, location: str, loaded: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, location: str, loaded: DataFrame | None = None, packed: str = PACKED_FILES):
         self._spark = spark
         self._folder = Folder(spark, location)
         self._loaded = loaded
-        self._task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        self.is_packed = self._folder.has(f"{PACKED_FILES}.parquet")
+        self._packed = extract_location(self._folder.uri, packed)
+        self._fits_a_task = F.col("length") <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        self.is_packed = self._folder.has(f"{packed}.parquet")
 
     def files(self) -> DataFrame:
         """Return one row per file, which limits a file to 2 GB."""
-        if self.is_packed:
-            reader = self._spark.read.schema(SCHEMAS[PACKED_FILES])
-            return self._new(reader.parquet(extract_location(self._folder.uri, PACKED_FILES)))
-        return self._new(self._as_delivered(self._loose).union(self._empty_files()))
+        return self._whole_files(F.lit(True))
+
+    def texts(self) -> DataFrame:
+        """Return the CSV files' `source_encoding` and `text`; a large loose file in whole lines, by `part_no`."""
+        whole = decoded(self._whole_files(self._fits_a_task)).drop("file_bytes").withColumn("part_no", F.lit(0))
+        return union_all([whole, *self._large_texts()])
 
     def parts(self) -> DataFrame:
         """Like `files`, but a loose file that is too large for one task comes in parts, each with its header."""
-        if self.is_packed:
-            return self.files()
-        ordinary = self._loose.where(F.col("length") <= self._task_bytes)
-        return self._new(self._as_delivered(ordinary)).union(self.unstreamed_parts())
+        return union_all([self._whole_files(self._fits_a_task), *self._large_parts()])
 
     def stream(self, max_batch_bytes: int) -> DataFrame:
-        """Return the loose files that are neither empty nor too large for one task, as they arrive."""
+        """Return, as they arrive, the loose files that are neither empty, nor hidden, nor too large for one task."""
         arriving = self._spark.readStream.load(self._folder.uri, maxBytesPerTrigger=max_batch_bytes, **_LOOSE_FILES)
-        return self._as_delivered(arriving.where(F.col("length") <= self._task_bytes))
+        return self._as_delivered(arriving.where(self._fits_a_task))
 
     def unstreamed_parts(self) -> DataFrame:
         """Return the `parts` of the loose files that `stream` leaves out."""
-        large = self._loose.where(F.col("length") > self._task_bytes).select("path", "length", self._relative_path())
-        in_parts = self._as_delivered(read_in_parts(self._new(large), self._task_bytes))
-        return in_parts.union(self._new(self._empty_files()))
+        hidden_folders, _ = self._hidden
+        in_hidden_folders = self._load(hidden_folders).where(self._fits_a_task)
+        return union_all([self._with_unlisted(in_hidden_folders), *self._large_parts()])
+
+    @cached_property
+    def _hidden(self) -> tuple[list[str], list[str]]:
+        return self._folder.hidden_from_spark()
 
     @cached_property
     def _loose(self) -> DataFrame:
-        return self._spark.read.load(self._folder.uri, **_LOOSE_FILES)
+        hidden_folders, _ = self._hidden
+        return self._load([self._folder.uri, *hidden_folders])
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.load([literal_glob(folder) for folder in folders], **_LOOSE_FILES)
+
+    def _whole_files(self, wanted: Column) -> DataFrame:
+        if self.is_packed:
+            return self._new(self._spark.read.schema(SCHEMAS[PACKED_FILES]).parquet(self._packed))
+        return self._with_unlisted(self._loose.where(wanted))
+
+    def _with_unlisted(self, loose: DataFrame) -> DataFrame:
+        """Return the new ones of some loose files, and of those that Spark gives no row: the empty and the hidden."""
+        found = [loose, self._empty_files()]
+        if hidden := [path for path in self._hidden[1] if path.endswith(".csv")]:
+            found.append(with_content(self._spark.createDataFrame(pa.table({"path": hidden}))))
+        return self._new(union_all(map(self._as_delivered, found)))
 
     def _empty_files(self) -> DataFrame:
         """Spark lists a file of no bytes, but gives it no row. Its listing is used as it is, inside the JVM."""
         jvm = self._spark._jvm
         uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._loose._jdf.inputFiles())
         listing = self._spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-        path = "regexp_replace(url_decode(replace(value, '+', '%2B')), '^([a-z]+):///', '$1:/')"
-        listed = DataFrame(listing.toDF(), self._spark).selectExpr(f"{path} AS path", "X'' AS content")
-        return self._as_delivered(listed.join(self._loose.select("path"), "path", "left_anti"))
+        listed = DataFrame(listing.toDF(), self._spark).select(_as_path("value").alias("path"))
+        return listed.join(self._loose.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+
+    def _large_texts(self) -> list[DataFrame]:
+        """Return the parts of the new large files, if there are any. Spark's reader needs their paths as a list."""
+        if self.is_packed:
+            return []
+        large = self._loose.where(~self._fits_a_task).select("path", self._relative(F.col("path")))
+        if not (paths := [row.path for row in self._new(large).collect()]):
+            return []
+        return [read_line_parts(self._spark, paths).withColumn("file_path", self._relative(_as_path("file_path")))]
+
+    def _large_parts(self) -> list[DataFrame]:
+        file_bytes = F.concat(F.lit(UTF8_MARK), F.col("text").cast("binary")).alias("file_bytes")
+        return [with_whole_records(texts).select("file_path", file_bytes) for texts in self._large_texts()]
 
-    def _relative_path(self) -> Column:
-        return F.expr(f"substr(path, {len(self._folder / '') + 1}) AS file_path")
+    def _relative(self, path: Column) -> Column:
+        return F.substr(path, F.lit(len(self._folder / "") + 1)).alias("file_path")
 
     def _as_delivered(self, loose: DataFrame) -> DataFrame:
-        return loose.select(self._relative_path(), F.col("content").alias("file_bytes"))
+        return loose.select(self._relative(F.col("path")), F.col("content").alias("file_bytes"))
 
     def _new(self, files: DataFrame) -> DataFrame:
         return files if self._loaded is None else without_keys_of(files, self._loaded, ["file_path"])

@@ -13,8 +13,9 @@ from starwright.functions.charsets import decode_legacy
 from starwright.functions.encodings import FALLBACK_ENCODING, with_line_feeds
 from starwright.functions.parsing import fits
 from starwright.operators.rows import keep_last
-from starwright.sources.csv_files import decoded
-from starwright.sources.csv_records import Dialect, split_records
+from starwright.operators.skew import join_lookup
+from starwright.sources.csv_files import decoded, table_name
+from starwright.sources.csv_records import Dialect, split_records, uneven_reason
 from starwright.sources.folders import materialize
 
 # What unknown senders may use. Where a file fits several equally well, the first counts.
@@ -31,6 +32,13 @@ INFERRED_TYPES = {
     "string": "string",
 }
 
+# The values that fit a type but can't be told from others once stored in it.
+_ALTERED_BY = {
+    "bigint": r"\A(?:0[0-9]|-0)",
+    "double": r"\A-?0[0-9]|[1-9](?:\.?[0-9]){15}",
+    "timestamp": r"\.[0-9]{6}0*[1-9]",
+}
+
 _DATE_PARTS = {"yyyy": "(?<y>[0-9]{4})", "MM": "(?<m>0[1-9]|1[0-2])", "dd": "(?<d>0[1-9]|[12][0-9]|3[01])", ".": r"\."}
 
 
@@ -53,8 +61,9 @@ def _narrowest_rank(value: Column) -> Column:
 def infer_column_types(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return for each group of cells the narrowest `inferred_type` that all its `filled_values` fit.
 
-    Cells can be grouped by `position`, `column_name` and the records' own columns. Records that don't have
-    their header's number of fields are ignored.
+    `is_lossless` tells whether that type also keeps them all: it may drop leading zeros or digits. Cells can be
+    grouped by `position`, `column_name` and the records' own columns. Records that don't have their header's
+    number of fields are ignored.
     """
     whole = records.withColumn("fields", F.expr("IF(array_size(fields) = array_size(header), fields, NULL)"))
     # A plain explode would imply a filter on the header, and Catalyst would decode each file anew to push it down.
@@ -65,7 +74,12 @@ def infer_column_types(records: DataFrame, by: Sequence[str]) -> DataFrame:
     names = list(INFERRED_TYPES)
     is_mixed = (F.min("rank") < names.index("date")) & (F.max("rank") >= names.index("date"))
     inferred = F.when(~is_mixed, F.get(F.lit(names), F.max("rank"))).otherwise("string")
-    return ranges.agg(inferred.alias("inferred_type"), F.count("rank").alias("filled_values"))
+    typed = F.when(F.col("rank") < names.index("string"), F.col("value"))
+    losses = (F.when(inferred == name, F.bool_or(typed.rlike(pattern))) for name, pattern in _ALTERED_BY.items())
+    is_lossless = ~F.coalesce(*losses, F.lit(False))
+    return ranges.agg(
+        inferred.alias("inferred_type"), F.count("rank").alias("filled_values"), is_lossless.alias("is_lossless")
+    )
 
 
 def decoded_by_guess(files: DataFrame) -> DataFrame:
@@ -86,10 +100,15 @@ def _own_dialect() -> Dialect:
 
 
 def _readings(texts: DataFrame) -> DataFrame:
-    """Repeat each file for the standard dialect, and for every other whose marks occur in it."""
+    """Repeat each file for every dialect that it shows signs of, which for most files is one."""
+
+    def opens_a_field(mark: Column) -> Column:
+        return F.rlike("text", F.concat(F.lit(rf"(?<![^\n{''.join(DELIMITERS)}])"), mark))
+
     first_line = F.regexp_extract("text", r"[^\n]+", 0)
-    delimiters = F.filter(F.lit(DELIMITERS), lambda mark, rank: (rank == 0) | first_line.contains(mark))
-    quotes = F.filter(F.lit(QUOTES), lambda mark, rank: (rank == 0) | F.col("text").contains(mark))
+    in_header = F.filter(F.lit(DELIMITERS), lambda mark: first_line.contains(mark))
+    delimiters = F.when(F.size(in_header) > 0, in_header).otherwise(F.lit(DELIMITERS[:1]))
+    quotes = F.filter(F.lit(QUOTES), lambda mark, rank: (rank == 0) | opens_a_field(mark))
     delimited = texts.select("*", F.posexplode(delimiters).alias("delimiter_rank", "delimiter"))
     return delimited.select("*", F.posexplode(quotes).alias("quote_rank", "quote"))
 
@@ -123,16 +142,49 @@ def detect_dialects(texts: DataFrame) -> DataFrame:
         "columns",
         "records",
         "even_records",
+        winners.alias("date_formats"),
+    )
+
+
+def _with_settled_dates(dialects: DataFrame) -> DataFrame:
+    """Narrow each file's `date_formats` to one where its neighbours, whose own dates leave no doubt, agree.
+
+    The neighbours asked are those in its folder, then those in the folder above, then the files of its table.
+    """
+    folder = F.regexp_replace("file_path", r"[^/]*\z", "")
+    circles = [folder, F.regexp_replace(folder, r"[^/]*/\z", ""), table_name()]
+    shown = (
+        dialects.where("size(date_formats) = 1")
+        .select(F.explode(F.array(*circles)).alias("circle"), "date_format")
+        .groupBy("circle")
+        .agg(F.collect_set("date_format").alias("shown"))
     )
+    settled, agreed = dialects, F.array_intersect("date_formats", "shown")
+    for circle in circles:
+        asked = join_lookup(settled.withColumn("circle", circle), shown, ["circle"])
+        narrowed = F.when(F.array_size(agreed) == 1, agreed).otherwise(F.col("date_formats"))
+        settled = asked.withColumn("date_formats", narrowed).drop("shown")
+    return settled
+
+
+def _with_iso_dates(date_format: Column) -> Column:
+    """Return the fields with the dates of a format rewritten as yyyy-MM-dd."""
+    patterns = F.map_from_arrays(F.lit(DATE_FORMATS), F.lit([_date_pattern(written) for written in DATE_FORMATS]))
+    pattern = F.try_element_at(patterns, date_format)
+    rewritten = F.transform("fields", lambda field: F.regexp_replace(field, pattern, F.lit("${y}-${m}-${d}")))
+    return F.when(date_format != DATE_FORMATS[0], rewritten).otherwise(F.col("fields"))
 
 
 def records_by_guess(files: DataFrame) -> DataFrame:
-    """Split each CSV file in its own detected dialect, and rewrite its dates as yyyy-MM-dd."""
+    """Split each CSV file in its own detected dialect, and rewrite its dates as yyyy-MM-dd.
+
+    A record gets a `reason` if it has the wrong number of fields, or a date that can still be read in two ways.
+    """
     texts = materialize(decoded_by_guess(files), "texts")
-    dialects = detect_dialects(texts).select("file_path", "delimiter", "quote", "date_format")
+    dialects = _with_settled_dates(materialize(detect_dialects(texts), "dialects"))
+    dialects = dialects.select("file_path", "delimiter", "quote", "date_formats")
     records = split_records(texts.drop("encoding").join(dialects, "file_path"), _own_dialect())
-    patterns = F.map_from_arrays(F.lit(DATE_FORMATS), F.lit([_date_pattern(written) for written in DATE_FORMATS]))
-    pattern = F.try_element_at(patterns, F.col("date_format"))
-    rewritten = F.transform("fields", lambda field: F.regexp_replace(field, pattern, F.lit("${y}-${m}-${d}")))
-    fields = F.when(F.col("date_format") != DATE_FORMATS[0], rewritten).otherwise(F.col("fields"))
-    return records.select("file_path", "header", "record", fields.alias("fields"))
+    reading, other_reading = (_with_iso_dates(F.get("date_formats", rank)) for rank in (0, 1))
+    is_ambiguous = (F.size("date_formats") > 1) & (reading != other_reading)
+    reason = F.coalesce(uneven_reason(), F.when(is_ambiguous, "ambiguous_date"))
+    return records.select("file_path", "header", "record", reading.alias("fields"), reason.alias("reason"))

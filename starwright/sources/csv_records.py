@@ -29,6 +29,9 @@ _FIELD = r"(?>[Q](?:[^Q]++|[Q][Q])*+[Q](?![^D\n])|[^D\n]*+)"
 # Most lines have no quote, and are matched without looking for their fields.
 _RECORD = rf"(?>[^Q\n]++(?![^\n])|(?=[^\n]){_FIELD}(?:[D]{_FIELD})*+)"
 _PIECE = rf"(?:{_RECORD}\n*+){{1,{RECORDS_PER_PIECE}}}+"
+# A quoted field that is open at some place ends at the next quote that isn't doubled, or else it isn't quoted.
+_TO_SINGLE_QUOTE = r"(?:[^Q]++|[Q][Q])*+[Q]"
+_CLOSING = rf"{_TO_SINGLE_QUOTE}(?![^D\n])"
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,23 @@ class Dialect:
         return F.when(record.contains(self.quote), F.transform(written, unquoted)).otherwise(plainly_split)
 
 
+def first_record(text: Column) -> Column:
+    """Return the first record of a text in the standard dialect; null if it has none."""
+    return F.regexp_substr(text, Dialect.standard().pattern(_RECORD))
+
+
+def may_close_a_field(text: Column) -> Column:
+    """Return whether a quoted field that began before a text would end properly in it; null if it would go on."""
+    pattern = Dialect.standard().pattern
+    return F.when(F.rlike(text, pattern(rf"\A{_TO_SINGLE_QUOTE}")), F.rlike(text, pattern(rf"\A{_CLOSING}")))
+
+
+def first_sure_record_start(lines: Column, may_close_later: Column) -> Column:
+    """Return the offset of the first of some lines that can't lie inside a quoted field; null if all of them can."""
+    unsure = F.length(F.regexp_extract_all(lines, Dialect.standard().pattern(rf"\A(?:{_CLOSING}[^\n]*+\n?)*+"), 0)[0])
+    return F.when(~may_close_later | may_close_a_field(F.substr(lines, unsure + 1)).isNotNull(), unsure)
+
+
 def split_records(texts: DataFrame, dialect: Dialect | None = None) -> DataFrame:
     """Turn each file's `text` into rows of `header`, `record` and `fields`, keeping the other columns.
 

@@ -6,8 +6,8 @@ id and extract, though any row may come several times.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from datetime import date
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import BEGINNING_OF_TIME
 from starwright.operators.rows import keep_last, union_all
+from starwright.operators.skew import KeyProbe, join_lookup
+from starwright.session import in_parallel
+from starwright.sources.folders import Folder, materialize
+from starwright.sources.ledgers import LOAD_DATES, LOAD_LOG
 from starwright.sources.warehouse import Snapshot, Warehouse
 
 LOADS = ("historical", "daily")
@@ -33,7 +37,9 @@ ENTITY_SCHEMAS = {
     ),
     "accounts_subscription": "account_id BIGINT, subscription_id BIGINT, start_date DATE",
 }
-_STATE_IDS = {"subscriptions": "subscription_id", "accounts": "account_id", "contents": "content_id"}
+STATE_IDS = {"subscriptions": "subscription_id", "accounts": "account_id", "contents": "content_id"}
+# Files of which no date is known count as the first daily extract.
+_UNDATED = BEGINNING_OF_TIME + timedelta(1)
 
 # The list of plans is sent whole each day, and all lists share one table; the earliest is the historical one.
 PLAN_LISTS = "subscription_extracts"
@@ -84,36 +90,58 @@ def _is_daily(name: str) -> bool:
     return name.endswith("_daily")
 
 
-def _from_base_tables(spark: SparkSession, loaded: Callable[[str], DataFrame | None], name: str) -> DataFrame:
-    """Return an extract from the base tables that CSV files were loaded into.
+def base_rows(loaded: Snapshot, name: str) -> DataFrame:
+    """Return a base table. A daily one may not have come yet, but history that is missing must not pass for empty."""
+    if _is_daily(name) and not loaded.has(base_table(name)):
+        return _no_base_rows(loaded.spark, name)
+    return loaded.read(base_table(name))
 
-    A daily row's `extract_date` is the first date in its file's path, and otherwise today. Of several states
-    of one id in an extract, a complete one counts before others, and then the latest.
+
+def _no_base_rows(spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.schema(f"file_path STRING, {ENTITY_SCHEMAS[name.rpartition('_')[0]]}").parquet()
+
+
+def dated_files(loaded: Snapshot) -> DataFrame:
+    """Return each loaded file's `extract_date`: the first date in its path, else the one it was loaded with."""
+    files = loaded.read(LOAD_LOG).select("file_path")
+    dates = [F.expr("try_cast(regexp_substr(file_path, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE)")]
+    if loaded.has(LOAD_DATES):
+        files, dates = files.join(loaded.read(LOAD_DATES), "file_path", "left"), [*dates, "load_date"]
+    return files.select("file_path", F.coalesce(*dates, F.lit(_UNDATED)).alias("extract_date"))
+
+
+def _as_extract(name: str, base: DataFrame, files: DataFrame) -> DataFrame:
+    """Return the extract that a base table amounts to; of a daily one, only the rows of some `dated_files`.
+
+    Of several states of one id in an extract, a complete one counts before others, and then the latest.
     """
-    if name == PLAN_LISTS:
-        first, later = (_from_base_tables(spark, loaded, part) for part in tables_of("subscriptions"))
-        return first.withColumn("extract_date", F.lit(BEGINNING_OF_TIME)).unionByName(later)
-    entity, columns = name.rpartition("_")[0], DELIVERED_COLUMNS[name]
-    if (base := loaded(name)) is None:
-        base = spark.read.schema(f"file_path STRING, {ENTITY_SCHEMAS[entity]}").parquet()
-    in_path = "try_cast(regexp_substr(file_path, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE)"
-    extract = {"extract_date": F.expr(f"coalesce({in_path}, DATE '{date.today()}')")} if _is_daily(name) else {}
-    rows = base.withColumns(extract).select(*columns, *extract)
-    if entity not in _STATE_IDS:
+    entity, columns, extract = name.rpartition("_")[0], DELIVERED_COLUMNS[name], ["extract_date"] * _is_daily(name)
+    rows = base.select("file_path", *columns)
+    rows = (join_lookup(rows, files, ["file_path"], "inner") if extract else rows).drop("file_path")
+    if entity not in STATE_IDS:
         return rows
     is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-    return keep_last(rows, [_STATE_IDS[entity], *extract], F.struct(is_complete, "updated_at", F.struct(*columns)))
+    return keep_last(rows, [STATE_IDS[entity], *extract], F.struct(is_complete, "updated_at", F.struct(*columns)))
 
 
 class Extracts:
-    """The source tables by name, each opened when it is first asked for."""
+    """The source tables by name, each opened when it is first asked for.
+
+    They lie as Parquet in a `folder`, or come from the files that are `loaded` into a warehouse, or are derived.
+    """
 
     def __init__(
-        self, spark: SparkSession, open_table: Callable[[str], DataFrame], identify: Callable[[], str] | None = None
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        folder: Folder | None = None,
+        loaded: Snapshot | None = None,
     ):
         self.spark = spark
+        self.loaded = loaded
         self._open_table = cache(open_table)
-        self._identify = identify
+        self._folder = folder
+        self._probes: dict[tuple, KeyProbe] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "Extracts":
@@ -129,24 +157,31 @@ class Extracts:
             is_first = F.col("extract_date") == plan_lists.selectExpr("min(extract_date)").scalar()
             return plan_lists.where(~is_first) if _is_daily(name) else plan_lists.where(is_first).drop("extract_date")
 
-        return cls(spark, open_table, published.root.stamp)
+        return cls(spark, open_table, folder=published.root)
 
     @classmethod
-    def of_delivery(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Extracts":
-        """Return the extracts that one delivery's rows of base tables amount to; a table that wasn't sent is empty."""
-        return cls(spark, partial(_from_base_tables, spark, tables.get))
+    def of_delivery(cls, loaded: Snapshot, files: DataFrame) -> "Extracts":
+        """Return the daily extracts that some of the `dated_files` amount to, without any history."""
+
+        def open_table(name: str) -> DataFrame:
+            if not _is_daily(name):
+                return _as_extract(name, _no_base_rows(loaded.spark, name), files)
+            # Once written, a delivery is known to be small, however large the base tables have grown.
+            return materialize(_as_extract(name, base_rows(loaded, name), files), name)
+
+        delivery = cls(loaded.spark, open_table)
+        in_parallel(loaded.spark, *(partial(delivery.__getitem__, name) for name in DELIVERED_COLUMNS))
+        return delivery
 
     @classmethod
     def _published_in(cls, published: Snapshot) -> "Extracts":
-        def loaded(name: str) -> DataFrame | None:
-            # A daily table may not have come yet, but history that is missing must not pass for empty.
-            is_awaited = _is_daily(name) and not published.has(base_table(name))
-            return None if is_awaited else published.read(base_table(name))
-
-        def identify() -> str:
-            return str([published.tables.get(base_table(name)) for name in DELIVERED_COLUMNS])
+        def open_table(name: str) -> DataFrame:
+            if name != PLAN_LISTS:
+                return _as_extract(name, base_rows(published, name), dated_files(published))
+            first, later = map(open_table, tables_of("subscriptions"))
+            return first.withColumn("extract_date", F.lit(BEGINNING_OF_TIME)).unionByName(later)
 
-        return cls(published.spark, partial(_from_base_tables, published.spark, loaded), identify)
+        return cls(published.spark, open_table, loaded=published)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -154,7 +189,23 @@ class Extracts:
     @cached_property
     def version(self) -> str:
         """A text that two sets of extracts share only if they are known to hold the same data."""
-        return (uuid.uuid5(uuid.NAMESPACE_URL, self._identify()) if self._identify else uuid.uuid4()).hex
+        if self.loaded:
+            identity = str([self.loaded.files(base_table(name)) for name in DELIVERED_COLUMNS])
+        else:
+            identity = self._folder.stamp() if self._folder else uuid.uuid4().hex
+        return uuid.uuid5(uuid.NAMESPACE_URL, identity).hex
+
+    def location(self, name: str) -> str:
+        """Return where a table's Parquet files lie, for a stream to watch. A derived table is written out first."""
+        if self._folder:
+            return extract_location(self._folder.uri, name)
+        location = Folder.scratch(self.spark, name) / "rows"
+        self[name].write.parquet(location)
+        return location
+
+    def probe(self, entity: str, *keys: tuple[str, ...]) -> KeyProbe:
+        """Return the probe for hot keys in an entity's two tables, which all their readers share."""
+        return self._probes.setdefault((entity, keys), KeyProbe(self.pooled(entity), *keys))
 
     def pooled(self, entity: str) -> DataFrame:
         """Return an entity's historical and daily rows together; historical ones have no `extract_date`."""

@@ -1,26 +1,25 @@
 """The two kinds of file access that Spark has no source or sink for, done by executors through Arrow.
 
-One writes files under paths of their own. The other reads a CSV file that is too large for one task.
+One writes files under paths of their own. The other reads the files that Spark hides because of their names.
 """
 
 import codecs
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_UTF16_UNITS = {codecs.BOM_UTF16_LE: "<u2", codecs.BOM_UTF16_BE: ">u2"}
-_MARKS = (codecs.BOM_UTF8, *_UTF16_UNITS)
-_UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
-
-_BLOCKS = "path STRING, length LONG, start LONG, quotes LONG, first_ends ARRAY<LONG>, is_utf8 BOOLEAN"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_COPIES = "file_path STRING, source_encoding STRING, replacement_chars LONG, utf8_size LONG, utf8_md5 STRING"
 
 # The task code below travels with the query, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +30,8 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.removeprefix("file:").replace("s3a://", "s3://"))
 
 
-def _write_whole(file_system: FileSystem, path: str, data: pa.Buffer) -> None:
+@contextmanager
+def _new_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a file so that an attempt that is killed midway can't spoil what another attempt wrote."""
     # Object stores have no folders, and show an object only once it is complete.
     has_folders = file_system.type_name in ("local", "hdfs")
@@ -40,101 +40,44 @@ def _write_whole(file_system: FileSystem, path: str, data: pa.Buffer) -> None:
     if has_folders:
         file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(data)
+        yield stream
     if has_folders:
         file_system.move(draft, path)
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+def _write_copies(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
     file_system, root = _locate(location)
-    for batch in batches:
-        for file_path, data in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
-            # Paths come from senders, and must not lead out of the folder.
-            steps = ("%2E%2E" if step == ".." else step for step in file_path.split("/") if step)
-            _write_whole(file_system, "/".join([root, *steps]), data.as_buffer())
-        yield batch.drop_columns("file_bytes")
+    all_parts, copies = (part for batch in batches for part in batch.to_pylist()), []
+    for (file_path, encoding), parts in groupby(all_parts, itemgetter("file_path", "source_encoding")):
+        # Paths come from senders, and must not lead out of the folder.
+        steps = ("%2E%2E" if step == ".." else step for step in file_path.split("/") if step)
+        copy = {"file_path": file_path, "source_encoding": encoding, "replacement_chars": 0, "utf8_size": 0}
+        digest = hashlib.md5()
+        with _new_file(file_system, "/".join([root, *steps])) as stream:
+            for data in chain([codecs.BOM_UTF8], (part["text"].encode() for part in parts)):
+                digest.update(data)
+                copy["replacement_chars"] += data.count(_REPLACEMENT)
+                copy["utf8_size"] += stream.write(data)
+        copies.append({**copy, "utf8_md5": digest.hexdigest()})
+    yield from pa.Table.from_pylist(copies).to_batches()
+
+
+def copied_as_utf8(texts: DataFrame, location: str) -> DataFrame:
+    """Return one row per file of `Landing.texts`; evaluating them writes each below a folder, as marked UTF-8.
+
+    A file's parts are streamed to it in order. A task that is run again writes the same bytes to the same paths.
+    """
+    in_order = texts.repartition("file_path").sortWithinPartitions("file_path", "part_no")
+    return in_order.mapInArrow(partial(_write_copies, location=location), _COPIES)
 
 
-def written_to(files: DataFrame, location: str) -> DataFrame:
-    """Return the rows without `file_bytes`; evaluating them writes each file to its `file_path` below a folder.
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+        file_system, path = _locate(uri)
+        with file_system.open_input_file(path) as file:
+            yield pa.record_batch({"path": [uri], "content": [file.read()]})
 
-    A task that is run again writes the same bytes to the same paths.
-    """
-    return files.mapInArrow(partial(_write_files, location=location), files.drop("file_bytes").schema)
-
-
-def _read(uri: str, *ranges: tuple[int, int]) -> list[bytes]:
-    file_system, path = _locate(uri)
-    with file_system.open_input_file(path) as file:
-        return [file.read_at(size, min(start, file.size())) for start, size in ranges]
-
-
-def _is_utf8(block: bytes, following: bytes, is_first: bool) -> bool:
-    """Return whether the characters that begin in a block are valid, given the three bytes after it."""
-    begun_before = 0 if is_first else len(block[:3]) - len(block[:3].lstrip(_UTF8_CONTINUATIONS))
-    ended_after = len(following) - len(following.lstrip(_UTF8_CONTINUATIONS))
-    try:
-        (block[begun_before:] + following[:ended_after]).decode()
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
-def _scan_block(path: str, start: int, size: int) -> dict:
-    """Count a block's quotes, and find where its first record ends if it starts outside quotes, and if inside."""
-    head, block, following = _read(path, (0, 3), (start, size), (start + size, 3))
-    mark = next(filter(head.startswith, _MARKS), b"")
-    unit = np.dtype(_UTF16_UNITS.get(mark, "u1"))
-    units = np.frombuffer(block, unit, count=len(block) // unit.itemsize)
-    quotes = np.flatnonzero(units == ord('"'))
-    line_ends = np.flatnonzero((units == ord("\n")) | (units == ord("\r")))
-    if start == 0:
-        # Empty lines before the header end no record.
-        line_ends = line_ends[line_ends - np.arange(len(line_ends)) > len(mark) // unit.itemsize]
-    is_quoted = np.searchsorted(quotes, line_ends) % 2 == 1
-    offsets = start + (line_ends + 1) * unit.itemsize
-    return {
-        "quotes": len(quotes),
-        "first_ends": [int(next(iter(ends), -1)) for ends in (offsets[~is_quoted], offsets[is_quoted])],
-        "is_utf8": _is_utf8(block, following, start == 0),
-    }
-
-
-def _scan_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([{**block, **_scan_block(block["path"], block["start"], size)}])
-
-
-def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in batch.to_pylist():
-            data = b"".join(_read(part["path"], (0, part["header_size"]), (part["start"], part["size"])))
-            if not (part["is_utf8"] or data.startswith(_MARKS)):
-                # On its own, a part of a Latin-1 file might pass for UTF-8.
-                data = data.decode("latin-1").encode()
-            yield pa.record_batch({"path": [part["path"]], "content": [data]})
-
-
-def read_in_parts(files: DataFrame, block_size: int) -> DataFrame:
-    """Read CSV files, given by `path` and `length`, as `content` parts that each have the header and whole records.
-
-    A line break ends a record only after an even number of quotes. So blocks first count theirs in parallel,
-    and a running sum tells each block where it may be cut. This needs the quoting to be sound.
-    """
-    block_size += block_size % 2
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = F.explode(F.expr(f"sequence(0L, length - 1, {block_size}L)")).alias("start")
-    blocks = files.select("path", "length", starts).repartition(tasks, "path", "start")
-    in_file, in_order = "OVER (PARTITION BY path)", "OVER (PARTITION BY path ORDER BY start)"
-    first_end = f"nullif(first_ends[INT((sum(quotes) {in_order} - quotes) % 2)], -1)"
-    cuts = blocks.mapInArrow(partial(_scan_blocks, size=block_size), _BLOCKS).selectExpr(
-        "path",
-        "length",
-        f"bool_and(is_utf8) {in_file} AS is_utf8",
-        f"coalesce({first_end}, IF(start + {block_size} >= length, length, NULL)) AS start",
-    )
-    parts = cuts.where("start IS NOT NULL").selectExpr(
-        "*", f"min(start) {in_file} AS header_size", f"coalesce(lead(start) {in_order}, length) - start AS size"
-    )
-    return parts.repartition(tasks, "path", "start").mapInArrow(_read_parts, "path STRING, content BINARY")
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Return each file's `path` with its `content`."""
+    return files.mapInArrow(_read_files, "path STRING, content BINARY")

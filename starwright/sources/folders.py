@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster uses, and shared scratch space."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def literal_glob(path: str) -> str:
+    """Return the Hadoop glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration, and so with Spark's credentials."""
 
@@ -46,6 +52,16 @@ class Folder:
         """Return the file statuses of the visible entries, which Hadoop sorts by path."""
         return self._files.globStatus(self._make_path(self / "[!._]*")) or []
 
+    def hidden_from_spark(self) -> tuple[list[str], list[str]]:
+        """Return the folders and the files, at any depth, that Spark's listing passes over because of their names."""
+        folders, files, level = [], [], literal_glob(self.uri)
+        while self._files.globStatus(self._make_path(f"{level}/*")):
+            for entry in self._files.globStatus(self._make_path(f"{level}/[._]*")):
+                if re.fullmatch(r"(?s)\..*|_(?!metadata|common_metadata)[^=]*", entry.getPath().getName()):
+                    (folders if entry.isDirectory() else files).append(entry.getPath().toString())
+            level += "/*"
+        return folders, files
+
     def read_text(self, name: str) -> str:
         """Return the text of a small file."""
         stream = self._files.open(self._make_path(self / name))

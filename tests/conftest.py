@@ -24,15 +24,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=1)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_folder):
     """The folder of realistic extracts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(data_folder):
     """Realistic extracts with enough rows to measure estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(data_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,6 @@ import pytest
 
 from starwright.plans.landing import (
     CONVERSIONS,
-    QUARANTINE,
     append_files,
     csv_contents_read,
     csv_folder_load,
@@ -23,15 +22,17 @@ from starwright.plans.landing import (
 )
 from starwright.quality.deliveries import csv_preview, csv_schema_inference
 from starwright.session import session_settings
-from starwright.sources.csv_files import Landing
-from starwright.sources.csv_records import LARGE_FILE_BYTES
+from starwright.sources.csv_files import Landing, decoded
+from starwright.sources.csv_records import LARGE_FILE_BYTES, split_records
 from starwright.sources.extracts import DELIVERED_COLUMNS, base_table
+from starwright.sources.ledgers import QUARANTINE
 from starwright.streaming.landing import stream_csv_ingest
 from tests.csv_by_hand import decode, read_files, read_packed_files
 from tests.made_up import write_files
 from tests.merges_by_hand import merge_account_records
 from tests.support import assert_same_rows, specified
 
+_MARKED_ENCODINGS = ("utf-8", "utf-16le", "utf-16be")
 _TIME = "2025-01-08 07:05:00"
 _ODD_CONTENTS = (
     "\n\ntitle,content_id,extra,created_at\r\n"
@@ -70,6 +71,13 @@ ODD_FILES = {
     "content_attributes_daily.csv": b"content_id,decimal_value\n1,-1.5\n2,1.500\n3,1.005\n4,100000000\n5,.5\n6,1e2\n",
     "kinds.csv": f"a,b,c,d,e,f\n1,1,2025-01-08,2025-01-08,1,\n-2,2.5,2024-02-29,{_TIME},2025-01-08,\n\t x \n".encode(),
     "empty.csv": codecs.BOM_UTF8,
+    "_site/contents_daily.csv": b"content_id\n21\n",
+    "_site/.old [1]/contents_daily.csv": b"content_id\n22\n",
+    "_site/subscriptions_daily.csv": b"",
+    "_site=2/contents_daily.csv": b"content_id\n23\n",
+    "plain/_extra.csv": b"content_id\n24\n",
+    "_site/.extra.csv": b"content_id\n25\n",
+    "_SUCCESS": b"",
     "notes.txt": b"content_id\n1\n",
     "contents_daily.CSV": b"content_id\n1\n",
     "contents_daily.csv.tmp": b"content_id\n1\n",
@@ -183,15 +191,38 @@ def test_files_too_large_for_a_task_load_the_same_in_parts(spark, tmp_path, ware
     files = {path: data for path, data in ODD_FILES.items() if len(data) < LARGE_FILE_BYTES}
     files["wide_letters.csv"] = ("content_id,word\n" + "1,é€\U0001f600\n" * 40).encode()
     files["latin_at_last.csv"] = files["wide_letters.csv"] + b"2,\xf1"
+    files["stray_quote.csv"] = b'content_id,title\n0,a 5" disk\n' + b'1,"two\nlines"\n' * 30
     files["only_header.csv"] = b"x" * 200
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
-        landing = Landing(spark, write_files(tmp_path / "landing", files))
-    assert landing.parts().where("file_path = 'wide_letters.csv'").count() > 2
+        parts = Landing(spark, write_files(tmp_path / "landing", files)).parts()
+    assert parts.where("file_path = 'wide_letters.csv'").count() > 2
     with warehouse.release() as release:
-        append_files(release, landing.parts())
+        append_files(release, parts)
     assert_base_tables_hold(warehouse, read_files(files))
 
 
+@pytest.mark.parametrize("task_bytes", ["9", "40"])
+def test_size_decides_nothing_however_a_file_is_quoted_and_encoded(spark, tmp_path, task_bytes):
+    draw = random.Random(task_bytes)
+    pieces = ["a", ",", "\n", "\r\n", '"', '""', '5" disk', '"x\ny"', '"\n\n\n\n\n\n"', "ñ", "\u0a00\u0100\u0a0a😊"]
+    encodings = [(b"", "utf-8"), (b"", "latin-1"), *(("\ufeff".encode(name), name) for name in _MARKED_ENCODINGS)]
+    files = {
+        f"{number} {{é}}+.csv": mark + "".join(draw.choices(pieces, k=draw.randrange(25))).encode(name, "replace")
+        for number, (mark, name) in enumerate(encodings * (int(task_bytes) // 4))
+    }
+    source = write_files(tmp_path / "landing", files)
+
+    def readings():
+        records = split_records(decoded(Landing(spark, source).parts()).select("file_path", "text"))
+        records = records.where("record IS NOT NULL").selectExpr("file_path", "to_json(header)", "record")
+        return [result.toArrow() for result in (records, csv_preview(spark, source), csv_reencode_utf8(spark, source))]
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        in_parts = readings()
+    for found, whole in zip(in_parts, readings(), strict=True):
+        assert_same_rows(found, whole)
+
+
 def test_a_stream_carries_on_from_a_batch_load_and_takes_new_columns(spark, tmp_path, warehouse, target):
     landing = write_files(tmp_path / "landing", {"1/pets.csv": "account_id\n1\n"})
     csv_folder_load(spark, landing, target)

@@ -3,11 +3,11 @@
 import csv
 import io
 import itertools
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from starwright.plans.landing import csv_inferred_load
+from starwright.plans.landing import INFERRED_TABLES, csv_inferred_load, inferred_table
 from starwright.quality.deliveries import csv_dialect_detection
 from starwright.sources.csv_inference import DATE_FORMATS, DELIMITERS, QUOTES
 from starwright.sources.extracts import base_table
@@ -64,11 +64,42 @@ def test_every_dialect_is_detected(spark, foreign):
 def test_rows_survive_a_round_trip_through_every_dialect(spark, foreign, warehouse, target):
     source, files = foreign
     assert_same_rows(csv_inferred_load(spark, source, target), [("remarks", len(files), 2 * len(files), 0)])
-    loaded = warehouse.read(base_table("remarks"))
+    loaded = warehouse.read(inferred_table("remarks"))
     assert [kind for _, kind in loaded.dtypes] == ["string", "bigint", "string", "double", "timestamp_ntz"]
     assert_same_rows(loaded, [(path, *row) for path, (_, rows) in files.items() for row in rows])
 
 
+def test_no_inferred_type_alters_a_value_or_reaches_the_base_tables(spark, extracts_of, warehouse, target):
+    rows = [
+        ("12345678901234567890", "00123", "9007199254740993", "2025-01-08 07:05:00.1234567", "0.25", "0"),
+        ("12345678901234567891", "7", "0.5", "2025-01-08 07:05:00", "10", "9007199254740993"),
+    ]
+    text = "\n".join(map(",".join, ["abcdef", *rows]))
+    csv_inferred_load(spark, extracts_of(csv_files=[("accounts_daily.csv", text.encode())]), target)
+    loaded = warehouse.read(inferred_table("accounts_daily")).select(*"abcdef")
+    assert_same_rows(loaded, [(*row[:4], float(row[4]), int(row[5])) for row in rows])
+    assert not warehouse.has(base_table("accounts_daily"))
+
+
+def test_an_ambiguous_date_is_settled_by_other_files_or_set_aside(spark, extracts_of, warehouse, target):
+    days = {
+        "us/orders.csv": "01/02/2025",
+        "us/old/orders.csv": "01/03/2025",
+        "us/visits.csv": "01/31/2025",
+        "de/orders.csv": "31/01/2025",
+        "ca/orders.csv": "12/31/2025",
+        "unknown/visits.csv": "01/04/2025",
+        "unknown/orders.csv": "01/02/2025\n05/05/2025",
+    }
+    files = [(path, f"day\n{day}".encode()) for path, day in days.items()]
+    csv_inferred_load(spark, extracts_of(csv_files=files), target)
+    orders = [date(2025, *day) for day in ((1, 2), (1, 3), (1, 31), (12, 31), (5, 5))]
+    assert_same_rows(warehouse.read(inferred_table("orders")).select("day"), zip(orders))
+    assert_same_rows(warehouse.read(inferred_table("visits")).select("day"), zip([date(2025, 1, 31), date(2025, 1, 4)]))
+    set_aside = warehouse.read(INFERRED_TABLES.quarantine)
+    assert_same_rows(set_aside, [("unknown/orders.csv", "ambiguous_date", "01/02/2025")])
+
+
 def test_what_a_file_leaves_open_takes_the_standard_or_is_flagged(spark, extracts_of):
     files = [("empty.csv", b""), ("single.csv", b"name\nO'Brien\n"), ("either.csv", b"a;day\n1;01/02/2025\n2\n")]
     assert_same_rows(
