@@ -92,8 +92,8 @@ def dim_products_merge(
     `starwright_warehouse`. A run without a target has schemas of its own, so that it repoints no one's views.
     """
     warehouse = Warehouse(spark, target)
-    prefix = "starwright_scratch" if warehouse.is_scratch else "starwright"
-    staging_schema, warehouse_schema = staging_schema or f"{prefix}_staging", warehouse_schema or f"{prefix}_warehouse"
+    staging_schema = staging_schema or catalog.default_schema(warehouse, "staging")
+    warehouse_schema = warehouse_schema or catalog.default_schema(warehouse, "warehouse")
     before = stored_products(spark, source, target)
     catalog.register(warehouse, staging_schema, STAGED_PRODUCTS, extract_location(source, STAGED_PRODUCTS))
     if warehouse.has(DIM_PRODUCTS):

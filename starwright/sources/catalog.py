@@ -1,8 +1,18 @@
-"""Making Parquet data known to Spark SQL under schema-qualified names."""
+"""Making Parquet data known to Spark SQL under schema-qualified names.
+
+A name is a view. Replacing it is a single step for its readers, and touches no file.
+"""
+
+from collections.abc import Iterable
+from urllib.parse import quote, unquote
+
+from pyspark.sql.types import StructField
 
 from starwright.sources.folders import Folder
 from starwright.sources.tables import Table
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import Snapshot, Warehouse
+
+_SCHEMA_MARK = "schema-"
 
 
 def _quoted(identifier: str) -> str:
@@ -14,22 +24,59 @@ def qualified(schema: str, name: str) -> str:
     return f"{_quoted(schema)}.{_quoted(name)}"
 
 
-def register(warehouse: Warehouse, schema: str, name: str, location: str) -> None:
-    """Point the view `schema.name` at Parquet data, creating the schema if the catalog lacks it.
+def default_schema(warehouse: Warehouse, role: str) -> str:
+    """Return a schema's usual name. A scratch warehouse has names of its own, so that it repoints no one's views."""
+    return f"starwright_{role}_{warehouse.root.uri[-32:]}" if warehouse.is_scratch else f"starwright_{role}"
 
-    Replacing a view is a single step for its readers, and touches no file.
-    """
-    spark = warehouse.spark
-    data = _quoted(Folder(spark, location).uri)
+
+def _create_view(warehouse: Warehouse, schema: str, name: str, query: str, columns: str = "") -> None:
     home = warehouse.root / f"schemas/{schema}"
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :home", {"home": home})
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS SELECT * FROM parquet.{data}")
+    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :home", {"home": home})
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} {columns} AS {query}")
+
+
+def register(warehouse: Warehouse, schema: str, name: str, location: str) -> None:
+    """Point `schema.name` at Parquet data, creating the schema if the catalog lacks it."""
+    _create_view(warehouse, schema, name, f"SELECT * FROM parquet.{_quoted(Folder(warehouse.spark, location).uri)}")
+
+
+def _published_rows(published: Snapshot, table: Table) -> str:
+    """Return the query for a stored table: its folders, with the last patch of each key laid over them."""
+    stored, columns = published.stored(table), ", ".join(table.columns)
+    nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in table.fields)
+
+    def stacked(folders: list[str]) -> str:
+        sources = (f"parquet.{_quoted(published.root / folder)}" for folder in folders)
+        layers = [f"SELECT {columns}, {number} AS _layer FROM {source}" for number, source in enumerate(sources)]
+        return "(" + (" UNION ALL ".join(layers) or f"SELECT {nulls} WHERE false") + ")"
+
+    base = f"SELECT {columns} FROM {stacked(stored.folders)} AS base"
+    if not stored.patches:
+        return base
+    patches = stacked(stored.patches)
+    same_key = " AND ".join(f"base.{name} <=> patch.{name}" for name in stored.merge_key)
+    last_layer = f"max(_layer) OVER (PARTITION BY {', '.join(stored.merge_key)}) AS _last"
+    newest = f"SELECT {columns} FROM (SELECT *, {last_layer} FROM {patches}) WHERE _layer = _last"
+    return f"{base} LEFT ANTI JOIN {patches} AS patch ON {same_key} UNION ALL {newest}"
+
+
+def _commented(column: StructField) -> str:
+    comment = column.metadata["comment"].replace("\\", "\\\\").replace("'", "\\'")
+    return f"{column.name} COMMENT '{comment}'"
 
 
 def expose(warehouse: Warehouse, schema: str, table: Table) -> None:
-    """Let SQL users read a table as it is published now, consolidating it first if it lies in several folders."""
-    with warehouse.release() as release:
-        stored = release.stored(table)
-        if stored.patches or len(stored.folders) != 1:
-            release.consolidate(table)
-    register(warehouse, schema, table.name, warehouse.root / release.stored(table).folders[0])
+    """Let SQL users read a table, with its comments, as it is published now."""
+    columns = f"({', '.join(map(_commented, table.fields))})"
+    _create_view(warehouse, schema, table.name, _published_rows(warehouse.snapshot(), table), columns)
+
+
+def expose_all(warehouse: Warehouse, tables: Iterable[Table], schema: str | None = None) -> None:
+    """Expose the published ones of some tables under `schema`, and under every schema given for them before."""
+    marks = Folder(warehouse.spark, warehouse.root / "_exposed")
+    if schema and not marks.has(mark := _SCHEMA_MARK + quote(schema, safe="")):
+        marks.write_new_text(mark, "")
+    schemas = [unquote(mark.removeprefix(_SCHEMA_MARK)) for mark in marks.names()]
+    for table in filter(warehouse.snapshot().has, tables):
+        for name in schemas:
+            expose(warehouse, name, table)

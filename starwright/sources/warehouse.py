@@ -69,6 +69,10 @@ class Snapshot:
         """Return the progress that loads recorded with a table; nothing if it doesn't exist."""
         return self.stored(table).notes if self.has(table) else {}
 
+    def files(self, table: Table | str) -> list[str]:
+        """Return the folders that hold a table, which differ whenever its rows do; none if it doesn't exist."""
+        return self.stored(table).folders + self.stored(table).patches if self.has(table) else []
+
     def stored(self, table: Table | str) -> StoredTable:
         if not self.has(table):
             raise LookupError(f"{_name_of(table)} is not published in {self.root.uri}")
@@ -150,7 +154,7 @@ class Release(Snapshot):
         """
         self.declare(table)
         if len(self.stored(table).patches) >= MAX_PATCHES:
-            self.consolidate(table)
+            self._update(table, folders=[self._write(table, self._in_buckets(table, self.read(table)))], patches=[])
         folder = self._write(table, self._in_buckets(table, rows))
         self._update(table, patches=[*self.stored(table).patches, folder])
         return self._open(self.stored(table), [folder])
@@ -165,10 +169,6 @@ class Release(Snapshot):
         kept = [old for old in self.stored(table).folders if old.rpartition("/")[2] not in replaced]
         self._update(table, folders=kept + [f"{folder}/{name}" for name in written])
 
-    def consolidate(self, table: Table | str) -> None:
-        """Rewrite a table into a single folder, which any Parquet reader can use."""
-        self._update(table, folders=[self._write(table, self._in_buckets(table, self.read(table)))], patches=[])
-
     def note(self, table: Table | str, **notes: Any) -> None:
         """Record progress with a table, so that both are published together."""
         self._update(table, notes={**self.notes(table), **notes})
