@@ -1,17 +1,24 @@
 """Account history from a stream of changes that may come late or out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType
 
 from starwright.jobs import job
-from starwright.model import rejects_of
+from starwright.model import DIM_ACCOUNTS, rejects_of
 from starwright.operators.rows import union_all, with_keys_of
-from starwright.plans.accounts import ACCOUNT_TIMELINE, COMPLETE_ACCOUNTS, account_timeline
+from starwright.plans.accounts import ACCOUNT_COLUMNS, ACCOUNT_TIMELINE, COMPLETE_ACCOUNTS, account_timeline
 from starwright.session import in_parallel
 from starwright.sources.extracts import Extracts
+from starwright.sources.tables import Table, optional
 from starwright.sources.warehouse import Release, Warehouse
 from starwright.streaming.loader import StreamLoad
 
-ACCOUNT_STATES = "account_history_states"
+ACCOUNT_STATES = Table(
+    "account_history_states",
+    (*DIM_ACCOUNTS.fields_named(*ACCOUNT_COLUMNS), optional("extract_date", DateType(), "Null for a historical row")),
+    key=("account_id", "extract_date"),
+    clustered_by="account_id",
+)
 
 
 class AccountHistoryStream(StreamLoad):
@@ -40,8 +47,8 @@ class AccountHistoryStream(StreamLoad):
         in_parallel(
             self.spark,
             lambda: release.upsert(self.table, account_timeline(union_all([earlier, arrived]))),
-            lambda: release.append(ACCOUNT_STATES, arrived),
-            lambda: release.append(rejects_of(self.table), COMPLETE_ACCOUNTS.rejected(batch)),
+            lambda: release.append(ACCOUNT_STATES, arrived.subtract(earlier)),
+            lambda: self.set_aside(release, COMPLETE_ACCOUNTS.rejected(batch)),
         )
 
 
@@ -50,4 +57,4 @@ def stream_account_history(spark: SparkSession, source: str, target: str | None
     """Keep versioned account history up to date from the daily changes as a stream; no row is too late."""
     extracts = Extracts.at(spark, source)
     load = AccountHistoryStream(Warehouse(spark, target), extracts)
-    return load.replay(extracts["accounts_daily"]).read(ACCOUNT_TIMELINE)
+    return load.catch_up("accounts_daily").read(ACCOUNT_TIMELINE)

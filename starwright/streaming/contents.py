@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from starwright.jobs import job
-from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, FACT_CONTENT_CREATION, rejects_of
+from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, FACT_CONTENT_CREATION
 from starwright.operators.rows import union_all, with_keys_of, without_keys_of
 from starwright.operators.skew import without_hot_copies
-from starwright.plans.contents import content_deltas
+from starwright.plans.contents import KEPT_ATTRIBUTES
 from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR, creation_events, dated
 from starwright.plans.star import DerivedStar
 from starwright.session import in_parallel
@@ -48,6 +48,22 @@ STREAMED_CREATIONS = Table(
     key=("content_id", *FACT_CONTENT_CREATION.key),
 )
 
+CREATION_EVENTS = Table(
+    "streamed_creation_events",
+    (
+        _CONTENT_ID,
+        optional("account_id", LongType(), "The creator, known or not"),
+        required("day", DateType(), "The day of creation"),
+        *FACT_CONTENT_CREATION.fields_named("date_key"),
+    ),
+    key=("content_id", "account_id", "day"),
+)
+
+HISTORICAL_CONTENTS = Table("historical_content_ids", (_CONTENT_ID,), key=("content_id",), clustered_by="content_id")
+
+_EVENT = ("content_id", "content_type", "created_at", "updated_at")
+COUNTED_EVENTS = Table("hourly_activity_ledger", DIM_CONTENTS.fields_named(*_EVENT), _EVENT, clustered_by="content_id")
+
 HOURLY_ACTIVITY = Table(
     "hourly_content_activity",
     (
@@ -70,6 +86,8 @@ PAIRED_CHANGES = Table(
         optional("category", StringType(), "Greatest category in the attribute rows"),
         optional("duration", DecimalType(10, 2), "Greatest duration in the attribute rows, in minutes"),
         optional("updated_at", TimestampNTZType(), "Time of the content row, else of the last attribute row"),
+        optional("sent_at", TimestampNTZType(), "Time of the content row"),
+        optional("set_at", TimestampNTZType(), "Time of the last attribute row"),
     ),
     key=("content_id", "extract_date"),
 )
@@ -103,7 +121,10 @@ class LatestContentsStream(StreamLoad):
 
 
 class CreationFactStream(StreamLoad):
-    """Appends the creations of new contents, however late, with the dimension versions of their day."""
+    """Appends the creations of new contents, however late, with the dimension versions of their day.
+
+    Their events are kept too, so that the stored facts can follow if the dimensions change between two runs.
+    """
 
     table = STREAMED_CREATIONS
 
@@ -111,45 +132,52 @@ class CreationFactStream(StreamLoad):
     def _star(self) -> Star:
         return DerivedStar(self.extracts, self.warehouse.snapshot()).pin(DIM_CONTENTS, DIM_ACCOUNTS)
 
+    def _facts(self, events: DataFrame) -> DataFrame:
+        return CONTENT_CREATION.with_keys(events, self._star).select(*self.table.columns)
+
+    def initialize(self, release: Release) -> None:
+        release.clear(self.table)
+        release.clear(CREATION_EVENTS)
+        release.replace(HISTORICAL_CONTENTS, self.extracts["contents_historical"].select("content_id").distinct())
+
+    def prepare(self, release: Release) -> None:
+        dimensions = [release.files(table) or self.extracts.version for table in (DIM_CONTENTS, DIM_ACCOUNTS)]
+        if release.notes(CREATION_EVENTS).get("dimensions", dimensions) != dimensions:
+            release.replace(self.table, self._facts(release.read(CREATION_EVENTS)).distinct(), keep_notes=True)
+        release.note(CREATION_EVENTS, dimensions=dimensions)
+
     def merge(self, release: Release, batch: DataFrame) -> None:
         sent = without_hot_copies(creation_events(batch))
         # Once written, the new events are known to be few, which spares the dimensions a shuffle.
-        events = materialize(without_keys_of(sent, self.extracts["contents_historical"], ["content_id"]), "events")
-        facts = CONTENT_CREATION.with_keys(dated(events), self._star).select(*self.table.columns)
-        stored = with_keys_of(release.read(self.table), events, ["content_id"])
+        events = materialize(without_keys_of(sent, release.read(HISTORICAL_CONTENTS), ["content_id"]), "events")
+
+        def add(table: Table, rows: DataFrame) -> None:
+            release.append(table, rows.subtract(with_keys_of(release.read(table), events, ["content_id"])))
+
         in_parallel(
             self.spark,
-            lambda: release.append(self.table, facts.subtract(stored)),
-            lambda: release.append(rejects_of(self.table), ON_THE_CALENDAR.rejected(events)),
+            lambda: add(self.table, self._facts(dated(events))),
+            lambda: add(CREATION_EVENTS, dated(events)),
+            lambda: self.set_aside(release, ON_THE_CALENDAR.rejected(events)),
         )
 
 
 class HourlyActivityStream(StreamLoad):
-    """Counts creations and edits per hour and type, each event once however often it is sent.
-
-    Streaming `dropDuplicates` would send all copies of an event to one task. An aggregation reduces them
-    before the shuffle, and knows a new event by its having been seen in a single batch.
-    """
+    """Counts creations and edits per hour and type. A ledger of the events makes each count once, however late."""
 
     table = HOURLY_ACTIVITY
-    is_stateful = True
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        (contents,) = streams
-        return (
-            contents.where("updated_at IS NOT NULL")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("content_id", "content_type", "created_at", "updated_at")
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        )
+    def initialize(self, release: Release) -> None:
+        release.clear(self.table)
+        release.clear(COUNTED_EVENTS)
 
     def merge(self, release: Release, batch: DataFrame) -> None:
+        counted = with_keys_of(release.read(COUNTED_EVENTS), batch, ["content_id"])
+        events = release.append(COUNTED_EVENTS, batch.select(*_EVENT).where("updated_at IS NOT NULL").subtract(counted))
         # Truncating would go through the session's time zone, in which some hours don't exist.
         hour = F.expr("CAST(DATE(updated_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(updated_at))")
-        added = (
-            batch.where("is_new")
-            .groupBy(hour.alias("hour"), F.col("content_type").alias("type"))
-            .agg(F.count("*").alias("events"), F.expr("count_if(updated_at = created_at) AS created"))
+        added = events.groupBy(hour.alias("hour"), F.col("content_type").alias("type")).agg(
+            F.count("*").alias("events"), F.expr("count_if(updated_at = created_at) AS created")
         )
         paired = added.join(release.read(self.table), F.expr("hour = hour_start AND type <=> content_type"), "left")
         totals = paired.selectExpr(
@@ -165,49 +193,50 @@ class PairedChangesStream(StreamLoad):
     """Pairs content rows with the attribute rows of the same delivery.
 
     A join of two streams could emit a row that comes alone only after a watermark, and would lose later
-    partners. Aggregating their union emits it at once, and again when its partner comes.
+    partners. Merging their union into the stored rows writes it at once, and again when its partner comes.
     """
 
     table = PAIRED_CHANGES
-    is_stateful = True
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         contents, attributes = streams
-        sides = "CASE WHEN sent_on IS NULL THEN 'attributes' WHEN only_category IS NULL THEN 'content' ELSE 'both' END"
-        pairs = content_deltas(contents, attributes, by=self.table.key)
-        return pairs.withColumn("sides", F.expr(sides)).select(*self.table.columns)
+        values = (attribute.value.alias(name) for name, attribute in KEPT_ATTRIBUTES.items())
+        key, set_at = self.table.key, F.col("created_at").alias("set_at")
+        sent = contents.selectExpr(*key, "'content' AS sides", "title", "content_type", "updated_at AS sent_at")
+        return union_all([sent, attributes.select(*key, F.lit("attributes").alias("sides"), set_at, *values)])
 
     def merge(self, release: Release, batch: DataFrame) -> None:
-        release.upsert(self.table, batch)
+        key = self.table.key
+        stored = with_keys_of(release.read(self.table), batch, key).select(*batch.columns)
+        greatest = (F.max(name).alias(name) for name in batch.columns if name not in (*key, "sides"))
+        sides = F.expr("IF(min(sides) = max(sides), min(sides), 'both') AS sides")
+        pairs = stored.union(batch).groupBy(*key).agg(sides, *greatest)
+        release.upsert(self.table, pairs.withColumn("updated_at", F.coalesce("sent_at", "set_at")))
 
 
 @job
 def stream_contents_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each content's latest values from a stream of updates; a null never clears and a stale row never wins."""
-    extracts = Extracts.at(spark, source)
-    published = LatestContentsStream(Warehouse(spark, target), extracts).replay(extracts["contents_daily"])
-    return published.read(LATEST_CONTENTS).select("content_id", *_VALUES, "updated_at")
+    load = LatestContentsStream(Warehouse(spark, target), Extracts.at(spark, source))
+    return load.catch_up("contents_daily").read(LATEST_CONTENTS).select("content_id", *_VALUES, "updated_at")
 
 
 @job
 def stream_content_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append creation facts from the stream of contents. There is no high-water mark, so late creations load too."""
-    extracts = Extracts.at(spark, source)
-    contents = extracts["contents_daily"].select("content_id", "account_id", "created_at", "extract_date")
-    return CreationFactStream(Warehouse(spark, target), extracts).replay(contents).read(STREAMED_CREATIONS)
+    load = CreationFactStream(Warehouse(spark, target), Extracts.at(spark, source))
+    return load.catch_up("contents_daily").read(STREAMED_CREATIONS)
 
 
 @job
 def stream_hourly_content_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep counts of content creations and edits per hour and type, from a stream with repeated and late rows."""
-    extracts = Extracts.at(spark, source)
-    contents = extracts["contents_daily"].drop("account_id", "title", "description")
-    return HourlyActivityStream(Warehouse(spark, target), extracts).replay(contents).read(HOURLY_ACTIVITY)
+    load = HourlyActivityStream(Warehouse(spark, target), Extracts.at(spark, source))
+    return load.catch_up("contents_daily").read(HOURLY_ACTIVITY)
 
 
 @job
 def stream_content_attribute_join(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stage each delivery's content and attribute changes in one row per content, keeping those that come alone."""
-    extracts = Extracts.at(spark, source)
-    load = PairedChangesStream(Warehouse(spark, target), extracts)
-    return load.replay(extracts["contents_daily"], extracts["content_attributes_daily"]).read(PAIRED_CHANGES)
+    load = PairedChangesStream(Warehouse(spark, target), Extracts.at(spark, source))
+    return load.catch_up("contents_daily", "content_attributes_daily").read(PAIRED_CHANGES).drop("sent_at", "set_at")

@@ -1,16 +1,15 @@
 """Loading CSV files into their base tables as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.jobs import job
 from starwright.operators.rows import without_keys_of
-from starwright.plans.landing import LOAD_LOG, append_files, load_log
-from starwright.sources.csv_files import Landing
+from starwright.plans.landing import append_files, load_log
+from starwright.sources.csv_files import PACKED_FILES, Landing
 from starwright.sources.extracts import Extracts
+from starwright.sources.ledgers import LOAD_LOG
 from starwright.sources.warehouse import Release, Warehouse
-from starwright.streaming.feed import MAX_BATCH_BYTES
-from starwright.streaming.loader import REPLAY_WAVES, StreamLoad
+from starwright.streaming.loader import MAX_BATCH_BYTES, StreamLoad
 
 
 class LandingStream(StreamLoad):
@@ -30,15 +29,11 @@ class LandingStream(StreamLoad):
 
 @job
 def stream_csv_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load each CSV file of the landing folder that isn't loaded yet, exactly once, and return the load log.
-
-    Loose files are watched where they lie. Packed files are replayed, each sender's folder as a whole.
-    """
+    """Load each CSV file of the landing folder that isn't loaded yet, exactly once, and return the load log."""
     warehouse, extracts, landing = Warehouse(spark, target), Extracts.at(spark, source), Landing(spark, source)
     load = LandingStream(warehouse, extracts)
     if landing.is_packed:
-        wave = F.pmod(F.xxhash64(F.regexp_extract("file_path", r"\A.*/", 0)), F.lit(REPLAY_WAVES))
-        load.replay(landing.files(), delivery=F.concat_ws("-", wave, F.lit(extracts.version)))
+        load.catch_up(PACKED_FILES)
     else:
         load.start(landing.stream(MAX_BATCH_BYTES)).awaitTermination()
         release = warehouse.begin()

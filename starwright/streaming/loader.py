@@ -1,41 +1,36 @@
-"""What all streaming loads share: each batch is merged into the warehouse exactly once.
+"""What all streaming loads share: each batch of source files is merged into the warehouse exactly once.
 
 Spark may present a batch again after a failure. So the batch's number is published in the same release as
 its rows, and a batch whose number is already there is passed over.
+
+Spark knows a file by its path, and would overlook one that is rewritten. If files that a load has seen have changed,
+it therefore reads all files again under a new checkpoint. That is harmless, because the loads keep their state in
+warehouse tables and take no row twice.
 """
 
-import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.operators.skew import input_bytes
-from starwright.session import in_parallel, session_settings
-from starwright.sources.extracts import Extracts
+from starwright.model import rejects_of
+from starwright.sources.extracts import SCHEMAS, Extracts
 from starwright.sources.tables import Table
 from starwright.sources.warehouse import Release, Snapshot, Warehouse
-from starwright.streaming.feed import Feed
 
-REPLAY_WAVES = 3
+# A backlog is worked off in at least so many batches, if it has that many files, and in none larger than this.
+MIN_BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
 
-# No row is ever too late, so state has no watermark to expire it and must not live on the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_MIN_BYTES_PER_PARTITION = 1 << 20
 
-# A query copies the session's settings as it starts, so loads that start at once must take turns.
-_starting = threading.Lock()
+def _listing(spark: SparkSession, location: str, seen_until: int) -> dict[str, int]:
+    """Sum up a table's files: their `size`, the `newest` time, and digests of `all` and of those `seen` by then."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    summary = files.selectExpr("length", "unix_micros(modificationTime) AS time", "xxhash64(path, length, time) AS id")
+    digests = ("bit_xor(id) AS all", f"bit_xor(IF(time <= {seen_until}, id, 0)) AS seen")
+    return summary.selectExpr("sum(length) AS size", "max(time) AS newest", *digests).fillna(0).first().asDict()
 
 
 class StreamLoad(ABC):
@@ -43,22 +38,19 @@ class StreamLoad(ABC):
 
     # The load's main table, with which its progress is noted.
     table: Table
-    # Whether `transform` uses Spark's streaming state, and so emits the updated rows of an aggregation.
-    is_stateful = False
 
     def __init__(self, warehouse: Warehouse, extracts: Extracts):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.extracts = extracts
-        # The id is noted with the table, so a table that was rebuilt never meets an old checkpoint.
-        self._id = warehouse.snapshot().notes(self.table).get("stream", uuid.uuid4().hex)
-        self.home = warehouse.root / f"streams/{self._id}"
-        self._backlog: Sequence[DataFrame] = ()
 
     def initialize(self, release: Release) -> None:
         """Write the tables as they are before the first batch."""
         release.clear(self.table)
 
+    def prepare(self, release: Release) -> None:
+        """Bring the tables in line with what has changed outside the stream since it last ran."""
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """Return the stream whose batches `merge` receives."""
         (stream,) = streams
@@ -66,57 +58,57 @@ class StreamLoad(ABC):
 
     @abstractmethod
     def merge(self, release: Release, batch: DataFrame) -> None:
-        """Write what one batch changes."""
+        """Write what one batch changes. Rows that came before must change nothing."""
+
+    def set_aside(self, release: Release, rejected: DataFrame) -> None:
+        """Store a batch's rejected rows. Once files have been read again, those already stored are left out."""
+        name = rejects_of(self.table)
+        if release.notes(self.table)["is_reread"] and release.has(name):
+            rejected = rejected.exceptAll(release.read(name).select(*rejected.columns))
+        release.append(name, rejected)
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the load. Without a `trigger`, it stops once it has worked off what is there."""
-        self._initialize_once()
-        writer = (
+        return (
             self.transform(*streams)
-            .writeStream.outputMode("update" if self.is_stateful else "append")
-            .option("checkpointLocation", f"{self.home}/checkpoint")
+            .writeStream.option("checkpointLocation", self.warehouse.root / f"streams/{self._progress()['stream']}")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._commit)
+            .start()
         )
-        with _starting, session_settings(self.spark, self._state_settings()):
-            return writer.start()
-
-    def replay(self, *tables: DataFrame, delivery: Column | None = None, waves: int = REPLAY_WAVES) -> Snapshot:
-        """Stream stored deliveries, by default each `extract_date`, and return the tables afterwards.
-
-        They arrive in waves. After each the load stops, and for the next it resumes from its saved progress,
-        as it does when it is started once per delivery.
-        """
-        self._backlog = tables
-        label = F.col("extract_date") if delivery is None else delivery
-        openers = (partial(Feed, f"{self.home}/feed-{place}", rows, label) for place, rows in enumerate(tables))
-        _, *feeds = in_parallel(self.spark, self._initialize_once, *openers)
-        for waves_left in range(waves, 0, -1):
-            for feed in feeds:
-                feed.deliver(waves_left)
-            self.start(*(feed.stream for feed in feeds)).awaitTermination()
-        return self.warehouse.snapshot()
 
-    def _state_settings(self) -> dict[str, str]:
-        if not self.is_stateful:
-            return {}
-        partitions = int(self.spark.conf.get(_PARTITIONS_SETTING))
-        if self._backlog and self.warehouse.is_scratch:
-            # Each partition costs a commit per batch, and scratch state will never outgrow its backlog.
-            partitions = min(partitions, 2 + sum(map(input_bytes, self._backlog)) // _MIN_BYTES_PER_PARTITION)
-        return {**_STATE_SETTINGS, _PARTITIONS_SETTING: str(partitions)}
+    def catch_up(self, *names: str) -> Snapshot:
+        """Stream the new and the changed files of some extracts, and return the tables afterwards."""
+        locations = [self.extracts.location(name) for name in names]
+        streams = []
+        for name, location, size in zip(names, locations, self._note_files(locations), strict=True):
+            batch_bytes = min(size // MIN_BATCHES + 1, MAX_BATCH_BYTES)
+            reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+            streams.append(reader.schema(SCHEMAS[name]).parquet(location))
+        self.start(*streams).awaitTermination()
+        return self.warehouse.snapshot()
 
-    def _initialize_once(self) -> None:
+    def _progress(self) -> dict:
+        """Ready the tables and return the notes. These go with the table, so a rebuilt one meets no old checkpoint."""
         with self.warehouse.release() as release:
-            if release.notes(self.table).get("stream") != self._id:
+            if "is_reread" not in release.notes(self.table):
                 self.initialize(release)
-                release.note(self.table, stream=self._id, batch=-1)
+                release.note(self.table, stream=uuid.uuid4().hex, batch=-1, is_reread=False)
+            self.prepare(release)
+        return release.notes(self.table)
+
+    def _note_files(self, locations: Sequence[str]) -> list[int]:
+        """Note the sources' files, turn to a new checkpoint if known ones have changed, and return the sizes."""
+        known = self._progress().get("files") or [{"newest": 0, "all": 0}] * len(locations)
+        found = [_listing(self.spark, location, old["newest"]) for location, old in zip(locations, known, strict=True)]
+        with self.warehouse.release() as release:
+            if any(new["seen"] != old["all"] for new, old in zip(found, known, strict=True)):
+                release.note(self.table, stream=uuid.uuid4().hex, batch=-1, is_reread=True)
+            release.note(self.table, files=[{"newest": new["newest"], "all": new["all"]} for new in found])
+        return [new["size"] for new in found]
 
     def _commit(self, batch: DataFrame, number: int) -> None:
         with self.warehouse.release() as release:
             if number > release.notes(self.table)["batch"]:
                 self.merge(release, batch)
                 release.note(self.table, batch=number)
-            elif self.is_stateful:
-                # Spark saves a batch's state only if the batch is evaluated.
-                batch.write.format("noop").mode("append").save()

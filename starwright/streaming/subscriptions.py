@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType
 
 from starwright.functions.dates import month_start
 from starwright.jobs import job
-from starwright.operators.rows import union_all, without_keys_of
+from starwright.operators.rows import union_all, with_keys_of
 from starwright.operators.skew import join_lookup
 from starwright.plans.activity import latest_plans, latest_quotas
 from starwright.sources.extracts import Extracts
@@ -52,6 +52,7 @@ COUNTED_CONTENTS = Table(
     "quota_usage_ledger",
     (_ACCOUNT_ID, _MONTH_START, required("content_id", LongType(), "A content that counts towards that month")),
     key=("account_id", "month_start", "content_id"),
+    clustered_by="content_id",
 )
 
 QUOTA_USAGE = Table(
@@ -127,15 +128,14 @@ class QuotaAlertStream(StreamLoad):
         subscriptions = self.extracts["accounts_subscription_historical"]
         plans = latest_plans(subscriptions)
         quotas = join_lookup(plans, latest_quotas(self.extracts), ["subscription_id"], "inner", origin=subscriptions)
-        opening = _counted_contents(self.extracts["contents_historical"]).distinct().groupBy(*self.table.key).count()
+        historical = _counted_contents(self.extracts["contents_historical"]).dropDuplicates(["content_id"])
+        opening = release.replace(COUNTED_CONTENTS, historical).groupBy(*self.table.key).count()
         usage = opening.selectExpr("*", "count AS opening_contents", "count AS previous_contents", "count AS contents")
         release.replace_all({self.table: usage, ACCOUNT_QUOTAS: quotas})
-        release.clear(COUNTED_CONTENTS)
         release.clear(QUOTA_ALERTS)
 
     def merge(self, release: Release, batch: DataFrame) -> None:
-        counted = _counted_contents(self.extracts["contents_historical"]).union(release.read(COUNTED_CONTENTS))
-        unseen = without_keys_of(_counted_contents(batch).distinct(), counted, COUNTED_CONTENTS.key)
+        unseen = _counted_contents(batch).subtract(with_keys_of(release.read(COUNTED_CONTENTS), batch, ["content_id"]))
         added = release.append(COUNTED_CONTENTS, unseen).groupBy(*self.table.key).count()
         grown = join_lookup(added, release.read(self.table), self.table.key, skewed=False).selectExpr(
             *self.table.key,
@@ -156,14 +156,12 @@ def stream_plan_subscribers(
     """Keep each plan's subscribers, gains and losses current as plan starts stream in; later starts are skipped."""
     extracts = Extracts.at(spark, source)
     load = PlanSubscribersStream(Warehouse(spark, target), extracts, last_day)
-    return load.replay(extracts["accounts_subscription_daily"]).read(PLAN_SUBSCRIBERS)
+    return load.catch_up("accounts_subscription_daily").read(PLAN_SUBSCRIBERS)
 
 
 @job
 def stream_quota_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Raise one alert per account and month that streamed creations take over the quota of its historical plan."""
-    extracts = Extracts.at(spark, source)
-    contents = extracts["contents_daily"].select("content_id", "account_id", "created_at", "extract_date")
-    published = QuotaAlertStream(Warehouse(spark, target), extracts).replay(contents)
+    published = QuotaAlertStream(Warehouse(spark, target), Extracts.at(spark, source)).catch_up("contents_daily")
     usage = published.read(QUOTA_USAGE).drop("previous_contents")
     return join_lookup(published.read(QUOTA_ALERTS), usage, QUOTA_USAGE.key, "inner", skewed=False)

@@ -50,6 +50,20 @@ def write_earlier_extracts(folder: Path, source: str, through: date) -> str:
     return write_filtered_extracts(folder, source, **limits)
 
 
+def write_scattered_extracts(folder: Path, source: str, files: dict[str, slice]) -> str:
+    """Copy extracts with each daily table as a folder, and write the given slices of its rows as files into it."""
+    for name in SCHEMAS:
+        rows, location = pq.read_table(extract_location(source, name)), folder / f"{name}.parquet"
+        if name.endswith("_daily"):
+            location.mkdir(parents=True, exist_ok=True)
+            for file, part in files.items():
+                pq.write_table(rows[part], location / f"{file}.parquet")
+        else:
+            folder.mkdir(exist_ok=True)
+            pq.write_table(rows, location)
+    return str(folder)
+
+
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     """Write loose files below a folder."""
     for path, content in files.items():

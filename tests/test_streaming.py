@@ -1,55 +1,60 @@
 """Streams lose and double nothing, whatever the order of arrival and wherever they fail."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from starwright.model import rejects_of
-from starwright.sources.extracts import Extracts
+from starwright.jobs import all_jobs
+from starwright.session import in_parallel
 from starwright.sources.warehouse import Warehouse
-from starwright.streaming.accounts import AccountHistoryStream
-from starwright.streaming.contents import (
-    LatestContentsStream,
-    PairedChangesStream,
-    stream_content_fact,
-    stream_hourly_content_activity,
-)
+from starwright.specifications import has_specification
+from starwright.streaming.contents import stream_content_fact, stream_hourly_content_activity
 from starwright.streaming.subscriptions import QUOTA_ALERTS, stream_plan_subscribers, stream_quota_alerts
-from tests.made_up import write_earlier_extracts
-from tests.support import assert_as_specified, specified, tuples
-
-
-def replayed_in_any_order(load, *tables):
-    """Scatter the rows, copies too, over batches without regard to their extracts."""
-    anywhere = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(3))
-    return load.replay(*(load.extracts[name] for name in tables), delivery=anywhere)
-
-
-def test_account_history_takes_rows_in_any_order_and_sets_incomplete_ones_aside(spark, tangled, warehouse):
-    load = AccountHistoryStream(warehouse, Extracts.at(spark, tangled))
-    published = replayed_in_any_order(load, "accounts_daily")
-    assert published.notes(load.table)["batch"] == 2
-    assert_as_specified(published.read(load.table), tangled, "stream_account_history")
-    accounts = tuples(specified(tangled, "account_rows").drop_columns("extract_date"))
-    assert published.read(rejects_of(load.table)).count() == sum(None in row for row in accounts)
-
-
-def test_latest_contents_take_rows_in_any_order(spark, tangled, warehouse):
-    load = LatestContentsStream(warehouse, Extracts.at(spark, tangled))
-    latest = replayed_in_any_order(load, "contents_daily").read(load.table)
-    assert_as_specified(latest.select(latest.columns[:6]), tangled, "stream_contents_upsert")
-
-
-def test_changes_find_partners_that_come_in_other_batches(spark, tangled, warehouse):
-    load = PairedChangesStream(warehouse, Extracts.at(spark, tangled))
-    published = replayed_in_any_order(load, "contents_daily", "content_attributes_daily")
-    assert_as_specified(published.read(load.table), tangled, "stream_content_attribute_join")
+from tests.made_up import write_earlier_extracts, write_scattered_extracts
+from tests.support import assert_as_specified, assert_same_rows, specified, tuples
+
+STREAMS = {name: run for name, run in all_jobs().items() if name.startswith("stream_") and has_specification(name)}
+THIRDS = {f"third-{start}": slice(start, None, 3) for start in range(3)}
+
+# Rows, copies too, are scattered over files without regard to their extracts. Each run has a folder and its new files.
+ARRIVALS = {
+    "in_several_files": [("a", THIRDS)],
+    "in_later_files": [("a", {"first": slice(0, None, 2)}), ("a", {"second": slice(1, None, 2)})],
+    "in_a_rewritten_file": [("a", {"all": slice(0, None, 2)}), ("a", {"all": slice(None)})],
+    "in_another_folder": [("a", {"all": slice(0, None, 2)}), ("b", {"all": slice(None)})],
+}
+
+
+@pytest.fixture(scope="module")
+def rejected_creations(spark, tangled, tmp_path_factory):
+    target = str(tmp_path_factory.mktemp("at-once"))
+    stream_content_fact(spark, tangled, target)
+    return Warehouse(spark, target).read("fact_content_creation_streamed_rejects")
+
+
+@pytest.mark.parametrize("arrival", ARRIVALS)
+def test_no_row_is_lost_or_doubled_however_it_arrives(spark, tangled, tmp_path, rejected_creations, arrival):
+    for folder, files in ARRIVALS[arrival]:
+        source = write_scattered_extracts(tmp_path / folder, tangled, files)
+        runs = (partial(run, spark, source, str(tmp_path / name)) for name, run in STREAMS.items())
+        results = in_parallel(spark, *runs)
+    for name, result in zip(STREAMS, results, strict=True):
+        assert_as_specified(result, tangled, name)
+
+    stored = {name: Warehouse(spark, str(tmp_path / name)).snapshot() for name in STREAMS}
+    incomplete = sum(None in row for row in tuples(specified(tangled, "account_rows").drop_columns("extract_date")))
+    assert stored["stream_account_history"].read("account_history_rejects").count() == incomplete
+    assert stored["stream_account_history"].notes("account_history")["batch"] >= len(files) - 1
+    assert_same_rows(stored["stream_content_fact"].read("fact_content_creation_streamed_rejects"), rejected_creations)
+    alerts = stored["stream_quota_alerts"].read(QUOTA_ALERTS)
+    assert alerts.count() == specified(tangled, "stream_quota_alerts").num_rows
 
 
 @pytest.mark.parametrize("stream", [stream_hourly_content_activity, stream_plan_subscribers, stream_content_fact])
-def test_a_batch_counts_once_though_it_fails_before_and_after_publishing(spark, tangled, target, monkeypatch, stream):
+def test_a_batch_counts_once_though_it_fails_before_and_after_publishing(spark, tangled, tmp_path, monkeypatch, stream):
+    source, target = write_scattered_extracts(tmp_path / "source", tangled, THIRDS), str(tmp_path / "target")
     publish = Warehouse.publish
     failures = ["before", "after"]
     published = []
@@ -64,8 +69,8 @@ def test_a_batch_counts_once_though_it_fails_before_and_after_publishing(spark,
     monkeypatch.setattr(Warehouse, "publish", failing_publish)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="made-up outage"):
-            stream(spark, tangled, target)
-    assert_as_specified(stream(spark, tangled, target), tangled, stream.__name__)
+            stream(spark, source, target)
+    assert_as_specified(stream(spark, source, target), tangled, stream.__name__)
     assert len(published) == 1
 
 
