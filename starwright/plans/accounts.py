@@ -1,6 +1,6 @@
 """The account dimension, which keeps a version for every name and email address (type 2)."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
@@ -80,8 +80,8 @@ def write_first_accounts(release: Release, extracts: Extracts) -> None:
 def merge_accounts(release: Release, delta: DataFrame, skip_stale: bool = False) -> None:
     """Merge a delta with one row per account into the stored dimension, and validate the outcome.
 
-    Only the versions of changed accounts are written. With `skip_stale`, a row that isn't later than the
-    current version changes nothing.
+    Only the versions of changed accounts are written and validated. With `skip_stale`, a row that isn't later
+    than the current version changes nothing.
     """
     dimension = release.read(DIM_ACCOUNTS)
     paired = ACCOUNT_HISTORY.pair(delta, dimension.where(ACCOUNT_HISTORY.is_current))
@@ -89,8 +89,29 @@ def merge_accounts(release: Release, delta: DataFrame, skip_stale: bool = False)
         paired = paired.where(~is_stale())
     change = account_change()
     changes = release.replace(STAGED_CHANGES, paired.withColumns(change).select(*change).where(adds_version()))
-    release.upsert(DIM_ACCOUNTS, ACCOUNT_HISTORY.apply(dimension, changes))
-    require(DIM_ACCOUNTS, history_checks(ACCOUNT_HISTORY, release.read(DIM_ACCOUNTS)))
+    touched = release.upsert(DIM_ACCOUNTS, ACCOUNT_HISTORY.apply(dimension, changes))
+    require(DIM_ACCOUNTS, history_checks(ACCOUNT_HISTORY, touched))
+
+
+def daily_merged_accounts(extracts: Extracts) -> DataFrame:
+    """Return the numbered versions that result if each extract is merged in turn, however old its rows are.
+
+    The current version then always has the name and email of the account's previous row, so two windows do the
+    work of all merges. An account has at most one row per extract.
+    """
+    delivered = Window.partitionBy("account_id").orderBy("extract_date")
+    state = F.struct(*ACCOUNT_HISTORY.versioned)
+    successor_start = F.to_date(F.lead("updated_at").over(delivered))
+    version = {
+        "version_no": F.row_number().over(delivered),
+        "account_key": _account_key(F.col),
+        "valid_from": F.when(F.isnull("extract_date"), BEGINNING_OF_TIME).otherwise(F.to_date("updated_at")),
+        "valid_to": F.coalesce(F.date_sub(successor_start, 1), F.lit(END_OF_TIME)),
+        "is_current": successor_start.isNull(),
+    }
+    rows = COMPLETE_ACCOUNTS.accepted(extracts.pooled("accounts")).distinct()
+    changes = rows.withColumn("repeats", state.eqNullSafe(F.lag(state).over(delivered))).where("NOT repeats")
+    return changes.withColumns(version).select("version_no", *DIM_ACCOUNTS.columns)
 
 
 def account_timeline(states: DataFrame) -> DataFrame:

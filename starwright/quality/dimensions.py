@@ -1,11 +1,49 @@
-"""Checks on the history in a stored versioned dimension, here that of products."""
+"""Checks on the history in a stored versioned dimension: that of products, and that of accounts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from starwright.functions.dates import END_OF_TIME
+from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
-from starwright.model import PRODUCT_HISTORY
+from starwright.model import DIM_ACCOUNTS, PRODUCT_HISTORY
 from starwright.operators import validity
+from starwright.plans.accounts import daily_merged_accounts
 from starwright.plans.products import stored_products
+from starwright.sources.extracts import Extracts
+from starwright.sources.warehouse import Warehouse
+
+
+def offending_account_versions(versions: DataFrame) -> DataFrame:
+    """Return each numbered account version once for every `violation` it has.
+
+    Versions aren't joined to each other. An account has at most one per merge, and these meet in one row.
+    """
+    shown = ("account_key", "account_name", "email", "valid_from", "valid_to", "is_current")
+    overlaps = "other.valid_to >= valid_from AND other.valid_from <= valid_to"
+    tests = {
+        "overlap": f"exists(history, other -> other.account_key <> account_key AND {overlaps})",
+        "duplicate_key": "size(filter(history, other -> other.account_key = account_key)) > 1",
+        "current_not_open": f"is_current AND valid_to IS DISTINCT FROM DATE '{END_OF_TIME}'",
+    }
+    found = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in tests.items())))
+    history = F.collect_list(F.struct("account_key", "valid_from", "valid_to")).over(Window.partitionBy("account_id"))
+    members = versions.where(F.col("account_key") != DEFAULT_KEY).withColumn("history", history)
+    return members.select("account_id", "version_no", F.explode(found).alias("violation"), *shown)
+
+
+@job
+def check_account_versions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """List the account versions that overlap another, repeat a key, or are current but have an end date.
+
+    With a target this audits the published dimension, and numbers versions by their start. Without, it shows what
+    merging every daily extract in turn, with no regard to the age of its rows, would do.
+    """
+    if not target:
+        return offending_account_versions(daily_merged_accounts(Extracts.at(spark, source)))
+    in_order = Window.partitionBy("account_id").orderBy("valid_from", "is_current", "updated_at", "account_key")
+    stored = Warehouse(spark, target).read(DIM_ACCOUNTS)
+    return offending_account_versions(stored.withColumn("version_no", F.row_number().over(in_order)))
 
 
 @job

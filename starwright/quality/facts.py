@@ -9,14 +9,14 @@ from starwright.functions.dates import date_key
 from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
 from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, DIM_SUBSCRIPTIONS, DIMENSIONS, FACTS, LOAD_ORDER
-from starwright.operators.constraints import violations
+from starwright.operators.constraints import Checks, violations
 from starwright.operators.rows import literal_rows, union_all
 from starwright.plans.build import declared_checks
-from starwright.plans.contents import content_lifetimes, content_outline
 from starwright.plans.facts import CONTENT_CREATION, ON_THE_CALENDAR
 from starwright.plans.star import DerivedStar, reporting_star
 from starwright.sources.extracts import LOADS, Extracts, tables_of
 from starwright.sources.tables import Star, Table
+from starwright.sources.warehouse import Warehouse
 
 
 def _key_values(star: Star, table: Table, label: str) -> DataFrame:
@@ -59,23 +59,39 @@ def orphans_by_state(facts: Star, states: Mapping[str, Star]) -> DataFrame:
 
 @job
 def check_star_foreign_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check the facts against the dimensions as built, and as they would be if restored from their first load."""
-    star = reporting_star(spark, source, target, content_outline)
-    star.pin(DIM_SUBSCRIPTIONS, DIM_ACCOUNTS, DIM_CONTENTS)
-    history = Extracts.at(spark, source).historical_only()
-    first_load = DerivedStar(history) if target else DerivedStar(history, contents=content_lifetimes)
-    return orphans_by_state(star, {"final": star, "first_load": first_load})
+    """Check the facts against the dimensions as built, and as they would be if restored from their first load.
+
+    With a target this checks what is published, and a table that isn't is an error.
+    """
+    extracts = Extracts.at(spark, source)
+    looked_up = (DIM_SUBSCRIPTIONS, DIM_ACCOUNTS, DIM_CONTENTS)
+    star = Warehouse(spark, target).snapshot() if target else DerivedStar(extracts).pin(*looked_up)
+    return orphans_by_state(star, {"final": star, "first_load": DerivedStar(extracts.historical_only())})
+
+
+def _published_checks(warehouse: Warehouse) -> dict[str, Checks]:
+    """Return the checks of each table as published. One that is missing fails a check, and has no members."""
+    star = warehouse.begin()
+    for table in LOAD_ORDER:
+        star.declare(table)
+    missing = {table: warehouse.spark.range(0 if star.base.has(table) else 1) for table in LOAD_ORDER}
+    return {table.name: {"missing_table": missing[table], **declared_checks(star, table)} for table in LOAD_ORDER}
+
+
+def _derived_checks(extracts: Extracts) -> dict[str, Checks]:
+    star = DerivedStar(extracts)
+    star.pin(*DIMENSIONS, attributes={name for table in DIMENSIONS for name in table.required_columns}).pin(*FACTS)
+    return {table.name: declared_checks(star, table) for table in LOAD_ORDER}
 
 
 @job
 def check_star_constraints(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the distinct violations of every key, required column, foreign key and validity rule of the star.
 
-    With a target this audits what is published. Without, it tells whether a build would pass, publishing nothing.
+    With a target this audits what is published, missing tables included. Without, it tells whether a build would
+    pass, publishing nothing.
     """
-    star = reporting_star(spark, source, target) if target else DerivedStar(Extracts.at(spark, source))
-    star.pin(*DIMENSIONS, attributes={name for table in DIMENSIONS for name in table.required_columns}).pin(*FACTS)
-    checks = {table.name: declared_checks(star, table) for table in LOAD_ORDER}
+    checks = _published_checks(Warehouse(spark, target)) if target else _derived_checks(Extracts.at(spark, source))
     found = (violations(each).withColumn("table_name", F.lit(name)) for name, each in checks.items())
     names = [(name, check) for name, each in checks.items() for check in each]
     listed = union_all([*found, literal_rows(spark, names, "table_name", "check")])
@@ -104,9 +120,10 @@ def fact_load_reconciliation(spark: SparkSession, source: str, target: str | Non
     )
     events = union_all(CONTENT_CREATION.events(extracts, load) for load in LOADS)
     sent = events.select("source_table", fate.alias("fate"))
-    # All historical facts are at or below the mark, and all daily ones above it.
+    # The stored fact may hold more than these rows give, so their triples are derived. Those of historical rows
+    # are at or below the mark, and those of daily ones above it.
     came_from = F.when(F.col("date_key") > mark, "contents_daily").otherwise("contents_historical")
-    fact = reporting_star(spark, source, target).read(CONTENT_CREATION.table)
+    fact = CONTENT_CREATION.derive(extracts, reporting_star(spark, source, target))
     loaded = fact.select(came_from.alias("source_table"), F.lit(True).alias("is_fact"))
     tables = literal_rows(spark, [(name,) for name in tables_of("contents")], "source_table")
     return (
