@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starwright.functions.keys import DEFAULT_KEY
 from starwright.jobs import job
 from starwright.model import (
     DIM_ACCOUNTS,
+    DIM_CALENDAR,
     DIM_CONTENTS,
     DIMENSIONS,
     FACTS,
@@ -27,8 +30,10 @@ from starwright.plans.contents import rejected_contents
 from starwright.plans.facts import FACT_LOADS
 from starwright.plans.star import DerivedStar
 from starwright.session import in_parallel
+from starwright.sources import catalog
 from starwright.sources.extracts import Extracts
 from starwright.sources.folders import Folder
+from starwright.sources.ledgers import APPLIED_FILES, LOAD_LOG
 from starwright.sources.tables import Star, Table
 from starwright.sources.warehouse import Release, Snapshot, Warehouse
 
@@ -94,38 +99,71 @@ def _build_together(warehouse: Warehouse, extracts: Extracts, tables: list[Table
         if isinstance(result, Exception):
             outcomes[table] = Outcome(table.name, "failed", f"{type(result).__name__}: {result}")
         else:
-            result.note(table, build=stamp)
+            result.note(table, build=stamp, built_files=result.files(table))
             warehouse.publish(result)
             outcomes[table] = Outcome(table.name, "published")
     return outcomes
 
 
-def _build_stamp(published: Snapshot, extracts: Extracts) -> dict:
-    """Return the stamp of an unfinished build from the same extracts, or else that of a new build."""
+def _reports(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, warehouse.root / "build_reports")
+
+
+def _newest_stamp(published: Snapshot) -> dict:
     stamps = [published.notes(table).get("build", {"number": 0}) for table in LOAD_ORDER]
-    newest = max(stamps, key=lambda stamp: stamp["number"])
-    if newest.get("extracts") == extracts.version and any(stamp != newest for stamp in stamps):
+    return max(stamps, key=lambda stamp: stamp["number"])
+
+
+def _completion_mark(stamp: dict) -> str:
+    return f"build-{stamp['number']}.complete"
+
+
+def is_built(warehouse: Warehouse) -> bool:
+    """Return whether the newest build has published all its tables."""
+    return _reports(warehouse).has(_completion_mark(_newest_stamp(warehouse.snapshot())))
+
+
+def _build_stamp(warehouse: Warehouse, extracts: Extracts) -> dict:
+    """Return the stamp of an unfinished build from the same extracts, or else that of a new build."""
+    newest = _newest_stamp(warehouse.snapshot())
+    if newest.get("extracts") == extracts.version and not is_built(warehouse):
         return newest
     return {"number": newest["number"] + 1, "extracts": extracts.version}
 
 
+def _is_finished(published: Snapshot, table: Table, stamp: dict) -> bool:
+    """Return whether a table, and each that it refers to, still is as the build with this stamp published it."""
+    notes = published.notes(table)
+    is_untouched = notes.get("build") == stamp and notes.get("built_files") == published.files(table)
+    return is_untouched and all(_is_finished(published, dimension, stamp) for dimension in table.references)
+
+
 def _report(warehouse: Warehouse, build: int, outcomes: Sequence[Outcome]) -> None:
     for outcome in outcomes:
         logger.info("build %d: %s %s", build, outcome.table, outcome.status)
     report = json.dumps([dataclasses.asdict(outcome) for outcome in outcomes], indent=1)
-    reports = Folder(warehouse.spark, warehouse.root / "build_reports")
-    reports.write_new_text(f"build-{build}-{uuid.uuid4().hex}.json", report)
+    _reports(warehouse).write_new_text(f"build-{build}-{uuid.uuid4().hex}.json", report)
+
+
+def _complete(warehouse: Warehouse, extracts: Extracts, stamp: dict) -> None:
+    """Record that the star is whole, and that of all delivered files it holds only those it was built from."""
+    with warehouse.release() as release:
+        if extracts.loaded:
+            release.replace(APPLIED_FILES, extracts.loaded.read(LOAD_LOG))
+        elif release.has(APPLIED_FILES):
+            release.clear(APPLIED_FILES)
+    _reports(warehouse).write_new_text(_completion_mark(stamp), "")
 
 
-def build_star(warehouse: Warehouse, extracts: Extracts) -> list[Outcome]:
+def build_star(warehouse: Warehouse, extracts: Extracts, schema: str | None = None) -> list[Outcome]:
     """Build or resume the star, and return what became of each table; raise BuildFailed if any is missing.
 
     Each table is published together with the stamp of its build, which is how a restart knows it is finished.
+    The published tables can then be queried under `schema`, and under any schema of an earlier run.
     """
     published = warehouse.snapshot()
-    stamp = _build_stamp(published, extracts)
-    finished = [table for table in LOAD_ORDER if published.notes(table).get("build") == stamp]
-    outcomes = {table: Outcome(table.name, "skipped") for table in finished}
+    stamp = _build_stamp(warehouse, extracts)
+    outcomes = {table: Outcome(table.name, "skipped") for table in LOAD_ORDER if _is_finished(published, table, stamp)}
     for layer in (DIMENSIONS, FACTS):
         for table in layer:
             if lacking := [dimension.name for dimension in table.references if outcomes[dimension].error]:
@@ -133,13 +171,24 @@ def build_star(warehouse: Warehouse, extracts: Extracts) -> list[Outcome]:
         outcomes |= _build_together(warehouse, extracts, [table for table in layer if table not in outcomes], stamp)
     in_order = [outcomes[table] for table in LOAD_ORDER]
     _report(warehouse, stamp["number"], in_order)
+    catalog.expose_all(warehouse, LOAD_ORDER, schema)
     if any(outcome.error for outcome in in_order):
         raise BuildFailed(in_order)
+    _complete(warehouse, extracts, stamp)
     return in_order
 
 
-def star_inventory(star: Star) -> DataFrame:
-    """Count each table's rows, and those that are or point to a default member."""
+def _key_total(table: Table) -> str:
+    """Return the SQL sum of a table's keys: date keys as they are, and hash keys by their first six digits."""
+    terms = (
+        name if name in DIM_CALENDAR.key else f"IF({name} = '{DEFAULT_KEY}', 0, BIGINT(conv(left({name}, 6), 16, 10)))"
+        for name in table.key
+    )
+    return f"coalesce(sum({' + '.join(terms)}), 0) AS key_total"
+
+
+def star_inventory(star: Star, key_totals: bool = False) -> DataFrame:
+    """Count each table's rows, and those that are or point to a default member; on request also sum its keys."""
 
     def counts(load_order: int, table: Table) -> DataFrame:
         return star.read(table).selectExpr(
@@ -147,14 +196,55 @@ def star_inventory(star: Star) -> DataFrame:
             f"{load_order} AS load_order",
             "count(*) AS row_count",
             f"count_if({has_default_key(table)}) AS default_rows",
+            *([_key_total(table)] if key_totals else []),
         )
 
     return union_all(counts(load_order, table) for load_order, table in enumerate(LOAD_ORDER, start=1))
 
 
+def _dictionary(name: str, rows: DataFrame) -> DataFrame:
+    """Describe each column of a table, in one scan."""
+    columns = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            F.lit(column.metadata["comment"]).alias("comment"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column.name)).alias("null_rows"),
+        )
+        for position, column in enumerate(rows.schema, start=1)
+    )
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 @job
-def warehouse_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build the whole star from the extracts, or finish a build that stopped, and count what is stored."""
+def warehouse_build(
+    spark: SparkSession, source: str, target: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Build the whole star from the extracts, or finish a build that stopped, and count what is stored.
+
+    With `schema`, its tables can be queried under that name, also after later builds and refreshes.
+    """
     warehouse = Warehouse(spark, target)
-    build_star(warehouse, Extracts.at(spark, source))
+    build_star(warehouse, Extracts.at(spark, source), schema)
     return star_inventory(warehouse.snapshot())
+
+
+@job
+def warehouse_catalog(
+    spark: SparkSession, source: str, target: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Publish the star under a schema name, and list its columns with their types, comments and nulls.
+
+    The schema is by default `starwright_star`. A star that isn't complete is first built from `source`.
+    """
+    warehouse = Warehouse(spark, target)
+    schema = schema or catalog.default_schema(warehouse, "star")
+    if is_built(warehouse):
+        catalog.expose_all(warehouse, LOAD_ORDER, schema)
+    else:
+        build_star(warehouse, Extracts.at(spark, source), schema)
+    names = [table.name for table in LOAD_ORDER]
+    return union_all(_dictionary(name, spark.table(catalog.qualified(schema, name))) for name in names)

@@ -226,16 +226,17 @@ def write_first_contents(release: Release, extracts: Extracts) -> None:
     release.replace_all({DIM_CONTENTS: first_load, rejects_of(DIM_CONTENTS): rejected_first_contents(extracts)})
 
 
-def merge_contents(release: Release, delta: DataFrame, object_to: Objection = incomplete) -> None:
-    """Stage a delta's change set against the stored dimension and apply it, writing only the contents it touches."""
+def merge_contents(release: Release, delta: DataFrame, object_to: Objection = incomplete) -> DataFrame:
+    """Stage a delta's change set against the stored dimension, and write and return just the contents it touches."""
     dimension = release.read(DIM_CONTENTS)
     current = dimension.where(CONTENT_HISTORY.is_current)
     changes = release.replace(STAGED_CHANGES, classify_contents(delta, current, object_to))
-    in_parallel(
+    touched, _ = in_parallel(
         release.spark,
         lambda: release.upsert(DIM_CONTENTS, CONTENT_HISTORY.apply(dimension, _applicable(changes, F.col("reason")))),
         lambda: release.append(rejects_of(DIM_CONTENTS), _rejected_changes(changes)),
     )
+    return touched
 
 
 @job

@@ -3,6 +3,8 @@
 Each job works on the tables published in its target, and first loads those that aren't there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from starwright.plans.accounts import COMPLETE_ACCOUNTS
 from starwright.plans.facts import CONTENT_CREATION, SUBSCRIPTION_FIRST_SEEN, dated
 from starwright.plans.star import DerivedStar
 from starwright.plans.subscriptions import merge_plans, real_plans, write_first_plans
+from starwright.session import in_parallel
 from starwright.sources.extracts import Extracts
 from starwright.sources.tables import Star, Table
 from starwright.sources.warehouse import Release, Warehouse
@@ -91,12 +94,14 @@ def merge_plans_and_rekey(release: Release, daily: DataFrame) -> DataFrame:
     after = keys(merge_plans(release, daily), "new_key")
     compared = before.join(after, "subscription_id").withColumn("key_changed", F.expr("old_key <> new_key"))
     key_map = release.replace(PLAN_KEY_MAP, compared)
-    any_changed = not key_map.where("key_changed").isEmpty()
-    for fact in FACTS:
-        if DIM_SUBSCRIPTIONS in fact.references and release.has(fact):
-            if any_changed:
-                release.replace(fact, repoint(release.read(fact), "subscription_key", key_map), keep_notes=True)
-            require(fact, reference_checks(release.read(fact), [DIM_SUBSCRIPTIONS], release))
+
+    def rekey(fact: Table) -> None:
+        rekeyed = release.replace(fact, repoint(release.read(fact), "subscription_key", key_map), keep_notes=True)
+        require(fact, reference_checks(rekeyed, [DIM_SUBSCRIPTIONS], release))
+
+    if not key_map.where("key_changed").isEmpty():
+        facts = [fact for fact in FACTS if DIM_SUBSCRIPTIONS in fact.references and release.has(fact)]
+        in_parallel(release.spark, *(partial(rekey, fact) for fact in facts))
     return key_map
 
 

@@ -3,7 +3,8 @@
 Run them against a new storage system before trusting it with a warehouse.
 """
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ class DrillStop(RuntimeError):
     """The failure that a drill brings about."""
 
 
+@contextmanager
+def _expecting_the_stop() -> Iterator[None]:
+    """Go on after the drill's failure. A drill in which it never comes has shown nothing, and is an error."""
+    try:
+        yield
+    except DrillStop:
+        return
+    raise RuntimeError("the load ended before the drill could stop it")
+
+
 class StoppingWarehouse(Warehouse):
     """A warehouse whose writer stops just before it would publish a given table."""
 
@@ -47,7 +58,7 @@ class _HalfMergedRelease(Release):
 def warehouse_restart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Stop a build between writing and publishing its first fact, start it again, and count the facts per day."""
     warehouse = Warehouse(spark, target)
-    with suppress(DrillStop):
+    with _expecting_the_stop():
         stopping = StoppingWarehouse(spark, warehouse.root.uri, before=FACT_CONTENT_CREATION)
         build_star(stopping, Extracts.at(spark, source))
     build_star(warehouse, Extracts.at(spark, source))
@@ -71,7 +82,7 @@ def dim_accounts_rollback(spark: SparkSession, source: str, target: str | None =
 
     with warehouse.release() as release:
         write_first_accounts(release, extracts)
-    with suppress(DrillStop):
+    with _expecting_the_stop():
         failing = _HalfMergedRelease(warehouse.snapshot())
         merge_accounts(failing, delta)
         warehouse.publish(failing)

@@ -21,14 +21,16 @@ from starwright.model import (
 )
 from starwright.operators.constraints import reference_checks, require
 from starwright.operators.lookup import above_high_water, high_water_mark, with_member_key, with_version_key
-from starwright.operators.rows import union_all
+from starwright.operators.rows import union_all, with_keys_of, without_keys_of
 from starwright.operators.screening import Screen
-from starwright.operators.skew import without_hot_copies
+from starwright.operators.skew import KeyProbe, join_lookup
 from starwright.sources.extracts import LOADS, Extracts
+from starwright.sources.folders import materialize
 from starwright.sources.tables import Star, Table
 from starwright.sources.warehouse import Release
 
 ON_THE_CALENDAR = Screen({"missing_date": "day IS NOT NULL", "outside_calendar": in_calendar("day")})
+_START = ("account_id", "subscription_id", "start_date")
 
 
 def dated(events: DataFrame) -> DataFrame:
@@ -36,30 +38,52 @@ def dated(events: DataFrame) -> DataFrame:
     return ON_THE_CALENDAR.accepted(events).withColumn("date_key", date_key("day"))
 
 
+def _on_the_days_of(loaded: DataFrame, events: DataFrame) -> DataFrame:
+    """Filter a fact in its scan by the days of dated events, of which there are no more than the calendar has."""
+    days = [row.date_key for row in events.select("date_key").distinct().collect()]
+    return loaded.where(F.col("date_key").isin(days))
+
+
 class FactLoad(ABC):
     """A fact that takes all historical events, and then the daily events past its high-water mark."""
 
     table: Table
+    # The source entity, and those of its keys that may be hot.
+    entity: str
+    probed_keys: tuple[tuple[str, ...], ...]
 
     @abstractmethod
     def events(self, extracts: Extracts, load: str) -> DataFrame:
         """Return the source rows of the 'historical' or 'daily' load, with the `day` each is filed under."""
 
     @abstractmethod
-    def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
-        """Return dated events with their dimension keys; copies may or may not remain."""
+    def _look_up(self, events: DataFrame, star: Star, probe: KeyProbe) -> DataFrame:
+        """Do the work of `with_keys`."""
+
+    def with_keys(self, events: DataFrame, star: Star, source: Extracts | None = None) -> DataFrame:
+        """Return dated events with their dimension keys; copies may or may not remain.
 
-    def triples(self, events: DataFrame, star: Star) -> DataFrame:
+        All events from one `source` share its probe for hot keys.
+        """
+        probe = source.probe(self.entity, *self.probed_keys) if source else KeyProbe(events, *self.probed_keys)
+        return self._look_up(events, star, probe)
+
+    def triples(self, events: DataFrame, star: Star, source: Extracts | None = None) -> DataFrame:
         """Return the fact rows of dated events; events that share a triple give one row."""
-        return self.with_keys(events, star).select(*self.table.columns).distinct()
+        return self.with_keys(events, star, source).select(*self.table.columns).distinct()
 
     def historical(self, extracts: Extracts, star: Star) -> DataFrame:
         """Return the rows of the historical load."""
-        return self.triples(dated(self.events(extracts, "historical")), star)
+        return self.triples(dated(self.events(extracts, "historical")), star, extracts)
+
+    def additions(self, extracts: Extracts, loaded: DataFrame, star: Star) -> DataFrame:
+        """Return the rows that the daily events add to the loaded ones."""
+        return self.triples(above_high_water(dated(self.events(extracts, "daily")), loaded, "date_key"), star, extracts)
 
-    def additions(self, daily: DataFrame, loaded: DataFrame, star: Star) -> DataFrame:
-        """Return the rows that dated daily events add to the loaded ones."""
-        return self.triples(above_high_water(daily, loaded, "date_key"), star)
+    def lacking(self, events: DataFrame, loaded: DataFrame, star: Star) -> DataFrame:
+        """Return the rows that dated events add if no high-water mark applies, so that none is too late."""
+        candidates = materialize(self.triples(events, star), "fact-candidates")
+        return without_keys_of(candidates, _on_the_days_of(loaded, candidates), self.table.key)
 
     def historical_mark(self, extracts: Extracts) -> Column:
         """Return the high-water mark that the historical load leaves, which is known before any key is."""
@@ -72,15 +96,14 @@ class FactLoad(ABC):
 
     def derive(self, extracts: Extracts, star: Star) -> DataFrame:
         """Return the fact after both loads, without storing anything."""
-        return self.triples(self.loaded_events(extracts), star)
+        return self.triples(self.loaded_events(extracts), star, extracts)
 
     def rejected(self, extracts: Extracts) -> DataFrame:
         return ON_THE_CALENDAR.rejected(union_all(self.events(extracts, load) for load in LOADS))
 
     def append_daily(self, release: Release, extracts: Extracts, star: Star) -> DataFrame:
         """Append the daily events that the stored fact still wants, and return them; a second time there are none."""
-        daily = dated(self.events(extracts, "daily"))
-        return release.append(self.table, self.additions(daily, release.read(self.table), star))
+        return release.append(self.table, self.additions(extracts, release.read(self.table), star))
 
     def write(self, release: Release, extracts: Extracts, star: Star) -> None:
         """Write the historical load and the rejected rows, append the daily load, and validate all keys."""
@@ -94,15 +117,26 @@ class ContentCreation(FactLoad):
     """Who created which content on which day."""
 
     table = FACT_CONTENT_CREATION
+    entity = "contents"
+    probed_keys = (("content_id",), ("account_id",))
 
     def events(self, extracts: Extracts, load: str) -> DataFrame:
         return creation_events(extracts[f"contents_{load}"]).withColumn("source_table", F.lit(f"contents_{load}"))
 
-    def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
-        # Without its copies a content has at most one row per extract, so only accounts can be hot.
-        creations = without_hot_copies(events.select("content_id", "account_id", "day", "date_key"))
+    def _look_up(self, events: DataFrame, star: Star, probe: KeyProbe) -> DataFrame:
+        creations = events.select("content_id", "account_id", "day", "date_key")
+        # No salt can tell copies apart. Without them a content has at most one row per extract.
+        creations = creations.distinct() if probe.hot(["content_id"]) else creations
         keyed = with_version_key(creations, star.read(DIM_CONTENTS), CONTENT_HISTORY, "day", events, skewed=False)
-        return with_version_key(keyed, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", events)
+        return with_version_key(keyed, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "day", events, probe)
+
+    def lacking(self, events: DataFrame, loaded: DataFrame, star: Star) -> DataFrame:
+        # Every edit repeats its content's creation, which may be stored under other versions than it would get now.
+        versions = with_keys_of(star.read(DIM_CONTENTS).select("content_key", "content_id"), events, ["content_id"])
+        versions = materialize(versions, "touched-versions")
+        stored = join_lookup(_on_the_days_of(loaded, events), versions, ["content_key"], "inner")
+        new = materialize(events.join(stored, ["content_id", "date_key"], "left_anti"), "new-creations")
+        return super().lacking(new, loaded, star)
 
 
 def creation_events(contents: DataFrame) -> DataFrame:
@@ -112,15 +146,20 @@ def creation_events(contents: DataFrame) -> DataFrame:
 class _PlanStarts(FactLoad):
     """A fact about accounts starting plans."""
 
+    entity = "accounts_subscription"
+    probed_keys = (_START, ("subscription_id",), ("account_id",))
+
     def events(self, extracts: Extracts, load: str) -> DataFrame:
         name = f"accounts_subscription_{load}"
-        columns = ("account_id", "subscription_id", "start_date", "start_date AS day", f"'{name}' AS source_table")
+        columns = (*_START, "start_date AS day", f"'{name}' AS source_table")
         return extracts[name].selectExpr(*columns)
 
-    def with_keys(self, events: DataFrame, star: Star) -> DataFrame:
-        starts = without_hot_copies(events.select("account_id", "subscription_id", "start_date", "date_key"))
-        with_plan = with_member_key(starts, star.read(DIM_SUBSCRIPTIONS), "subscription_id", "subscription_key", events)
-        return with_version_key(with_plan, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "start_date", events)
+    def _look_up(self, events: DataFrame, star: Star, probe: KeyProbe) -> DataFrame:
+        starts = events.select(*_START, "date_key")
+        starts = starts.distinct() if probe.hot(_START) else starts
+        plans = star.read(DIM_SUBSCRIPTIONS)
+        with_plan = with_member_key(starts, plans, "subscription_id", "subscription_key", events, probe)
+        return with_version_key(with_plan, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "start_date", events, probe)
 
 
 class SubscriptionSnapshot(_PlanStarts):
@@ -140,16 +179,23 @@ class SubscriptionFirstSeen(_PlanStarts):
 
     table = FACT_SUBSCRIPTION_FIRST_SEEN
 
-    def additions(self, daily: DataFrame, loaded: DataFrame, star: Star) -> DataFrame:
-        # The default member stands for many accounts, so for it only the very same triple counts as seen.
-        sighting = F.expr(f"IF(account_key = '{DEFAULT_KEY}', concat_ws('/', subscription_key, date_key), account_key)")
-        candidates = self.triples(daily, star).withColumn("sighting", sighting)
-        seen = loaded.select(sighting.alias("sighting")).distinct()
-        return candidates.join(seen, "sighting", "left_anti").drop("sighting")
+    def additions(self, extracts: Extracts, loaded: DataFrame, star: Star) -> DataFrame:
+        return _unseen(self.triples(dated(self.events(extracts, "daily")), star, extracts), loaded)
+
+    def lacking(self, events: DataFrame, loaded: DataFrame, star: Star) -> DataFrame:
+        # Once written, the candidates are known to be few, and filter the stored fact in its scan.
+        return _unseen(materialize(self.triples(events, star), "fact-candidates"), loaded)
 
     def derive(self, extracts: Extracts, star: Star) -> DataFrame:
         historical = self.historical(extracts, star)
-        return historical.unionByName(self.additions(dated(self.events(extracts, "daily")), historical, star))
+        return historical.unionByName(self.additions(extracts, historical, star))
+
+
+def _unseen(candidates: DataFrame, loaded: DataFrame) -> DataFrame:
+    # The default member stands for many accounts, so for it only the very same triple counts as seen.
+    sighting = F.expr(f"IF(account_key = '{DEFAULT_KEY}', concat_ws('/', subscription_key, date_key), account_key)")
+    candidates, seen = (rows.withColumn("sighting", sighting) for rows in (candidates, loaded))
+    return without_keys_of(candidates, seen, ["sighting"]).drop("sighting")
 
 
 CONTENT_CREATION = ContentCreation()

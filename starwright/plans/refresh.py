@@ -1,41 +1,74 @@
-"""The daily cycle: taking a new delivery of CSV files into a star that is already built."""
+"""The daily cycle: taking new deliveries of CSV files into a star that is already built.
 
+Deliveries are applied one day at a time, oldest first. If a file comes for a day that is already applied, the star is
+taken back to the release before that day and the days since are applied anew. So the outcome depends on which files
+have come, and not on when the job ran.
+"""
+
+import hashlib
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.jobs import job
-from starwright.model import DIM_ACCOUNTS, DIM_CONTENTS, LOAD_ORDER, rejects_of
-from starwright.operators.constraints import reference_checks, require
-from starwright.plans.accounts import account_delta, merge_accounts, rejected_accounts
-from starwright.plans.build import build_star, declared_checks, star_inventory
+from starwright.model import ACCOUNT_HISTORY, CONTENT_HISTORY, DIM_ACCOUNTS, DIM_CONTENTS, LOAD_ORDER, rejects_of
+from starwright.operators.constraints import history_checks, reference_checks, require, row_checks
+from starwright.operators.rows import union_all, without_keys_of
+from starwright.operators.scd import Values, adds_version
+from starwright.plans.accounts import account_change, account_delta, is_stale, merge_accounts, rejected_accounts
+from starwright.plans.build import build_star, is_built, star_inventory
 from starwright.plans.contents import daily_content_delta, incomplete_or_backdated, merge_contents
 from starwright.plans.corrections import merge_plans_and_rekey
-from starwright.plans.facts import FACT_LOADS, FactLoad
+from starwright.plans.facts import FACT_LOADS, FactLoad, dated
 from starwright.plans.landing import append_files, load_log
 from starwright.session import in_parallel
+from starwright.sources import catalog
 from starwright.sources.csv_files import Landing
-from starwright.sources.extracts import Extracts
-from starwright.sources.warehouse import Release, Warehouse
+from starwright.sources.extracts import Extracts, dated_files
+from starwright.sources.folders import materialize
+from starwright.sources.ledgers import APPLIED_FILES
+from starwright.sources.warehouse import Release, Snapshot, Warehouse
+
+_STAR = [name for table in LOAD_ORDER for name in (table.name, rejects_of(table))]
+
+
+def _incomplete_or_stale(change: Values, current: Values) -> Column:
+    """Also object to an overwrite that can't show it is at least as recent as the current version."""
+    is_update = change("change_flag") == "U"
+    return F.coalesce(
+        incomplete_or_backdated(change, current),
+        F.when(is_update & change("updated_at").isNull(), "missing_updated_at"),
+        F.when(is_update & (change("updated_at") < current("updated_at")), "older_than_current_version"),
+    )
+
+
+def _stale_account_changes(delta: DataFrame, dimension: DataFrame) -> DataFrame:
+    changes = ACCOUNT_HISTORY.pair(delta, dimension.where(ACCOUNT_HISTORY.is_current)).withColumns(account_change())
+    stale = changes.where(is_stale() & adds_version())
+    return stale.select(*delta.columns, F.lit("not_later_than_current").alias("reason"))
 
 
 def apply_delivery(release: Release, delivery: Extracts) -> None:
-    """Merge a delivery's daily tables into the three changing dimensions, and then append to the three facts.
+    """Merge one day's tables into the three changing dimensions, and then add to the three facts what they lack.
 
-    Changes older than the current version are left out, so that no history comes to overlap.
+    Changes older than the current version are rejected, so that no history comes to overlap. No fact is too late.
     """
 
     def refresh_accounts() -> None:
-        merge_accounts(release, account_delta(delivery["accounts_daily"]), skip_stale=True)
-        release.append(rejects_of(DIM_ACCOUNTS), rejected_accounts(delivery))
+        delta = account_delta(delivery["accounts_daily"])
+        stale = _stale_account_changes(delta, release.read(DIM_ACCOUNTS))
+        merge_accounts(release, delta, skip_stale=True)
+        release.append(rejects_of(DIM_ACCOUNTS), union_all([rejected_accounts(delivery), stale]))
 
     def refresh_contents() -> None:
-        merge_contents(release, daily_content_delta(delivery), incomplete_or_backdated)
-        require(DIM_CONTENTS, declared_checks(release, DIM_CONTENTS))
+        touched = merge_contents(release, daily_content_delta(delivery), _incomplete_or_stale)
+        require(DIM_CONTENTS, row_checks(DIM_CONTENTS, touched) | history_checks(CONTENT_HISTORY, touched))
 
     def refresh_fact(fact: FactLoad) -> None:
-        added = fact.append_daily(release, delivery, release)
-        require(fact.table, reference_checks(added, fact.table.references, release))
+        lacking = fact.lacking(dated(fact.events(delivery, "daily")), release.read(fact.table), release)
+        require(fact.table, reference_checks(release.append(fact.table, lacking), fact.table.references, release))
         release.append(rejects_of(fact.table), fact.rejected(delivery))
 
     refresh_plans = partial(merge_plans_and_rekey, release, delivery["subscriptions_daily"])
@@ -43,19 +76,74 @@ def apply_delivery(release: Release, delivery: Extracts) -> None:
     in_parallel(release.spark, *(partial(refresh_fact, fact) for fact in FACT_LOADS.values()))
 
 
+def _pending_files(release: Release) -> DataFrame:
+    """Return the `file_path` and `extract_date` of the files that are loaded, by whichever job, but not applied."""
+    release.declare(APPLIED_FILES)
+    return without_keys_of(dated_files(release), release.read(APPLIED_FILES), ["file_path"])
+
+
+def _pending_days(release: Release) -> list[date]:
+    return sorted(row.extract_date for row in _pending_files(release).select("extract_date").distinct().collect())
+
+
+def _star_digest(snapshot: Snapshot) -> str:
+    return hashlib.md5(str([snapshot.files(name) for name in _STAR]).encode()).hexdigest()
+
+
+def _rewind(warehouse: Warehouse, release: Release, day: date) -> int:
+    """Undo the refreshes that applied `day` or a later one, and return the number of the release that is reached.
+
+    No rows are written, as old releases stay readable. It stops short if another job has changed the star since,
+    or if the older files have been cleared away. The late files are then merged into the star as it is.
+    """
+    names, reached = [*_STAR, APPLIED_FILES.name], release.number
+    while (last := release.notes(APPLIED_FILES)).get("through", "") >= day.isoformat():
+        before = warehouse.snapshot(last["release_before"])
+        is_intact = all(warehouse.root.has(folder) for name in names for folder in before.files(name))
+        if last["star"] != _star_digest(release) or not is_intact:
+            break
+        release.clear(APPLIED_FILES)
+        release.tables.update({name: before.stored(name) for name in filter(before.has, names)})
+        reached = before.number
+    return reached
+
+
+def apply_pending_files(warehouse: Warehouse, release: Release) -> bool:
+    """Apply the loaded files that the star lacks, and return whether there were any."""
+    if not (days := _pending_days(release)):
+        return False
+    reached = _rewind(warehouse, release, days[0])
+    days = days if reached == release.number else _pending_days(release)
+    pending = materialize(_pending_files(release), "pending-files")
+    for day in days:
+        apply_delivery(release, Extracts.of_delivery(release, pending.where(F.col("extract_date") == day)))
+    through = max(days[-1].isoformat(), release.notes(APPLIED_FILES).get("through", ""))
+    release.append(APPLIED_FILES, pending)
+    release.note(APPLIED_FILES, through=through, release_before=reached, star=_star_digest(release))
+    return True
+
+
 @job
 def warehouse_refresh(
-    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landing: str | None = None,
+    load_date: date | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Load the CSV files not loaded yet and apply them to the whole star in one release; count what is stored.
+    """Load new CSV files, and apply all that the star lacks to it in one release; count what is stored.
 
-    The files lie in `landing`, by default `source`. A star that isn't there yet is first built from `source`.
+    The files lie in `landing`, by default `source`. Each belongs to the date in its path, else to `load_date`, and
+    without either before all others. A star that isn't complete is first built from `source`. With `schema`, its
+    tables can be queried under that name.
     """
     warehouse = Warehouse(spark, target)
-    if not all(map(warehouse.snapshot().has, LOAD_ORDER)):
+    if not is_built(warehouse):
         build_star(warehouse, Extracts.at(spark, source))
     release = warehouse.begin()
-    if base_tables := append_files(release, Landing(spark, landing or source, load_log(release)).parts()):
-        apply_delivery(release, Extracts.of_delivery(spark, base_tables))
+    append_files(release, Landing(spark, landing or source, load_log(release)).parts(), load_date)
+    if apply_pending_files(warehouse, release):
         warehouse.publish(release)
+    catalog.expose_all(warehouse, LOAD_ORDER, schema)
     return star_inventory(warehouse.snapshot())

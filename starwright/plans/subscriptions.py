@@ -46,7 +46,8 @@ def write_first_plans(release: Release, extracts: Extracts) -> None:
 
 def merge_plans(release: Release, daily: DataFrame) -> DataFrame:
     """Upsert daily lists into the stored dimension, and return it."""
-    return release.replace(DIM_SUBSCRIPTIONS, upsert_plans(real_plans(release.read(DIM_SUBSCRIPTIONS)), daily))
+    plans = upsert_plans(real_plans(release.read(DIM_SUBSCRIPTIONS)), daily)
+    return release.replace(DIM_SUBSCRIPTIONS, plans, keep_notes=True)
 
 
 @job

@@ -20,10 +20,11 @@ from starwright.model import (
 )
 from starwright.operators.lookup import with_member_key, with_version_key
 from starwright.operators.rows import union_all, with_keys_of, without_keys_of
-from starwright.operators.skew import broadcast_if_small, join_lookup
+from starwright.operators.skew import broadcast_if_small, is_small, join_lookup
 from starwright.plans.activity import first_deliveries, plan_periods
 from starwright.plans.star import DerivedStar
 from starwright.sources.extracts import Extracts
+from starwright.sources.folders import materialize
 from starwright.sources.tables import Star, Table, optional, required
 from starwright.sources.warehouse import Release, Warehouse
 
@@ -178,11 +179,15 @@ def account_milestones(spark: SparkSession, source: str, target: str | None = No
     """
     extracts = Extracts.at(spark, source)
     daily_tables = ("accounts_daily", "contents_daily", "accounts_subscription_daily")
-    touched = union_all(extracts[name].select("account_id") for name in daily_tables)
+    touched = materialize(union_all(extracts[name].select("account_id") for name in daily_tables).distinct(), "touched")
+    if is_small(touched):
+        revised = milestones(extracts.altered(lambda _, rows: rows.join(F.broadcast(touched), "account_id", "semi")))
+    else:
+        revised = with_keys_of(milestones(extracts), touched, ["account_id"])
     with Warehouse(spark, target).release() as release:
         if not release.has(ACCOUNT_MILESTONES):
             release.replace(ACCOUNT_MILESTONES, milestones(extracts.historical_only()))
-        release.upsert(ACCOUNT_MILESTONES, with_keys_of(milestones(extracts), touched, ["account_id"]))
+        release.upsert(ACCOUNT_MILESTONES, revised)
     return release.read(ACCOUNT_MILESTONES)
 
 

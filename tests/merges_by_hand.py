@@ -1,7 +1,7 @@
 """Merging changes into lists of versions one row at a time, as a yardstick for the Spark jobs."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from hashlib import md5
 
@@ -36,7 +36,9 @@ def _greatest(values):
     return max((value for value in values if value is not None), default=None)
 
 
-def merge_content_rows(versions: list[dict], content_id: int, row: dict, attributes: list[dict]) -> bool:
+def merge_content_rows(
+    versions: list[dict], content_id: int, row: dict, attributes: list[dict], only_newer: bool = False
+) -> bool:
     """Apply one extract's rows to one content's versions, oldest first, and return whether that was accepted."""
     old = versions[-1] if versions else defaultdict(lambda: None)
     new = {name: old[name] if row.get(name) is None else row[name] for name in ("title", "description", "content_type")}
@@ -46,6 +48,9 @@ def merge_content_rows(versions: list[dict], content_id: int, row: dict, attribu
         new[name] = _greatest(offers or [old[name]])
     differing = {name for name, value in new.items() if None not in (value, old[name]) and value != old[name]}
 
+    is_recent = new["updated_at"] and new["updated_at"] >= (old["updated_at"] or datetime.min)
+    if only_newer and differing and not is_recent:
+        return False
     if versions and not differing & {"content_type", "category", "duration"}:
         for version in versions if differing & {"title", "description"} else []:
             version.update({name: new[name] for name in ("title", "description", "updated_at")})

@@ -17,10 +17,11 @@ from starwright.model import (
     LOAD_ORDER,
     rejects_of,
 )
-from starwright.plans.build import BuildFailed, build_star, warehouse_build
+from starwright.plans.build import BuildFailed, build_star, warehouse_build, warehouse_catalog
 from starwright.plans.drills import DrillStop, StoppingWarehouse
 from starwright.plans.landing import csv_folder_load
 from starwright.plans.refresh import warehouse_refresh
+from starwright.quality.dimensions import check_account_versions
 from starwright.quality.facts import check_star_constraints, check_star_foreign_keys
 from starwright.reports.creations import content_type_category_cube
 from starwright.sources.extracts import Extracts
@@ -95,6 +96,52 @@ def test_the_constraint_audit_finds_each_kind_of_damage(spark, built, tangled, w
     )
 
 
+def test_the_audits_report_a_missing_table_and_a_damaged_content_key(spark, built, tangled, warehouse, target):
+    used = built.read(FACT_CONTENT_CREATION).where("content_key <> 'NA'").first().content_key
+    tables = {table: built.read(table) for table in LOAD_ORDER[:-1]}
+    tables[DIM_CONTENTS] = tables[DIM_CONTENTS].replace(used, "damaged", "content_key")
+    with warehouse.release() as release:
+        release.replace_all(tables)
+    assert_same_rows(
+        check_star_constraints(spark, tangled, target).where("violations > 0"),
+        [("fact_content_creation", "orphan_content_key", 1), ("fact_subscription_first_seen", "missing_table", 1)],
+    )
+    with pytest.raises(LookupError, match="fact_subscription_first_seen is not published"):
+        check_star_foreign_keys(spark, tangled, target)
+    warehouse.store(LOAD_ORDER[-1], built.read(LOAD_ORDER[-1]))
+    orphans = check_star_foreign_keys(spark, tangled, target).where("state = 'final' AND orphan_keys > 0")
+    assert_same_rows(orphans.select("column_name", "orphan_keys"), [("content_key", 1)])
+
+
+def test_offending_versions_of_a_stored_account_dimension_are_listed(spark, built, tangled, warehouse, target):
+    versions = built.read(DIM_ACCOUNTS).where("account_key <> 'NA' AND is_current AND valid_from = '1900-01-01'")
+    only = versions.where(f"account_id = {versions.first().account_id}")
+    ended = only.selectExpr("'other' AS account_key", "* EXCEPT (account_key, valid_to)", "valid_from AS valid_to")
+    warehouse.store(DIM_ACCOUNTS, versions.union(only).unionByName(ended))
+    found = check_account_versions(spark, tangled, target).groupBy("violation").count()
+    assert_same_rows(found, [("overlap", 3), ("duplicate_key", 2), ("current_not_open", 1)])
+
+
+def test_the_data_dictionary_describes_the_tables_behind_the_names(spark, built, tangled):
+    dictionary = warehouse_catalog(spark, tangled, built.root.uri, schema="dictionary")
+    expected = []
+    for table in LOAD_ORDER:
+        rows = built.read(table).toArrow()
+        for position, column in enumerate(table.fields, start=1):
+            described = (column.dataType.simpleString(), column.metadata["comment"])
+            expected.append((table.name, column.name, position, *described, len(rows), rows[column.name].null_count))
+    assert len(expected) == 44
+    assert_same_rows(dictionary, expected)
+
+
+def test_a_resumed_build_redoes_the_facts_of_a_dimension_that_has_changed(spark, tangled, warehouse, target):
+    with pytest.raises(DrillStop):
+        build_star(StoppingWarehouse(spark, target, before=FACT_SUBSCRIPTION_FIRST_SEEN), Extracts.at(spark, tangled))
+    warehouse.store(DIM_SUBSCRIPTIONS, warehouse.read(DIM_SUBSCRIPTIONS).where("subscription_id <> 1"))
+    redone = [each.table for each in build_star(warehouse, Extracts.at(spark, tangled)) if each.status == "published"]
+    assert redone == ["dim_subscriptions", "fact_subscription_snapshot", "fact_subscription_first_seen"]
+
+
 def test_a_build_resumes_wherever_it_stopped(spark, tangled, warehouse, target):
     for stop in (DIM_ACCOUNTS, FACT_CONTENT_CREATION, FACT_SUBSCRIPTION_FIRST_SEEN):
         finished = dict(warehouse.snapshot().tables)

@@ -14,7 +14,14 @@ from starwright.plans.corrections import (
     inferred_account_members,
 )
 from starwright.plans.facts import FACT_LOADS
-from starwright.plans.summaries import account_milestones, monthly_creation_summary_refresh, subscription_daily_snapshot
+from starwright.plans.summaries import (
+    DAILY_PLANS,
+    account_milestones,
+    monthly_creation_summary_refresh,
+    subscription_daily_snapshot,
+)
+from starwright.quality.facts import fact_load_reconciliation
+from starwright.sources.catalog import expose
 from starwright.sources.extracts import Extracts
 from tests.made_up import write_earlier_extracts
 from tests.support import assert_as_specified, assert_same_rows, specified, tuples
@@ -33,6 +40,7 @@ def test_a_backfill_adds_the_lacking_triples_once(spark, tangled, warehouse, tar
     for _ in range(2):
         fact_content_late_backfill(spark, tangled, target)
         assert_same_rows(warehouse.read(FACT_CONTENT_CREATION), {*loaded, *late})
+    assert_as_specified(fact_load_reconciliation(spark, tangled, target), tangled, "fact_load_reconciliation")
 
 
 def test_a_repair_leaves_one_row_per_repaired_triple(spark, tangled, warehouse, target):
@@ -79,8 +87,10 @@ def test_a_stored_summary_takes_more_extracts_and_ignores_repeated_ones(spark, t
         assert_as_specified(refresh(spark, tangled, target), tangled, refresh.__name__)
 
 
-def test_a_snapshot_rerun_replaces_only_its_own_days(spark, tangled, empty, target):
+def test_a_snapshot_rerun_replaces_only_its_own_days(spark, tangled, empty, warehouse, target):
     subscription_daily_snapshot(spark, tangled, target, last_day=date(2025, 1, 4))
+    expose(warehouse, "snapshots", DAILY_PLANS)
+    assert_same_rows(spark.table(f"snapshots.{DAILY_PLANS.name}"), warehouse.read(DAILY_PLANS))
     whole = subscription_daily_snapshot(spark, tangled, target, first_day=date(2025, 1, 3))
     assert_as_specified(whole, tangled, "subscription_daily_snapshot")
     emptied = subscription_daily_snapshot(spark, empty, target, date(2025, 1, 1), date(2025, 1, 6))

@@ -83,18 +83,20 @@ def test_contents(refreshed, sample, records):
         attributes[row["content_id"]].append(row)
     contents = latest_states(records, "contents_daily")
     for key in {*contents, *attributes}:
-        merge_content_rows(versions[key], key, contents.get(key, {}), attributes[key])
+        merge_content_rows(versions[key], key, contents.get(key, {}), attributes[key], only_newer=True)
     assert_holds(refreshed.read(DIM_CONTENTS).drop("content_key"), [row for each in versions.values() for row in each])
 
 
 def test_creations(refreshed, sample, records):
     content_key, account_key = (version_finder(refreshed, dimension) for dimension in (DIM_CONTENTS, DIM_ACCOUNTS))
     facts = set(tuples(specified(sample, "fact_content_creation_load")))
-    mark = max(date_key for *_, date_key in facts)
+    content_of = dict(tuples(refreshed.read(DIM_CONTENTS).select("content_key", "content_id")))
+    stored = {(content_of[key], date_key) for key, _, date_key in facts}
     for row in latest_states(records, "contents_daily").values():
-        if "created_at" in row and mark < (date_key := int(f"{row['created_at']:%Y%m%d}")) <= 20301231:
-            day = row["created_at"].date()
-            facts.add((content_key(row["content_id"], day), account_key(row.get("account_id"), day), date_key))
+        if "created_at" in row and 2010 <= row["created_at"].year <= 2030:
+            day, date_key = row["created_at"].date(), int(f"{row['created_at']:%Y%m%d}")
+            if (row["content_id"], date_key) not in stored:
+                facts.add((content_key(row["content_id"], day), account_key(row.get("account_id"), day), date_key))
     assert_same_rows(refreshed.read(FACT_CONTENT_CREATION), facts)
 
 
@@ -105,11 +107,11 @@ def test_plan_starts(refreshed, sample, records, fact):
     key_now = defaultdict(lambda: "NA", {plan: key for key, plan, *_ in tuples(refreshed.read(DIM_SUBSCRIPTIONS))})
     stored = tuples(specified(sample, f"{fact.name}_load"))
     facts = {(account, key_now[plan_of[plan]], date_key) for account, plan, date_key in stored}
-    mark, seen = max(date_key for *_, date_key in stored), {account for account, *_ in stored} - {"NA"}
+    seen = {account for account, *_ in stored} - {"NA"}
     for row in records["accounts_subscription_daily"]:
         if "start_date" in row and 2010 <= row["start_date"].year <= 2030:
             account, date_key = account_key(row["account_id"], row["start_date"]), int(f"{row['start_date']:%Y%m%d}")
-            if (date_key > mark) if fact is FACT_SUBSCRIPTION_SNAPSHOT else (account not in seen):
+            if fact is FACT_SUBSCRIPTION_SNAPSHOT or account not in seen:
                 facts.add((account, key_now[row.get("subscription_id")], date_key))
     assert len(facts) > len(stored)
     assert_same_rows(refreshed.read(fact), facts)
