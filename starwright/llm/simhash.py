@@ -109,9 +109,9 @@ def link_fingerprints(
     """
     if segment_bits not in (2, 4, 8, 16, 32):
         raise ValueError("segments must have 2, 4, 8, 16 or 32 bits")
-    distinct = fingerprints.select("fingerprint").distinct()
     # Each row is about to become dozens, so its bytes mustn't decide the number of tasks.
-    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     meetings = _meetings(_cells(spread, (max_distance + 1) // 2, segment_bits), block_size)
     links = meetings.mapInArrow(partial(_verify, max_distance=max_distance), "left LONG, right LONG")
     return connected_components(links.distinct()).withColumnRenamed("node", "fingerprint")
