@@ -10,12 +10,23 @@ from starwright.sources.folders import materialize
 DOC = "doc STRUCT<doc_id: LONG, digest: LONG>"
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    An executor holds several copies of each batch outside its heap. The setting stays, as results are lazy.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -31,6 +42,7 @@ def document_key() -> Column:
 
 def keyed_bytes(docs: DataFrame) -> DataFrame:
     """Return each document's key and its `text` as UTF-8 bytes, which is what task code works on."""
+    use_small_batches(docs.sparkSession)
     return docs.select(document_key(), text_bytes().alias("text"))
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import document_key, each_below, keyed_rows, part_of, stored, text_bytes
+from starwright.llm.corpus import document_key, each_below, keyed_rows, part_of, stored, text_bytes, use_small_batches
 from starwright.llm.tasks import spaced_words
 from starwright.operators.components import connected_components, first_in_group
 from starwright.operators.skew import join_lookup
@@ -127,6 +127,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     half the hashes is 0. A null id leads only if the group has no other, and equal ids are ordered by digest.
     Copies are reduced to their fingerprint before the join, so their number costs nothing.
     """
+    use_small_batches(docs.sparkSession)
     prints = stored(docs.select(document_key(), simhash(shingle_words).alias("fingerprint")), "fingerprints")
     precedence = F.struct(F.isnull("doc.doc_id").alias("nameless"), "doc")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "distinct-fingerprints")

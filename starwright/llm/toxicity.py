@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import part_of, stored, text_bytes
+from starwright.llm.corpus import part_of, stored, text_bytes, use_small_batches
 from starwright.llm.tasks import SPREAD, bare_words, starts_run, word_hashes
 
 _PAIR_DISTANCES = (1, 2, 3)
@@ -141,6 +141,7 @@ def fit_toxicity(
     Labels with a null are ignored, an id with both labels is toxic, and copies of a text count once. If there is
     too little to learn from, every text gets the smoothed share of toxic examples: a third if there are none at all.
     """
+    use_small_batches(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
     count, toxic, size = examples.select(F.count("*"), F.sum("toxic"), F.sum(F.length("text"))).fillna(0).first()
     shards, prior = size // shard_bytes + 1, math.log((toxic + 1) / (count - toxic + 2))
