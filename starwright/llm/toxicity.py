@@ -23,6 +23,9 @@ from starwright.llm.tasks import SPREAD, bare_words, starts_run, word_hashes
 _PAIR_DISTANCES = (1, 2, 3)
 # The feature that every text has. Being the least hash, it always comes first.
 _INTERCEPT = np.zeros(1, np.uint64)
+# A text of about 300 words has this many features.
+_USUAL_FEATURES = 1100
+_SMOOTHING_FEATURES = 100
 
 
 class Ftrl(NamedTuple):
@@ -47,13 +50,17 @@ def _features(text: bytes) -> np.ndarray:
     return features[starts_run(features)]
 
 
+def _emphasis(features: int) -> float:
+    """Return how much a text's features count: more in a short text, but no less for being buried in a long one."""
+    return max(1.0, math.sqrt((_USUAL_FEATURES + _SMOOTHING_FEATURES) / (features + _SMOOTHING_FEATURES)))
+
+
 def _probability(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)
 
 
-def _shared_features(texts: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _shared_features(features: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Return the features that several texts have, and each text's as indices into those."""
-    features = [_features(text.as_py()) for text in texts]
     pooled = np.concatenate([_INTERCEPT, *features])
     pooled.sort()
     shared = pd.Index(np.unique(pooled[~starts_run(pooled)]))
@@ -78,17 +85,19 @@ def _learn_shard(shard: pa.Table, ftrl: Ftrl, prior: float) -> pa.Table:
     """Run FTRL over one shard's examples, in an order that doesn't depend on how they arrived."""
     shard = shard.sort_by("order")
     labels = shard["toxic"].to_numpy()
-    features, examples = _shared_features(shard["text"])
-    values = _evidence(examples, labels)
+    examples = [_features(text.as_py()) for text in shard["text"]]
+    emphases = [_emphasis(len(example)) for example in examples]
+    features, examples = _shared_features(examples)
+    evidence = _evidence(examples, labels)
     pull, squares = np.zeros(len(features)), np.zeros(len(features))
     for _ in range(ftrl.epochs):
-        for present, label in zip(examples, labels, strict=True):
-            seen = squares[present]
+        for present, emphasis, label in zip(examples, emphases, labels, strict=True):
+            values, seen = np.append(1, evidence[present[1:]] * emphasis), squares[present]
             weights = ftrl.weights(pull[present], seen)
-            gradient = (_probability(prior + weights @ values[present]) - label) * values[present]
+            gradient = (_probability(prior + weights @ values) - label) * values
             squares[present] = grown = seen + gradient**2
             pull[present] += gradient - (np.sqrt(grown) - np.sqrt(seen)) / ftrl.alpha * weights
-    weights = ftrl.weights(pull, squares) * values
+    weights = ftrl.weights(pull, squares) * evidence
     return pa.table({"feature": features[weights != 0].view(np.int64), "weight": weights[weights != 0]})
 
 
@@ -106,7 +115,8 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known, weights = model.value.index, np.append(model.value.to_numpy(), 0.0)
             for texts in batches:
-                margins = (weights[known.get_indexer(_features(text.as_py()))].sum() for text in texts)
+                found = (weights[known.get_indexer(_features(text.as_py()))] for text in texts)
+                margins = (own[0] + own[1:].sum() * _emphasis(len(own)) for own in found)
                 yield pa.array(map(_probability, margins), pa.float64())
 
         return toxicity(text_bytes())
