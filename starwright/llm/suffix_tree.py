@@ -25,20 +25,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.corpus import DOC, keyed_bytes, stored
-from starwright.llm.tasks import expand, spaced_words, text_runs, word_hashes
+from starwright.llm.tasks import span_hashes, text_runs
 from starwright.operators.rows import union_all
 from starwright.operators.skew import join_lookup
 
-# The token that ends each text. No word is empty.
-_END = b""
+# The token that ends each text. Being a capital, it equals no word.
+_END = b"E"
 _ROOT = 0
 _ROTATION = 7
 _RUN_BYTES = 4 << 20
+# Texts are tokenized in portions that fit the processor's cache.
+_PORTION_BYTES = 1 << 18
+
+
+def _rotated(hashes: np.ndarray, times: int) -> np.ndarray:
+    bits, distance = hashes.view(np.uint64), times * _ROTATION % 64
+    return (bits << distance | bits >> -distance % 64).view(np.int64)
 
 
 def _gram(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    bits = context.view(np.uint64)
-    return (bits << _ROTATION | bits >> 64 - _ROTATION).view(np.int64) ^ token
+    return _rotated(context, 1) ^ token
 
 
 def _gram_column(context: str) -> Column:
@@ -46,23 +52,33 @@ def _gram_column(context: str) -> Column:
     return F.expr(f"(shiftleft({context}, {_ROTATION}) | shiftrightunsigned({context}, {64 - _ROTATION})) ^ token")
 
 
+def _tokenize(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of all the texts' tokens, and how many each text has."""
+    ended = [b" %b %b " % (text.as_py().lower(), _END) for text in texts["text"]]
+    data = b"".join(ended)
+    codes = np.frombuffer(data, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    tokens_so_far = np.searchsorted(starts, np.cumsum([len(text) for text in ended]))
+    return span_hashes(data, starts, ends).view(np.int64), np.diff(tokens_so_far, prepend=0)
+
+
 def _walk(run: pa.RecordBatch, states: Sequence[pd.Series]) -> Iterator[tuple[np.ndarray, ...]]:
     """Descend the tree for all tokens of some texts at once, each as far as its longest suffix state.
 
     `states` holds a Series indexed by context for each depth from 1. For the root and then for each depth, this
     yields the tokens that get there: their rows, contexts, hashes and their states' values.
     """
-    texts = [word_hashes([*spaced_words(text.as_py()), _END]) for text in run["text"]]
-    tokens = np.concatenate(texts).view(np.int64)
-    row, place = expand(np.array([len(text) for text in texts]))
-    at, contexts = np.arange(len(tokens)), np.full(len(tokens), _ROOT)
-    yield row, contexts, tokens, np.zeros(len(tokens))
+    tokens, sizes = map(np.concatenate, zip(*map(_tokenize, text_runs([run], _PORTION_BYTES)), strict=True))
+    at, row, contexts = np.arange(len(tokens)), np.repeat(np.arange(len(run)), sizes), np.full(len(tokens), _ROOT)
+    yield row, contexts, tokens, 0.0
+    text_starts = np.cumsum(sizes) - sizes
     for depth, level in enumerate(states, 1):
-        contexts = np.roll(_gram(contexts, tokens), 1)
-        state = level.index.get_indexer(contexts[at])
-        reached = (state >= 0) & (place[at] >= depth)
-        at = at[reached]
-        yield row[at], contexts[at], tokens[at], level.to_numpy()[state[reached]]
+        contexts = contexts ^ _rotated(tokens.take(at - depth, mode="clip"), depth - 1)
+        state = level.index.get_indexer(contexts)
+        reached = np.flatnonzero((state >= 0) & (at - depth >= text_starts[row]))
+        at, row, contexts = at[reached], row[reached], contexts[reached]
+        yield row, contexts, tokens[at], level.to_numpy()[state[reached]]
 
 
 def _count_deepest(batches: Iterator[pa.RecordBatch], states: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,29 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values ^= values >> 32
+        values *= SPREAD
+    return values ^ values >> 29
+
+
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Return a 64-bit hash of each non-empty range of some bytes, for all ranges at once and eight bytes a step."""
+    eights = np.ndarray(len(data), "<u8", data + bytes(7), strides=1)
+
+    def step(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        surplus_bits = (np.maximum(8 - left, 0) << 3).view(np.uint64)
+        return _scrambled((eights[at] << surplus_bits) + left.view(np.uint64) * SPREAD)
+
+    hashes = step(starts, ends - starts)
+    longer = np.flatnonzero(ends - starts > 8)
+    which, nth = expand((ends[longer] - starts[longer] - 1) // 8)
+    which, offset = longer[which], 8 * (nth + 1)
+    np.add.at(hashes, which, step(starts[which] + offset, ends[which] - starts[which] - offset))
+    return hashes
+
+
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Split items into consecutive ranges whose sizes, apart from the last item's, sum to under `limit`."""
     part = (np.cumsum(sizes) - sizes) // limit

@@ -1,11 +1,14 @@
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from starwright.llm.queries import language_model_scores
 from starwright.llm.suffix_tree import fit_suffix_tree
+from starwright.llm.tasks import span_hashes
 from tests.llm.made_up import fold_of, rows_of
 from tests.support import assert_same_rows
 
@@ -64,6 +67,16 @@ def test_scores_are_those_of_the_plain_tree(spark, corpus):
     assert_same_rows(language_model_scores(spark, corpus), expected)
 
 
+def test_similar_words_get_different_hashes_wherever_they_stand():
+    words = [bytes(word) for size in range(1, 18) for word in itertools.product(b"\x00a", repeat=size)]
+    hashes = []
+    for separator in (b"", b"xyz"):
+        sizes = np.array([len(word) for word in words])
+        ends = np.cumsum(sizes + len(separator)) - len(separator)
+        hashes.append(span_hashes(separator.join(words), ends - sizes, ends))
+    assert np.array_equal(*hashes) and len(np.unique(hashes[0])) == len(words)
+
+
 def test_held_out_texts_are_likelier_than_by_word_counts_alone(spark, sample):
     held_out = language_model_scores(spark, sample).where("held_out")
     assert held_out.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.05
