@@ -71,6 +71,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """Return up to `size` rows, those whose key hashes lowest, which doesn't depend on the partitioning.
+
+    A filter first leaves about twice as many, so the task that picks them gets no more however many there are.
+    """
+    draw = F.xxhash64(*key)
+    likely = rows.where(draw / 2.0**64 + 0.5 <= 2 * size / max(rows.count(), 1))
+    return likely.orderBy(draw).limit(size)
+
+
 def each_below(count: int | Column) -> Column:
     """Return a generator of the numbers from 0 to `count` - 1."""
     return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))

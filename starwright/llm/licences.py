@@ -16,7 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import document_key, part_of, stored, whole_text
+from starwright.llm.corpus import document_key, hash_sample, part_of, stored, whole_text
 from starwright.llm.licence_texts import FAMILIES, UNKNOWN, labelled_examples
 
 CLASSES = (UNKNOWN, *FAMILIES)
@@ -130,7 +130,7 @@ class LicenceClassifier:
 
 def _background(docs: DataFrame, size: int) -> DataFrame:
     """Return up to `size` paragraphs, chosen by hash, as examples of `unknown`; not those that resemble a template."""
-    sample = _with_grams(_paragraphs(docs).orderBy(F.xxhash64("doc", "paragraph")).limit(size))
+    sample = stored(_with_grams(hash_sample(_paragraphs(docs), size, "doc", "paragraph")), "background")
     telling = F.filter(F.flatten(F.map_values(_templates())), lambda template: F.size(template) > 1)
     return sample.where(_containment(telling) < 0.5).select("grams", F.lit(0).alias("label"))
 
