@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import part_of, stored, text_bytes, use_small_batches
+from starwright.llm.corpus import hash_sample, part_of, stored, text_bytes, use_small_batches
 from starwright.llm.tasks import SPREAD, bare_words, starts_run, word_hashes
 
 _PAIR_DISTANCES = (1, 2, 3)
@@ -129,8 +129,8 @@ class ToxicityModel:
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Return the distinct texts and labels of at most `max_examples` labelled ids, chosen by their hash."""
     labelled = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    present = labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = stored(present.orderBy(F.xxhash64("doc_id")).limit(max_examples), "labels")
+    present = stored(labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
+    sample = hash_sample(present, max_examples, "doc_id")
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(sample), "doc_id")
     return stored(texts.select("text", "toxic").distinct(), "examples")
 
