@@ -59,23 +59,28 @@ def _probability(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)
 
 
-def _shared_features(features: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Return the features that several texts have, and each text's as indices into those."""
-    pooled = np.concatenate([_INTERCEPT, *features])
-    pooled.sort()
-    shared = pd.Index(np.unique(pooled[~starts_run(pooled)]))
-    return shared.to_numpy(), [found[found >= 0] for found in map(shared.get_indexer, features)]
-
-
-def _evidence(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _shared_features(texts: pa.ChunkedArray) -> pd.Index:
+    """Return the intercept and the features that several texts have, in order. Most features occur just once."""
+    pooled = bytearray(_INTERCEPT)
+    for text in texts:
+        pooled += _features(text.as_py()).data
+    features = np.frombuffer(pooled, np.uint64)
+    features.sort()
+    is_first = starts_run(features)
+    return pd.Index(features[:-1][is_first[:-1] > is_first[1:]])
+
+
+def _evidence(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
     """Return the value of each feature: the size of its log odds ratio for the label, less its standard error.
 
     With this scale (after Wang and Manning, "Baselines and bigrams", 2012) the few telling words of a long text
     learn faster than the thousands of others around them.
     """
-    features, is_toxic = np.concatenate(examples), np.repeat(labels, [len(example) for example in examples])
-    rate = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
-    toxic, clean = np.bincount(features, is_toxic) + 2 * rate, np.bincount(features, 1 - is_toxic) + 2 * (1 - rate)
+    counts = np.zeros((2, features))
+    for present, label in zip(examples, labels, strict=True):
+        counts[label, present] += 1
+    rate = (counts[1].sum() + 1) / (counts.sum() + 2)
+    clean, toxic = counts[0] + 2 * (1 - rate), counts[1] + 2 * rate
     values = np.maximum(np.abs(np.log(toxic / clean * (1 - rate) / rate)) - np.sqrt(1 / toxic + 1 / clean), 0)
     values[0] = 1
     return values
@@ -85,10 +90,12 @@ def _learn_shard(shard: pa.Table, ftrl: Ftrl, prior: float) -> pa.Table:
     """Run FTRL over one shard's examples, in an order that doesn't depend on how they arrived."""
     shard = shard.sort_by("order")
     labels = shard["toxic"].to_numpy()
-    examples = [_features(text.as_py()) for text in shard["text"]]
-    emphases = [_emphasis(len(example)) for example in examples]
-    features, examples = _shared_features(examples)
-    evidence = _evidence(examples, labels)
+    shared, examples, emphases = _shared_features(shard["text"]), [], []
+    for text in shard["text"]:
+        found = shared.get_indexer(_features(text.as_py())).astype(np.int32)
+        examples.append(found[found >= 0])
+        emphases.append(_emphasis(len(found)))
+    features, evidence = shared.to_numpy(), _evidence(examples, labels, len(shared))
     pull, squares = np.zeros(len(features)), np.zeros(len(features))
     for _ in range(ftrl.epochs):
         for present, emphasis, label in zip(examples, emphases, labels, strict=True):
