@@ -17,7 +17,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import document_key, each_below, keyed_rows, part_of, stored, text_bytes, use_small_batches
+from starwright.llm.corpus import (
+    document_key,
+    each_below,
+    keyed_rows,
+    part_of,
+    stored,
+    text_bytes,
+    use_small_batches,
+    without_documents,
+)
 from starwright.llm.tasks import spaced_words
 from starwright.operators.components import connected_components, first_in_group
 from starwright.operators.skew import join_lookup
@@ -142,5 +151,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Return one row for each of the `near_duplicate_groups`: its leader's, once even if that is repeated."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = stored(groups.where("doc = leader").select("doc").distinct(), "leaders")
-    return keyed_rows(docs).dropDuplicates(["doc"]).join(leaders, "doc").select("row.*")
+    surplus = stored(groups.groupBy("doc", "leader").count().where("doc <> leader OR count > 1"), "surplus")
+    repeated_leaders = stored(surplus.where("doc = leader").select("doc"), "repeated-leaders")
+    once = join_lookup(keyed_rows(docs), repeated_leaders, ["doc"], "left_semi").dropDuplicates(["doc"])
+    return without_documents(docs, surplus).union(once.select("row.*"))
