@@ -56,7 +56,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count")
     offsets = stored(rows.groupBy("shard", "bucket").count().select("shard", "bucket", before.alias("before")), "slots")
     slot = F.col("before") + F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("doc")) - 1
-    placed = rows.join(F.broadcast(offsets), ["shard", "bucket"]).withColumn("slot", slot)
+    # An inner join would imply a filter on the shard, and compute it a second time in another Python worker.
+    placed = rows.join(F.broadcast(offsets), ["shard", "bucket"], "left").withColumn("slot", slot)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(row.alias("row")).select("row.*")
 
