@@ -11,7 +11,7 @@ DOC = "doc STRUCT<doc_id: LONG, digest: LONG>"
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

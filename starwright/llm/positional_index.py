@@ -130,7 +130,7 @@ class PositionalIndex:
     entries: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, segment_bytes: int = 8 << 20) -> "PositionalIndex":
+    def build(cls, docs: DataFrame, segment_bytes: int = 3 << 20) -> "PositionalIndex":
         """Index every word of every document, without a shuffle. A segment ends after about `segment_bytes` of text."""
         entries = keyed_bytes(docs).mapInArrow(partial(_invert, segment_bytes=segment_bytes), _ENTRIES)
         return cls(stored(entries.withColumn("term", F.col("term").cast("string")), "index"))

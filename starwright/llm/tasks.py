@@ -62,6 +62,8 @@ def text_runs(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.
     for batch in batches:
         for first, end in cuts(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow would keep what this one has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def starts_run(values: np.ndarray) -> np.ndarray:
