@@ -44,11 +44,6 @@ def decode_text(data: Column, encoding: Column) -> Column:
     return text.otherwise(F.decode(data, FALLBACK_ENCODING))
 
 
-def count_replacements(text: Column) -> Column:
-    """Count the U+FFFD in a text."""
-    return (F.length(text) - F.length(F.replace(text, F.lit(_REPLACEMENT)))).cast("bigint")
-
-
 def with_line_feeds(text: Column) -> Column:
     """Turn every CRLF and every lone CR into LF."""
     line_feed = F.lit("\n")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starwright.operators.skew import HOT_KEY_ROWS_SETTING
 from starwright.sources.buckets import MIN_BYTES_SETTING
-from starwright.sources.extracts import SCHEMAS, extract_location
+from starwright.sources.extracts import extract_location
 from starwright.specifications import specification
 
 # Makes jobs take the routes meant for large data: nothing is broadcast, keys get hot and tables are bucketed.
@@ -39,8 +40,8 @@ def source_rows(source: str, name: str) -> list[dict]:
 
 def run_sql(source: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{extract_location(source, name)}'")
+        for table in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(query))
 
 
