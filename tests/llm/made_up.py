@@ -4,12 +4,9 @@ import random
 import zlib
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starwright.specifications import specification
-
 SCHEMAS = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
@@ -55,13 +52,6 @@ def rows_of(folder: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
-def specified(folder: str, query: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return pa.table(connection.sql(specification(query)))
-
-
 def write_odd_corpus(folder: Path) -> str:
     """Write tables with nulls everywhere, empty and very long texts, ties, repeated rows and clashing columns."""
     random_ = random.Random(7)
