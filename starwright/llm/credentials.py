@@ -55,6 +55,10 @@ RULES = (*STRONG_RULES, *WEAK_RULES)
 _SCOPE_END = Rule("scope_end", None, r"\n[ \t\r]*+(?=\n|\[[^\]\n]*+\]|---)")
 
 
+def _matches(rule: Rule) -> Column:
+    return F.regexp_extract_all("text", F.lit(rule.pattern), 0)
+
+
 def _measured(rule: Rule, order: int, matches: Column) -> Column:
     """Describe a rule's matches by their lengths, and by the length of the text that leads up to each."""
     pattern = F.lit(rule.pattern)
@@ -80,11 +84,12 @@ def _measured(rule: Rule, order: int, matches: Column) -> Column:
 
 def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Return every match with its position and scope. Only lengths are shuffled, never the secrets or the texts."""
-    rules = [*rules, _SCOPE_END]
-    matched = docs.select(document_key(), whole_text().alias("text")).withColumns(
-        {f"matches_{order}": F.regexp_extract_all("text", F.lit(rule.pattern), 0) for order, rule in enumerate(rules)}
-    )
-    measured = (_measured(rule, order, F.col(f"matches_{order}")) for order, rule in enumerate(rules))
+    matches = {f"matches_{order}": _matches(rule) for order, rule in enumerate(rules)}
+    matched = docs.select(document_key(), whole_text().alias("text")).withColumns(matches)
+    measured = [_measured(rule, order, F.col(f"matches_{order}")) for order, rule in enumerate(rules)]
+    # Scopes matter only in the few texts that have any part.
+    scope_ends = F.when(F.size(F.concat(*matches)) > 0, _matches(_SCOPE_END))
+    measured.append(_measured(_SCOPE_END, len(rules), scope_ends))
     text_so_far = F.sum(F.col("gap_length") + F.col("match_length"))
     return (
         matched.select("doc", F.inline(F.concat(*measured)))
