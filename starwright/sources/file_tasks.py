@@ -67,7 +67,9 @@ def copied_as_utf8(texts: DataFrame, location: str) -> DataFrame:
 
     A file's parts are streamed to it in order. A task that is run again writes the same bytes to the same paths.
     """
-    in_order = texts.repartition("file_path").sortWithinPartitions("file_path", "part_no")
+    # Creating a file costs more than its bytes suggest, so their size mustn't decide the number of tasks.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = texts.repartition(tasks, "file_path").sortWithinPartitions("file_path", "part_no")
     return in_order.mapInArrow(partial(_write_copies, location=location), _COPIES)
 
 
