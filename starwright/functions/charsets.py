@@ -1,21 +1,17 @@
-"""Guessing the legacy character set of bytes that aren't UTF-8.
+"""Guessing the legacy character set of files that aren't Unicode, with built-in functions only.
 
-Spark decodes only Unicode and Latin-1, so this is the one step of reading a file that runs in Python. A
-wrong character set turns accented letters into symbols, mixes alphabets and puts capitals inside words, so
+Read as Latin-1, a file keeps one character per byte, and any other single-byte character set is a translation of
+the upper 128. A wrong one turns accented letters into symbols, mixes alphabets and puts capitals inside words, so
 the right one is taken to be that whose words look most like those of one language.
 """
 
-import re
-import sys
-from collections import Counter
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.encodings import FALLBACK_ENCODING
+
 # The character sets that are tried; of equally plausible ones the first wins.
-CHARSETS = (
+CHARSETS = [
     "iso-8859-1",
     "cp1252",
     "cp850",
@@ -27,7 +23,7 @@ CHARSETS = (
     "koi8-r",
     "cp866",
     "cp1253",
-)
+]
 
 _LATIN = "abcdefghijklmnopqrstuvwxyz"
 # The lower-case letters of each language.
@@ -50,36 +46,44 @@ _LETTER_SETS = [frozenset(alphabet) for alphabet in ALPHABETS.values()]
 _OPENING_MARKS = "¡¿«“„‘€£§©–—"
 _CLOSING_MARKS = "»”“’…€°®™–—"
 
-# The task code below travels with the query, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+_UPPER_BYTES = bytes(range(0x80, 0x100))
+# Words of plain ASCII read alike in all character sets, and so tell nothing.
+_TELLING_WORD = r"(?<![A-Za-z])[A-Za-z]*+[\x80-\xff][A-Za-z\x80-\xff]*+"
 
-def _plausibility(words: Counter[bytes], charset: str) -> int:
-    """Count the bytes in words that a character set turns into well-formed words of its best language."""
-    well_formed: Counter[frozenset[str]] = Counter()
-    for data, count in words.items():
-        word = data.decode(charset, "replace").lstrip(_OPENING_MARKS).rstrip(_CLOSING_MARKS)
-        if not word or word.islower() or word.istitle() or word.isupper():
-            # Capitals alone count for less, as swapping Cyrillic character sets also swaps the case.
-            well_formed[frozenset(word.lower())] += count * len(data) * (1 if word.isupper() else 2)
-    return max(sum(weight for letters, weight in well_formed.items() if letters <= known) for known in _LETTER_SETS)
 
+def recoded(text: Column, charset: Column) -> Column:
+    """Return what text that was read as Latin-1 says in one of the `CHARSETS`; for null, the text as it is."""
+    as_read = _UPPER_BYTES.decode(FALLBACK_ENCODING)
+    meant = F.when(charset.isNull() | (charset == FALLBACK_ENCODING), text)
+    for name in CHARSETS:
+        meant = meant.when(charset == name, F.translate(text, as_read, _UPPER_BYTES.decode(name, "replace")))
+    return meant
 
-def guess_charset(data: bytes) -> str:
-    """Name the most plausible character set of bytes without a byte order mark."""
-    if data.count(0) * 8 > len(data):
-        return "utf-16be" if data[::2].count(0) > data[1::2].count(0) else "utf-16le"
-    words = Counter(word for word in re.findall(rb"[A-Za-z\x80-\xff]+", data) if not word.isascii())
-    return max(CHARSETS, key=lambda charset: _plausibility(words, charset))
 
+def _is_word_of(word: Column, alphabet: str) -> Column:
+    """Return whether a word is spelt in an alphabet: in small letters, with an initial capital, or all in capitals."""
+    small, capital = f"[{alphabet}]", f"[{alphabet.upper()}]"
+    return word.rlike(rf"\A[{_OPENING_MARKS}]*+(?:{capital}?{small}*+|{capital}++)[{_CLOSING_MARKS}]*+\z")
 
-def decode_legacy(data: Column) -> Column:
-    """Return a struct of the guessed `encoding` and the `text` of bytes; both are null for null."""
 
-    @F.pandas_udf("encoding STRING, text STRING")
-    def decode(files: pd.Series) -> pd.DataFrame:
-        charsets = files.map(guess_charset, na_action="ignore")
-        texts = [None if file is None else file.decode(charset, "replace") for file, charset in zip(files, charsets)]
-        return pd.DataFrame({"encoding": charsets, "text": texts})
+def guess_charsets(texts: DataFrame) -> DataFrame:
+    """Return for each `file_path` the `charset` that makes the most bytes into words of a single language.
 
-    return decode(data)
+    `text` was read as Latin-1, and a file may come in any number of parts. A file of plain ASCII gets no row.
+    """
+    words = texts.select("file_path", F.explode(F.regexp_extract_all("text", F.lit(_TELLING_WORD), 0)).alias("word"))
+    word = F.col("word")
+    # Capitals alone count for less, as swapping Cyrillic character sets also swaps the case.
+    in_capitals = word.rlike(r"\p{IsUppercase}") & ~word.rlike(r"\p{IsLowercase}")
+    weight = F.col("count") * F.length(word) * F.when(in_capitals, 1).otherwise(2)
+    by_language = (F.sum(F.when(_is_word_of(word, alphabet), weight).otherwise(0)) for alphabet in ALPHABETS.values())
+    return (
+        words.groupBy("file_path", "word")
+        .count()
+        .select("*", F.posexplode(F.lit(CHARSETS)).alias("rank", "charset"))
+        .withColumn("word", recoded(word, F.col("charset")))
+        .groupBy("file_path", "rank", "charset")
+        .agg(F.greatest(*by_language).alias("plausibility"))
+        .groupBy("file_path")
+        .agg(F.expr("max_by(charset, struct(plausibility, -rank)) AS charset"))
+    )

@@ -19,6 +19,18 @@ def detect_encoding(data: Column) -> Column:
     return detected.when(F.is_valid_utf8(data.cast("string")), "utf-8").otherwise(FALLBACK_ENCODING)
 
 
+def with_utf16_marked(data: Column) -> Column:
+    """Give a CSV file in UTF-16 the byte order mark that it lacks, and return any other file as it is.
+
+    Only UTF-16 puts zero bytes into a header line, as the upper halves of delimiters and plain letters.
+    """
+    header = F.substring_index(data.cast("string"), "\n", 1)
+    first_zero = F.octet_length(F.substring_index(header, "\0", 1))
+    is_marked = F.startswith(data, F.lit(UTF8_MARK)) | F.left(data, F.lit(2)).isin(*UTF16_MARKS.values())
+    mark = F.when(first_zero % 2 == 0, F.lit(UTF16_MARKS["utf-16be"])).otherwise(F.lit(UTF16_MARKS["utf-16le"]))
+    return F.when(is_marked | (first_zero == F.octet_length(header)), data).otherwise(F.concat(mark, data))
+
+
 def _decode_utf16(data: Column, encoding: str) -> Column:
     """Decode UTF-16. Spark fails on a lone surrogate or a last odd byte, so these become U+FFFD beforehand."""
 

@@ -41,7 +41,7 @@ def csv_to_warehouse(
     rows, each table gets a control total of its keys. With `schema`, the star can be queried under that name.
     """
     warehouse = Warehouse(spark, target)
-    records = records_by_guess(Landing(spark, source, packed=PACKED_EXPORTS).files())
+    records = records_by_guess(Landing(spark, source, packed=PACKED_EXPORTS))
     is_plan = table_name().isin(tables_of("subscriptions"))
     misfit = F.when(is_plan, rejection_reason(PLAN_COLUMNS)).otherwise(rejection_reason())
     replace_tables(warehouse, records.withColumn("reason", F.coalesce("reason", misfit)))

@@ -201,7 +201,7 @@ def csv_inferred_load(spark: SparkSession, source: str, target: str | None = Non
     The tables are named `inferred_` and the file's name. Types widen until they keep every value, so records are
     rejected only for their number of fields, or for a date of which no file tells whether day or month comes first.
     """
-    return replace_tables(Warehouse(spark, target), records_by_guess(Landing(spark, source).files()), INFERRED_TABLES)
+    return replace_tables(Warehouse(spark, target), records_by_guess(Landing(spark, source)), INFERRED_TABLES)
 
 
 @job

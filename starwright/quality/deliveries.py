@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.jobs import job
 from starwright.sources.csv_files import Landing, decoded
-from starwright.sources.csv_inference import decoded_by_guess, detect_dialects, infer_column_types
+from starwright.sources.csv_inference import detect_dialects, infer_column_types, possible_readings
 from starwright.sources.csv_records import split_records
 
 PREVIEW_LINES = 5
@@ -47,4 +47,4 @@ def csv_dialect_detection(spark: SparkSession, source: str) -> DataFrame:
     `even_records` of its `records` have the header's number of fields in that dialect. The date format is
     null without dates, and ambiguous if another one, such as month before day, fits them equally well.
     """
-    return detect_dialects(decoded_by_guess(Landing(spark, source).files())).drop("date_formats")
+    return detect_dialects(possible_readings(Landing(spark, source))).drop("date_formats")

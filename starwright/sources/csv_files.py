@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.encodings import UTF8_MARK, decode_text, detect_encoding, with_line_feeds
+from starwright.functions.encodings import UTF8_MARK, decode_text, detect_encoding, with_line_feeds, with_utf16_marked
 from starwright.operators.rows import union_all, without_keys_of
+from starwright.sources.csv_records import Dialect
 from starwright.sources.extracts import SCHEMAS, extract_location
 from starwright.sources.file_tasks import with_content
 from starwright.sources.folders import Folder, literal_glob
@@ -43,18 +44,20 @@ class Landing:
         self._fits_a_task = F.col("length") <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         self.is_packed = self._folder.has(f"{packed}.parquet")
 
-    def files(self) -> DataFrame:
-        """Return one row per file, which limits a file to 2 GB."""
-        return self._whole_files(F.lit(True))
+    def texts(self, unmarked_utf16: bool = False) -> DataFrame:
+        """Return the CSV files' `source_encoding` and `text`; a large loose file in whole lines, by `part_no`.
 
-    def texts(self) -> DataFrame:
-        """Return the CSV files' `source_encoding` and `text`; a large loose file in whole lines, by `part_no`."""
-        whole = decoded(self._whole_files(self._fits_a_task)).drop("file_bytes").withColumn("part_no", F.lit(0))
-        return union_all([whole, *self._large_texts()])
+        With `unmarked_utf16`, UTF-16 is recognized even without a byte order mark.
+        """
+        files = self._whole_files()
+        if unmarked_utf16:
+            files = files.withColumn("file_bytes", with_utf16_marked(F.col("file_bytes")))
+        whole = decoded(files).drop("file_bytes").withColumn("part_no", F.lit(0))
+        return union_all([whole, *self._large_texts(unmarked_utf16)])
 
     def parts(self) -> DataFrame:
-        """Like `files`, but a loose file that is too large for one task comes in parts, each with its header."""
-        return union_all([self._whole_files(self._fits_a_task), *self._large_parts()])
+        """Return one row per file, but several, each with the header, for a loose file too large for one task."""
+        return union_all([self._whole_files(), *self._large_parts()])
 
     def stream(self, max_batch_bytes: int) -> DataFrame:
         """Return, as they arrive, the loose files that are neither empty, nor hidden, nor too large for one task."""
@@ -79,10 +82,10 @@ class Landing:
     def _load(self, folders: list[str]) -> DataFrame:
         return self._spark.read.load([literal_glob(folder) for folder in folders], **_LOOSE_FILES)
 
-    def _whole_files(self, wanted: Column) -> DataFrame:
+    def _whole_files(self) -> DataFrame:
         if self.is_packed:
             return self._new(self._spark.read.schema(SCHEMAS[PACKED_FILES]).parquet(self._packed))
-        return self._with_unlisted(self._loose.where(wanted))
+        return self._with_unlisted(self._loose.where(self._fits_a_task))
 
     def _with_unlisted(self, loose: DataFrame) -> DataFrame:
         """Return the new ones of some loose files, and of those that Spark gives no row: the empty and the hidden."""
@@ -99,18 +102,20 @@ class Landing:
         listed = DataFrame(listing.toDF(), self._spark).select(_as_path("value").alias("path"))
         return listed.join(self._loose.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
 
-    def _large_texts(self) -> list[DataFrame]:
+    def _large_texts(self, unmarked_utf16: bool = False) -> list[DataFrame]:
         """Return the parts of the new large files, if there are any. Spark's reader needs their paths as a list."""
         if self.is_packed:
             return []
         large = self._loose.where(~self._fits_a_task).select("path", self._relative(F.col("path")))
         if not (paths := [row.path for row in self._new(large).collect()]):
             return []
-        return [read_line_parts(self._spark, paths).withColumn("file_path", self._relative(_as_path("file_path")))]
+        texts = read_line_parts(self._spark, paths, unmarked_utf16)
+        return [texts.withColumn("file_path", self._relative(_as_path("file_path")))]
 
     def _large_parts(self) -> list[DataFrame]:
         file_bytes = F.concat(F.lit(UTF8_MARK), F.col("text").cast("binary")).alias("file_bytes")
-        return [with_whole_records(texts).select("file_path", file_bytes) for texts in self._large_texts()]
+        recut = (with_whole_records(texts, Dialect.standard()) for texts in self._large_texts())
+        return [parts.select("file_path", file_bytes) for parts in recut]
 
     def _relative(self, path: Column) -> Column:
         return F.substr(path, F.lit(len(self._folder / "") + 1)).alias("file_path")

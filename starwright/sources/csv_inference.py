@@ -1,6 +1,7 @@
 """Working out what CSV files don't declare: character set, delimiter, quote mark, date format and column types.
 
-Every guess rests on a file's whole text, so a file can't contradict it further down.
+Every guess rests on a file's whole text, so a file can't contradict it further down. A large file is looked
+at in parts, whose findings are added up.
 """
 
 import re
@@ -9,14 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.charsets import decode_legacy
-from starwright.functions.encodings import FALLBACK_ENCODING, with_line_feeds
+from starwright.functions.charsets import guess_charsets, recoded
+from starwright.functions.encodings import FALLBACK_ENCODING
 from starwright.functions.parsing import fits
 from starwright.operators.rows import keep_last
 from starwright.operators.skew import join_lookup
-from starwright.sources.csv_files import decoded, table_name
+from starwright.sources.csv_files import Landing, table_name
 from starwright.sources.csv_records import Dialect, split_records, uneven_reason
 from starwright.sources.folders import materialize
+from starwright.sources.large_files import join_to_parts, with_whole_records
 
 # What unknown senders may use. Where a file fits several equally well, the first counts.
 DELIMITERS = [",", ";", "\t", "|"]
@@ -39,6 +41,9 @@ _ALTERED_BY = {
     "timestamp": r"\.[0-9]{6}0*[1-9]",
 }
 
+# The columns that name a file as read in one dialect.
+_READING = ("file_path", "delimiter", "quote")
+
 _DATE_PARTS = {"yyyy": "(?<y>[0-9]{4})", "MM": "(?<m>0[1-9]|1[0-2])", "dd": "(?<d>0[1-9]|[12][0-9]|3[01])", ".": r"\."}
 
 
@@ -82,54 +87,72 @@ def infer_column_types(records: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def decoded_by_guess(files: DataFrame) -> DataFrame:
-    """Return each CSV file's `encoding` and `text`, guessing where it is no Unicode or UTF-16 without a mark."""
-    is_fallback = F.col("source_encoding") == FALLBACK_ENCODING
-    has_many_zeros = F.expr("octet_length(replace(text, chr(0))) * 8L < octet_length(text) * 7L")
-    is_unknown = is_fallback | ((F.col("source_encoding") == "utf-8") & has_many_zeros)
-    guessed = decoded(files).withColumn("guess", decode_legacy(F.when(is_unknown, F.col("file_bytes"))))
-    return guessed.select(
-        "file_path",
-        F.coalesce("guess.encoding", "source_encoding").alias("encoding"),
-        F.coalesce(with_line_feeds(F.col("guess.text")), "text").alias("text"),
-    )
-
-
 def _own_dialect() -> Dialect:
     return Dialect(F.col("delimiter"), F.col("quote"))
 
 
-def _readings(texts: DataFrame) -> DataFrame:
-    """Repeat each file for every dialect that it shows signs of, which for most files is one."""
+def _possible_dialects(texts: DataFrame) -> DataFrame:
+    """Return each file's number of `parts`, with every `delimiter` and `quote` that it shows signs of."""
 
     def opens_a_field(mark: Column) -> Column:
         return F.rlike("text", F.concat(F.lit(rf"(?<![^\n{''.join(DELIMITERS)}])"), mark))
 
-    first_line = F.regexp_extract("text", r"[^\n]+", 0)
-    in_header = F.filter(F.lit(DELIMITERS), lambda mark: first_line.contains(mark))
-    delimiters = F.when(F.size(in_header) > 0, in_header).otherwise(F.lit(DELIMITERS[:1]))
-    quotes = F.filter(F.lit(QUOTES), lambda mark, rank: (rank == 0) | opens_a_field(mark))
-    delimited = texts.select("*", F.posexplode(delimiters).alias("delimiter_rank", "delimiter"))
-    return delimited.select("*", F.posexplode(quotes).alias("quote_rank", "quote"))
+    first_line = F.col("first_line")
+    signs = texts.withColumn("first_line", F.regexp_extract("text", r"[^\n]+", 0)).select(
+        "file_path",
+        F.when(first_line != "", F.col("part_no")).alias("filled_part_no"),
+        F.filter(F.lit(DELIMITERS), lambda mark: first_line.contains(mark)).alias("delimiters"),
+        F.filter(F.lit(QUOTES), lambda mark, rank: (rank == 0) | opens_a_field(mark)).alias("quotes"),
+    )
+    files = signs.groupBy("file_path").agg(
+        F.expr("count(*) AS parts"),
+        F.expr("min_by(delimiters, filled_part_no) AS in_header"),
+        F.expr("array_distinct(flatten(collect_set(quotes))) AS quotes"),
+    )
+    delimiters = F.when(F.size("in_header") > 0, F.col("in_header")).otherwise(F.lit(DELIMITERS[:1]))
+    delimited = files.withColumn("delimiter", F.explode(delimiters))
+    return delimited.select("file_path", "parts", "delimiter", F.explode("quotes").alias("quote"))
+
+
+def possible_readings(landing: Landing) -> DataFrame:
+    """Decode each CSV file by its guessed `encoding`, once for every dialect that it might have; most have one.
+
+    A large file comes in several parts, by `part_no`, whose `text` has its header and whole records.
+    """
+    texts = materialize(landing.texts(unmarked_utf16=True), "texts")
+    charsets = guess_charsets(texts.where(F.col("source_encoding") == FALLBACK_ENCODING))
+    guesses = _possible_dialects(texts).join(charsets, "file_path", "left")
+    readings = join_to_parts(texts, guesses, ["file_path"]).select(
+        *_READING,
+        F.coalesce("charset", "source_encoding").alias("encoding"),
+        "parts",
+        "part_no",
+        recoded(F.col("text"), F.col("charset")).alias("text"),
+    )
+    if texts.where("part_no > 0").isEmpty():
+        return readings
+    return readings.where("parts = 1").unionByName(with_whole_records(readings.where("parts > 1"), _own_dialect()))
 
 
 def _count_dates(date_format: str) -> Column:
     return F.sum(F.array_size(F.filter("date_like", lambda field: field.rlike(_date_pattern(date_format)))))
 
 
-def detect_dialects(texts: DataFrame) -> DataFrame:
-    """Split each file by every dialect that it might have, and keep the one that gives the most even records."""
+def detect_dialects(readings: DataFrame) -> DataFrame:
+    """Keep of each file's `possible_readings` the dialect that gives the most even records."""
     date_like = F.filter("fields", lambda field: field.rlike(r"\A[0-9]{2,4}[-/.]"))
-    records = split_records(_readings(texts), _own_dialect()).withColumn("date_like", date_like)
-    scored = records.groupBy("file_path", "encoding", "delimiter_rank", "delimiter", "quote_rank", "quote").agg(
+    records = split_records(readings, _own_dialect()).withColumn("date_like", date_like)
+    scored = records.groupBy(*_READING, "encoding").agg(
         F.expr("coalesce(max(array_size(header)), 0) AS columns"),
         F.expr("count(record) AS records"),
         F.expr("count_if(array_size(fields) = array_size(header)) AS even_records"),
         F.expr("count_if(record <> array_join(fields, delimiter)) AS quoted_records"),
         F.array(*(_count_dates(date_format) for date_format in DATE_FORMATS)).alias("date_votes"),
     )
-    merit = "columns > 1, try_divide(even_records, records), quoted_records, columns, -delimiter_rank, -quote_rank"
-    best = keep_last(scored, ["file_path"], F.expr(f"struct({merit})"))
+    merit = F.expr("struct(columns > 1, try_divide(even_records, records), quoted_records, columns)")
+    delimiter_rank = F.array_position(F.lit(DELIMITERS), F.col("delimiter"))
+    quote_rank = F.array_position(F.lit(QUOTES), F.col("quote"))
+    best = keep_last(scored, ["file_path"], F.struct(merit, -delimiter_rank, -quote_rank))
     most_votes = F.nullif(F.array_max("date_votes"), F.lit(0))
     winners = F.filter(F.lit(DATE_FORMATS), lambda _, rank: F.get("date_votes", rank) == most_votes)
     return best.select(
@@ -175,15 +198,15 @@ def _with_iso_dates(date_format: Column) -> Column:
     return F.when(date_format != DATE_FORMATS[0], rewritten).otherwise(F.col("fields"))
 
 
-def records_by_guess(files: DataFrame) -> DataFrame:
+def records_by_guess(landing: Landing) -> DataFrame:
     """Split each CSV file in its own detected dialect, and rewrite its dates as yyyy-MM-dd.
 
     A record gets a `reason` if it has the wrong number of fields, or a date that can still be read in two ways.
     """
-    texts = materialize(decoded_by_guess(files), "texts")
-    dialects = _with_settled_dates(materialize(detect_dialects(texts), "dialects"))
-    dialects = dialects.select("file_path", "delimiter", "quote", "date_formats")
-    records = split_records(texts.drop("encoding").join(dialects, "file_path"), _own_dialect())
+    readings = possible_readings(landing)
+    dialects = _with_settled_dates(materialize(detect_dialects(readings), "dialects"))
+    chosen = join_to_parts(readings, dialects.select(*_READING, "date_formats"), _READING)
+    records = split_records(chosen.select(*_READING, "date_formats", "text"), _own_dialect())
     reading, other_reading = (_with_iso_dates(F.get("date_formats", rank)) for rank in (0, 1))
     is_ambiguous = (F.size("date_formats") > 1) & (reading != other_reading)
     reason = F.coalesce(uneven_reason(), F.when(is_ambiguous, "ambiguous_date"))

@@ -62,22 +62,19 @@ class Dialect:
         plainly_split = F.split(record, self.pattern(r"\D"))
         return F.when(record.contains(self.quote), F.transform(written, unquoted)).otherwise(plainly_split)
 
+    def first_record(self, text: Column) -> Column:
+        """Return the first record of a text; null if it has none."""
+        return F.regexp_substr(text, self.pattern(_RECORD))
 
-def first_record(text: Column) -> Column:
-    """Return the first record of a text in the standard dialect; null if it has none."""
-    return F.regexp_substr(text, Dialect.standard().pattern(_RECORD))
+    def may_close_a_field(self, text: Column) -> Column:
+        """Return whether a quoted field that began before a text would end properly in it; null if it would go on."""
+        has_single_quote = F.rlike(text, self.pattern(rf"\A{_TO_SINGLE_QUOTE}"))
+        return F.when(has_single_quote, F.rlike(text, self.pattern(rf"\A{_CLOSING}")))
 
-
-def may_close_a_field(text: Column) -> Column:
-    """Return whether a quoted field that began before a text would end properly in it; null if it would go on."""
-    pattern = Dialect.standard().pattern
-    return F.when(F.rlike(text, pattern(rf"\A{_TO_SINGLE_QUOTE}")), F.rlike(text, pattern(rf"\A{_CLOSING}")))
-
-
-def first_sure_record_start(lines: Column, may_close_later: Column) -> Column:
-    """Return the offset of the first of some lines that can't lie inside a quoted field; null if all of them can."""
-    unsure = F.length(F.regexp_extract_all(lines, Dialect.standard().pattern(rf"\A(?:{_CLOSING}[^\n]*+\n?)*+"), 0)[0])
-    return F.when(~may_close_later | may_close_a_field(F.substr(lines, unsure + 1)).isNotNull(), unsure)
+    def first_sure_record_start(self, lines: Column, may_close_later: Column) -> Column:
+        """Return the offset of the first of some lines that can't lie inside a quoted field; null if all can."""
+        unsure = F.length(F.regexp_extract_all(lines, self.pattern(rf"\A(?:{_CLOSING}[^\n]*+\n?)*+"), 0)[0])
+        return F.when(~may_close_later | self.may_close_a_field(F.substr(lines, unsure + 1)).isNotNull(), unsure)
 
 
 def split_records(texts: DataFrame, dialect: Dialect | None = None) -> DataFrame:
@@ -90,7 +87,7 @@ def split_records(texts: DataFrame, dialect: Dialect | None = None) -> DataFrame
     is_large = F.octet_length(text) > LARGE_FILE_BYTES
     cut = F.when(is_large, F.regexp_extract_all(text, dialect.pattern(_PIECE), 0)).otherwise(F.array(text))
     pieces = (
-        texts.withColumn("header", F.regexp_substr(text, dialect.pattern(_RECORD)))
+        texts.withColumn("header", dialect.first_record(text))
         .select(*carried, "header", F.posexplode_outer(cut).alias("piece_no", "text"))
         .repartition(F.hash("file_path", "piece_no", "text"))
         .withColumn("header", dialect.fields(F.col("header")))

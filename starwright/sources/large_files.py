@@ -9,8 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starwright.functions.encodings import FALLBACK_ENCODING, UTF8_MARK, UTF16_MARKS, decode_text, with_line_feeds
-from starwright.sources.csv_records import first_record, first_sure_record_start, may_close_a_field
+from starwright.functions.encodings import (
+    FALLBACK_ENCODING,
+    UTF8_MARK,
+    UTF16_MARKS,
+    decode_text,
+    with_line_feeds,
+    with_utf16_marked,
+)
+from starwright.sources.csv_records import Dialect
 from starwright.sources.folders import literal_glob, materialize
 
 _MARKS = {"utf-8-bom": UTF8_MARK, **UTF16_MARKS}
@@ -25,23 +32,25 @@ def _joined(values: Column | str, *order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, F.concat(values).alias("value"))))["value"], "")
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
+def _describe_splits(lines: DataFrame, unmarked_utf16: bool) -> DataFrame:
     """Return for each split its file's `source_encoding`, and the `part_no` that it falls into.
 
     The text source drops a UTF-8 mark and the last line feed; the file's size tells which of them it had. In
     UTF-16, a line feed byte may be half of another character, and then no part starts after it.
     """
+    first_line = F.min_by("line", "line_no").cast("binary")
     splits = lines.groupBy("file_path", "file_size", "split").agg(
         F.expr("sum(octet_length(line) + 1) AS size"),
         F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
-        F.expr("min_by(left(binary(line), 2), line_no) AS head"),
+        F.left(with_utf16_marked(first_line) if unmarked_utf16 else first_line, F.lit(2)).alias("mark"),
+        F.left(first_line, F.lit(1)).alias("head"),
         F.expr("max_by(substr(binary(line), -1), line_no) AS tail"),
     )
     in_order = _in_file("split")
     dropped = F.col("file_size") - F.sum("size").over(_in_file()) + 1
     encoding = F.when(dropped >= len(UTF8_MARK), "utf-8-bom")
     for name, mark in UTF16_MARKS.items():
-        encoding = encoding.when(F.first("head").over(in_order) == mark, name)
+        encoding = encoding.when(F.first("mark").over(in_order) == mark, name)
     encoding = encoding.when(F.bool_and("is_utf8").over(_in_file()), "utf-8")
     described = splits.withColumns(
         {
@@ -53,14 +62,14 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         }
     )
     starts_a_line = """offset > 0 AND CASE source_encoding
-        WHEN 'utf-16le' THEN offset % 2 = 1 AND startswith(head, X'00')
+        WHEN 'utf-16le' THEN offset % 2 = 1 AND head = X'00'
         WHEN 'utf-16be' THEN offset % 2 = 0 AND tail_before = X'00'
         ELSE true END"""
     part_no = F.count_if(F.expr(starts_a_line)).over(in_order).alias("part_no")
     return described.select("file_path", "split", "source_encoding", part_no, "is_last", "ends_with_line_feed")
 
 
-def read_line_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_line_parts(spark: SparkSession, paths: Sequence[str], unmarked_utf16: bool = False) -> DataFrame:
     """Return files as decoded parts of whole lines: `file_path` (a URI), `source_encoding`, `part_no` and `text`."""
     lines = spark.read.text([literal_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
@@ -73,7 +82,7 @@ def read_line_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parts = (
         lines.groupBy("file_path", "split")
         .agg(_joined(ended, "line_no").alias("lines"))
-        .join(_describe_splits(lines), ["file_path", "split"])
+        .join(_describe_splits(lines, unmarked_utf16), ["file_path", "split"])
         .groupBy("file_path", "source_encoding", "part_no", "ends_with_line_feed")
         .agg(_joined("lines", "split").cast("binary").alias("data"), F.bool_or("is_last").alias("is_last"))
     )
@@ -83,37 +92,49 @@ def read_line_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     realigned = F.concat(F.substr(data, F.when(is_first, 1).otherwise(2)), F.expr("IF(is_last, X'', X'00')"))
     mark = F.coalesce(*(F.when(encoding == name, F.lit(mark)) for name, mark in _MARKS.items()), F.lit(b""))
     marked = F.concat(
-        F.when(is_first & encoding.isin(*UTF16_MARKS), F.lit(b"")).otherwise(mark),
+        F.when(is_first & encoding.isin(*UTF16_MARKS) & F.startswith(data, mark), F.lit(b"")).otherwise(mark),
         F.when(encoding == "utf-16le", realigned).otherwise(data),
     )
     text = with_line_feeds(decode_text(F.col("data"), encoding)).alias("text")
     return parts.withColumn("data", marked).select("file_path", "source_encoding", "part_no", text)
 
 
-def with_whole_records(parts: DataFrame) -> DataFrame:
+def join_to_parts(parts: DataFrame, files: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join rows about files to all their parts. Only the numbers of a file's parts meet, never their texts."""
+    numbered = parts.select(*on, "part_no").join(files, list(on))
+    return parts.join(materialize(numbered, "file-parts"), [*on, "part_no"])
+
+
+def with_whole_records(parts: DataFrame, dialect: Dialect) -> DataFrame:
     """Turn parts of whole lines into parts whose `text` has the file's header and whole records.
 
-    A cut moves on to the first line that no quoted field can reach into, whatever came before it.
+    The columns besides `part_no` and `text` name the file, which may so be read in several dialects at once. A cut
+    moves on to the first line that no quoted field can reach into, whatever came before it.
     """
-    parts = materialize(parts.withColumn("may_close", may_close_a_field(F.col("text"))), "line-parts")
-    later = _in_file(F.desc("part_no")).rowsBetween(Window.unboundedPreceding, -1)
-    closes_later = F.last("may_close", ignorenulls=True).over(later).eqNullSafe(True).alias("closes_later")
-    parts = parts.join(parts.select("file_path", "part_no", closes_later), ["file_path", "part_no"])
-    cut = F.when(F.col("part_no") == 0, 0).otherwise(first_sure_record_start(F.col("text"), F.col("closes_later")))
-    parts = materialize(parts.select("file_path", "part_no", "text", cut.alias("cut")), "cut-parts")
-
-    earlier = _in_file("part_no").rowsBetween(Window.unboundedPreceding, -1)
-    cuts_before = parts.select("file_path", "part_no", F.count("cut").over(earlier).alias("cuts"))
+    file = [name for name in parts.columns if name not in ("part_no", "text")]
+    part, text = [*file, "part_no"], F.col("text")
+    earlier, later = (
+        Window.partitionBy(*file).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("part_no"), F.desc("part_no"))
+    )
+
+    def from_other_parts(rows: DataFrame, name: str, windowed: Column) -> DataFrame:
+        """Add a window function's column without sending the texts through the window."""
+        return rows.join(rows.select(*part, windowed.alias(name)), part)
+
+    parts = materialize(parts.withColumn("may_close", dialect.may_close_a_field(text)), "line-parts")
+    parts = from_other_parts(parts, "closes_later", F.last("may_close", ignorenulls=True).over(later).eqNullSafe(True))
+    cut = F.when(F.col("part_no") == 0, 0).otherwise(dialect.first_sure_record_start(text, F.col("closes_later")))
+    parts = materialize(parts.select(*part, "text", cut.alias("cut")), "cut-parts")
+
     halves = "stack(2, cuts, coalesce(left(text, cut), text), cuts + 1, substr(text, cut + 1)) AS (piece, text)"
     pieces = (
-        parts.join(cuts_before, ["file_path", "part_no"])
-        .selectExpr("file_path", "part_no", halves)
-        .groupBy("file_path", "piece")
+        from_other_parts(parts, "cuts", F.count("cut").over(earlier))
+        .selectExpr(*part, halves)
+        .groupBy(*file, "piece")
         .agg(_joined("text", "part_no").alias("text"))
+        .withColumnRenamed("piece", "part_no")
     )
-    pieces = materialize(pieces.withColumn("header", first_record(F.col("text"))), "record-parts")
-    has_header = F.count("header").over(_in_file("piece").rowsBetween(Window.unboundedPreceding, -1)) == 0
-    header = F.when(~has_header, F.first("header", ignorenulls=True).over(_in_file("piece")))
-    headers = pieces.select("file_path", "piece", header.alias("header"))
-    headed = pieces.drop("header").join(headers, ["file_path", "piece"])
-    return headed.select("file_path", F.concat_ws("\n", "header", "text").alias("text"))
+    pieces = materialize(pieces.withColumn("first_record", dialect.first_record(text)), "record-parts")
+    headed = from_other_parts(pieces, "header", F.first("first_record", ignorenulls=True).over(earlier))
+    return headed.select(*part, F.concat_ws("\n", "header", "text").alias("text"))

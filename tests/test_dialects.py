@@ -9,9 +9,12 @@ import pytest
 
 from starwright.plans.landing import INFERRED_TABLES, csv_inferred_load, inferred_table
 from starwright.quality.deliveries import csv_dialect_detection
-from starwright.sources.csv_inference import DATE_FORMATS, DELIMITERS, QUOTES
+from starwright.session import session_settings
+from starwright.sources.csv_files import Landing
+from starwright.sources.csv_inference import DATE_FORMATS, DELIMITERS, QUOTES, detect_dialects, possible_readings
 from starwright.sources.extracts import base_table
 from tests.csv_by_hand import read_files
+from tests.made_up import write_files
 from tests.support import assert_same_rows, source_rows
 
 SPANISH = "¿Qué canción oyó el pingüino? Mañana habrá más música en el jardín"
@@ -69,6 +72,27 @@ def test_rows_survive_a_round_trip_through_every_dialect(spark, foreign, warehou
     assert_same_rows(loaded, [(path, *row) for path, (_, rows) in files.items() for row in rows])
 
 
+def test_a_large_file_is_read_in_parts_and_its_last_records_still_decide(spark, tmp_path, warehouse, target):
+    rows = [(number, "plain", 0.5, MOMENTS[0]) for number in range(80)]
+    rows += [(number, "it's; \"a\",\tb|c\n\nd\ne", -3.0, MOMENTS[0]) for number in range(80, 160)]
+    marks = itertools.cycle(itertools.product(DELIMITERS, QUOTES))
+    files = {}
+    for encoding, (delimiter, quote) in zip(SENTENCES, marks):
+        last = (160, SENTENCES[encoding], 2.5, MOMENTS[1])
+        files[f"{encoding}/remarks.csv"] = (encoding, delimiter, quote, "MM/dd/yyyy"), [*rows, last]
+    files["small/remarks.csv"] = ("cp850", ";", '"', "MM/dd/yyyy"), [(0, SPANISH, 2.5, MOMENTS[1])]
+    source = write_files(tmp_path / "in", {path: _written(own, *dialect) for path, (dialect, own) in files.items()})
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        readings = possible_readings(Landing(spark, source))
+        csv_inferred_load(spark, source, target)
+    assert readings.where("length(text) > 2500").isEmpty()
+    expected = [(path, *dialect, False, 4, len(own), len(own)) for path, (dialect, own) in files.items()]
+    assert_same_rows(detect_dialects(readings).drop("date_formats"), expected)
+    loaded = warehouse.read(inferred_table("remarks"))
+    assert_same_rows(loaded, [(path, *row) for path, (_, own) in files.items() for row in own])
+
+
 def test_no_inferred_type_alters_a_value_or_reaches_the_base_tables(spark, extracts_of, warehouse, target):
     rows = [
         ("12345678901234567890", "00123", "9007199254740993", "2025-01-08 07:05:00.1234567", "0.25", "0"),
