@@ -95,7 +95,8 @@ def _possible_dialects(texts: DataFrame) -> DataFrame:
     """Return each file's number of `parts`, with every `delimiter` and `quote` that it shows signs of."""
 
     def opens_a_field(mark: Column) -> Column:
-        return F.rlike("text", F.concat(F.lit(rf"(?<![^\n{''.join(DELIMITERS)}])"), mark))
+        # With the mark in front, the pattern looks behind only where there is one.
+        return F.rlike("text", F.concat(mark, F.lit(rf"(?<![^\n{''.join(DELIMITERS)}].)")))
 
     first_line = F.col("first_line")
     signs = texts.withColumn("first_line", F.regexp_extract("text", r"[^\n]+", 0)).select(

@@ -78,13 +78,12 @@ def read_line_parts(spark: SparkSession, paths: Sequence[str], unmarked_utf16: b
         "monotonically_increasing_id() AS line_no",
         "value AS line",
     )
+    splits = materialize(_describe_splits(lines, unmarked_utf16), "splits")
     ended = F.concat("line", F.lit("\n"))
     parts = (
-        lines.groupBy("file_path", "split")
-        .agg(_joined(ended, "line_no").alias("lines"))
-        .join(_describe_splits(lines, unmarked_utf16), ["file_path", "split"])
+        lines.join(splits, ["file_path", "split"])
         .groupBy("file_path", "source_encoding", "part_no", "ends_with_line_feed")
-        .agg(_joined("lines", "split").cast("binary").alias("data"), F.bool_or("is_last").alias("is_last"))
+        .agg(_joined(ended, "split", "line_no").cast("binary").alias("data"), F.bool_or("is_last").alias("is_last"))
     )
     data = F.expr("IF(is_last AND NOT ends_with_line_feed, left(data, length(data) - 1), data)")
     encoding, is_first = F.col("source_encoding"), F.col("part_no") == 0
@@ -119,8 +118,8 @@ def with_whole_records(parts: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
     def from_other_parts(rows: DataFrame, name: str, windowed: Column) -> DataFrame:
-        """Add a window function's column without sending the texts through the window."""
-        return rows.join(rows.select(*part, windowed.alias(name)), part)
+        """Add a window function's column. Once written it is known to be small, so the texts needn't shuffle."""
+        return rows.join(materialize(rows.select(*part, windowed.alias(name)), name), part)
 
     parts = materialize(parts.withColumn("may_close", dialect.may_close_a_field(text)), "line-parts")
     parts = from_other_parts(parts, "closes_later", F.last("may_close", ignorenulls=True).over(later).eqNullSafe(True))
