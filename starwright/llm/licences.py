@@ -6,14 +6,14 @@ probabilities are calibrated on held-out examples, and a prediction is confirmed
 of one of the family's templates.
 """
 
+import json
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.corpus import document_key, hash_sample, part_of, stored, whole_text
@@ -128,6 +128,13 @@ class LicenceClassifier:
         )
 
 
+def _built_in(spark: SparkSession) -> DataFrame:
+    """Return the `grams` and `label` of the built-in examples, which enter the query as one constant."""
+    examples = json.dumps([{"text": text, "label": CLASSES.index(family)} for text, family in labelled_examples()])
+    parsed = F.from_json(F.lit(examples), "ARRAY<STRUCT<text: STRING, label: INT>>")
+    return _with_grams(spark.tvf.inline(parsed)).select("grams", "label")
+
+
 def _background(docs: DataFrame, size: int) -> DataFrame:
     """Return up to `size` paragraphs, chosen by hash, as examples of `unknown`; not those that resemble a template."""
     sample = stored(_with_grams(hash_sample(_paragraphs(docs), size, "doc", "paragraph")), "background")
@@ -141,11 +148,8 @@ def fit_licence_classifier(docs: DataFrame, background_size: int = 2000, l1: flo
     Only grams of the built-in examples are features, which bounds the model whatever the corpus holds. One example
     in five is held out for the calibration. An empty corpus leaves the built-in examples.
     """
-    texts, families = zip(*labelled_examples(), strict=True)
-    vocabulary = sorted({gram for text in texts for gram in _grams_of(text)})
-    built_in = pa.table({"text": texts, "label": pa.array(map(CLASSES.index, families), pa.int32())})
-    examples = _with_grams(docs.sparkSession.createDataFrame(built_in)).select("grams", "label")
-    examples = examples.unionByName(_background(docs, background_size))
+    vocabulary = sorted({gram for text, _ in labelled_examples() for gram in _grams_of(text)})
+    examples = _built_in(docs.sparkSession).unionByName(_background(docs, background_size))
     # One sorted file of these few rows makes the fit the same in every run.
     examples = stored(examples.repartition(1).sortWithinPartitions("label", "grams"), "licence-examples")
     held_out = part_of(_CALIBRATION_FOLDS, "grams") == 0
