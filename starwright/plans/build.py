@@ -27,7 +27,7 @@ from starwright.operators.constraints import Checks, history_checks, reference_c
 from starwright.operators.rows import union_all
 from starwright.plans.accounts import rejected_accounts
 from starwright.plans.contents import rejected_contents
-from starwright.plans.facts import FACT_LOADS
+from starwright.plans.facts import FACT_LOADS, DerivedFacts
 from starwright.plans.star import DerivedStar
 from starwright.session import in_parallel
 from starwright.sources import catalog
@@ -70,13 +70,12 @@ def declared_checks(star: Star, table: Table) -> Checks:
     return {**checks, **history_checks(HISTORIES[table], rows)} if table in HISTORIES else checks
 
 
-def _stage(warehouse: Warehouse, extracts: Extracts, table: Table) -> Release | Exception:
+def _stage(warehouse: Warehouse, extracts: Extracts, facts: DerivedFacts, table: Table) -> Release | Exception:
     """Write and validate a table and its rejects. A failure is returned, so that other tables can go on."""
     release = warehouse.begin()
 
     def write_table() -> None:
-        rows = FACT_LOADS[table].derive(extracts, release) if table in FACTS else DerivedStar(extracts).read(table)
-        release.replace(table, rows)
+        release.replace(table, (facts if table in FACTS else DerivedStar(extracts)).read(table))
         require(table, declared_checks(release, table))
 
     def write_rejects() -> None:
@@ -93,7 +92,8 @@ def _stage(warehouse: Warehouse, extracts: Extracts, table: Table) -> Release |
 
 def _build_together(warehouse: Warehouse, extracts: Extracts, tables: list[Table], stamp: dict) -> dict[Table, Outcome]:
     """Stage independent tables side by side, and publish in their order those that succeed."""
-    staged = in_parallel(warehouse.spark, *(partial(_stage, warehouse, extracts, table) for table in tables))
+    facts = DerivedFacts(extracts, warehouse.snapshot())
+    staged = in_parallel(warehouse.spark, *(partial(_stage, warehouse, extracts, facts, table) for table in tables))
     outcomes = {}
     for table, result in zip(tables, staged, strict=True):
         if isinstance(result, Exception):

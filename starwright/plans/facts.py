@@ -1,5 +1,6 @@
 """The three facts. Each row is a triple of dimension keys, resolved as of the day on which it happened."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
@@ -143,6 +144,20 @@ def creation_events(contents: DataFrame) -> DataFrame:
     return contents.selectExpr("content_id", "account_id", "DATE(created_at) AS day")
 
 
+def _plan_starts(extracts: Extracts, load: str) -> DataFrame:
+    name = f"accounts_subscription_{load}"
+    return extracts[name].selectExpr(*_START, "start_date AS day", f"'{name}' AS source_table")
+
+
+def _with_plan_and_account(events: DataFrame, carried: str, star: Star, probe: KeyProbe) -> DataFrame:
+    """Return plan starts with their `carried` column and both keys, which don't depend on the day of filing."""
+    starts = events.select(*_START, carried)
+    starts = starts.distinct() if probe.hot(_START) else starts
+    plans = star.read(DIM_SUBSCRIPTIONS)
+    with_plan = with_member_key(starts, plans, "subscription_id", "subscription_key", events, probe)
+    return with_version_key(with_plan, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "start_date", events, probe)
+
+
 class _PlanStarts(FactLoad):
     """A fact about accounts starting plans."""
 
@@ -150,16 +165,28 @@ class _PlanStarts(FactLoad):
     probed_keys = (_START, ("subscription_id",), ("account_id",))
 
     def events(self, extracts: Extracts, load: str) -> DataFrame:
-        name = f"accounts_subscription_{load}"
-        columns = (*_START, "start_date AS day", f"'{name}' AS source_table")
-        return extracts[name].selectExpr(*columns)
+        return self._filed(_plan_starts(extracts, load), load)
+
+    def _filed(self, starts: DataFrame, load: str) -> DataFrame:
+        """Return all starts of one load with the `day` that they are filed under, by default their own."""
+        return starts
 
     def _look_up(self, events: DataFrame, star: Star, probe: KeyProbe) -> DataFrame:
-        starts = events.select(*_START, "date_key")
-        starts = starts.distinct() if probe.hot(_START) else starts
-        plans = star.read(DIM_SUBSCRIPTIONS)
-        with_plan = with_member_key(starts, plans, "subscription_id", "subscription_key", events, probe)
-        return with_version_key(with_plan, star.read(DIM_ACCOUNTS), ACCOUNT_HISTORY, "start_date", events, probe)
+        return _with_plan_and_account(events, "date_key", star, probe)
+
+    def _wanted(self, daily: DataFrame, loaded: DataFrame) -> DataFrame:
+        """Return those of the daily load's rows that are added to the loaded ones."""
+        return above_high_water(daily, loaded, "date_key")
+
+    def from_keyed_starts(self, starts: DataFrame) -> DataFrame:
+        """Return what `derive` does, given the starts of both loads with their keys and their `source_table`."""
+
+        def rows(load: str) -> DataFrame:
+            own = starts.where(F.col("source_table") == f"{self.entity}_{load}").withColumn("day", F.col("start_date"))
+            return dated(self._filed(own, load)).select(*self.table.columns).distinct()
+
+        historical, daily = map(rows, LOADS)
+        return historical.unionByName(self._wanted(daily, historical))
 
 
 class SubscriptionSnapshot(_PlanStarts):
@@ -167,8 +194,7 @@ class SubscriptionSnapshot(_PlanStarts):
 
     table = FACT_SUBSCRIPTION_SNAPSHOT
 
-    def events(self, extracts: Extracts, load: str) -> DataFrame:
-        starts = super().events(extracts, load)
+    def _filed(self, starts: DataFrame, load: str) -> DataFrame:
         if load == "daily":
             return starts
         return starts.withColumn("day", starts.selectExpr("max(start_date)").scalar())
@@ -179,6 +205,9 @@ class SubscriptionFirstSeen(_PlanStarts):
 
     table = FACT_SUBSCRIPTION_FIRST_SEEN
 
+    def _wanted(self, daily: DataFrame, loaded: DataFrame) -> DataFrame:
+        return _unseen(daily, loaded)
+
     def additions(self, extracts: Extracts, loaded: DataFrame, star: Star) -> DataFrame:
         return _unseen(self.triples(dated(self.events(extracts, "daily")), star, extracts), loaded)
 
@@ -202,3 +231,31 @@ CONTENT_CREATION = ContentCreation()
 SUBSCRIPTION_SNAPSHOT = SubscriptionSnapshot()
 SUBSCRIPTION_FIRST_SEEN = SubscriptionFirstSeen()
 FACT_LOADS = {load.table: load for load in (CONTENT_CREATION, SUBSCRIPTION_SNAPSHOT, SUBSCRIPTION_FIRST_SEEN)}
+
+
+class DerivedFacts:
+    """The facts that some extracts give against the same dimensions. They may be read from different threads.
+
+    The plan starts are joined to the dimensions and written once, when the first subscription fact asks for them.
+    """
+
+    def __init__(self, extracts: Extracts, dimensions: Star):
+        self._extracts = extracts
+        self._dimensions = dimensions
+        self._starts: DataFrame | None = None
+        self._resolving = threading.Lock()
+
+    def read(self, table: Table) -> DataFrame:
+        load = FACT_LOADS[table]
+        if isinstance(load, _PlanStarts):
+            return load.from_keyed_starts(self._keyed_starts())
+        return load.derive(self._extracts, self._dimensions)
+
+    def _keyed_starts(self) -> DataFrame:
+        with self._resolving:
+            if self._starts is None:
+                events = union_all(_plan_starts(self._extracts, load) for load in LOADS)
+                probe = self._extracts.probe(_PlanStarts.entity, *_PlanStarts.probed_keys)
+                keyed = _with_plan_and_account(events, "source_table", self._dimensions, probe)
+                self._starts = materialize(keyed.drop("account_id", "subscription_id"), "keyed-starts")
+        return self._starts

@@ -6,6 +6,7 @@ import pytest
 
 from starwright.model import FACT_CONTENT_CREATION
 from starwright.operators import skew
+from starwright.plans import facts
 from starwright.plans.build import warehouse_build
 from starwright.plans.facts import CONTENT_CREATION, dated
 from starwright.plans.refresh import warehouse_refresh
@@ -14,7 +15,7 @@ from starwright.session import session_settings
 from starwright.streaming.accounts import stream_account_history
 from starwright.streaming.subscriptions import stream_quota_alerts
 from tests.made_up import write_files, write_scattered_extracts
-from tests.support import physical_plan
+from tests.support import assert_as_specified, physical_plan
 from tests.test_build import ACCOUNTS, CONTENTS, STARTS
 
 TODAY = "2025-01-08 09:00:00"
@@ -63,3 +64,12 @@ def test_a_build_probes_each_source_once(spark, tangled, as_if_large, monkeypatc
     monkeypatch.setattr(skew.KeyProbe, "_scan", lambda probe: scans.append(probe) or scan(probe))
     warehouse_build(spark, tangled)
     assert len(scans) == 2
+
+
+def test_a_build_looks_up_the_plan_starts_once_for_both_facts(spark, tangled, warehouse, target, monkeypatch):
+    look_up, lookups = facts.with_member_key, []
+    monkeypatch.setattr(facts, "with_member_key", lambda *given: lookups.append(given) or look_up(*given))
+    warehouse_build(spark, tangled, target)
+    assert len(lookups) == 1
+    for load in (facts.SUBSCRIPTION_SNAPSHOT, facts.SUBSCRIPTION_FIRST_SEEN):
+        assert_as_specified(warehouse.read(load.table), tangled, f"{load.table.name}_load")
