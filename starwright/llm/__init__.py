@@ -4,7 +4,7 @@ Operators on documents take a DataFrame with an integer `doc_id` and a `text`, a
 
 * A null text is an empty text. Texts of any length are processed whole.
 * A document is identified by its id and its text together, so ids may be null or repeated.
-* Where there is one result per document, a repeated row gets it once per repeat.
+* Where there is one result per document, a repeated row gets it once per repeat; the licence report lists it once.
 * No rows in give no rows out.
 * Other columns play no part, whatever their names. Operators that return input rows keep those columns.
 """
