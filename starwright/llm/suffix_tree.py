@@ -7,7 +7,11 @@ of the words before it.
 
 On the way from the root to that state, each step multiplies the token's probability by the state's escape, and by
 a further factor if the state has seen the token twice. A text's log probability is thus a plain sum of weights of
-*grams* (a context followed by a token), and the weights can stay in a table of any size.
+*grams* (a context followed by a token), and the weights can stay in a table of any size. So can the states: a
+context is itself the gram that ends one token earlier, and its escape is one more weight of that gram.
+
+Most long grams occur once and have no weight. A *sieve*, a bitmap of the hashes of the repeated grams, keeps most of
+these out of the shuffles. It never stops a repeated gram, so its size affects the work but not the result.
 
 Tokens and grams are known by 64-bit hashes.
 """
@@ -36,6 +40,8 @@ _ROTATION = 7
 _RUN_BYTES = 4 << 20
 # Texts are tokenized in portions that fit the processor's cache.
 _PORTION_BYTES = 1 << 18
+# A sieve's cells have 64 bits, and their number is a power of two.
+_MAX_SIEVE_CELLS = 1 << 21
 
 
 def _rotated(hashes: np.ndarray, times: int) -> np.ndarray:
@@ -63,53 +69,72 @@ def _tokenize(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends).view(np.int64), np.diff(tokens_so_far, prepend=0)
 
 
-def _walk(run: pa.RecordBatch, states: Sequence[pd.Series]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Descend the tree for all tokens of some texts at once, each as far as its longest suffix state.
+def _sieve(grams: DataFrame) -> np.ndarray:
+    """Return a bitmap with one bit set for each repeated gram."""
+    repeated = grams.where("count > 1")
+    sieve = np.zeros(min(1 << (repeated.count() // 4).bit_length(), _MAX_SIEVE_CELLS), np.int64)
+    bits = repeated.selectExpr(f"shiftright(gram, 6) & {len(sieve) - 1} AS cell", "shiftleft(1L, int(gram & 63)) bit")
+    cells = _as_series(bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")), "cell", "bits")
+    sieve[cells.index] = cells
+    return sieve
+
+
+def _passes(sieve: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return ((sieve[(grams >> 6) & (len(sieve) - 1)] >> (grams & 63)) & 1).astype(bool)
 
-    `states` holds a Series indexed by context for each depth from 1. For the root and then for each depth, this
-    yields the tokens that get there: their rows, contexts, hashes and their states' values.
+
+def _walk(run: pa.RecordBatch, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the grams of some texts depth by depth, as their rows, contexts and tokens.
+
+    The root gets all tokens. Each sieve leads one depth further, to the grams that can have occurred twice in
+    training: those that pass it both without their first word and without their last.
     """
     tokens, sizes = map(np.concatenate, zip(*map(_tokenize, text_runs([run], _PORTION_BYTES)), strict=True))
-    at, row, contexts = np.arange(len(tokens)), np.repeat(np.arange(len(run)), sizes), np.full(len(tokens), _ROOT)
-    yield row, contexts, tokens, 0.0
-    text_starts = np.cumsum(sizes) - sizes
-    for depth, level in enumerate(states, 1):
-        contexts = contexts ^ _rotated(tokens.take(at - depth, mode="clip"), depth - 1)
-        state = level.index.get_indexer(contexts)
-        reached = np.flatnonzero((state >= 0) & (at - depth >= text_starts[row]))
-        at, row, contexts = at[reached], row[reached], contexts[reached]
-        yield row, contexts, tokens[at], level.to_numpy()[state[reached]]
-
-
-def _count_deepest(batches: Iterator[pa.RecordBatch], states: Broadcast) -> Iterator[pa.RecordBatch]:
+    row, contexts = np.repeat(np.arange(len(run)), sizes), np.full(len(tokens), _ROOT)
+    yield row, contexts, tokens
+    # A place is left out between texts, so that no gram spans two.
+    places = np.arange(len(tokens)) + row
+    for sieve in sieves:
+        grams = _gram(contexts, tokens)
+        passed = _passes(sieve.value, grams)
+        reached = np.flatnonzero(passed[:-1] & passed[1:] & (np.diff(places) == 1)) + 1
+        places, row, contexts, tokens = places[reached], row[reached], grams[reached - 1], tokens[reached]
+        yield row, contexts, tokens
+
+
+def _count_deepest(batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
     for run in text_runs(batches, _RUN_BYTES):
-        *_, (_, contexts, tokens, _) = _walk(run, states.value)
+        *_, (_, contexts, tokens) = _walk(run, sieves)
         pairs = pa.table({"context": contexts, "token": tokens}).group_by(["context", "token"], use_threads=False)
         yield from pairs.aggregate([([], "count_all")]).rename_columns(["context", "token", "count"]).to_batches()
 
 
-def _count_transitions(texts: DataFrame, candidates: Sequence[pd.Series]) -> DataFrame:
-    """Count over all texts which tokens follow the deepest of the candidate contexts, or else the root."""
-    count = partial(_count_deepest, states=texts.sparkSession.sparkContext.broadcast(candidates))
-    counted = texts.mapInArrow(count, "context LONG, token LONG, count LONG")
+def _count_transitions(texts: DataFrame, sieves: Sequence[Broadcast]) -> DataFrame:
+    """Count over all texts which tokens follow the contexts that have as many words as there are sieves."""
+    counted = texts.mapInArrow(partial(_count_deepest, sieves=tuple(sieves)), "context LONG, token LONG, count LONG")
     return counted.groupBy("context", "token").agg(F.sum("count").alias("count"))
 
 
-def _smoothed(transitions: DataFrame, candidates: DataFrame, shorter: DataFrame) -> DataFrame:
+def _smoothed(transitions: DataFrame, shorter: DataFrame) -> DataFrame:
     """Give transitions their `probability`, from their counts and the grams that are one word `shorter`.
 
-    Both broadcast sides have a row per candidate context, and so has a shorter gram at most.
+    The result is stored, less the columns that follow from the others.
     """
-    contexts = candidates.selectExpr("gram AS context", "parent_gram AS parent", "count AS visits")
-    retained = transitions.groupBy("context").agg(F.sum(F.col("count") - 1).alias("retained"))
+    contexts = (
+        transitions.groupBy("context")
+        .agg(F.sum(F.col("count") - 1).alias("retained"))
+        .join(shorter.selectExpr("gram AS context", "parent_gram AS parent", "count AS visits"), "context")
+    )
+    joined = (
+        join_lookup(transitions, contexts, ["context"], "inner")
+        .withColumn("parent_gram", _gram_column("parent"))
+        .join(shorter.selectExpr("gram AS parent_gram", "probability AS parent_probability"), "parent_gram")
+    )
     return (
-        transitions.join(F.broadcast(contexts), "context")
-        .join(F.broadcast(retained), "context")
+        stored(joined.drop("parent_gram"), "grams")
         .withColumns({"gram": _gram_column("context"), "parent_gram": _gram_column("parent")})
-        .join(shorter.selectExpr("gram AS parent_gram", "probability AS parent_probability"), "parent_gram")
         .withColumn("escape", F.expr("1 - retained / visits"))
         .withColumn("probability", F.expr("(count - 1) / visits + escape * parent_probability"))
-        .drop("token", "retained")
     )
 
 
@@ -121,49 +146,65 @@ def _divergences(grams: DataFrame) -> DataFrame:
     return grams.groupBy("context", "parent", "visits", "escape").agg(gain.alias("gain"))
 
 
+def _states(grams: DataFrame, longer: DataFrame, min_gain: float) -> DataFrame:
+    """Return the contexts that pass the divergence test or are the parent of a `longer` state."""
+    parents = longer.selectExpr("parent AS context", "true AS is_parent").distinct()
+    kept = _divergences(grams).join(parents, "context", "left").where((F.col("gain") >= min_gain) | F.col("is_parent"))
+    return stored(kept.select("context", "parent", "visits", "escape"), "states")
+
+
 def _as_series(rows: DataFrame, index: str, values: str | Column) -> pd.Series:
     index, values = rows.select(index, values).toArrow().columns
     return pd.Series(values.to_numpy(), index.to_numpy())
 
 
-def _sum_common(batches: Iterator[pa.RecordBatch], tables: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Sum for each text what the broadcast tables know: the escapes, and the weights of the common grams."""
-    states, common = tables.value
-    weights = np.append(common.to_numpy(), 0.0)
+def _sum_common(
+    batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast], tables: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """Sum for each text the weights of its common grams, under the root alone and under the whole tree."""
+    base, common = tables.value
+    base_weights, weights = np.append(base.to_numpy(), 0.0), np.append(common.to_numpy(), 0.0)
     for run in text_runs(batches, _RUN_BYTES):
         sums = {"doc": run["doc"], "score": np.zeros(len(run))}
-        for depth, (row, contexts, tokens, log_escapes) in enumerate(_walk(run, states)):
-            found = common.index.get_indexer(_gram(contexts, tokens))
-            gained = np.bincount(row, weights[found] + log_escapes, len(run))
-            sums["score"] += gained
+        for depth, (row, contexts, tokens) in enumerate(_walk(run, sieves)):
+            sums["score"] += np.bincount(row, weights[common.index.get_indexer(_gram(contexts, tokens))], len(run))
             if depth == 0:
+                found = base.index.get_indexer(tokens)
+                gained = np.bincount(row, base_weights[found], len(run))
                 known = np.bincount(row[found >= 0], minlength=len(run))
                 sums |= {"base_score": gained, "n_known": known, "n_tokens": np.bincount(row)}
         yield pa.record_batch(sums)
 
 
-def _list_rare(batches: Iterator[pa.RecordBatch], tables: Broadcast) -> Iterator[pa.RecordBatch]:
-    """List each text's grams that the broadcast tables lack."""
-    states, common = tables.value
+def _list_rare(
+    batches: Iterator[pa.RecordBatch], depth: int, sieves: Sequence[Broadcast], tables: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """List each text's grams of one depth that may have a weight, and that the broadcast tables lack."""
+    _, common = tables.value
     for run in text_runs(batches, _RUN_BYTES):
-        for row, contexts, tokens, _ in _walk(run, states):
-            grams = _gram(contexts, tokens)
-            rare = common.index.get_indexer(grams) < 0
-            yield pa.record_batch({"doc": run["doc"].take(row[rare]), "gram": grams[rare]})
+        *_, (row, contexts, tokens) = _walk(run, sieves[:depth])
+        grams = _gram(contexts, tokens)
+        # Only the root has weights for what it has seen once.
+        if depth > 0:
+            passed = _passes(sieves[depth].value, grams)
+            row, grams = row[passed], grams[passed]
+        rare = common.index.get_indexer(grams) < 0
+        yield pa.record_batch({"doc": run["doc"].take(row[rare]), "gram": grams[rare]})
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted tree: the training corpus's numbers of `tokens` and of distinct ones, and its parameters.
 
-    `states` holds for each depth the log10 escape by context. `weights` has the columns `gram`, `depth`, `count`
-    and `weight`, and grows with the corpus.
+    `states` has the columns `context`, `parent`, `visits`, `escape` and `depth`, and `weights` has `gram`, `depth`,
+    `count` and `weight`. Both grow with the corpus. `sieves` holds a sieve for each depth from the root on.
     """
 
     tokens: int
     vocabulary: int
-    states: list[pd.Series]
+    states: DataFrame
     weights: DataFrame
+    sieves: Sequence[Broadcast]
 
     def score(self, docs: DataFrame, common_grams: int = 1_000_000) -> DataFrame:
         """Return for each document its log10 probability under the tree (`score`) and the root (`base_score`).
@@ -171,22 +212,33 @@ class SuffixTree:
         The other columns are `doc`, `n_tokens` and `n_known`, the tokens that training has seen. Unseen tokens
         count as one more token of the vocabulary. A null or empty text consists of the end token.
 
-        Grams that make up at least one in `common_grams` training tokens are broadcast, which is at most that many
-        per depth. The others are joined, and being rare they make no hot keys. The split doesn't affect the result.
+        Grams and states that make up at least one in `common_grams` training tokens are broadcast, which is at most
+        that many per depth. The others are joined, and being rare they make no hot keys. The split doesn't affect
+        the result.
         """
         texts = keyed_bytes(docs)
+        escapes = self.states.selectExpr("context", "depth - 1", "visits", "log10(escape)", "NULL")
+        terms = self.weights.withColumn("base", F.expr("IF(depth = 0, weight, NULL)")).union(escapes)
         is_common = F.col("count") >= self.tokens / common_grams
-        common = _as_series(self.weights.where(is_common), "gram", "weight")
-        tables = docs.sparkSession.sparkContext.broadcast((self.states, common))
+        base = _as_series(self.weights.where(is_common).where("depth = 0"), "gram", "weight")
+        common = terms.where(is_common).groupBy("gram").agg(F.sum("weight").alias("weight"))
+        tables = docs.sparkSession.sparkContext.broadcast((base, _as_series(common, "gram", "weight")))
+
+        def rare_sums(depth: int) -> DataFrame:
+            """Join the rare grams of one depth. Storing their sums frees the disk for the next."""
+            list_rare = partial(_list_rare, depth=depth, sieves=self.sieves, tables=tables)
+            own = terms.where(~is_common & (F.col("depth") == depth))
+            joined = texts.mapInArrow(list_rare, f"{DOC}, gram LONG").join(own, "gram")
+            totals = map(F.expr, ("sum(weight) AS rare", "sum(base) AS rare_base", "count(base) AS rare_known"))
+            return stored(joined.groupBy("doc").agg(*totals), "rare-sums")
 
         sums = f"{DOC}, score DOUBLE, base_score DOUBLE, n_known LONG, n_tokens LONG"
-        sums = stored(texts.mapInArrow(partial(_sum_common, tables=tables), sums), "common-sums")
-        at_root = F.when(F.col("depth") == 0, F.col("weight"))
+        sum_common = partial(_sum_common, sieves=self.sieves[:-1], tables=tables)
+        sums = stored(texts.mapInArrow(sum_common, sums), "common-sums")
         rare = (
-            texts.mapInArrow(partial(_list_rare, tables=tables), f"{DOC}, gram LONG")
-            .join(self.weights.where(~is_common), "gram")
+            union_all([rare_sums(depth) for depth in range(len(self.sieves))])
             .groupBy("doc")
-            .agg(F.sum("weight").alias("rare"), F.sum(at_root).alias("rare_base"), F.count(at_root).alias("rare_known"))
+            .agg(*(F.sum(name).alias(name) for name in ("rare", "rare_base", "rare_known")))
             .join(sums.groupBy("doc").agg(F.count("*").alias("repeats")), "doc")
         )
         as_if_unseen = F.col("n_tokens") * -math.log10(self.tokens + self.vocabulary + 1)
@@ -194,7 +246,7 @@ class SuffixTree:
         def share(name: str) -> Column:
             return F.coalesce(F.col(name) / F.col("repeats"), F.lit(0))
 
-        return join_lookup(sums, stored(rare, "rare-sums"), ["doc"]).select(
+        return join_lookup(sums, stored(rare, "rare-totals"), ["doc"]).select(
             "doc",
             "n_tokens",
             (F.col("n_known") + share("rare_known")).cast("long").alias("n_known"),
@@ -203,40 +255,34 @@ class SuffixTree:
         )
 
 
-def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_share: float = 1e-4, min_gain: float = 0.5) -> SuffixTree:
+def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_gain: float = 0.5) -> SuffixTree:
     """Learn a tree from all documents. Tokens are the words between ASCII white space, A-Z lowered, and one end.
 
-    A context of up to `max_depth` words is a candidate if it precedes at least `min_share` of the tokens, so each
-    depth has at most 1 / `min_share`; only these reach the driver. A candidate becomes a state if its divergence
-    from its parent earns `min_gain` nats for each transition it stores, or if a longer state ends in it.
+    Every context of up to `max_depth` words that some token follows twice is tested; any other predicts just as
+    its parent does. It becomes a state if its divergence from its parent earns `min_gain` nats for each transition
+    it stores, or if a longer state ends in it.
 
     Repeated rows all count. Without documents the tree is a root that gives every token the probability 1.
     """
-    texts = keyed_bytes(docs).select("text")
+    texts, broadcast = keyed_bytes(docs).select("text"), docs.sparkSession.sparkContext.broadcast
     counts = stored(_count_transitions(texts, []), "token-counts")
     tokens, vocabulary = counts.select(F.sum("count"), F.count("*")).fillna(0).first()
     probability = ((F.col("count") + 1) / (tokens + vocabulary + 1)).alias("probability")
     root = counts.select(F.col("token").alias("gram"), F.col("context").alias("parent_gram"), "count", probability)
 
-    grams, levels, candidates = root, [], []
+    levels, sieves = [root], [broadcast(_sieve(root))]
     for _ in range(max_depth):
-        frequent = grams.where(F.col("count") >= max(2, min_share * tokens))
-        candidates.append(_as_series(frequent, "gram", "count"))
-        if candidates[-1].empty:
-            break
         # A transition seen once keeps nothing after the discount, so it needs no row.
-        transitions = stored(_count_transitions(texts, candidates).where("count > 1"), "transitions")
-        levels.append(grams := stored(_smoothed(transitions, frequent, grams), "grams"))
+        transitions = stored(_count_transitions(texts, sieves).where("count > 1"), "transitions")
+        levels.append(_smoothed(transitions, levels[-1]))
+        sieves.append(broadcast(_sieve(levels[-1])))
 
-    states, suffixes_of_states = [], []
+    # The deepest states have no longer ones.
+    states = [root.limit(0).selectExpr("0L AS context", "0L AS parent", "0L AS visits", "1D AS escape", "0 AS depth")]
     weights = [root.selectExpr("gram", "0 AS depth", "count", "log10(count + 1) AS weight")]
-    for depth, grams in reversed(list(enumerate(levels, 1))):
-        tested = _divergences(grams).toArrow().to_pandas()
-        kept = tested[(tested["gain"] >= min_gain) | tested["context"].isin(suffixes_of_states)]
-        suffixes_of_states = kept["parent"]
-        states.insert(0, np.log10(kept.set_index("context")["escape"]))
-        contexts = docs.sparkSession.createDataFrame(pa.table({"context": kept["context"]}))
+    for depth in range(max_depth, 0, -1):
+        states.append(_states(levels[depth], states[-1], min_gain).withColumn("depth", F.lit(depth)))
         weight = F.expr("log10(probability / (escape * parent_probability))").alias("weight")
-        own = grams.join(F.broadcast(contexts), "context", "left_semi")
+        own = levels[depth].join(states[-1], "context", "left_semi")
         weights.append(own.select("gram", F.lit(depth).alias("depth"), "count", weight))
-    return SuffixTree(tokens, vocabulary, states, union_all(weights))
+    return SuffixTree(tokens, vocabulary, union_all(states), union_all(weights), sieves)

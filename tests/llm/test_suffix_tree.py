@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from starwright.llm import suffix_tree
 from starwright.llm.queries import language_model_scores
 from starwright.llm.suffix_tree import fit_suffix_tree
 from starwright.llm.tasks import span_hashes
@@ -20,15 +21,14 @@ def tokens_of(text):
 class PlainTree:
     """The same model with words for keys, and probabilities by recursion."""
 
-    def __init__(self, texts, max_depth=3, min_share=1e-4, min_gain=0.5):
+    def __init__(self, texts, max_depth=3, min_gain=0.5):
         self.counts = defaultdict(Counter)
         for tokens in map(tokens_of, texts):
             for place, token in enumerate(tokens):
                 for depth in range(min(place, max_depth) + 1):
                     self.counts[tokens[place - depth : place]][token] += 1
         self.visits = Counter({context: own.total() for context, own in self.counts.items()})
-        candidates = [context for context in self.counts if self.visits[context] >= min_share * self.visits[()]]
-        passed = [context for context in candidates if context and self.gain(context) >= min_gain]
+        passed = [context for context in list(self.counts) if context and self.gain(context) >= min_gain]
         self.states = {context[cut:] for context in passed for cut in range(len(context))}
         self.max_depth = max_depth
 
@@ -86,7 +86,7 @@ def test_a_long_context_is_kept_only_where_it_matters(docs_of):
     random_ = random.Random(3)
     texts = [" ".join(random_.choices(["a x y b", "c x y d", "e", "f"], k=40)) for _ in range(100)]
     tree = fit_suffix_tree(docs_of(texts), min_gain=5)
-    assert len(tree.states[2]) == 2
+    assert tree.states.where("depth = 3").count() == 2
     probes = ["a x y b", "a x y d"]
     plain = PlainTree(texts, min_gain=5)
     for common_grams in (1, 20, 1_000_000):
@@ -97,6 +97,23 @@ def test_a_long_context_is_kept_only_where_it_matters(docs_of):
     assert sum(plain.probability(token, (b"a", b"x", b"y")) for token in tokens) == pytest.approx(1)
 
 
+def test_a_context_seen_twice_is_learnt_however_much_other_text_there_is(docs_of):
+    texts = [" ".join(random.Random(4).choices("efg", k=50_000)), *["a x y b", "c x y d"] * 2]
+    probes = ["a x y b", "a x y d"]
+    tree, plain = fit_suffix_tree(docs_of(texts), min_gain=0.2), PlainTree(texts, min_gain=0.2)
+    scores = [row.score for row in tree.score(docs_of(probes), common_grams=100).orderBy("doc").collect()]
+    assert scores[0] > scores[1] + 0.5
+    assert scores == pytest.approx([plain.score(text) for text in probes])
+
+
+def test_overfull_sieves_change_no_score(docs_of, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_MAX_SIEVE_CELLS", 1)
+    random_ = random.Random(5)
+    texts = [" ".join(random_.choices("abcdefghij", k=random_.randrange(40))) for _ in range(60)]
+    scores = fit_suffix_tree(docs_of(texts[:50])).score(docs_of(texts), common_grams=200).orderBy("doc").collect()
+    assert [row.score for row in scores] == pytest.approx(list(map(PlainTree(texts[:50]).score, texts)))
+
+
 def test_repeated_rows_are_scored_alike_through_the_join(frame):
     docs = frame("documents", [(1, "a b a b c"), (1, "a b a b c"), (1, "b"), (None, "a b d")])
     tree = fit_suffix_tree(docs)
