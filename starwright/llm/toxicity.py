@@ -1,13 +1,15 @@
 """Toxicity scoring by FTRL-proximal logistic regression (McMahan et al., "Ad click prediction", 2013).
 
 A text's features are the 64-bit hashes of its words, its pairs of adjacent words, and its pairs with one or two
-words skipped. Shards of the examples are learnt side by side and their weights averaged. The L1 penalty leaves few
-weights that aren't zero, so the model is broadcast and scoring needs no shuffle.
+words skipped. They are counted by label over all examples, and each example is reduced to the features that tell the
+labels apart. One learner streams through these short lists, so that all examples of a feature pull together against
+the L1 penalty. That leaves few weights that aren't zero, so the model is broadcast and scoring needs no shuffle.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import hash_sample, part_of, stored, text_bytes, use_small_batches
-from starwright.llm.tasks import SPREAD, bare_words, starts_run, word_hashes
+from starwright.llm.corpus import each_below, hash_sample, stored, text_bytes, use_small_batches
+from starwright.llm.tasks import SPREAD, bare_words, starts_run, text_runs, word_hashes
+from starwright.operators.rows import union_all
 
 _PAIR_DISTANCES = (1, 2, 3)
 # The feature that every text has. Being the least hash, it always comes first.
@@ -26,6 +29,8 @@ _INTERCEPT = np.zeros(1, np.uint64)
 # A text of about 300 words has this many features.
 _USUAL_FEATURES = 1100
 _SMOOTHING_FEATURES = 100
+# Features take several times the space of their text, so they are counted a slice of their hashes at a time.
+_SLICES = 3
 
 
 class Ftrl(NamedTuple):
@@ -59,53 +64,69 @@ def _probability(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)
 
 
-def _shared_features(texts: pa.ChunkedArray) -> pd.Index:
-    """Return the intercept and the features that several texts have, in order. Most features occur just once."""
-    pooled = bytearray(_INTERCEPT)
-    for text in texts:
-        pooled += _features(text.as_py()).data
-    features = np.frombuffer(pooled, np.uint64)
-    features.sort()
-    is_first = starts_run(features)
-    return pd.Index(features[:-1][is_first[:-1] > is_first[1:]])
+def _list_features(batches: Iterator[pa.RecordBatch], own_slice: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    for shard in text_runs(batches, shard_bytes):
+        each = [_features(text.as_py()) for text in shard["text"]]
+        features, labels = np.concatenate(each), np.repeat(shard["toxic"].to_numpy(), list(map(len, each)))
+        own = features % _SLICES == own_slice
+        yield pa.record_batch({"feature": features[own].view(np.int64), "toxic": labels[own]})
 
 
-def _evidence(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+def _shared_features(examples: DataFrame, shard_bytes: int) -> DataFrame:
+    """Count the `texts` and the `toxic` ones for the intercept and each feature that several examples have."""
+
+    def counted(own_slice: int) -> DataFrame:
+        listed = partial(_list_features, own_slice=own_slice, shard_bytes=shard_bytes)
+        return (
+            examples.mapInArrow(listed, "feature LONG, toxic INT")
+            .groupBy("feature")
+            .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
+            .where("texts > 1 OR feature = 0")
+        )
+
+    return union_all([stored(counted(own_slice), "features") for own_slice in range(_SLICES)])
+
+
+def _evidence(shared: DataFrame) -> pd.Series:
     """Return the value of each feature: the size of its log odds ratio for the label, less its standard error.
 
     With this scale (after Wang and Manning, "Baselines and bigrams", 2012) the few telling words of a long text
-    learn faster than the thousands of others around them.
+    learn faster than the thousands of others around them. Features with no value above zero can't get a weight
+    and are left out. The intercept comes first.
     """
-    counts = np.zeros((2, features))
-    for present, label in zip(examples, labels, strict=True):
-        counts[label, present] += 1
-    rate = (counts[1].sum() + 1) / (counts.sum() + 2)
-    clean, toxic = counts[0] + 2 * (1 - rate), counts[1] + 2 * rate
-    values = np.maximum(np.abs(np.log(toxic / clean * (1 - rate) / rate)) - np.sqrt(1 / toxic + 1 / clean), 0)
-    values[0] = 1
-    return values
-
-
-def _learn_shard(shard: pa.Table, ftrl: Ftrl, prior: float) -> pa.Table:
-    """Run FTRL over one shard's examples, in an order that doesn't depend on how they arrived."""
-    shard = shard.sort_by("order")
-    labels = shard["toxic"].to_numpy()
-    shared, examples, emphases = _shared_features(shard["text"]), [], []
-    for text in shard["text"]:
-        found = shared.get_indexer(_features(text.as_py())).astype(np.int32)
-        examples.append(found[found >= 0])
-        emphases.append(_emphasis(len(found)))
-    features, evidence = shared.to_numpy(), _evidence(examples, labels, len(shared))
+    in_toxic, in_all = shared.select(F.sum("toxic"), F.sum("texts")).fillna(0).first()
+    rate = (in_toxic + 1) / (in_all + 2)
+    clean, toxic = F.col("texts") - F.col("toxic") + 2 * (1 - rate), F.col("toxic") + 2 * rate
+    value = F.abs(F.log(toxic / clean * (1 - rate) / rate)) - F.sqrt(1 / toxic + 1 / clean)
+    values = shared.select("feature", F.when(F.col("feature") == 0, 1.0).otherwise(value).alias("value"))
+    telling = values.where("value > 0").toArrow()
+    return pd.Series(telling["value"].to_numpy(), telling["feature"].to_numpy().view(np.uint64)).sort_index()
+
+
+def _reduce(batches: Iterator[pa.RecordBatch], evidence: Broadcast, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its emphasis and the places of its features in `evidence`."""
+    for shard in text_runs(batches, shard_bytes):
+        found = [evidence.value.index.get_indexer(_features(text.as_py())).astype(np.int32) for text in shard["text"]]
+        reduced = {"present": [own[own >= 0] for own in found], "emphasis": [_emphasis(len(own)) for own in found]}
+        yield pa.record_batch({"order": shard["order"], "toxic": shard["toxic"], **reduced})
+
+
+def _learn(
+    batches: Iterator[pa.RecordBatch], evidence: Broadcast, ftrl: Ftrl, prior: float
+) -> Iterator[pa.RecordBatch]:
+    """Run FTRL over reduced examples as they come, holding only two numbers per feature."""
+    features, scales = evidence.value.index.to_numpy(), evidence.value.to_numpy()
     pull, squares = np.zeros(len(features)), np.zeros(len(features))
-    for _ in range(ftrl.epochs):
-        for present, emphasis, label in zip(examples, emphases, labels, strict=True):
-            values, seen = np.append(1, evidence[present[1:]] * emphasis), squares[present]
+    for batch in batches:
+        columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("present", "emphasis", "toxic"))
+        for present, emphasis, label in zip(*columns, strict=True):
+            values, seen = np.append(1, scales[present[1:]] * emphasis), squares[present]
             weights = ftrl.weights(pull[present], seen)
             gradient = (_probability(prior + weights @ values) - label) * values
             squares[present] = grown = seen + gradient**2
             pull[present] += gradient - (np.sqrt(grown) - np.sqrt(seen)) / ftrl.alpha * weights
-    weights = ftrl.weights(pull, squares) * evidence
-    return pa.table({"feature": features[weights != 0].view(np.int64), "weight": weights[weights != 0]})
+    weights = ftrl.weights(pull, squares) * scales
+    yield pa.record_batch({"feature": features[weights != 0].view(np.int64), "weight": weights[weights != 0]})
 
 
 @dataclass(frozen=True)
@@ -152,25 +173,28 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks as toxic (1) or clean (0).
 
-    At most `max_examples` labelled documents are used, in shards of about `shard_bytes` of text. The model holds
-    the `max_weights` largest weights, which bounds the broadcast; the L1 penalty usually leaves far fewer.
+    At most `max_examples` labelled documents are used. A task hashes at most about `shard_bytes` of text at a time,
+    which doesn't affect the result. The model holds the `max_weights` largest weights, which bounds the broadcast;
+    the L1 penalty usually leaves far fewer.
 
     Labels with a null are ignored, an id with both labels is toxic, and copies of a text count once. If there is
     too little to learn from, every text gets the smoothed share of toxic examples: a third if there are none at all.
     """
     use_small_batches(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
-    count, toxic, size = examples.select(F.count("*"), F.sum("toxic"), F.sum(F.length("text"))).fillna(0).first()
-    shards, prior = size // shard_bytes + 1, math.log((toxic + 1) / (count - toxic + 2))
-    averaged = (
-        examples.withColumns({"shard": part_of(shards, "text"), "order": F.xxhash64("toxic", "text")})
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _learn_shard(shard, ftrl, prior), "feature LONG, weight DOUBLE")
-        .groupBy("feature")
-        # Decimals add up to the same in any order.
-        .agg((F.sum(F.col("weight").cast("decimal(18,10)")).cast("double") / shards).alias("weight"))
+    count, toxic = examples.select(F.count("*"), F.sum("toxic")).fillna(0).first()
+    prior = math.log((toxic + 1) / (count - toxic + 2))
+    evidence = docs.sparkSession.sparkContext.broadcast(_evidence(_shared_features(examples, shard_bytes)))
+    reduce = partial(_reduce, evidence=evidence, shard_bytes=shard_bytes)
+    learnt = (
+        examples.withColumn("order", F.xxhash64("toxic", "text"))
+        .mapInArrow(reduce, "order LONG, toxic INT, present ARRAY<INT>, emphasis DOUBLE")
+        .repartition(1)
+        .withColumn("epoch", each_below(ftrl.epochs))
+        .sortWithinPartitions("epoch", "order")
+        .mapInArrow(partial(_learn, evidence=evidence, ftrl=ftrl, prior=prior), "feature LONG, weight DOUBLE")
     )
-    largest = stored(averaged, "weights").orderBy(F.abs("weight").desc(), "feature").limit(max_weights).toArrow()
+    largest = stored(learnt, "weights").orderBy(F.abs("weight").desc(), "feature").limit(max_weights).toArrow()
     weights = pd.Series(largest["weight"].to_numpy(), largest["feature"].to_numpy().view(np.uint64))
     weights = weights.add(pd.Series([prior], _INTERCEPT), fill_value=0)
     return ToxicityModel(docs.sparkSession.sparkContext.broadcast(weights))

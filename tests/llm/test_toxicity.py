@@ -60,6 +60,15 @@ def test_the_model_is_bounded_and_the_same_for_any_partitioning(frame, docs_of):
     assert first.equals(second) and len(first) <= 5
 
 
+def test_a_rare_term_is_learnt_though_its_examples_lie_in_different_shards(frame, docs_of):
+    texts, labels = labelled_texts(200, INSULTS)
+    rare = [f"before{number} grobnik after{number}" for number in range(6)]
+    docs, labels = docs_of(texts + rare), frame("labels", labels + [(200 + number, 1) for number in range(6)])
+    sharded = fit_toxicity(docs, labels, shard_bytes=500)
+    assert sharded.keep_clean(docs_of(["unseen grobnik"])).count() == 0
+    assert sharded.weights.value.equals(fit_toxicity(docs, labels).weights.value)
+
+
 def test_without_labels_nothing_is_toxic(frame, docs_of):
     docs = docs_of([INSULTS[0], "", None])
     assert fit_toxicity(docs, frame("labels", [])).keep_clean(docs).count() == 3
