@@ -2,7 +2,7 @@
 
 A credential has up to three parts: who signs in, with what secret, and where. Some matches are alarming by
 themselves. Others, such as a user name, a host or a four-digit password, are common in harmless text; these weak
-candidates are reported only if a complementary part stands near them in the same scope.
+candidates are reported only if a complementary part stands in the same scope.
 """
 
 from collections.abc import Sequence
@@ -104,39 +104,42 @@ def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _links(parts: DataFrame, reach: int) -> DataFrame:
-    """Find for each part the start of the nearest complementary part of each role.
+def _links(parts: DataFrame) -> DataFrame:
+    """Find for each part the start of the nearest complementary part of each role, anywhere in its scope.
 
-    This is an interval join on a grid of `reach` characters, so a part meets only its neighbours however many
-    parts its scope has.
+    The edges of the values are swept in both directions. Where a value opens, it meets the last one that has
+    closed, and where it closes, the next one to open. So no pairs are made, however many parts a scope has.
     """
-
-    def cells(margin: int) -> Column:
-        first, last = F.col("value_start") - margin, F.col("end") + margin
-        return F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach)))
-
-    own, other = parts.withColumn("cell", cells(reach)), parts.withColumn("cell", cells(0))
-    other = other.select("doc", "scope", "cell", F.struct("role", "start", "value_start", "end").alias("other"))
-    distance = F.greatest(F.col("other.value_start") - F.col("end"), F.col("value_start") - F.col("other.end"))
-    complementary = (F.col("role") != F.col("other.role")) & F.lit(SECRET).isin(F.col("role"), F.col("other.role"))
+    edges = parts.selectExpr("*", "stack(2, value_start, true, `end`, false) AS (place, opens)")
+    place, opens, start = F.col("place"), F.col("opens"), F.col("start")
+    so_far = Window.partitionBy("doc", "scope").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forward, backward = so_far.orderBy(place, opens), so_far.orderBy(place.desc(), opens.desc())
+
+    def met(role: str) -> Column:
+        has_role = F.col("role") == role
+        before = F.min(F.when(has_role & ~opens, F.struct((-place).alias("negated"), start))).over(forward)
+        after = F.min(F.when(has_role & opens, F.struct(place, start))).over(backward)
+        distance = F.when(opens, place + before["negated"]).otherwise(after["place"] - place)
+        other = F.when(opens, before["start"]).otherwise(after["start"])
+        return F.struct(distance.alias("distance"), other.alias("start"))
 
     def nearest(role: str) -> Column:
-        return F.min(F.when(F.col("other.role") == role, F.struct(distance, "other.start")))["start"]
+        complementary = (F.col("role") != role) & F.lit(SECRET).isin(F.col("role"), role)
+        return F.min(F.when(complementary & F.col(role)["start"].isNotNull(), F.col(role)))["start"]
 
     return (
-        own.join(other, ["doc", "scope", "cell"])
-        .where(complementary & distance.between(0, reach))
+        edges.withColumns({role: met(role) for role in ROLES})
         .groupBy("doc", "rule", "start")
         .agg(*(nearest(role).alias(f"{role}_at") for role in ROLES))
     )
 
 
-def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 300) -> DataFrame:
+def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Return one row per reported part of a credential.
 
     Each rule's matches are the leftmost ones that don't overlap. A secret complements an identifier or an
-    endpoint, and the other way round, if their values share a scope, don't overlap and lie at most `reach`
-    characters apart. Strong parts are always reported, weak ones only with a complement.
+    endpoint, and the other way round, if their values share a scope and don't overlap, however far apart they
+    are. Strong parts are always reported, weak ones only with a complement.
 
     Columns: `doc`; `rule` (its index), `kind`, `role` and `weak`; `scope`; `start`, `value_start` and `end` in code
     points, end excluded, where a strong part spans its match and a weak part its value; and `identifier_at`,
@@ -147,4 +150,4 @@ def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     """
     parts = stored(_candidates(docs, rules), "credential-parts")
     linked = F.coalesce(*(f"{role}_at" for role in ROLES)).isNotNull()
-    return parts.join(_links(parts, reach), ["doc", "rule", "start"], "left").where(~F.col("weak") | linked)
+    return parts.join(_links(parts), ["doc", "rule", "start"], "left").where(~F.col("weak") | linked)

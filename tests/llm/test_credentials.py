@@ -1,9 +1,10 @@
 """All credentials here are made up for the tests."""
 
+import random
 import re
 from hashlib import sha256
 
-from starwright.llm.credentials import find_credentials
+from starwright.llm.credentials import ROLES, RULES, SECRET, find_credentials
 from starwright.llm.queries import secret_scan
 from tests.llm.made_up import rows_of, write_corpus
 from tests.support import assert_same_rows
@@ -49,7 +50,7 @@ def test_strong_findings_at_the_limits_of_the_patterns(spark, tmp_path):
     assert_strong_findings(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
 
 
-def test_weak_parts_need_a_complement_nearby_in_their_scope(docs_of):
+def test_weak_parts_need_a_complement_in_their_scope(docs_of):
     expected = {
         "user=ann": [],
         "user=ann host=db.example.org": [],
@@ -63,7 +64,7 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(docs_of):
         "see https://example.org/page": [],
         f"user={OPAQUE.replace('/', 'x')}": [],
         f"user=ann{' ' * 296}pin=1": ["ann", "1"],
-        f"user=ann{' ' * 297}pin=1": [],
+        f"user=ann{' ' * 297}pin=1": ["ann", "1"],
     }
     texts = list(expected)
     found = {text: [] for text in texts}
@@ -78,6 +79,26 @@ def test_a_secret_is_linked_to_its_nearest_complements(docs_of):
     assert (secret.identifier_at, secret.secret_at, secret.endpoint_at) == (text.index("ann"), None, text.index("near"))
 
 
+def test_parts_are_linked_across_a_long_scope_but_not_beyond_it(docs_of):
+    block = "user=ann\n" + "retries=3\n" * 1000
+    parts = find_credentials(docs_of([f"{block}pin=1234", f"{block}\npin=1234"]))
+    expected = [(0, "login", None, len(block) + 4), (0, "pass", 5, None)]
+    assert_same_rows(parts.select("doc.doc_id", "kind", "identifier_at", "secret_at"), expected)
+
+
+def test_links_are_those_of_comparing_all_pairs(docs_of):
+    random_ = random.Random(0)
+    pieces = ["user=ann", "user=", "pin=1", "token=", "host=h", "x://u:p@h", ACCESS, OPAQUE, " ", " " * 400, "\n\n"]
+    texts = [random_.choice(["", " "]).join(random_.choices(pieces, k=15)) for _ in range(60)]
+    parts = find_credentials(docs_of(texts), [rule._replace(weak=False) for rule in RULES]).collect()
+    for own in parts:
+        scope = [part for part in parts if (part.doc, part.scope) == (own.doc, own.scope)]
+        for role in ROLES:
+            others = [part for part in scope if part.role == role != own.role and SECRET in (role, own.role)]
+            gaps = [(max(part.value_start - own.end, own.value_start - part.end), part.start) for part in others]
+            assert own[f"{role}_at"] == min((gap for gap in gaps if gap[0] >= 0), default=(0, None))[1]
+
+
 def test_linked_parts_are_listed_beside_the_strong_ones(spark, tmp_path):
     row = secret_scan(spark, write_corpus(tmp_path, documents=[(1, "user=ann token=abcdefgh")])).first()
     assert (row.spans, row.n_linked) == ("login:5:8,assign:9:23", 1)
