@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-_COPIES = "file_path STRING, source_encoding STRING, replacement_chars LONG, utf8_size LONG, utf8_md5 STRING"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # The task code below travels with the query, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,17 +48,15 @@ def _new_file(file_system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
 def _write_copies(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
     file_system, root = _locate(location)
     all_parts, copies = (part for batch in batches for part in batch.to_pylist()), []
-    for (file_path, encoding), parts in groupby(all_parts, itemgetter("file_path", "source_encoding")):
+    for file_path, parts in groupby(all_parts, itemgetter("file_path")):
         # Paths come from senders, and must not lead out of the folder.
         steps = ("%2E%2E" if step == ".." else step for step in file_path.split("/") if step)
-        copy = {"file_path": file_path, "source_encoding": encoding, "replacement_chars": 0, "utf8_size": 0}
         digest = hashlib.md5()
         with _new_file(file_system, "/".join([root, *steps])) as stream:
             for data in chain([codecs.BOM_UTF8], (part["text"].encode() for part in parts)):
                 digest.update(data)
-                copy["replacement_chars"] += data.count(_REPLACEMENT)
-                copy["utf8_size"] += stream.write(data)
-        copies.append({**copy, "utf8_md5": digest.hexdigest()})
+                stream.write(data)
+        copies.append({"file_path": file_path, "utf8_md5": digest.hexdigest()})
     yield from pa.Table.from_pylist(copies).to_batches()
 
 
@@ -66,11 +64,18 @@ def copied_as_utf8(texts: DataFrame, location: str) -> DataFrame:
     """Return one row per file of `Landing.texts`; evaluating them writes each below a folder, as marked UTF-8.
 
     A file's parts are streamed to it in order. A task that is run again writes the same bytes to the same paths.
+    Only writing and digesting need that order; sizes and replacements are counted part by part.
     """
     # Creating a file costs more than its bytes suggest, so their size mustn't decide the number of tasks.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = texts.repartition(tasks, "file_path").sortWithinPartitions("file_path", "part_no")
-    return in_order.mapInArrow(partial(_write_copies, location=location), _COPIES)
+    parts = texts.select("file_path", "part_no", "text")
+    in_order = parts.repartition(tasks, "file_path").sortWithinPartitions("file_path", "part_no")
+    digests = in_order.mapInArrow(partial(_write_copies, location=location), "file_path STRING, utf8_md5 STRING")
+    counts = texts.groupBy("file_path", "source_encoding").agg(
+        F.sum(F.regexp_count("text", F.lit(_REPLACEMENT))).alias("replacement_chars"),
+        (F.sum(F.octet_length("text")) + len(codecs.BOM_UTF8)).alias("utf8_size"),
+    )
+    return counts.join(digests, "file_path")
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,12 +25,13 @@ from starwright.session import session_settings
 from starwright.sources.csv_files import Landing, decoded
 from starwright.sources.csv_records import LARGE_FILE_BYTES, split_records
 from starwright.sources.extracts import DELIVERED_COLUMNS, base_table
+from starwright.sources.file_tasks import copied_as_utf8
 from starwright.sources.ledgers import QUARANTINE
 from starwright.streaming.landing import stream_csv_ingest
 from tests.csv_by_hand import decode, read_files, read_packed_files
 from tests.made_up import write_files
 from tests.merges_by_hand import merge_account_records
-from tests.support import assert_same_rows, specified
+from tests.support import assert_same_rows, physical_plan, specified
 
 _MARKED_ENCODINGS = ("utf-8", "utf-16le", "utf-16be")
 _TIME = "2025-01-08 07:05:00"
@@ -121,6 +122,16 @@ def test_reencoded_files_are_written_and_converting_them_again_changes_nothing(s
     assert_same_rows(csv_reencode_utf8(spark, str(folder)).drop("source_encoding"), converted.drop("source_encoding"))
 
 
+def test_a_file_is_measured_part_by_part_outside_the_task_that_writes_it(spark, tmp_path):
+    # The damaged text is made up for the test.
+    texts = ["é\ufffd\n", "", "\ufffd😀\ufffd\n"]
+    parts = [("a.csv", "utf-8", number, text) for number, text in enumerate(texts)]
+    parts = spark.createDataFrame(parts[::-1], "file_path STRING, source_encoding STRING, part_no LONG, text STRING")
+    copies = copied_as_utf8(parts, str(tmp_path))
+    assert "partial_sum(octet_length(" in physical_plan(copies)
+    assert_same_rows(copies, [conversion("a.csv", "utf-8", "".join(texts))])
+
+
 def test_random_bytes_decode_as_they_do_in_python(spark, extracts_of):
     draw = random.Random(0)
     marks = [b"", codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE]
