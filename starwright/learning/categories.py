@@ -1,12 +1,22 @@
 """Proposing a category for the contents that lack one, from the words of their title and description.
 
-The model is naive Bayes, kept as rows of word and category: one aggregation learns it and one join applies it, for
-any number of either. A category's word frequencies are blended with those of all categories, which on sparse
-vocabularies does far better than adding a constant, and lets a word be silent on categories it never occurred in.
+The model is naive Bayes, kept as rows of word and category, for any number of either. A category's word frequencies
+are blended with those of all categories, which on sparse vocabularies does far better than adding a constant, and
+lets a word be silent on categories it never occurred in.
+
+Frequent words occur in nearly all categories, so a join would multiply every text by their number. Their rows are
+broadcast and added up where the text is. Only the words that don't fit the broadcast are joined.
 """
 
+import sys
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +27,9 @@ from starwright.operators.skew import join_lookup
 from starwright.sources.extracts import Extracts
 from starwright.sources.folders import materialize
 
+# Task code travels with the job, so executors needn't have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TEST_FROM = date(2024, 10, 1)
 
 # The share that all categories together have in the word frequencies of each.
@@ -25,13 +38,14 @@ COMMON_SHARE = 0.3
 _POINTS_PER_LOG_UNIT = 10_000
 # Every content has this word once, so it counts the contents of each category.
 _ANY_CONTENT = ""
+# A task works on about this many scores, or points, at a time.
+_CELLS = 1 << 18
 
 
-def _words(contents: DataFrame) -> DataFrame:
-    """Return one row per word of each content's whole text."""
+def _words() -> Column:
+    """Return the words of a content's whole text."""
     found = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"[^\s\p{Punct}]+"), 0)
-    word = F.explode(F.array_append(found, _ANY_CONTENT)).alias("word")
-    return contents.select("content_id", "split", "category", word)
+    return F.array_append(found, _ANY_CONTENT)
 
 
 def _points(ratio: Column) -> Column:
@@ -39,8 +53,12 @@ def _points(ratio: Column) -> Column:
 
 
 def _learn(training: DataFrame) -> DataFrame:
-    """Return the `points` that each word gives each `proposal` it occurred in, and that category's `prior` points."""
-    counts = materialize(_words(training).groupBy("word", F.col("category").alias("proposal")).count(), "word-counts")
+    """Return the `points` that each word gives each `proposal` it occurred in, and that category's `prior` points.
+
+    `of_word` is how often the word occurred in all categories.
+    """
+    uses = training.select(F.explode(_words()).alias("word"), F.col("category").alias("proposal"))
+    counts = materialize(uses.groupBy("word", "proposal").count(), "word-counts")
     is_word = F.col("word") != _ANY_CONTENT
     categories = counts.groupBy("proposal").agg(
         _points(F.sum(F.when(~is_word, F.col("count")))).alias("prior"), F.sum("count").alias("in_category")
@@ -51,20 +69,101 @@ def _learn(training: DataFrame) -> DataFrame:
     points = _points(1 + lift * (1 - COMMON_SHARE) / COMMON_SHARE).alias("points")
     # Of the categories that share no word with a content, only the commonest can win.
     commonest = categories.orderBy(F.desc("prior"), F.desc("proposal")).limit(1)
-    fallback = commonest.select(F.lit(_ANY_CONTENT), "proposal", "prior", F.lit(0))
-    return materialize(pairs.select("word", "proposal", "prior", points).union(fallback), "category-model")
-
-
-def predict_categories(contents: DataFrame) -> DataFrame:
-    """Return each content's `predicted_category`, learned from the rows whose `split` is 'train'."""
-    model = _learn(contents.where("split = 'train'"))
-    return (
-        join_lookup(_words(contents), model, ["word"])
-        .groupBy("content_id", "split", "category", "proposal")
-        .agg((F.max("prior") + F.sum("points")).alias("score"))
-        .groupBy("content_id", "split", "category")
-        .agg(F.max(F.struct("score", "proposal"))["proposal"].alias("predicted_category"))
+    fallback = commonest.select(F.lit(_ANY_CONTENT), "proposal", "prior", F.lit(0), F.lit(None))
+    return materialize(pairs.select("word", "proposal", "prior", points, "of_word").union(fallback), "category-model")
+
+
+def _split_by_frequency(model: DataFrame, common_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Return the fallback with up to `common_rows` rows of the most frequent words, and all other rows."""
+    magnitude = F.floor(4 * F.log2("of_word"))
+    bar = 0
+    for level, rows in sorted(model.groupBy(magnitude.alias("level")).count().dropna().collect(), reverse=True):
+        common_rows -= rows
+        if common_rows < 0:
+            bar = level + 1
+            break
+    is_rare = (magnitude < bar).eqNullSafe(True)
+    return model.where(~is_rare).drop("of_word"), model.where(is_rare).drop("of_word")
+
+
+def _with_rare_points(contents: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add `rare`: the points that a content's rare words give each category they occurred in."""
+    if rare.isEmpty():
+        return contents.withColumn("rare", F.lit(None).cast("ARRAY<STRUCT<proposal STRING, prior LONG, points LONG>>"))
+    # Inside a struct, a null id joins too.
+    keyed = contents.withColumn("content", F.struct("content_id"))
+    uses = keyed.select("content", F.explode(_words()).alias("word"))
+    uses = materialize(uses.join(F.broadcast(common.select("word").distinct()), "word", "left_anti"), "rare-words")
+    sums = (
+        join_lookup(uses, rare, ["word"], "inner")
+        .repartition("content")
+        .groupBy("content", "proposal", "prior")
+        .agg(F.sum("points").alias("points"))
+        .groupBy("content")
+        .agg(F.collect_list(F.struct("proposal", "prior", "points")).alias("rare"))
     )
+    return join_lookup(keyed, materialize(sums, "rare-points"), ["content"], skewed=False)
+
+
+def _by_word(common: DataFrame) -> tuple[pa.RecordBatch, pa.Table]:
+    """Return each word's lists of category numbers and points, and the categories that those numbers stand for."""
+    rows = common.toArrow()
+    categories = rows.group_by(["proposal", "prior"]).aggregate([])
+    numbered = rows.append_column("number", pc.index_in(rows["proposal"], categories["proposal"]))
+    lists = numbered.group_by("word", use_threads=False).aggregate([("number", "list"), ("points", "list")])
+    return pa.record_batch({name: lists[name].combine_chunks() for name in lists.column_names}), categories
+
+
+def _best_categories(contents: pa.RecordBatch, lists: pa.RecordBatch, categories: pa.Table) -> pa.ChunkedArray:
+    """Return the category with the most points, and of equals the greatest. `words` are positions in `lists`."""
+    rare = pa.Table.from_struct_array(contents["rare"].flatten())
+    known = pa.concat_tables([categories, rare.drop_columns("points")], promote_options="default")
+    known = known.group_by(["proposal", "prior"], use_threads=False).aggregate([]).sort_by([("proposal", "descending")])
+    if not len(known):
+        return pa.chunked_array([pa.nulls(len(contents), known["proposal"].type)])
+    scores = np.tile(known["prior"].to_numpy(), len(contents))
+
+    def columns_of(rows: pa.Table) -> np.ndarray:
+        return pc.index_in(rows["proposal"], known["proposal"]).to_numpy()
+
+    def row_starts(name: str) -> np.ndarray:
+        return np.repeat(np.arange(len(contents)) * len(known), contents[name].value_lengths().fill_null(0))
+
+    np.add.at(scores, row_starts("rare") + columns_of(rare), rare["points"].to_numpy())
+    words, starts, columns = contents["words"].flatten(), row_starts("words"), columns_of(categories)
+    step = _CELLS // len(known) + 1
+    for first in range(0, len(words), step):
+        numbers, points = (lists[name].take(words[first : first + step]) for name in ("number_list", "points_list"))
+        cells = np.repeat(starts[first : first + step], numbers.value_lengths().fill_null(0))
+        np.add.at(scores, cells + columns.take(numbers.flatten()), points.flatten().to_numpy())
+    return known["proposal"].take(scores.reshape(len(contents), -1).argmax(axis=1))
+
+
+def _predict(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    lists, categories = common.value
+    for batch in batches:
+        found = pc.index_in(batch["words"].values, lists["word"])
+        words = pa.ListArray.from_arrays(batch["words"].offsets, found)
+        contents = batch.drop_columns("words").append_column("words", words)
+        step = _CELLS // (len(categories) + len(batch["rare"].flatten().field("proposal").unique()) + 1) + 1
+        for first in range(0, len(contents), step):
+            part = contents.slice(first, step)
+            best = _best_categories(part, lists, categories).combine_chunks()
+            yield part.drop_columns(["words", "rare"]).append_column("predicted_category", best)
+
+
+def predict_categories(contents: DataFrame, common_rows: int = 1_000_000) -> DataFrame:
+    """Return each content's `predicted_category`, learned from the rows whose `split` is 'train'.
+
+    `contents` has one row per `content_id`. Up to `common_rows` rows of the model are broadcast and the others are
+    joined, which doesn't affect the result.
+    """
+    kept = ("content_id", "split", "category")
+    contents = materialize(contents.select(*kept, "title", "description"), "contents")
+    common, rare = _split_by_frequency(_learn(contents.where("split = 'train'")), common_rows)
+    texts = _with_rare_points(contents, common, rare).select(*kept, _words().alias("words"), "rare")
+    predict = partial(_predict, common=contents.sparkSession.sparkContext.broadcast(_by_word(common)))
+    return texts.mapInArrow(predict, contents.selectExpr(*kept, "category AS predicted_category").schema)
 
 
 @job

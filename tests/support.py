@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.skew import HOT_KEY_ROWS_SETTING
 from starwright.sources.buckets import MIN_BYTES_SETTING
@@ -79,3 +79,9 @@ def assert_as_specified(result: DataFrame | pa.Table, source: str, name: str) ->
 
 def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """Return how much a local session has shuffled so far."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsc.sc().statusStore().executorList(True).head().totalShuffleWrite()

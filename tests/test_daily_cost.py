@@ -15,7 +15,7 @@ from starwright.session import session_settings
 from starwright.streaming.accounts import stream_account_history
 from starwright.streaming.subscriptions import stream_quota_alerts
 from tests.made_up import write_files, write_scattered_extracts
-from tests.support import assert_as_specified, physical_plan
+from tests.support import assert_as_specified, physical_plan, shuffled_bytes
 from tests.test_build import ACCOUNTS, CONTENTS, STARTS
 
 TODAY = "2025-01-08 09:00:00"
@@ -24,16 +24,11 @@ TODAY = "2025-01-08 09:00:00"
 @contextmanager
 def shuffling_little(spark, monkeypatch):
     """Treat all but a few kilobytes as large, and expect less to be shuffled than the keys of any stored table."""
-
-    def shuffled_bytes():
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return spark._jsc.sc().statusStore().executorList(True).head().totalShuffleWrite()
-
     monkeypatch.setattr(skew, "_MIN_FILTERED_BYTES", 0)
-    before = shuffled_bytes()
+    before = shuffled_bytes(spark)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         yield
-    assert shuffled_bytes() - before < 50_000
+    assert shuffled_bytes(spark) - before < 50_000
 
 
 def test_a_small_delivery_shuffles_no_stored_table(spark, large_sample, tmp_path, warehouse, target, monkeypatch):

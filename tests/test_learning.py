@@ -1,17 +1,19 @@
 """Models are measured on held-out rows, must not look ahead, and must cope with odd input."""
 
 import logging
+import random
 from datetime import date, datetime
 
 import numpy as np
 import pytest
 
-from starwright.learning.categories import category_prediction
+from starwright.learning.categories import category_prediction, predict_categories
 from starwright.learning.forecasts import creation_volume_forecast
 from starwright.learning.segments import MEASURES, account_activity_segments
 from starwright.learning.upgrades import learn_chance, upgrade_propensity
+from starwright.session import session_settings
 from tests.made_up import write_filtered_extracts
-from tests.support import assert_as_specified, assert_same_rows, tuples
+from tests.support import assert_as_specified, assert_same_rows, shuffled_bytes, tuples
 
 MODELS = {
     category_prediction: ("content_splits", "predicted_category"),
@@ -58,6 +60,36 @@ def test_any_number_of_categories_is_learnt_however_rare(spark, extracts_of):
     assert category_prediction(spark, source).where("split = 'test' AND category = predicted_category").count() == 250
 
 
+def random_contents(spark, count, words, categories):
+    """Return contents with made-up words, some far more frequent than others. The first has no id."""
+    random_ = random.Random(1)
+    rows = [
+        (
+            key or None,
+            "train" if key % 3 else "test",
+            f"c{random_.randrange(categories)}",
+            " ".join(f"w{int(random_.paretovariate(0.7))}" for _ in range(random_.randrange(words))),
+            None,
+        )
+        for key in range(count)
+    ]
+    columns = "content_id LONG, split STRING, category STRING, title STRING, description STRING"
+    return spark.createDataFrame(rows, columns)
+
+
+def test_contents_are_not_shuffled_once_for_each_category(spark):
+    contents, before = random_contents(spark, 3000, words=40, categories=60), shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(predict_categories(contents).collect()) == 3000
+    assert shuffled_bytes(spark) - before < 2_000_000
+
+
+@pytest.mark.parametrize("common_rows", [0, 100])
+def test_joined_words_count_just_like_broadcast_ones(spark, common_rows):
+    contents = random_contents(spark, 300, words=12, categories=20)
+    assert_same_rows(predict_categories(contents, common_rows), predict_categories(contents))
+
+
 def test_one_example_of_each_outcome_is_enough_to_fit(spark):
     examples = spark.sql("VALUES (2.0D, 3.0D, true), (-2.0D, 3.0D, false) AS examples(pressure, tenure, upgraded)")
     chances = dict(tuples(examples.select("upgraded", learn_chance(examples))))
