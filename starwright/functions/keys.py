@@ -19,6 +19,23 @@ def hash_key(*parts: Column | str) -> Column:
     return F.md5(F.concat(*(column.cast("string") for column in columns)))
 
 
+def packed_key(name: str) -> Column:
+    """Return a key as bytes, which for a hash key are half as many to shuffle. Different keys stay different.
+
+    Only hash keys get 16 bytes. Shorter texts stay as they are, and all others grow by one.
+    """
+    key = F.col(name)
+    as_text = F.when(F.octet_length(key) < 16, key).otherwise(F.concat(F.lit(" "), key))
+    return F.when(key.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(key)).otherwise(as_text.cast("binary"))
+
+
+def unpacked_key(name: str) -> Column:
+    """Undo `packed_key`."""
+    key, size = F.col(name), F.octet_length(name)
+    as_text = F.when(size < 16, key).otherwise(F.substring(key, 2, size))
+    return F.when(size == 16, F.lower(F.hex(key))).otherwise(as_text.cast("string"))
+
+
 def fingerprint(columns: Iterable[str]) -> Column:
     """Return a 128-bit hash of the columns. Spark's hashes pass over nulls, so where those stand is hashed too."""
     values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)

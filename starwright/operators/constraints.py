@@ -1,15 +1,17 @@
 """Keys, required columns and references as checks, since Parquet enforces none of them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.rows import union_all
+from starwright.functions.keys import packed_key, unpacked_key
+from starwright.operators.rows import union_all, with_keys_of
 from starwright.operators.scd import History
 from starwright.operators.screening import Screen
 from starwright.operators.skew import is_small, narrowed_to
 from starwright.operators.validity import current_but_ended, doubly_covered_starts
+from starwright.sources.folders import materialize
 from starwright.sources.tables import Star, Table
 
 # The violations that each check finds, by its name.
@@ -24,26 +26,40 @@ class ConstraintViolation(RuntimeError):
         self.examples = examples
 
 
+def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count the keys that occur twice. Of a large table, only those whose short hash occurs twice are shuffled."""
+    keys = rows.select(*key)
+    if not is_small(keys):
+        hashed = keys.withColumn("_hash", F.xxhash64(*key))
+        suspects = materialize(hashed.groupBy("_hash").count().where("count > 1"), "repeated-hashes")
+        keys = keys.limit(0) if suspects.isEmpty() else with_keys_of(hashed, suspects, ["_hash"])
+    return keys.groupBy(*key).count().where("count > 1")
+
+
 def row_checks(table: Table, rows: DataFrame) -> Checks:
     """Look for keys that occur twice, and for rows that lack a required value."""
     return {
-        "duplicate_key": rows.groupBy(*table.key).count().where("count > 1"),
+        "duplicate_key": _repeated_keys(rows, table.key),
         "missing_value": Screen.requiring(*table.required_columns).rejected(rows),
     }
 
 
+def _orphans(used: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    if is_small(members):
+        return used.join(F.broadcast(members), key, "left_anti")
+    # Before a shuffle, the many uses of a hot key are reduced to one, and few rows narrow the dimension.
+    members = narrowed_to(members, used, [key])
+    pack, unpack = (packed_key, unpacked_key) if used.dtypes == members.dtypes == [(key, "string")] else (F.col, F.col)
+    used, members = (rows.withColumn(key, pack(key)) for rows in (used, members))
+    return used.distinct().join(members, key, "left_anti").withColumn(key, unpack(key))
+
+
 def reference_checks(rows: DataFrame, dimensions: Iterable[Table], star: Star) -> Checks:
     """Look for keys into each dimension that none of its members has."""
     checks = {}
     for dimension in dimensions:
         (key,) = dimension.key
-        used, members = rows.select(key), star.read(dimension).select(key)
-        if is_small(members):
-            members = F.broadcast(members)
-        else:
-            # Before a shuffle, the many uses of a hot key are reduced to one, and few rows narrow the dimension.
-            used, members = used.distinct(), narrowed_to(members, used, [key])
-        checks[f"orphan_{key}"] = used.join(members, key, "left_anti")
+        checks[f"orphan_{key}"] = _orphans(rows.select(key), star.read(dimension).select(key), key)
     return checks
 
 

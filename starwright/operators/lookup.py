@@ -34,12 +34,14 @@ def with_version_key(
 ) -> DataFrame:
     """Add the key of the version that is valid on each row's day; the default key if none is.
 
-    `origin` and `skewed` are as in `join_lookup`.
+    The dimension's keys may be packed. `origin` and `skewed` are as in `join_lookup`.
     """
     versions = dimension.select(history.natural_key, history.surrogate_key, "valid_from", "valid_to")
     is_valid = f"{day} BETWEEN valid_from AND valid_to"
     keyed = join_lookup(rows, versions, [history.natural_key], condition=is_valid, origin=origin, skewed=skewed)
-    return keyed.drop("valid_from", "valid_to").fillna(DEFAULT_KEY, history.surrogate_key)
+    key = history.surrogate_key
+    default = F.lit(DEFAULT_KEY).cast(versions.schema[key].dataType)
+    return keyed.drop("valid_from", "valid_to").withColumn(key, F.coalesce(key, default))
 
 
 def with_version_key_or_first(

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.keys import packed_key
 from starwright.jobs import job
 from starwright.model import DIM_ACCOUNTS, FACT_CONTENT_CREATION, FACTS
 from starwright.operators.rows import union_all
@@ -65,7 +66,7 @@ def warehouse_restart(spark: SparkSession, source: str, target: str | None = Non
     published = warehouse.snapshot()
     facts = union_all(published.read(fact).withColumn("table_name", F.lit(fact.name)) for fact in FACTS)
     return facts.groupBy("table_name", "date_key").agg(
-        F.count("*").alias("fact_rows"), F.count_distinct("account_key").alias("account_keys")
+        F.count("*").alias("fact_rows"), F.count_distinct(packed_key("account_key")).alias("account_keys")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
-from starwright.functions.keys import DEFAULT_KEY
+from starwright.functions.keys import DEFAULT_KEY, packed_key, unpacked_key
 from starwright.model import (
     ACCOUNT_HISTORY,
     CONTENT_HISTORY,
@@ -17,6 +17,7 @@ from starwright.model import (
     FACT_CONTENT_CREATION,
     FACT_SUBSCRIPTION_FIRST_SEEN,
     FACT_SUBSCRIPTION_SNAPSHOT,
+    HISTORIES,
     in_calendar,
     rejects_of,
 )
@@ -45,6 +46,17 @@ def _on_the_days_of(loaded: DataFrame, events: DataFrame) -> DataFrame:
     return loaded.where(F.col("date_key").isin(days))
 
 
+class _PackedStar:
+    """A star whose versioned dimensions, which are the large ones, have their keys packed."""
+
+    def __init__(self, star: Star):
+        self._star = star
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self._star.read(table)
+        return rows.withColumns({key: packed_key(key) for key in table.key}) if table in HISTORIES else rows
+
+
 class FactLoad(ABC):
     """A fact that takes all historical events, and then the daily events past its high-water mark."""
 
@@ -71,7 +83,9 @@ class FactLoad(ABC):
 
     def triples(self, events: DataFrame, star: Star, source: Extracts | None = None) -> DataFrame:
         """Return the fact rows of dated events; events that share a triple give one row."""
-        return self.with_keys(events, star, source).select(*self.table.columns).distinct()
+        rows = self.with_keys(events, _PackedStar(star), source).select(*self.table.columns).distinct()
+        packed = [key for dimension in self.table.references if dimension in HISTORIES for key in dimension.key]
+        return rows.withColumns({key: unpacked_key(key) for key in packed})
 
     def historical(self, extracts: Extracts, star: Star) -> DataFrame:
         """Return the rows of the historical load."""
