@@ -41,7 +41,6 @@ logger = logging.getLogger(__name__)
 
 _REJECTED_ROWS = {
     DIM_ACCOUNTS: rejected_accounts,
-    DIM_CONTENTS: rejected_contents,
     **{table: load.rejected for table, load in FACT_LOADS.items()},
 }
 
@@ -74,16 +73,18 @@ def _stage(warehouse: Warehouse, extracts: Extracts, facts: DerivedFacts, table:
     """Write and validate a table and its rejects. A failure is returned, so that other tables can go on."""
     release = warehouse.begin()
 
-    def write_table() -> None:
-        release.replace(table, (facts if table in FACTS else DerivedStar(extracts)).read(table))
+    def validate() -> None:
         require(table, declared_checks(release, table))
 
     def write_rejects() -> None:
-        if table in _REJECTED_ROWS:
+        if table is DIM_CONTENTS:
+            release.replace(rejects_of(table), rejected_contents(extracts, release.read(table)))
+        elif table in _REJECTED_ROWS:
             release.replace(rejects_of(table), _REJECTED_ROWS[table](extracts))
 
     try:
-        in_parallel(warehouse.spark, write_table, write_rejects)
+        release.replace(table, (facts if table in FACTS else DerivedStar(extracts)).read(table))
+        in_parallel(warehouse.spark, validate, write_rejects)
     except Exception as error:
         logger.exception("%s could not be built", table.name)
         return error

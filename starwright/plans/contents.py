@@ -25,9 +25,10 @@ from starwright.operators.scd import (
     old,
 )
 from starwright.operators.screening import Screen
-from starwright.operators.skew import narrowed_to
+from starwright.operators.skew import join_lookup, narrowed_to
 from starwright.session import in_parallel
 from starwright.sources.extracts import Extracts, delivery_order, tables_of
+from starwright.sources.folders import materialize
 from starwright.sources.warehouse import Release, Warehouse
 
 DAILY_TABLES = ("contents_daily", "content_attributes_daily")
@@ -214,10 +215,17 @@ def content_lifetimes(extracts: Extracts) -> DataFrame:
     return union_all([members, literal_rows(extracts.spark, [(DEFAULT_KEY,)], "content_key")])
 
 
-def rejected_contents(extracts: Extracts) -> DataFrame:
-    """Return the historical rows and the daily changes that `derive_contents` leaves out."""
+def rejected_contents(extracts: Extracts, dimension: DataFrame) -> DataFrame:
+    """Return the historical rows and the daily changes that `derive_contents` left out of the stored `dimension`.
+
+    A rejected change leaves its content as it was, so the first load needn't be derived again to describe it.
+    """
+    current = dimension.where(CONTENT_HISTORY.is_current)
     doubtful = _STORABLE_VERSIONS.rejected(daily_content_delta(extracts)).drop("reason")
-    changes = classify_contents(doubtful, _touched_first_contents(extracts))
+    # A stored version makes up for every missing value but the time of the change.
+    known, is_dated = current.select("content_id"), "updated_at IS NOT NULL"
+    doubtful = join_lookup(doubtful, known, ["content_id"], "left_anti", is_dated, skewed=False)
+    changes = classify_contents(materialize(doubtful, "doubtful-changes"), current)
     return union_all([rejected_first_contents(extracts), _rejected_changes(changes)])
 
 

@@ -37,9 +37,9 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, location: str, key: str, buckets: int) -> None:
+def write_bucketed(rows: DataFrame, location: str, key: str, buckets: int, **options: str) -> None:
     with _catalog_entry(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=location)
+        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=location, **options)
 
 
 def read_bucketed(spark: SparkSession, location: str, schema: StructType, key: str, buckets: int) -> DataFrame:

@@ -31,6 +31,8 @@ from starwright.sources.tables import Table
 MAX_PATCHES = 16
 # Likewise, so many appended folders are gathered into one.
 MAX_APPENDS = 128
+# Much of a star is hash keys in hex, which Spark's default codec can't shrink.
+_COMPRESSION = "zstd"
 
 
 class ReleaseConflict(RuntimeError):
@@ -185,11 +187,11 @@ class Release(Snapshot):
         stored, folder = self.stored(table), self._new_folder(table)
         typed = rows.to(StructType.fromJson(stored.schema))
         if stored.buckets:
-            write_bucketed(typed, self.root / folder, *stored.merge_key, stored.buckets)
+            write_bucketed(typed, self.root / folder, *stored.merge_key, stored.buckets, compression=_COMPRESSION)
         elif isinstance(table, Table) and table.sorted_by:
-            typed.sortWithinPartitions(table.sorted_by).write.parquet(self.root / folder)
+            typed.sortWithinPartitions(table.sorted_by).write.parquet(self.root / folder, compression=_COMPRESSION)
         else:
-            typed.write.parquet(self.root / folder)
+            typed.write.parquet(self.root / folder, compression=_COMPRESSION)
         return folder
 
     def _update(self, table: Table | str, **changes: Any) -> None:
