@@ -1,11 +1,14 @@
 """Reading a corpus, identifying its documents and storing intermediate results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.skew import join_lookup
 from starwright.session import session_settings
-from starwright.sources.folders import materialize
+from starwright.sources.folders import Folder, materialize
 
 DOC = "doc STRUCT<doc_id: LONG, digest: LONG>"
 
@@ -71,6 +74,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `stored`, but also free the written rows when a `with` block ends."""
+    spark = rows.sparkSession
+    with Folder.brief_scratch(spark, label) as folder:
+        with session_settings(spark, _FREE_SHUFFLES):
+            rows.write.parquet(folder / "rows", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(folder / "rows")
+
+
 def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """Return up to `size` rows, those whose key hashes lowest, which doesn't depend on the partitioning.
 

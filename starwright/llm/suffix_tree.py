@@ -13,11 +13,12 @@ context is itself the gram that ends one token earlier, and its escape is one mo
 Most long grams occur once and have no weight. A *sieve*, a bitmap of the hashes of the repeated grams, keeps most of
 these out of the shuffles. It never stops a repeated gram, so its size affects the work but not the result.
 
-Tokens and grams are known by 64-bit hashes.
+Tokens, grams and texts are known by 64-bit hashes. Grams are shuffled in blocks, in more parts the more there are.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +29,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import DOC, keyed_bytes, stored
+from starwright.llm.blocks import block_schema, by_part, pack, unpack
+from starwright.llm.corpus import DOC, keyed_bytes, stored, stored_briefly
 from starwright.llm.tasks import span_hashes, text_runs
 from starwright.operators.rows import union_all
 from starwright.operators.skew import join_lookup
@@ -42,6 +44,14 @@ _RUN_BYTES = 4 << 20
 _PORTION_BYTES = 1 << 18
 # A sieve's cells have 64 bits, and their number is a power of two.
 _MAX_SIEVE_CELLS = 1 << 21
+_TOKENS_PER_PART = 1_500_000
+# The rows of one depth of a tree: states, which have a parent, and the grams that they have seen twice.
+_NODES = "gram LONG, count LONG, weight DOUBLE, parent LONG"
+
+
+def _parts(docs: DataFrame, tokens: int) -> int:
+    """Return into how many parts to split the grams of so many tokens, for one part to fit a task's memory."""
+    return max(tokens // _TOKENS_PER_PART + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _rotated(hashes: np.ndarray, times: int) -> np.ndarray:
@@ -69,12 +79,20 @@ def _tokenize(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends).view(np.int64), np.diff(tokens_so_far, prepend=0)
 
 
-def _sieve(grams: DataFrame) -> np.ndarray:
+def _merge_cells(blocks: pa.Table) -> pa.Table:
+    rows = unpack(blocks)
+    which, cells = pd.factorize(rows["cell"])
+    bits = np.zeros(len(cells), np.int64)
+    np.bitwise_or.at(bits, which, 1 << rows["bit"])
+    return pa.table({"cell": cells, "bits": bits})
+
+
+def _sieve(grams: DataFrame, parts: int) -> np.ndarray:
     """Return a bitmap with one bit set for each repeated gram."""
     repeated = grams.where("count > 1")
     sieve = np.zeros(min(1 << (repeated.count() // 4).bit_length(), _MAX_SIEVE_CELLS), np.int64)
-    bits = repeated.selectExpr(f"shiftright(gram, 6) & {len(sieve) - 1} AS cell", "shiftleft(1L, int(gram & 63)) bit")
-    cells = _as_series(bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")), "cell", "bits")
+    bits = repeated.selectExpr(f"shiftright(gram, 6) & {len(sieve) - 1} AS cell", "gram & 63 AS bit")
+    cells = _as_series(by_part(bits, "cell", parts).applyInArrow(_merge_cells, "cell LONG, bits LONG"), "cell", "bits")
     sieve[cells.index] = cells
     return sieve
 
@@ -102,55 +120,109 @@ def _walk(run: pa.RecordBatch, sieves: Sequence[Broadcast]) -> Iterator[tuple[np
         yield row, contexts, tokens
 
 
-def _count_deepest(batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in text_runs(batches, _RUN_BYTES):
+        ((_, _, tokens),) = _walk(run, [])
+        yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["gram", "count"])
+
+
+def _count_deepest(
+    batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast], parts: int
+) -> Iterator[pa.RecordBatch]:
     for run in text_runs(batches, _RUN_BYTES):
         *_, (_, contexts, tokens) = _walk(run, sieves)
-        pairs = pa.table({"context": contexts, "token": tokens}).group_by(["context", "token"], use_threads=False)
-        yield from pairs.aggregate([([], "count_all")]).rename_columns(["context", "token", "count"]).to_batches()
+        yield pack(_totals(_gram(contexts, tokens), tokens), "gram", parts)
+
 
+def _totals(gram: np.ndarray, token: np.ndarray, count: np.ndarray | None = None) -> pa.Table:
+    """Return each gram once, with its last token and its summed count."""
+    which, grams = pd.factorize(gram)
+    tokens = np.empty_like(grams)
+    tokens[which] = token
+    return pa.table({"gram": grams, "token": tokens, "count": np.bincount(which, count).astype(np.int64)})
 
-def _count_transitions(texts: DataFrame, sieves: Sequence[Broadcast]) -> DataFrame:
-    """Count over all texts which tokens follow the contexts that have as many words as there are sieves."""
-    counted = texts.mapInArrow(partial(_count_deepest, sieves=tuple(sieves)), "context LONG, token LONG, count LONG")
-    return counted.groupBy("context", "token").agg(F.sum("count").alias("count"))
 
+def _keep_repeated(blocks: pa.Table) -> pa.Table:
+    totals = _totals(**unpack(blocks))
+    gram, token, count = (column.to_numpy() for column in totals.filter(totals["count"].to_numpy() > 1).columns)
+    return pa.table({"context": _rotated(gram ^ token, -1), "token": token, "count": count})
 
-def _smoothed(transitions: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Give transitions their `probability`, from their counts and the grams that are one word `shorter`.
 
-    The result is stored, less the columns that follow from the others.
+def _count_transitions(texts: DataFrame, sieves: Sequence[Broadcast], parts: int) -> DataFrame:
+    """Count over all texts which tokens follow the contexts that have as many words as there are sieves.
+
+    A transition seen once keeps nothing after the discount, so it needs no row.
     """
-    contexts = (
-        transitions.groupBy("context")
-        .agg(F.sum(F.col("count") - 1).alias("retained"))
-        .join(shorter.selectExpr("gram AS context", "parent_gram AS parent", "count AS visits"), "context")
-    )
-    joined = (
-        join_lookup(transitions, contexts, ["context"], "inner")
-        .withColumn("parent_gram", _gram_column("parent"))
-        .join(shorter.selectExpr("gram AS parent_gram", "probability AS parent_probability"), "parent_gram")
-    )
+    count = partial(_count_deepest, sieves=tuple(sieves), parts=parts)
+    blocks = texts.mapInArrow(count, block_schema(gram="LONG", token="LONG", count="LONG"))
+    return blocks.groupBy("part").applyInArrow(_keep_repeated, "context LONG, token LONG, count LONG")
+
+
+def _matched(rows: dict[str, np.ndarray], known: dict[str, np.ndarray], key: str) -> dict[str, np.ndarray]:
+    """Return the rows whose key is `known`, with the columns of both. Of colliding hashes, the first counts."""
+    keys = pd.Index(known.pop(key))
+    if not keys.is_unique:
+        first = ~keys.duplicated()
+        keys, known = keys[first], {name: values[first] for name, values in known.items()}
+    found = keys.get_indexer(rows[key])
+    kept = np.flatnonzero(found >= 0)
+    return {name: rows[name][kept] for name in rows} | {name: known[name][found[kept]] for name in known}
+
+
+def _add_context(transitions: pa.Table, contexts: pa.Table) -> pa.Table:
+    rows = _matched(unpack(transitions), unpack(contexts), "context")
+    which, _ = pd.factorize(rows["context"])
+    return pa.table(rows | {"retained": np.bincount(which, rows["count"] - 1).astype(np.int64)[which]})
+
+
+def _add_parent(transitions: pa.Table, parents: pa.Table) -> pa.Table:
+    return pa.table(_matched(unpack(transitions), unpack(parents), "parent_gram")).drop_columns("parent_gram")
+
+
+def _linked(transitions: DataFrame, shorter: DataFrame, parts: int) -> DataFrame:
+    """Give transitions what the grams that are one word `shorter` know of their context and of their parent."""
+    columns = "context LONG, token LONG, count LONG, parent LONG, visits LONG, retained LONG"
+    contexts = shorter.selectExpr("gram AS context", "parent_gram AS parent", "count AS visits")
+    parents = shorter.selectExpr("gram AS parent_gram", "probability AS parent_probability")
+    paired = by_part(transitions, "context", parts).cogroup(by_part(contexts, "context", parts))
+    placed = paired.applyInArrow(_add_context, columns).withColumn("parent_gram", _gram_column("parent"))
+    paired = by_part(placed, "parent_gram", parts).cogroup(by_part(parents, "parent_gram", parts))
+    return paired.applyInArrow(_add_parent, f"{columns}, parent_probability DOUBLE")
+
+
+def _smoothed(linked: DataFrame) -> DataFrame:
+    """Add each transition's `probability`, and the other columns that follow from the stored ones."""
     return (
-        stored(joined.drop("parent_gram"), "grams")
-        .withColumns({"gram": _gram_column("context"), "parent_gram": _gram_column("parent")})
+        linked.withColumns({"gram": _gram_column("context"), "parent_gram": _gram_column("parent")})
         .withColumn("escape", F.expr("1 - retained / visits"))
         .withColumn("probability", F.expr("(count - 1) / visits + escape * parent_probability"))
     )
 
 
-def _divergences(grams: DataFrame) -> DataFrame:
-    """Return each context's `gain`: its divergence from its parent, in nats over all visits, per stored transition."""
-    stored_tokens = "sum(probability * ln(probability / parent_probability))"
-    other_tokens = "escape * (1 - sum(parent_probability)) * ln(escape)"
-    gain = F.expr(f"visits * ({stored_tokens} + {other_tokens}) / count(*)")
-    return grams.groupBy("context", "parent", "visits", "escape").agg(gain.alias("gain"))
-
-
-def _states(grams: DataFrame, longer: DataFrame, min_gain: float) -> DataFrame:
-    """Return the contexts that pass the divergence test or are the parent of a `longer` state."""
-    parents = longer.selectExpr("parent AS context", "true AS is_parent").distinct()
-    kept = _divergences(grams).join(parents, "context", "left").where((F.col("gain") >= min_gain) | F.col("is_parent"))
-    return stored(kept.select("context", "parent", "visits", "escape"), "states")
+def _keep_states(transitions: pa.Table, parents: pa.Table, min_gain: float) -> pa.Table:
+    """Test each context's gain: its divergence from its parent, in nats over all visits, per stored transition."""
+    rows = unpack(transitions)
+    which, contexts = pd.factorize(rows["context"])
+    any_row = np.empty(len(contexts), np.int64)
+    any_row[which] = np.arange(len(which))
+    escapes, inherited = 1 - rows["retained"] / rows["visits"], rows["parent_probability"]
+    probability = (rows["count"] - 1) / rows["visits"] + escapes * inherited
+    visits, escape, parent = rows["visits"][any_row], escapes[any_row], rows["parent"][any_row]
+    stored_tokens = np.bincount(which, probability * np.log(probability / inherited))
+    other_tokens = escape * (1 - np.bincount(which, inherited)) * np.log(escape)
+    gain = visits * (stored_tokens + other_tokens) / np.bincount(which)
+    kept = (gain >= min_gain) | pd.Index(contexts).isin(unpack(parents)["context"])
+    states = pa.table({"gram": contexts, "count": visits, "weight": np.log10(escape), "parent": parent})
+    weight = np.log10(probability / (escapes * inherited))
+    grams = pa.table({"gram": _gram(rows["context"], rows["token"]), "count": rows["count"], "weight": weight})
+    return pa.concat_tables([states.filter(kept), grams.filter(kept[which])], promote_options="default")
+
+
+def _nodes(linked: DataFrame, longer: DataFrame, min_gain: float, parts: int) -> DataFrame:
+    """Return the contexts that pass the divergence test or are the parent of a `longer` state, and their grams."""
+    parents = longer.selectExpr("parent AS context").dropna()
+    paired = by_part(linked, "context", parts).cogroup(by_part(parents, "context", parts))
+    return stored(paired.applyInArrow(lambda own, needed: _keep_states(own, needed, min_gain), _NODES), "nodes")
 
 
 def _as_series(rows: DataFrame, index: str, values: str | Column) -> pd.Series:
@@ -177,7 +249,7 @@ def _sum_common(
 
 
 def _list_rare(
-    batches: Iterator[pa.RecordBatch], depth: int, sieves: Sequence[Broadcast], tables: Broadcast
+    batches: Iterator[pa.RecordBatch], depth: int, sieves: Sequence[Broadcast], tables: Broadcast, parts: int
 ) -> Iterator[pa.RecordBatch]:
     """List each text's grams of one depth that may have a weight, and that the broadcast tables lack."""
     _, common = tables.value
@@ -189,7 +261,20 @@ def _list_rare(
             passed = _passes(sieves[depth].value, grams)
             row, grams = row[passed], grams[passed]
         rare = common.index.get_indexer(grams) < 0
-        yield pa.record_batch({"doc": run["doc"].take(row[rare]), "gram": grams[rare]})
+        digests = run["doc"].field("digest").take(row[rare])
+        yield pack(pa.table({"digest": digests, "gram": grams[rare]}), "gram", parts)
+
+
+def _sum_by(key: str, rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    which, keys = pd.factorize(rows[key])
+    return {key: keys} | {name: np.bincount(which, rows[name]).astype(float) for name in rows if name != key}
+
+
+def _weigh_rare(uses: pa.Table, terms: pa.Table, parts: int) -> pa.Table:
+    """Return blocks of what the terms of one part add up to in each text."""
+    rows = _matched(unpack(uses), _sum_by("gram", unpack(terms)), "gram")
+    del rows["gram"]
+    return pa.table(pack(pa.table(_sum_by("digest", rows)), "digest", parts))
 
 
 @dataclass(frozen=True)
@@ -224,29 +309,40 @@ class SuffixTree:
         common = terms.where(is_common).groupBy("gram").agg(F.sum("weight").alias("weight"))
         tables = docs.sparkSession.sparkContext.broadcast((base, _as_series(common, "gram", "weight")))
 
-        def rare_sums(depth: int) -> DataFrame:
-            """Join the rare grams of one depth. Storing their sums frees the disk for the next."""
-            list_rare = partial(_list_rare, depth=depth, sieves=self.sieves, tables=tables)
-            own = terms.where(~is_common & (F.col("depth") == depth))
-            joined = texts.mapInArrow(list_rare, f"{DOC}, gram LONG").join(own, "gram")
-            totals = map(F.expr, ("sum(weight) AS rare", "sum(base) AS rare_base", "count(base) AS rare_known"))
-            return stored(joined.groupBy("doc").agg(*totals), "rare-sums")
-
         sums = f"{DOC}, score DOUBLE, base_score DOUBLE, n_known LONG, n_tokens LONG"
         sum_common = partial(_sum_common, sieves=self.sieves[:-1], tables=tables)
         sums = stored(texts.mapInArrow(sum_common, sums), "common-sums")
+        sums = sums.withColumn("digest", F.col("doc.digest"))
+        parts = _parts(docs, max(self.tokens, sums.select(F.sum("n_tokens")).first()[0] or 0))
+
+        def rare_sums(depth: int) -> DataFrame:
+            """Join the rare grams of one depth. Storing their sums frees the disk for the next."""
+            of_root = ("coalesce(base, 0) AS rare_base", "double(base IS NOT NULL) AS rare_known") * (depth == 0)
+            own = terms.where(~is_common & (F.col("depth") == depth)).selectExpr("gram", "weight AS rare", *of_root)
+            added = own.withColumnRenamed("gram", "digest")
+            list_rare = partial(_list_rare, depth=depth, sieves=self.sieves, tables=tables, parts=parts)
+            totals = (
+                texts.mapInArrow(list_rare, block_schema(digest="LONG", gram="LONG"))
+                .groupBy("part")
+                .cogroup(by_part(own, "gram", parts))
+                .applyInArrow(lambda uses, known: _weigh_rare(uses, known, parts), block_schema(**dict(added.dtypes)))
+                .groupBy("part")
+                .applyInArrow(lambda blocks: pa.table(_sum_by("digest", unpack(blocks))), added.schema)
+            )
+            return stored(totals, "rare-sums")
+
         rare = (
             union_all([rare_sums(depth) for depth in range(len(self.sieves))])
-            .groupBy("doc")
+            .groupBy("digest")
             .agg(*(F.sum(name).alias(name) for name in ("rare", "rare_base", "rare_known")))
-            .join(sums.groupBy("doc").agg(F.count("*").alias("repeats")), "doc")
+            .join(sums.groupBy("digest").agg(F.count("*").alias("repeats")), "digest")
         )
         as_if_unseen = F.col("n_tokens") * -math.log10(self.tokens + self.vocabulary + 1)
 
         def share(name: str) -> Column:
             return F.coalesce(F.col(name) / F.col("repeats"), F.lit(0))
 
-        return join_lookup(sums, stored(rare, "rare-totals"), ["doc"]).select(
+        return join_lookup(sums, stored(rare, "rare-totals"), ["digest"]).select(
             "doc",
             "n_tokens",
             (F.col("n_known") + share("rare_known")).cast("long").alias("n_known"),
@@ -265,24 +361,30 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_gain: float = 0.5)
     Repeated rows all count. Without documents the tree is a root that gives every token the probability 1.
     """
     texts, broadcast = keyed_bytes(docs).select("text"), docs.sparkSession.sparkContext.broadcast
-    counts = stored(_count_transitions(texts, []), "token-counts")
+    counts = texts.mapInArrow(_count_tokens, "gram LONG, count LONG")
+    counts = stored(counts.groupBy("gram").agg(F.sum("count").alias("count")), "token-counts")
     tokens, vocabulary = counts.select(F.sum("count"), F.count("*")).fillna(0).first()
     probability = ((F.col("count") + 1) / (tokens + vocabulary + 1)).alias("probability")
-    root = counts.select(F.col("token").alias("gram"), F.col("context").alias("parent_gram"), "count", probability)
-
-    levels, sieves = [root], [broadcast(_sieve(root))]
-    for _ in range(max_depth):
-        # A transition seen once keeps nothing after the discount, so it needs no row.
-        transitions = stored(_count_transitions(texts, sieves).where("count > 1"), "transitions")
-        levels.append(_smoothed(transitions, levels[-1]))
-        sieves.append(broadcast(_sieve(levels[-1])))
-
-    # The deepest states have no longer ones.
-    states = [root.limit(0).selectExpr("0L AS context", "0L AS parent", "0L AS visits", "1D AS escape", "0 AS depth")]
-    weights = [root.selectExpr("gram", "0 AS depth", "count", "log10(count + 1) AS weight")]
-    for depth in range(max_depth, 0, -1):
-        states.append(_states(levels[depth], states[-1], min_gain).withColumn("depth", F.lit(depth)))
-        weight = F.expr("log10(probability / (escape * parent_probability))").alias("weight")
-        own = levels[depth].join(states[-1], "context", "left_semi")
-        weights.append(own.select("gram", F.lit(depth).alias("depth"), "count", weight))
-    return SuffixTree(tokens, vocabulary, union_all(states), union_all(weights), sieves)
+    root = counts.select("gram", F.lit(_ROOT).cast("long").alias("parent_gram"), "count", probability)
+    parts = _parts(docs, tokens)
+    sieves = [broadcast(_sieve(root, parts))]
+
+    def grow(shorter: DataFrame, depth: int) -> list[DataFrame]:
+        """Return the nodes of each depth from this one on. A depth's transitions are freed once it is pruned."""
+        if depth > max_depth:
+            return [root.limit(0).selectExpr("gram", "count", "0D AS weight", "0L AS parent", "0 AS depth")]
+        with ExitStack() as level:
+            with stored_briefly(_count_transitions(texts, sieves, parts), "transitions") as transitions:
+                linked = level.enter_context(stored_briefly(_linked(transitions, shorter, parts), "grams"))
+            grams = _smoothed(linked)
+            sieves.append(broadcast(_sieve(grams, parts)))
+            deeper = grow(grams, depth + 1)
+            return [_nodes(linked, deeper[0], min_gain, parts).withColumn("depth", F.lit(depth)), *deeper]
+
+    nodes = union_all(grow(root, 1))
+    states = nodes.where("parent IS NOT NULL").selectExpr(
+        "gram AS context", "parent", "count AS visits", "pow(10, weight) AS escape", "depth"
+    )
+    weights = root.selectExpr("gram", "0 AS depth", "count", "log10(count + 1) AS weight")
+    weights = weights.union(nodes.where("parent IS NULL").select(*weights.columns))
+    return SuffixTree(tokens, vocabulary, states, weights, sieves)

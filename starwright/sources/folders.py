@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +95,16 @@ class Folder:
         folder._files.deleteOnExit(folder._make_path(folder.uri))
         return folder
 
+    @classmethod
+    @contextmanager
+    def brief_scratch(cls, spark: SparkSession, label: str) -> Iterator["Folder"]:
+        """Make a new scratch folder that is already removed when a `with` block ends."""
+        folder = cls.scratch(spark, label)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._make_path(folder.uri), True)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder. Only a local session may fall back on a temporary one."""

@@ -10,6 +10,7 @@ from starwright.llm import suffix_tree
 from starwright.llm.queries import language_model_scores
 from starwright.llm.suffix_tree import fit_suffix_tree
 from starwright.llm.tasks import span_hashes
+from starwright.sources import folders
 from tests.llm.made_up import fold_of, rows_of
 from tests.support import assert_same_rows
 
@@ -118,3 +119,14 @@ def test_repeated_rows_are_scored_alike_through_the_join(frame):
     docs = frame("documents", [(1, "a b a b c"), (1, "a b a b c"), (1, "b"), (None, "a b d")])
     tree = fit_suffix_tree(docs)
     assert_same_rows(tree.score(docs, common_grams=1).drop("doc"), tree.score(docs).drop("doc"))
+
+
+def test_a_fit_in_many_parts_scores_alike_and_leaves_only_the_tree_on_disk(docs_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_PART", 30)
+    monkeypatch.setattr(folders, "shared_root", lambda _: str(tmp_path))
+    random_ = random.Random(6)
+    texts = [" ".join(random_.choices("abcdef", k=random_.randrange(40))) for _ in range(60)]
+    tree = fit_suffix_tree(docs_of(texts))
+    assert {path.name.split("-")[1] for path in tmp_path.glob("starwright-*")} == {"token", "nodes"}
+    scores = tree.score(docs_of(texts * 2), common_grams=1).orderBy("doc").collect()
+    assert [row.score for row in scores] == pytest.approx(list(map(PlainTree(texts).score, texts * 2)))
