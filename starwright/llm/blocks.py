@@ -1,52 +1,92 @@
 """Grouping very many narrow rows by a hash of their key, for tasks that work on whole columns.
 
 A row of a few numbers costs more to shuffle and sort than its values do. A *block* is one row that holds many of
-them, as an array per column, all with keys of the same `part`.
+them, all with keys of the same `part`. Each column's values are one binary cell, which Spark copies without visiting
+them. The cell's name ends in their type, `long` or `double`. Values are never null.
+
+A step that feeds another grouping should `pack` its own result. Two Python operators in one stage take two workers
+per task. These outlive the stage, and each goes on to load its own copy of what is broadcast.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from starwright.llm.tasks import SPREAD
 
-_PACKED_ROWS = 1 << 18
+Columns = dict[str, np.ndarray]
+
+_PACKED_BYTES = 6 << 20
+_VALUE_BYTES = 8
+_DTYPES = {"long": np.dtype(np.int64), "double": np.dtype(np.float64)}
+_TYPES = {dtype: kind for kind, dtype in _DTYPES.items()}
 
 
 def block_schema(**types: str) -> str:
-    return ", ".join(["part INT", *(f"{name} ARRAY<{kind}>" for name, kind in types.items())])
+    return ", ".join(["part INT", *(f"{name}_{kind} BINARY" for name, kind in types.items())])
+
+
+def types_of(rows: DataFrame) -> dict[str, str]:
+    return {field.name: field.dataType.typeName() for field in rows.schema}
+
 
+def columns_of(rows: pa.Table) -> Columns:
+    return {name: rows[name].to_numpy() for name in rows.column_names}
 
-def pack(rows: pa.Table, key: str, parts: int) -> pa.RecordBatch:
-    """Return a block for each part that the rows have. `key` is a column of longs without nulls."""
-    part = ((rows[key].to_numpy().view(np.uint64) * SPREAD >> 32) % parts).astype(np.min_scalar_type(parts))
+
+def pack(rows: Columns, key: str, parts: int) -> pa.Table:
+    """Return a block for each part that the rows have. `key` is a column of longs."""
+    part = ((rows[key].view(np.uint64) * SPREAD >> 32) % parts).astype(np.min_scalar_type(parts))
     order, sizes = np.argsort(part, kind="stable"), np.bincount(part)
     filled = np.flatnonzero(sizes).astype(np.int32)
-    offsets = np.append(0, np.cumsum(sizes[filled])).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(offsets, column.combine_chunks().take(order)) for column in rows.columns)
-    return pa.record_batch([filled, *lists], ["part", *rows.column_names])
+    _, offsets = pa.array(np.append(0, np.cumsum(sizes[filled])) * _VALUE_BYTES, pa.int32()).buffers()
+    blocks = {"part": filled}
+    for name, values in rows.items():
+        buffers = [None, offsets, pa.py_buffer(values[order])]
+        blocks[f"{name}_{_TYPES[values.dtype]}"] = pa.Array.from_buffers(pa.binary(), len(filled), buffers)
+    return pa.table(blocks)
+
+
+def unpack(blocks: pa.Table) -> Columns:
+    """Return the columns of the rows in some blocks. Where kinds of blocks are mixed, each fills its own columns."""
+    rows = {}
+    for column in blocks.drop_columns("part").column_names:
+        name, kind = column.rsplit("_", 1)
+        values = b"".join(cell.as_buffer() for cell in blocks[column] if cell.is_valid)
+        rows[name] = np.frombuffer(values, _DTYPES[kind])
+    return rows
 
 
-def unpack(blocks: pa.Table) -> dict[str, np.ndarray]:
-    """Return the columns of the rows in some blocks."""
-    return {name: blocks[name].combine_chunks().flatten().to_numpy() for name in blocks.column_names if name != "part"}
+def count_rows(blocks: DataFrame) -> int:
+    """Return how many rows some blocks hold."""
+    return (blocks.select(F.sum(F.length(blocks.columns[-1]))).first()[0] or 0) // _VALUE_BYTES
 
 
-def _pack_all(batches: Iterable[pa.RecordBatch], key: str, parts: int) -> Iterator[pa.RecordBatch]:
-    held = []
+def _pack_all(
+    batches: Iterable[pa.RecordBatch], read: Callable[[pa.Table], Columns], key: str, parts: int
+) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _PACKED_ROWS:
-            yield pack(pa.Table.from_batches(held), key, parts)
-            held = []
+        size += batch.nbytes
+        if size >= _PACKED_BYTES:
+            yield from pack(read(pa.Table.from_batches(held)), key, parts).to_batches()
+            held, size = [], 0
     if held:
-        yield pack(pa.Table.from_batches(held), key, parts)
+        yield from pack(read(pa.Table.from_batches(held)), key, parts).to_batches()
+
+
+def read_by_part(
+    source: DataFrame, read: Callable[[pa.Table], Columns], schema: str, key: str, parts: int
+) -> GroupedData:
+    """Pack what `read` makes of each portion of a source into blocks, and group those so that equal keys meet."""
+    return source.mapInArrow(partial(_pack_all, read=read, key=key, parts=parts), schema).groupBy("part")
 
 
 def by_part(rows: DataFrame, key: str, parts: int) -> GroupedData:
     """Pack rows of numbers without nulls into blocks, and group those so that equal keys meet."""
-    blocks = rows.mapInArrow(partial(_pack_all, key=key, parts=parts), block_schema(**dict(rows.dtypes)))
-    return blocks.groupBy("part")
+    return read_by_part(rows, columns_of, block_schema(**types_of(rows)), key, parts)

@@ -15,6 +15,8 @@ DOC = "doc STRUCT<doc_id: LONG, digest: LONG>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 << 20
+# A reader holds thousands of a row group's rows at once, however wide they are.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,7 +82,7 @@ def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with Folder.brief_scratch(spark, label) as folder:
         with session_settings(spark, _FREE_SHUFFLES):
-            rows.write.parquet(folder / "rows", compression="zstd")
+            rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder / "rows", compression="zstd")
         yield spark.read.schema(rows.schema).parquet(folder / "rows")
 
 

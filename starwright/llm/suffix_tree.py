@@ -17,7 +17,7 @@ Tokens, grams and texts are known by 64-bit hashes. Grams are shuffled in blocks
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -25,26 +25,41 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starwright.llm.blocks import block_schema, by_part, pack, unpack
-from starwright.llm.corpus import DOC, keyed_bytes, stored, stored_briefly
+from starwright.llm.blocks import (
+    Columns,
+    block_schema,
+    by_part,
+    columns_of,
+    count_rows,
+    pack,
+    read_by_part,
+    types_of,
+    unpack,
+)
+from starwright.llm.corpus import keyed_bytes, stored, stored_briefly
 from starwright.llm.tasks import span_hashes, text_runs
 from starwright.operators.rows import union_all
 from starwright.operators.skew import join_lookup
 
 # The token that ends each text. Being a capital, it equals no word.
-_END = b"E"
+_END = "E"
 _ROOT = 0
 _ROTATION = 7
 _RUN_BYTES = 4 << 20
-# Texts are tokenized in portions that fit the processor's cache.
+# Texts are turned into grams in portions that fit the processor's cache.
 _PORTION_BYTES = 1 << 18
 # A sieve's cells have 64 bits, and their number is a power of two.
 _MAX_SIEVE_CELLS = 1 << 21
 _TOKENS_PER_PART = 1_500_000
+# The steps that count the tokens are sized by this estimate.
+_BYTES_PER_TOKEN = 8
+_COUNTS = block_schema(gram="long", token="long", count="long")
+_GRAMS = block_schema(gram="long", parent_gram="long", count="long", probability="double")
 # The rows of one depth of a tree: states, which have a parent, and the grams that they have seen twice.
 _NODES = "gram LONG, count LONG, weight DOUBLE, parent LONG"
 
@@ -54,6 +69,10 @@ def _parts(docs: DataFrame, tokens: int) -> int:
     return max(tokens // _TOKENS_PER_PART + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _sum_of(rows: DataFrame, values: str | Column) -> int:
+    return int(rows.select(F.sum(values)).first()[0] or 0)
+
+
 def _rotated(hashes: np.ndarray, times: int) -> np.ndarray:
     bits, distance = hashes.view(np.uint64), times * _ROTATION % 64
     return (bits << distance | bits >> -distance % 64).view(np.int64)
@@ -63,19 +82,15 @@ def _gram(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     return _rotated(context, 1) ^ token
 
 
-def _gram_column(context: str) -> Column:
-    """Return what `_gram` returns, for a column of contexts and the column `token`."""
-    return F.expr(f"(shiftleft({context}, {_ROTATION}) | shiftrightunsigned({context}, {64 - _ROTATION})) ^ token")
-
-
 def _tokenize(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Return the hashes of all the texts' tokens, and how many each text has."""
-    ended = [b" %b %b " % (text.as_py().lower(), _END) for text in texts["text"]]
-    data = b"".join(ended)
+    ended = pc.binary_join_element_wise("", pc.ascii_lower(texts["text"].view(pa.string())), _END, "", " ")
+    bytes_so_far = np.cumsum(pc.binary_length(ended).to_numpy())
+    data = ended.buffers()[2].slice(0, bytes_so_far[-1]).to_pybytes()
     codes = np.frombuffer(data, np.uint8)
     is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
     starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
-    tokens_so_far = np.searchsorted(starts, np.cumsum([len(text) for text in ended]))
+    tokens_so_far = np.searchsorted(starts, bytes_so_far)
     return span_hashes(data, starts, ends).view(np.int64), np.diff(tokens_so_far, prepend=0)
 
 
@@ -87,78 +102,114 @@ def _merge_cells(blocks: pa.Table) -> pa.Table:
     return pa.table({"cell": cells, "bits": bits})
 
 
-def _sieve(grams: DataFrame, parts: int) -> np.ndarray:
-    """Return a bitmap with one bit set for each repeated gram."""
-    repeated = grams.where("count > 1")
-    sieve = np.zeros(min(1 << (repeated.count() // 4).bit_length(), _MAX_SIEVE_CELLS), np.int64)
-    bits = repeated.selectExpr(f"shiftright(gram, 6) & {len(sieve) - 1} AS cell", "gram & 63 AS bit")
-    cells = _as_series(by_part(bits, "cell", parts).applyInArrow(_merge_cells, "cell LONG, bits LONG"), "cell", "bits")
-    sieve[cells.index] = cells
+def _sieve(repeated: DataFrame, grams_of: Callable[[pa.Table], np.ndarray], count: int, parts: int) -> np.ndarray:
+    """Return a bitmap with one bit set for each of the `count` grams that `grams_of` reads from `repeated`."""
+    size = min(1 << (count // 4).bit_length(), _MAX_SIEVE_CELLS)
+
+    def bits_of(rows: pa.Table) -> Columns:
+        grams = grams_of(rows)
+        return {"cell": (grams >> 6) & (size - 1), "bit": grams & 63}
+
+    bits = read_by_part(repeated, bits_of, block_schema(cell="long", bit="long"), "cell", parts)
+    cells = _collected(bits.applyInArrow(_merge_cells, "cell LONG, bits LONG"), "cell")
+    sieve = np.zeros(size, "<i8")
+    sieve[cells.index] = cells["bits"]
     return sieve
 
 
 def _passes(sieve: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    return ((sieve[(grams >> 6) & (len(sieve) - 1)] >> (grams & 63)) & 1).astype(bool)
+    octets = sieve.view(np.uint8).take((grams >> 3) & (sieve.nbytes - 1))
+    return ((octets >> (grams.astype(np.uint8) & 7)) & 1).view(bool)
 
 
-def _walk(run: pa.RecordBatch, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield the grams of some texts depth by depth, as their rows, contexts and tokens.
+def _walk(texts: pa.RecordBatch, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the grams of some texts depth by depth, as their rows, hashes and last tokens.
 
     The root gets all tokens. Each sieve leads one depth further, to the grams that can have occurred twice in
     training: those that pass it both without their first word and without their last.
     """
-    tokens, sizes = map(np.concatenate, zip(*map(_tokenize, text_runs([run], _PORTION_BYTES)), strict=True))
-    row, contexts = np.repeat(np.arange(len(run)), sizes), np.full(len(tokens), _ROOT)
-    yield row, contexts, tokens
-    # A place is left out between texts, so that no gram spans two.
-    places = np.arange(len(tokens)) + row
+    tokens, sizes = _tokenize(texts)
+    row, grams = np.repeat(np.arange(len(texts)), sizes), tokens
+    yield row, grams, tokens
+    # Whether each gram and the next overlap in one text, so that they make a longer one.
+    adjacent = row[:-1] == row[1:]
     for sieve in sieves:
-        grams = _gram(contexts, tokens)
         passed = _passes(sieve.value, grams)
-        reached = np.flatnonzero(passed[:-1] & passed[1:] & (np.diff(places) == 1)) + 1
-        places, row, contexts, tokens = places[reached], row[reached], grams[reached - 1], tokens[reached]
-        yield row, contexts, tokens
+        first = np.flatnonzero(passed[:-1] & passed[1:] & adjacent)
+        row, tokens, adjacent = row.take(first), tokens[1:].take(first), np.diff(first) == 1
+        grams = _gram(grams.take(first), tokens)
+        yield row, grams, tokens
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deepest(texts: pa.RecordBatch, sieves: Sequence[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
+    *_, (_, grams, tokens) = _walk(texts, sieves)
+    return grams, tokens
+
+
+def _in_portions(run: pa.RecordBatch, step: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """Return the arrays that a step makes of each portion of some texts, laid end to end."""
+    return list(map(np.concatenate, zip(*map(step, text_runs([run], _PORTION_BYTES)), strict=True)))
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for run in text_runs(batches, _RUN_BYTES):
-        ((_, _, tokens),) = _walk(run, [])
-        yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["gram", "count"])
+        tokens, _ = _in_portions(run, _tokenize)
+        grams, counts = np.unique(tokens, return_counts=True)
+        yield from pack({"gram": grams, "count": counts}, "gram", parts).to_batches()
+
+
+def _sum_by(key: str, rows: Columns) -> Columns:
+    which, keys = pd.factorize(rows[key])
+    return {key: keys} | {name: np.bincount(which, rows[name]).astype(rows[name].dtype) for name in rows if name != key}
+
+
+def _token_counts(texts: DataFrame) -> DataFrame:
+    parts = _parts(texts, _sum_of(texts, F.length("text")) // _BYTES_PER_TOKEN)
+    return (
+        texts.mapInArrow(partial(_count_tokens, parts=parts), block_schema(gram="long", count="long"))
+        .groupBy("part")
+        .applyInArrow(lambda blocks: pa.table(_sum_by("gram", unpack(blocks))), "gram LONG, count LONG")
+    )
 
 
 def _count_deepest(
     batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast], parts: int
 ) -> Iterator[pa.RecordBatch]:
     for run in text_runs(batches, _RUN_BYTES):
-        *_, (_, contexts, tokens) = _walk(run, sieves)
-        yield pack(_totals(_gram(contexts, tokens), tokens), "gram", parts)
+        grams, tokens = _in_portions(run, partial(_deepest, sieves=sieves))
+        yield from pack(_totals(grams, tokens), "gram", parts).to_batches()
 
 
-def _totals(gram: np.ndarray, token: np.ndarray, count: np.ndarray | None = None) -> pa.Table:
+def _totals(gram: np.ndarray, token: np.ndarray, count: np.ndarray | None = None) -> Columns:
     """Return each gram once, with its last token and its summed count."""
     which, grams = pd.factorize(gram)
     tokens = np.empty_like(grams)
     tokens[which] = token
-    return pa.table({"gram": grams, "token": tokens, "count": np.bincount(which, count).astype(np.int64)})
+    return {"gram": grams, "token": tokens, "count": np.bincount(which, count).astype(np.int64)}
 
 
-def _keep_repeated(blocks: pa.Table) -> pa.Table:
+def _keep_repeated(blocks: pa.Table, parts: int) -> pa.Table:
     totals = _totals(**unpack(blocks))
-    gram, token, count = (column.to_numpy() for column in totals.filter(totals["count"].to_numpy() > 1).columns)
-    return pa.table({"context": _rotated(gram ^ token, -1), "token": token, "count": count})
+    gram, token, count = (values[totals["count"] > 1] for values in totals.values())
+    return pack({"context": _rotated(gram ^ token, -1), "token": token, "count": count}, "context", parts)
 
 
 def _count_transitions(texts: DataFrame, sieves: Sequence[Broadcast], parts: int) -> DataFrame:
     """Count over all texts which tokens follow the contexts that have as many words as there are sieves.
 
-    A transition seen once keeps nothing after the discount, so it needs no row.
+    The result is in blocks by context. A transition seen once keeps nothing after the discount, so it needs no row.
     """
-    count = partial(_count_deepest, sieves=tuple(sieves), parts=parts)
-    blocks = texts.mapInArrow(count, block_schema(gram="LONG", token="LONG", count="LONG"))
-    return blocks.groupBy("part").applyInArrow(_keep_repeated, "context LONG, token LONG, count LONG")
+    counts = texts.mapInArrow(partial(_count_deepest, sieves=tuple(sieves), parts=parts), _COUNTS)
+    transitions = block_schema(context="long", token="long", count="long")
+    return counts.groupBy("part").applyInArrow(lambda blocks: _keep_repeated(blocks, parts), transitions)
+
+
+def _grams_of(transitions: pa.Table) -> np.ndarray:
+    rows = unpack(transitions)
+    return _gram(rows["context"], rows["token"])
 
 
-def _matched(rows: dict[str, np.ndarray], known: dict[str, np.ndarray], key: str) -> dict[str, np.ndarray]:
+def _matched(rows: Columns, known: Columns, key: str) -> Columns:
     """Return the rows whose key is `known`, with the columns of both. Of colliding hashes, the first counts."""
     keys = pd.Index(known.pop(key))
     if not keys.is_unique:
@@ -169,128 +220,175 @@ def _matched(rows: dict[str, np.ndarray], known: dict[str, np.ndarray], key: str
     return {name: rows[name][kept] for name in rows} | {name: known[name][found[kept]] for name in known}
 
 
-def _add_context(transitions: pa.Table, contexts: pa.Table) -> pa.Table:
-    rows = _matched(unpack(transitions), unpack(contexts), "context")
+def _add_context(transitions: pa.Table, shorter: pa.Table, parts: int) -> pa.Table:
+    grams = unpack(shorter)
+    contexts = {"context": grams["gram"], "parent": grams["parent_gram"], "visits": grams["count"]}
+    rows = _matched(unpack(transitions), contexts, "context")
     which, _ = pd.factorize(rows["context"])
-    return pa.table(rows | {"retained": np.bincount(which, rows["count"] - 1).astype(np.int64)[which]})
-
+    rows["retained"] = np.bincount(which, rows["count"] - 1).astype(np.int64)[which]
+    rows["parent_gram"] = _gram(rows.pop("parent"), rows["token"])
+    return pack(rows, "parent_gram", parts)
 
-def _add_parent(transitions: pa.Table, parents: pa.Table) -> pa.Table:
-    return pa.table(_matched(unpack(transitions), unpack(parents), "parent_gram")).drop_columns("parent_gram")
 
+def _add_parent(transitions: pa.Table, shorter: pa.Table, parts: int) -> pa.Table:
+    grams = unpack(shorter)
+    parents = {"parent_gram": grams["gram"], "parent_probability": grams["probability"]}
+    return pack(_matched(unpack(transitions), parents, "parent_gram"), "context", parts)
 
-def _linked(transitions: DataFrame, shorter: DataFrame, parts: int) -> DataFrame:
-    """Give transitions what the grams that are one word `shorter` know of their context and of their parent."""
-    columns = "context LONG, token LONG, count LONG, parent LONG, visits LONG, retained LONG"
-    contexts = shorter.selectExpr("gram AS context", "parent_gram AS parent", "count AS visits")
-    parents = shorter.selectExpr("gram AS parent_gram", "probability AS parent_probability")
-    paired = by_part(transitions, "context", parts).cogroup(by_part(contexts, "context", parts))
-    placed = paired.applyInArrow(_add_context, columns).withColumn("parent_gram", _gram_column("parent"))
-    paired = by_part(placed, "parent_gram", parts).cogroup(by_part(parents, "parent_gram", parts))
-    return paired.applyInArrow(_add_parent, f"{columns}, parent_probability DOUBLE")
 
+def _linked(transitions: DataFrame, shorter: GroupedData, parts: int) -> DataFrame:
+    """Give transitions what the grams that are one word `shorter` know of their context and of their parent.
 
-def _smoothed(linked: DataFrame) -> DataFrame:
-    """Add each transition's `probability`, and the other columns that follow from the stored ones."""
+    The transitions come and go in blocks by context.
+    """
+    types = dict.fromkeys(("context", "token", "count", "visits", "retained", "parent_gram"), "long")
+    placed, linked = block_schema(**types), block_schema(**types, parent_probability="double")
     return (
-        linked.withColumns({"gram": _gram_column("context"), "parent_gram": _gram_column("parent")})
-        .withColumn("escape", F.expr("1 - retained / visits"))
-        .withColumn("probability", F.expr("(count - 1) / visits + escape * parent_probability"))
+        transitions.groupBy("part")
+        .cogroup(shorter)
+        .applyInArrow(lambda own, known: _add_context(own, known, parts), placed)
+        .groupBy("part")
+        .cogroup(shorter)
+        .applyInArrow(lambda own, known: _add_parent(own, known, parts), linked)
     )
 
 
+def _smoothed(linked: pa.Table) -> Columns:
+    """Return the stored columns of some transitions, and those that follow: `gram`, `escape` and `probability`."""
+    rows = unpack(linked)
+    escape = 1 - rows["retained"] / rows["visits"]
+    probability = (rows["count"] - 1) / rows["visits"] + escape * rows["parent_probability"]
+    return rows | {"gram": _gram(rows["context"], rows["token"]), "escape": escape, "probability": probability}
+
+
+def _as_grams(linked: pa.Table) -> Columns:
+    rows = _smoothed(linked)
+    return {name: rows[name] for name in ("gram", "parent_gram", "count", "probability")}
+
+
 def _keep_states(transitions: pa.Table, parents: pa.Table, min_gain: float) -> pa.Table:
     """Test each context's gain: its divergence from its parent, in nats over all visits, per stored transition."""
-    rows = unpack(transitions)
+    rows = _smoothed(transitions)
     which, contexts = pd.factorize(rows["context"])
     any_row = np.empty(len(contexts), np.int64)
     any_row[which] = np.arange(len(which))
-    escapes, inherited = 1 - rows["retained"] / rows["visits"], rows["parent_probability"]
-    probability = (rows["count"] - 1) / rows["visits"] + escapes * inherited
-    visits, escape, parent = rows["visits"][any_row], escapes[any_row], rows["parent"][any_row]
+    escapes, inherited, probability = rows["escape"], rows["parent_probability"], rows["probability"]
+    visits, escape = rows["visits"][any_row], escapes[any_row]
+    parent = _rotated(rows["parent_gram"][any_row] ^ rows["token"][any_row], -1)
     stored_tokens = np.bincount(which, probability * np.log(probability / inherited))
     other_tokens = escape * (1 - np.bincount(which, inherited)) * np.log(escape)
     gain = visits * (stored_tokens + other_tokens) / np.bincount(which)
     kept = (gain >= min_gain) | pd.Index(contexts).isin(unpack(parents)["context"])
     states = pa.table({"gram": contexts, "count": visits, "weight": np.log10(escape), "parent": parent})
     weight = np.log10(probability / (escapes * inherited))
-    grams = pa.table({"gram": _gram(rows["context"], rows["token"]), "count": rows["count"], "weight": weight})
+    grams = pa.table({"gram": rows["gram"], "count": rows["count"], "weight": weight})
     return pa.concat_tables([states.filter(kept), grams.filter(kept[which])], promote_options="default")
 
 
 def _nodes(linked: DataFrame, longer: DataFrame, min_gain: float, parts: int) -> DataFrame:
     """Return the contexts that pass the divergence test or are the parent of a `longer` state, and their grams."""
     parents = longer.selectExpr("parent AS context").dropna()
-    paired = by_part(linked, "context", parts).cogroup(by_part(parents, "context", parts))
+    paired = linked.groupBy("part").cogroup(by_part(parents, "context", parts))
     return stored(paired.applyInArrow(lambda own, needed: _keep_states(own, needed, min_gain), _NODES), "nodes")
 
 
-def _as_series(rows: DataFrame, index: str, values: str | Column) -> pd.Series:
-    index, values = rows.select(index, values).toArrow().columns
-    return pd.Series(values.to_numpy(), index.to_numpy())
+def _collected(rows: DataFrame, index: str) -> pd.DataFrame:
+    return pd.DataFrame(columns_of(rows.toArrow())).set_index(index)
 
 
-def _sum_common(
-    batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast], tables: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """Sum for each text the weights of its common grams, under the root alone and under the whole tree."""
-    base, common = tables.value
-    base_weights, weights = np.append(base.to_numpy(), 0.0), np.append(common.to_numpy(), 0.0)
-    for run in text_runs(batches, _RUN_BYTES):
-        sums = {"doc": run["doc"], "score": np.zeros(len(run))}
-        for depth, (row, contexts, tokens) in enumerate(_walk(run, sieves)):
-            sums["score"] += np.bincount(row, weights[common.index.get_indexer(_gram(contexts, tokens))], len(run))
-            if depth == 0:
-                found = base.index.get_indexer(tokens)
-                gained = np.bincount(row, base_weights[found], len(run))
-                known = np.bincount(row[found >= 0], minlength=len(run))
-                sums |= {"base_score": gained, "n_known": known, "n_tokens": np.bincount(row)}
-        yield pa.record_batch(sums)
-
-
-def _list_rare(
-    batches: Iterator[pa.RecordBatch], depth: int, sieves: Sequence[Broadcast], tables: Broadcast, parts: int
-) -> Iterator[pa.RecordBatch]:
-    """List each text's grams of one depth that may have a weight, and that the broadcast tables lack."""
-    _, common = tables.value
-    for run in text_runs(batches, _RUN_BYTES):
-        *_, (row, contexts, tokens) = _walk(run, sieves[:depth])
-        grams = _gram(contexts, tokens)
+def _uses(texts: pa.RecordBatch, wave: int, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the rows and the hashes of some texts' grams that belong to a wave and may have a weight.
+
+    Wave 0 has the root's grams. The others are dealt by their hash into one more wave per depth: the depths differ
+    much in size, and the largest wave decides how much disk the scoring needs.
+    """
+    depths = _walk(texts, sieves[:-1])
+    row, grams, _ = next(depths)
+    if wave == 0:
+        yield row, grams
+        return
+    for (row, grams, _), sieve in zip(depths, sieves[1:], strict=True):
+        own = np.flatnonzero((grams.view(np.uint64) >> 32) * (len(sieves) - 1) >> 32 == wave - 1)
         # Only the root has weights for what it has seen once.
-        if depth > 0:
-            passed = _passes(sieves[depth].value, grams)
-            row, grams = row[passed], grams[passed]
-        rare = common.index.get_indexer(grams) < 0
-        digests = run["doc"].field("digest").take(row[rare])
-        yield pack(pa.table({"digest": digests, "gram": grams[rare]}), "gram", parts)
+        own = own.compress(_passes(sieve.value, grams.take(own)))
+        yield row.take(own), grams.take(own)
 
 
-def _sum_by(key: str, rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    which, keys = pd.factorize(rows[key])
-    return {key: keys} | {name: np.bincount(which, rows[name]).astype(float) for name in rows if name != key}
+def _in_wave(wave: int, max_depth: int) -> Column:
+    """Return whether `_uses` deals a node's gram into a wave. A state's gram is its context, of the depth before."""
+    of_root = F.expr("depth = 0 OR depth = 1 AND parent IS NOT NULL")
+    dealt = F.expr(f"shiftright(shiftrightunsigned(gram, 32) * {max_depth}, 32) = {wave - 1}")
+    return ~of_root & dealt if wave else of_root
+
 
+def _sums_of_wave(wave: int) -> dict[str, str]:
+    """Return the sums that a wave makes for each text, and what a node adds to each."""
+    of_root = {"base_score": "base", "n_known": "double(base > 0)", "n_tokens": "0D"}
+    return {"score": "weight"} | ({} if wave else of_root)
 
-def _weigh_rare(uses: pa.Table, terms: pa.Table, parts: int) -> pa.Table:
-    """Return blocks of what the terms of one part add up to in each text."""
-    rows = _matched(unpack(uses), _sum_by("gram", unpack(terms)), "gram")
-    del rows["gram"]
-    return pa.table(pack(pa.table(_sum_by("digest", rows)), "digest", parts))
+
+def _weigh_common(
+    batches: Iterator[pa.RecordBatch], wave: int, sieves: Sequence[Broadcast], common: Broadcast, parts: int
+) -> Iterator[pa.RecordBatch]:
+    """Yield two kinds of blocks for a wave: each rare `gram` with its `user`, and the texts' sums of common ones."""
+    known = common.value.index
+    weights, base_weights = np.append(common.value["weight"], 0.0), np.append(common.value["base"], 0.0)
+
+    def weigh(texts: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        row, grams = map(np.concatenate, zip(*_uses(texts, wave, sieves), strict=True))
+        found = known.get_indexer(grams)
+        terms = [weights.take(found)]
+        if wave == 0:
+            # The root's weight is positive for every token that it has seen.
+            base = base_weights.take(found)
+            terms += [base, base > 0, np.ones(len(row))]
+        sums = (np.bincount(row, values, len(texts)).astype(float) for values in terms)
+        rare = np.flatnonzero(found < 0)
+        # Text by text, the repeats of a digest compress well.
+        rare = rare[np.argsort(row[rare], kind="stable")]
+        digests = texts["doc"].field("digest").to_numpy()
+        return digests[row[rare]], grams[rare], digests, *sums
+
+    for run in text_runs(batches, _RUN_BYTES):
+        users, grams, digests, *sums = _in_portions(run, weigh)
+        rare = pack({"user": users, "gram": grams}, "gram", parts)
+        summed = _sum_by("digest", dict(zip(_sums_of_wave(wave), sums, strict=True), digest=digests))
+        yield from pa.concat_tables([rare, pack(summed, "digest", parts)], promote_options="default").to_batches()
+
+
+def _weigh_rare(blocks: pa.Table, terms: pa.Table, parts: int) -> pa.Table:
+    """Return blocks of what the common sums and the rare terms of one part add up to in each text."""
+    common = unpack(blocks)
+    uses = {"digest": common.pop("user"), "gram": common.pop("gram")}
+    rare = _matched(uses, _sum_by("gram", unpack(terms)), "gram")
+    return pack(_sum_by("digest", {name: np.append(common[name], rare[name]) for name in common}), "digest", parts)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted tree: the training corpus's numbers of `tokens` and of distinct ones, and its parameters.
 
-    `states` has the columns `context`, `parent`, `visits`, `escape` and `depth`, and `weights` has `gram`, `depth`,
-    `count` and `weight`. Both grow with the corpus. `sieves` holds a sieve for each depth from the root on.
+    `nodes` holds the `states` and the `weights` in one table, which grows with the corpus. `sieves` holds a sieve for
+    each depth from the root on.
     """
 
     tokens: int
     vocabulary: int
-    states: DataFrame
-    weights: DataFrame
+    nodes: DataFrame
     sieves: Sequence[Broadcast]
 
+    @property
+    def states(self) -> DataFrame:
+        """The kept contexts, with the columns `context`, `parent`, `visits`, `escape` and `depth`."""
+        return self.nodes.where("parent IS NOT NULL").selectExpr(
+            "gram AS context", "parent", "count AS visits", "pow(10, weight) AS escape", "depth"
+        )
+
+    @property
+    def weights(self) -> DataFrame:
+        """The grams of the root and of the states, with the columns `gram`, `depth`, `count` and `weight`."""
+        return self.nodes.where("parent IS NULL").select("gram", "depth", "count", "weight")
+
     def score(self, docs: DataFrame, common_grams: int = 1_000_000) -> DataFrame:
         """Return for each document its log10 probability under the tree (`score`) and the root (`base_score`).
 
@@ -302,52 +400,45 @@ class SuffixTree:
         the result.
         """
         texts = keyed_bytes(docs)
-        escapes = self.states.selectExpr("context", "depth - 1", "visits", "log10(escape)", "NULL")
-        terms = self.weights.withColumn("base", F.expr("IF(depth = 0, weight, NULL)")).union(escapes)
+        terms = self.nodes.withColumn("base", F.expr("IF(depth = 0, weight, 0D)"))
         is_common = F.col("count") >= self.tokens / common_grams
-        base = _as_series(self.weights.where(is_common).where("depth = 0"), "gram", "weight")
-        common = terms.where(is_common).groupBy("gram").agg(F.sum("weight").alias("weight"))
-        tables = docs.sparkSession.sparkContext.broadcast((base, _as_series(common, "gram", "weight")))
-
-        sums = f"{DOC}, score DOUBLE, base_score DOUBLE, n_known LONG, n_tokens LONG"
-        sum_common = partial(_sum_common, sieves=self.sieves[:-1], tables=tables)
-        sums = stored(texts.mapInArrow(sum_common, sums), "common-sums")
-        sums = sums.withColumn("digest", F.col("doc.digest"))
-        parts = _parts(docs, max(self.tokens, sums.select(F.sum("n_tokens")).first()[0] or 0))
-
-        def rare_sums(depth: int) -> DataFrame:
-            """Join the rare grams of one depth. Storing their sums frees the disk for the next."""
-            of_root = ("coalesce(base, 0) AS rare_base", "double(base IS NOT NULL) AS rare_known") * (depth == 0)
-            own = terms.where(~is_common & (F.col("depth") == depth)).selectExpr("gram", "weight AS rare", *of_root)
-            added = own.withColumnRenamed("gram", "digest")
-            list_rare = partial(_list_rare, depth=depth, sieves=self.sieves, tables=tables, parts=parts)
+        common = terms.where(is_common).groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("weight", "base")))
+        common = docs.sparkSession.sparkContext.broadcast(_collected(common, "gram"))
+
+        def wave_sums(wave: int, tokens: int) -> DataFrame:
+            """Sum the weights of one wave for each distinct text. Storing the sums frees the disk for the next."""
+            parts = _parts(docs, max(self.tokens, tokens))
+            rare = terms.where(~is_common & _in_wave(wave, len(self.sieves) - 1))
+            rare = rare.selectExpr("gram", *(f"{term} AS {name}" for name, term in _sums_of_wave(wave).items()))
+            sums = rare.withColumnRenamed("gram", "digest")
+            weigh_common = partial(_weigh_common, wave=wave, sieves=self.sieves, common=common, parts=parts)
             totals = (
-                texts.mapInArrow(list_rare, block_schema(digest="LONG", gram="LONG"))
+                texts.mapInArrow(weigh_common, block_schema(user="long", gram="long", **types_of(sums)))
                 .groupBy("part")
-                .cogroup(by_part(own, "gram", parts))
-                .applyInArrow(lambda uses, known: _weigh_rare(uses, known, parts), block_schema(**dict(added.dtypes)))
+                .cogroup(by_part(rare, "gram", parts))
+                .applyInArrow(lambda uses, known: _weigh_rare(uses, known, parts), block_schema(**types_of(sums)))
                 .groupBy("part")
-                .applyInArrow(lambda blocks: pa.table(_sum_by("digest", unpack(blocks))), added.schema)
+                .applyInArrow(lambda blocks: pa.table(_sum_by("digest", unpack(blocks))), sums.schema)
             )
-            return stored(totals, "rare-sums")
+            return stored(totals, "wave-sums")
 
-        rare = (
-            union_all([rare_sums(depth) for depth in range(len(self.sieves))])
+        keys = stored(texts.select("doc", "doc.digest", F.length("text").alias("size")), "scored-keys")
+        of_root = wave_sums(0, _sum_of(keys, "size") // _BYTES_PER_TOKEN)
+        tokens = _sum_of(of_root, "n_tokens")
+        totals = (
+            union_all([of_root, *(wave_sums(wave, tokens) for wave in range(1, len(self.sieves)))])
             .groupBy("digest")
-            .agg(*(F.sum(name).alias(name) for name in ("rare", "rare_base", "rare_known")))
-            .join(sums.groupBy("digest").agg(F.count("*").alias("repeats")), "digest")
+            .agg(*(F.sum(name).alias(name) for name in _sums_of_wave(0)))
+            .join(keys.groupBy("digest").agg(F.count("*").alias("repeats")), "digest")
+            .selectExpr("digest", *(f"{name} / repeats AS {name}" for name in _sums_of_wave(0)))
         )
         as_if_unseen = F.col("n_tokens") * -math.log10(self.tokens + self.vocabulary + 1)
-
-        def share(name: str) -> Column:
-            return F.coalesce(F.col(name) / F.col("repeats"), F.lit(0))
-
-        return join_lookup(sums, stored(rare, "rare-totals"), ["digest"]).select(
+        return join_lookup(keys, stored(totals, "text-totals"), ["digest"]).select(
             "doc",
-            "n_tokens",
-            (F.col("n_known") + share("rare_known")).cast("long").alias("n_known"),
-            (as_if_unseen + F.col("base_score") + share("rare_base")).alias("base_score"),
-            (as_if_unseen + F.col("score") + share("rare")).alias("score"),
+            F.col("n_tokens").cast("long").alias("n_tokens"),
+            F.col("n_known").cast("long").alias("n_known"),
+            (as_if_unseen + F.col("base_score")).alias("base_score"),
+            (as_if_unseen + F.col("score")).alias("score"),
         )
 
 
@@ -361,30 +452,24 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_gain: float = 0.5)
     Repeated rows all count. Without documents the tree is a root that gives every token the probability 1.
     """
     texts, broadcast = keyed_bytes(docs).select("text"), docs.sparkSession.sparkContext.broadcast
-    counts = texts.mapInArrow(_count_tokens, "gram LONG, count LONG")
-    counts = stored(counts.groupBy("gram").agg(F.sum("count").alias("count")), "token-counts")
+    counts = stored(_token_counts(texts), "token-counts")
     tokens, vocabulary = counts.select(F.sum("count"), F.count("*")).fillna(0).first()
     probability = ((F.col("count") + 1) / (tokens + vocabulary + 1)).alias("probability")
     root = counts.select("gram", F.lit(_ROOT).cast("long").alias("parent_gram"), "count", probability)
     parts = _parts(docs, tokens)
-    sieves = [broadcast(_sieve(root, parts))]
+    repeated = root.where("count > 1").select("gram")
+    sieves = [broadcast(_sieve(repeated, lambda rows: rows["gram"].to_numpy(), repeated.count(), parts))]
 
-    def grow(shorter: DataFrame, depth: int) -> list[DataFrame]:
+    def grow(shorter: GroupedData, depth: int) -> list[DataFrame]:
         """Return the nodes of each depth from this one on. A depth's transitions are freed once it is pruned."""
         if depth > max_depth:
             return [root.limit(0).selectExpr("gram", "count", "0D AS weight", "0L AS parent", "0 AS depth")]
         with ExitStack() as level:
             with stored_briefly(_count_transitions(texts, sieves, parts), "transitions") as transitions:
                 linked = level.enter_context(stored_briefly(_linked(transitions, shorter, parts), "grams"))
-            grams = _smoothed(linked)
-            sieves.append(broadcast(_sieve(grams, parts)))
-            deeper = grow(grams, depth + 1)
+                sieves.append(broadcast(_sieve(transitions, _grams_of, count_rows(transitions), parts)))
+            deeper = grow(read_by_part(linked, _as_grams, _GRAMS, "gram", parts), depth + 1)
             return [_nodes(linked, deeper[0], min_gain, parts).withColumn("depth", F.lit(depth)), *deeper]
 
-    nodes = union_all(grow(root, 1))
-    states = nodes.where("parent IS NOT NULL").selectExpr(
-        "gram AS context", "parent", "count AS visits", "pow(10, weight) AS escape", "depth"
-    )
-    weights = root.selectExpr("gram", "0 AS depth", "count", "log10(count + 1) AS weight")
-    weights = weights.union(nodes.where("parent IS NULL").select(*weights.columns))
-    return SuffixTree(tokens, vocabulary, states, weights, sieves)
+    of_root = counts.selectExpr("gram", "count", "log10(count + 1) AS weight", "bigint(NULL) AS parent", "0 AS depth")
+    return SuffixTree(tokens, vocabulary, union_all([of_root, *grow(by_part(root, "gram", parts), 1)]), sieves)

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starwright.llm import suffix_tree
 from starwright.llm.queries import language_model_scores
 from starwright.llm.suffix_tree import fit_suffix_tree
 from starwright.llm.tasks import span_hashes
+from starwright.session import session_settings
 from starwright.sources import folders
 from tests.llm.made_up import fold_of, rows_of
 from tests.support import assert_same_rows
@@ -130,3 +132,35 @@ def test_a_fit_in_many_parts_scores_alike_and_leaves_only_the_tree_on_disk(docs_
     assert {path.name.split("-")[1] for path in tmp_path.glob("starwright-*")} == {"token", "nodes"}
     scores = tree.score(docs_of(texts * 2), common_grams=1).orderBy("doc").collect()
     assert [row.score for row in scores] == pytest.approx(list(map(PlainTree(texts).score, texts * 2)))
+
+
+def python_operators_in_a_row(plan, above=0):
+    """Return the most Python operators that rows pass through between two shuffles of a physical plan."""
+    name, children = plan.nodeName(), plan.children()
+    own = 0 if "Exchange" in name else above + any(kind in name for kind in ("Arrow", "Pandas", "Python"))
+    return max([own, *(python_operators_in_a_row(children.apply(nth), own) for nth in range(children.size()))])
+
+
+def test_no_task_needs_more_than_one_python_worker(spark, docs_of, monkeypatch):
+    workers, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        workers.append(python_operators_in_a_row(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        docs = docs_of(["a x y b", "c x y d"] * 2)
+        fit_suffix_tree(docs).score(docs)
+    assert max(workers) == 1
+
+
+@pytest.mark.parametrize("max_depth", [0, 1, 2, 4])
+def test_rare_grams_count_once_in_a_tree_of_any_depth(docs_of, max_depth):
+    random_ = random.Random(7)
+    texts = [" ".join(random_.choices(["a x y z b", "c x y z d", "e", "f"], k=size)) for size in range(30)]
+    tree, plain = fit_suffix_tree(docs_of(texts[:25]), max_depth), PlainTree(texts[:25], max_depth)
+    assert tree.states.count() == len(plain.states)
+    assert tree.weights.where("depth = 0").count() == len(plain.counts[()])
+    scores = tree.score(docs_of(texts), common_grams=1).orderBy("doc").collect()
+    assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)))
