@@ -2,7 +2,7 @@
 
 A row of a few numbers costs more to shuffle and sort than its values do. A *block* is one row that holds many of
 them, all with keys of the same `part`. Each column's values are one binary cell, which Spark copies without visiting
-them. The cell's name ends in their type, `long` or `double`. Values are never null.
+them. The cell's name ends in their type, `int`, `long` or `double`. Values are never null.
 
 A step that feeds another grouping should `pack` its own result. Two Python operators in one stage take two workers
 per task. These outlive the stage, and each goes on to load its own copy of what is broadcast.
@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starwright.llm.tasks import SPREAD
+from starwright.llm.tasks import SPREAD, starts_run
 
 Columns = dict[str, np.ndarray]
 
 _PACKED_BYTES = 6 << 20
-_VALUE_BYTES = 8
-_DTYPES = {"long": np.dtype(np.int64), "double": np.dtype(np.float64)}
+_DTYPES = {"int": np.dtype(np.int32), "long": np.dtype(np.int64), "double": np.dtype(np.float64)}
 _TYPES = {dtype: kind for kind, dtype in _DTYPES.items()}
 
 
@@ -38,32 +37,84 @@ def columns_of(rows: pa.Table) -> Columns:
     return {name: rows[name].to_numpy() for name in rows.column_names}
 
 
-def pack(rows: Columns, key: str, parts: int) -> pa.Table:
-    """Return a block for each part that the rows have. `key` is a column of longs."""
-    part = ((rows[key].view(np.uint64) * SPREAD >> 32) % parts).astype(np.min_scalar_type(parts))
+def taken(rows: Columns, places: np.ndarray) -> Columns:
+    return {name: values.take(places) for name, values in rows.items()}
+
+
+def share_of(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """Return in which of so many equal ranges each 64-bit hash lies."""
+    share = hashes.view(np.uint64) >> 32
+    share *= shares
+    share >>= 32
+    return share.astype(np.min_scalar_type(shares))
+
+
+def _spread(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) * SPREAD
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct ones of some longs, the order that brings equal ones together, and where each starts in it.
+
+    The keys come part by part for any number of parts, so that `pack` reads them in sequence.
+    """
+    # Sorting values is several times faster than sorting places, so each key carries its place in its lowest bits.
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = _spread(keys)
+    order &= ~low_bits
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    keys = keys.take(order)
+    # Keys that differ in those bits alone may still be mixed.
+    spread = _spread(keys)
+    if (spread[1:] < spread[:-1]).any():
+        exact = np.argsort(spread, kind="stable")
+        keys, order = keys.take(exact), order.take(exact)
+    starts = np.flatnonzero(starts_run(keys))
+    return keys.take(starts), order, starts
+
+
+def pack_into(rows: Columns, part: np.ndarray) -> pa.Table:
+    """Return a block for each part that the rows have, given each row's."""
     order, sizes = np.argsort(part, kind="stable"), np.bincount(part)
     filled = np.flatnonzero(sizes).astype(np.int32)
-    _, offsets = pa.array(np.append(0, np.cumsum(sizes[filled])) * _VALUE_BYTES, pa.int32()).buffers()
+    bounds = np.append(0, np.cumsum(sizes[filled]))
     blocks = {"part": filled}
-    for name, values in rows.items():
-        buffers = [None, offsets, pa.py_buffer(values[order])]
+    for name, values in taken(rows, order).items():
+        _, offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()
+        buffers = [None, offsets, pa.py_buffer(values)]
         blocks[f"{name}_{_TYPES[values.dtype]}"] = pa.Array.from_buffers(pa.binary(), len(filled), buffers)
     return pa.table(blocks)
 
 
+def pack(rows: Columns, key: str, parts: int) -> pa.Table:
+    """Return a block for each part that the rows have. `key` is a column of longs."""
+    return pack_into(rows, share_of(_spread(rows[key]), parts))
+
+
+def _bytes_of(cells: pa.Array) -> pa.Buffer:
+    """Return the content of binary cells without nulls, which Arrow holds end to end."""
+    _, offsets, content = cells.buffers()
+    bounds = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(cells.type) else np.int32)
+    return content[bounds[cells.offset] : bounds[cells.offset + len(cells)]]
+
+
 def unpack(blocks: pa.Table) -> Columns:
     """Return the columns of the rows in some blocks. Where kinds of blocks are mixed, each fills its own columns."""
     rows = {}
     for column in blocks.drop_columns("part").column_names:
         name, kind = column.rsplit("_", 1)
-        values = b"".join(cell.as_buffer() for cell in blocks[column] if cell.is_valid)
+        values = b"".join(_bytes_of(cells) for cells in blocks[column].drop_null().chunks if len(cells))
         rows[name] = np.frombuffer(values, _DTYPES[kind])
     return rows
 
 
 def count_rows(blocks: DataFrame) -> int:
     """Return how many rows some blocks hold."""
-    return (blocks.select(F.sum(F.length(blocks.columns[-1]))).first()[0] or 0) // _VALUE_BYTES
+    column = blocks.columns[-1]
+    return (blocks.select(F.sum(F.length(column))).first()[0] or 0) // _DTYPES[column.rsplit("_", 1)[1]].itemsize
 
 
 def _pack_all(
@@ -80,11 +131,16 @@ def _pack_all(
         yield from pack(read(pa.Table.from_batches(held)), key, parts).to_batches()
 
 
+def read_blocks(source: DataFrame, read: Callable[[pa.Table], Columns], schema: str, key: str, parts: int) -> DataFrame:
+    """Pack what `read` makes of each portion of a source into blocks."""
+    return source.mapInArrow(partial(_pack_all, read=read, key=key, parts=parts), schema)
+
+
 def read_by_part(
     source: DataFrame, read: Callable[[pa.Table], Columns], schema: str, key: str, parts: int
 ) -> GroupedData:
     """Pack what `read` makes of each portion of a source into blocks, and group those so that equal keys meet."""
-    return source.mapInArrow(partial(_pack_all, read=read, key=key, parts=parts), schema).groupBy("part")
+    return read_blocks(source, read, schema, key, parts).groupBy("part")
 
 
 def by_part(rows: DataFrame, key: str, parts: int) -> GroupedData:

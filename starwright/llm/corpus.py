@@ -15,8 +15,15 @@ DOC = "doc STRUCT<doc_id: LONG, digest: LONG>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 << 20
-# A reader holds thousands of a row group's rows at once, however wide they are.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+_WIDE_ROWS = {
+    # A reader holds thousands of a row group's rows at once, however wide they are.
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    # Large binary cells neither repeat nor are searched, and much of them doesn't compress.
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,14 +83,22 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def _written_wide(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.options(**_WIDE_ROWS).parquet(folder / "rows", partitionBy=partition_by, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder / "rows")
+
+
+def stored_wide(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Like `stored`, for rows with large binary cells."""
+    return _written_wide(rows, Folder.scratch(rows.sparkSession, label), partition_by)
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `stored`, but also free the written rows when a `with` block ends."""
-    spark = rows.sparkSession
-    with Folder.brief_scratch(spark, label) as folder:
-        with session_settings(spark, _FREE_SHUFFLES):
-            rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder / "rows", compression="zstd")
-        yield spark.read.schema(rows.schema).parquet(folder / "rows")
+    """Like `stored_wide`, but also free the written rows when a `with` block ends."""
+    with Folder.brief_scratch(rows.sparkSession, label) as folder:
+        yield _written_wide(rows, folder)
 
 
 def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:

@@ -14,6 +14,7 @@ Most long grams occur once and have no weight. A *sieve*, a bitmap of the hashes
 these out of the shuffles. It never stops a repeated gram, so its size affects the work but not the result.
 
 Tokens, grams and texts are known by 64-bit hashes. Grams are shuffled in blocks, in more parts the more there are.
+The tree is stored in blocks too, by the *wave* of the scoring that needs them; waves take turns on the disk.
 """
 
 import math
@@ -36,13 +37,17 @@ from starwright.llm.blocks import (
     by_part,
     columns_of,
     count_rows,
+    grouped,
     pack,
+    pack_into,
+    read_blocks,
     read_by_part,
-    types_of,
+    share_of,
+    taken,
     unpack,
 )
-from starwright.llm.corpus import keyed_bytes, stored, stored_briefly
-from starwright.llm.tasks import span_hashes, text_runs
+from starwright.llm.corpus import keyed_bytes, stored, stored_briefly, stored_wide
+from starwright.llm.tasks import span_hashes, starts_run, text_runs
 from starwright.operators.rows import union_all
 from starwright.operators.skew import join_lookup
 
@@ -58,10 +63,14 @@ _MAX_SIEVE_CELLS = 1 << 21
 _TOKENS_PER_PART = 1_500_000
 # The steps that count the tokens are sized by this estimate.
 _BYTES_PER_TOKEN = 8
-_COUNTS = block_schema(gram="long", token="long", count="long")
+# These are the counts of one run, whose texts have under 2**31 bytes.
+_COUNTS = block_schema(gram="long", token="long", count="int")
 _GRAMS = block_schema(gram="long", parent_gram="long", count="long", probability="double")
-# The rows of one depth of a tree: states, which have a parent, and the grams that they have seen twice.
-_NODES = "gram LONG, count LONG, weight DOUBLE, parent LONG"
+# The blocks of one depth of a tree: of states, which have a parent, and of the grams that they have seen twice.
+_NODES = block_schema(gram="long", count="long", weight="double", parent="long")
+_WEIGHTS = "gram LONG, count LONG, weight DOUBLE"
+# The sums that wave 0 makes for each text, and what a gram of the root adds to each.
+_ROOT_TERMS = {"score": "weight", "base_score": "weight", "n_known": "1D", "n_tokens": "0D"}
 
 
 def _parts(docs: DataFrame, tokens: int) -> int:
@@ -75,11 +84,15 @@ def _sum_of(rows: DataFrame, values: str | Column) -> int:
 
 def _rotated(hashes: np.ndarray, times: int) -> np.ndarray:
     bits, distance = hashes.view(np.uint64), times * _ROTATION % 64
-    return (bits << distance | bits >> -distance % 64).view(np.int64)
+    rotated = bits << distance
+    rotated |= bits >> -distance % 64
+    return rotated.view(np.int64)
 
 
 def _gram(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return _rotated(context, 1) ^ token
+    gram = _rotated(context, 1)
+    gram ^= token
+    return gram
 
 
 def _tokenize(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +101,10 @@ def _tokenize(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     bytes_so_far = np.cumsum(pc.binary_length(ended).to_numpy())
     data = ended.buffers()[2].slice(0, bytes_so_far[-1]).to_pybytes()
     codes = np.frombuffer(data, np.uint8)
-    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
-    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    is_space = codes - ord("\t") <= ord("\r") - ord("\t")
+    is_space |= codes == ord(" ")
+    # The data starts with a space, after which words and spaces take turns.
+    starts, ends = np.flatnonzero(starts_run(is_space))[1:].reshape(-1, 2).T
     tokens_so_far = np.searchsorted(starts, bytes_so_far)
     return span_hashes(data, starts, ends).view(np.int64), np.diff(tokens_so_far, prepend=0)
 
@@ -118,32 +133,28 @@ def _sieve(repeated: DataFrame, grams_of: Callable[[pa.Table], np.ndarray], coun
 
 
 def _passes(sieve: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    octets = sieve.view(np.uint8).take((grams >> 3) & (sieve.nbytes - 1))
-    return ((octets >> (grams.astype(np.uint8) & 7)) & 1).view(bool)
+    places = grams >> 3
+    places &= sieve.nbytes - 1
+    return ((sieve.view(np.uint8).take(places) >> (grams.astype(np.uint8) & 7)) & 1).view(bool)
 
 
-def _walk(texts: pa.RecordBatch, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield the grams of some texts depth by depth, as their rows, hashes and last tokens.
+def _deepest(texts: pa.RecordBatch, depth: int, sieve: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes and the last tokens of those grams of a depth that can have occurred twice in training.
 
-    The root gets all tokens. Each sieve leads one depth further, to the grams that can have occurred twice in
-    training: those that pass it both without their first word and without their last.
+    These pass the `sieve` of the depth before, both without their first word and without their last.
     """
     tokens, sizes = _tokenize(texts)
-    row, grams = np.repeat(np.arange(len(texts)), sizes), tokens
-    yield row, grams, tokens
-    # Whether each gram and the next overlap in one text, so that they make a longer one.
-    adjacent = row[:-1] == row[1:]
-    for sieve in sieves:
-        passed = _passes(sieve.value, grams)
-        first = np.flatnonzero(passed[:-1] & passed[1:] & adjacent)
-        row, tokens, adjacent = row.take(first), tokens[1:].take(first), np.diff(first) == 1
-        grams = _gram(grams.take(first), tokens)
-        yield row, grams, tokens
-
-
-def _deepest(texts: pa.RecordBatch, sieves: Sequence[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
-    *_, (_, grams, tokens) = _walk(texts, sieves)
-    return grams, tokens
+    shorter = tokens
+    for length in range(1, depth):
+        shorter = _gram(shorter[:-1], tokens[length:])
+    passed = _passes(sieve.value, shorter)
+    wanted = np.zeros(len(tokens), bool)
+    wanted[:-depth] = passed[:-1] & passed[1:]
+    # A gram that starts among a text's last tokens would reach into the next text.
+    wanted[np.cumsum(sizes) - np.minimum.outer(np.arange(1, depth + 1), sizes)] = False
+    first = np.flatnonzero(wanted)
+    last_tokens = tokens[depth:].take(first)
+    return _gram(shorter.take(first), last_tokens), last_tokens
 
 
 def _in_portions(run: pa.RecordBatch, step: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> list[np.ndarray]:
@@ -159,8 +170,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
 
 
 def _sum_by(key: str, rows: Columns) -> Columns:
-    which, keys = pd.factorize(rows[key])
-    return {key: keys} | {name: np.bincount(which, rows[name]).astype(rows[name].dtype) for name in rows if name != key}
+    keys, order, starts = grouped(rows[key])
+    return {key: keys} | {name: np.add.reduceat(rows[name].take(order), starts) for name in rows if name != key}
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -173,33 +184,32 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 
 
 def _count_deepest(
-    batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast], parts: int
+    batches: Iterator[pa.RecordBatch], depth: int, sieve: Broadcast, parts: int
 ) -> Iterator[pa.RecordBatch]:
     for run in text_runs(batches, _RUN_BYTES):
-        grams, tokens = _in_portions(run, partial(_deepest, sieves=sieves))
-        yield from pack(_totals(grams, tokens), "gram", parts).to_batches()
-
-
-def _totals(gram: np.ndarray, token: np.ndarray, count: np.ndarray | None = None) -> Columns:
-    """Return each gram once, with its last token and its summed count."""
-    which, grams = pd.factorize(gram)
-    tokens = np.empty_like(grams)
-    tokens[which] = token
-    return {"gram": grams, "token": tokens, "count": np.bincount(which, count).astype(np.int64)}
+        grams, tokens = _in_portions(run, partial(_deepest, depth=depth, sieve=sieve))
+        grams, order, starts = grouped(grams)
+        counts = np.diff(starts, append=len(order)).astype(np.int32)
+        totals = {"gram": grams, "token": tokens.take(order.take(starts)), "count": counts}
+        yield from pack(totals, "gram", parts).to_batches()
 
 
 def _keep_repeated(blocks: pa.Table, parts: int) -> pa.Table:
-    totals = _totals(**unpack(blocks))
-    gram, token, count = (values[totals["count"] > 1] for values in totals.values())
-    return pack({"context": _rotated(gram ^ token, -1), "token": token, "count": count}, "context", parts)
+    rows = unpack(blocks)
+    grams, order, starts = grouped(rows["gram"])
+    counts = np.add.reduceat(rows["count"].take(order), starts, dtype=np.int64)
+    repeated = np.flatnonzero(counts > 1)
+    token = rows["token"][order[starts[repeated]]]
+    transitions = {"context": _rotated(grams[repeated] ^ token, -1), "token": token, "count": counts[repeated]}
+    return pack(transitions, "context", parts)
 
 
-def _count_transitions(texts: DataFrame, sieves: Sequence[Broadcast], parts: int) -> DataFrame:
-    """Count over all texts which tokens follow the contexts that have as many words as there are sieves.
+def _count_transitions(texts: DataFrame, depth: int, sieve: Broadcast, parts: int) -> DataFrame:
+    """Count over all texts which tokens follow the contexts of `depth` words, given the sieve of those contexts.
 
     The result is in blocks by context. A transition seen once keeps nothing after the discount, so it needs no row.
     """
-    counts = texts.mapInArrow(partial(_count_deepest, sieves=tuple(sieves), parts=parts), _COUNTS)
+    counts = texts.mapInArrow(partial(_count_deepest, depth=depth, sieve=sieve, parts=parts), _COUNTS)
     transitions = block_schema(context="long", token="long", count="long")
     return counts.groupBy("part").applyInArrow(lambda blocks: _keep_repeated(blocks, parts), transitions)
 
@@ -217,7 +227,7 @@ def _matched(rows: Columns, known: Columns, key: str) -> Columns:
         keys, known = keys[first], {name: values[first] for name, values in known.items()}
     found = keys.get_indexer(rows[key])
     kept = np.flatnonzero(found >= 0)
-    return {name: rows[name][kept] for name in rows} | {name: known[name][found[kept]] for name in known}
+    return taken(rows, kept) | taken(known, found.take(kept))
 
 
 def _add_context(transitions: pa.Table, shorter: pa.Table, parts: int) -> pa.Table:
@@ -266,7 +276,16 @@ def _as_grams(linked: pa.Table) -> Columns:
     return {name: rows[name] for name in ("gram", "parent_gram", "count", "probability")}
 
 
-def _keep_states(transitions: pa.Table, parents: pa.Table, min_gain: float) -> pa.Table:
+def _wave_of(grams: np.ndarray, depth: int, max_depth: int) -> np.ndarray:
+    """Return the wave in which each gram of a depth is scored.
+
+    Wave 0 has the root's grams. The others are dealt by their hash into one more wave per depth: the depths differ
+    much in size, and the largest wave decides how much disk the scoring needs.
+    """
+    return share_of(grams, max_depth) + 1 if depth else np.zeros(len(grams), np.uint8)
+
+
+def _keep_states(transitions: pa.Table, parents: pa.Table, min_gain: float, depth: int, max_depth: int) -> pa.Table:
     """Test each context's gain: its divergence from its parent, in nats over all visits, per stored transition."""
     rows = _smoothed(transitions)
     which, contexts = pd.factorize(rows["context"])
@@ -278,53 +297,69 @@ def _keep_states(transitions: pa.Table, parents: pa.Table, min_gain: float) -> p
     stored_tokens = np.bincount(which, probability * np.log(probability / inherited))
     other_tokens = escape * (1 - np.bincount(which, inherited)) * np.log(escape)
     gain = visits * (stored_tokens + other_tokens) / np.bincount(which)
-    kept = (gain >= min_gain) | pd.Index(contexts).isin(unpack(parents)["context"])
-    states = pa.table({"gram": contexts, "count": visits, "weight": np.log10(escape), "parent": parent})
-    weight = np.log10(probability / (escapes * inherited))
-    grams = pa.table({"gram": rows["gram"], "count": rows["count"], "weight": weight})
-    return pa.concat_tables([states.filter(kept), grams.filter(kept[which])], promote_options="default")
+    kept = (gain >= min_gain) | pd.Index(contexts).isin(unpack(parents)["parent"])
+    states = {"gram": contexts, "count": visits, "weight": np.log10(escape), "parent": parent}
+    grams = {"gram": rows["gram"], "count": rows["count"], "weight": np.log10(probability / (escapes * inherited))}
+    states, grams = taken(states, np.flatnonzero(kept)), taken(grams, np.flatnonzero(kept[which]))
+    # A state's gram is its context, of the depth before.
+    of_states = pack_into(states, _wave_of(states["gram"], depth - 1, max_depth))
+    of_grams = pack_into(grams, _wave_of(grams["gram"], depth, max_depth))
+    return pa.concat_tables([of_states, of_grams], promote_options="default")
 
 
-def _nodes(linked: DataFrame, longer: DataFrame, min_gain: float, parts: int) -> DataFrame:
+def _nodes(linked: DataFrame, longer: DataFrame, min_gain: float, depth: int, max_depth: int, parts: int) -> DataFrame:
     """Return the contexts that pass the divergence test or are the parent of a `longer` state, and their grams."""
-    parents = longer.selectExpr("parent AS context").dropna()
-    paired = linked.groupBy("part").cogroup(by_part(parents, "context", parts))
-    return stored(paired.applyInArrow(lambda own, needed: _keep_states(own, needed, min_gain), _NODES), "nodes")
+    parents = longer.select("part", "parent_long").dropna()
+    paired = linked.groupBy("part").cogroup(read_by_part(parents, unpack, block_schema(parent="long"), "parent", parts))
+    kept = paired.applyInArrow(lambda own, needed: _keep_states(own, needed, min_gain, depth, max_depth), _NODES)
+    return stored_wide(kept, "nodes", partition_by="part").withColumn("depth", F.lit(depth))
+
+
+def _node_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in map(pa.table, batches):
+        for nth, depth in enumerate(blocks["depth"]):
+            rows = unpack(blocks.slice(nth, 1).drop_columns("depth"))
+            size = len(rows["gram"])
+            parent = rows["parent"] if len(rows["parent"]) else pa.nulls(size, pa.int64())
+            yield pa.record_batch(rows | {"parent": parent, "depth": pa.repeat(depth, size)})
 
 
 def _collected(rows: DataFrame, index: str) -> pd.DataFrame:
     return pd.DataFrame(columns_of(rows.toArrow())).set_index(index)
 
 
-def _uses(texts: pa.RecordBatch, wave: int, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the rows and the hashes of some texts' grams that belong to a wave and may have a weight.
+def _uses(tokens: np.ndarray, wave: int, sieves: Sequence[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the first places and the hashes of the grams that belong to a wave from 1 on and may have a weight.
 
-    Wave 0 has the root's grams. The others are dealt by their hash into one more wave per depth: the depths differ
-    much in size, and the largest wave decides how much disk the scoring needs.
+    A gram that reaches into the next text has an end token in its context, so it equals none of the tree's.
     """
-    depths = _walk(texts, sieves[:-1])
-    row, grams, _ = next(depths)
-    if wave == 0:
-        yield row, grams
-        return
-    for (row, grams, _), sieve in zip(depths, sieves[1:], strict=True):
-        own = np.flatnonzero((grams.view(np.uint64) >> 32) * (len(sieves) - 1) >> 32 == wave - 1)
-        # Only the root has weights for what it has seen once.
-        own = own.compress(_passes(sieve.value, grams.take(own)))
-        yield row.take(own), grams.take(own)
+    grams, max_depth = tokens, len(sieves) - 1
+    for depth in range(1, max_depth + 1):
+        shorter, grams = grams, _gram(grams[:-1], tokens[depth:])
+        # Reading a sieve costs far more than hashing, so each test gets only the grams that passed the one before.
+        own = np.flatnonzero(_wave_of(grams, depth, max_depth) == wave)
+        for sieve, hashes in (sieves[depth], grams), (sieves[depth - 1], shorter), (sieves[depth - 1], shorter[1:]):
+            own = own.compress(_passes(sieve.value, hashes.take(own)))
+        yield own, grams.take(own)
+
 
+def _sums_of_wave(wave: int) -> list[str]:
+    """Return the sums that a wave makes for each text."""
+    return ["score"] if wave else list(_ROOT_TERMS)
 
-def _in_wave(wave: int, max_depth: int) -> Column:
-    """Return whether `_uses` deals a node's gram into a wave. A state's gram is its context, of the depth before."""
-    of_root = F.expr("depth = 0 OR depth = 1 AND parent IS NOT NULL")
-    dealt = F.expr(f"shiftright(shiftrightunsigned(gram, 32) * {max_depth}, 32) = {wave - 1}")
-    return ~of_root & dealt if wave else of_root
 
+def _common_weights(batches: Iterator[pa.RecordBatch], min_count: float) -> Iterator[pa.RecordBatch]:
+    for blocks in map(pa.table, batches):
+        rows = unpack(blocks)
+        yield pa.record_batch(taken(rows, np.flatnonzero(rows["count"] >= min_count)))
 
-def _sums_of_wave(wave: int) -> dict[str, str]:
-    """Return the sums that a wave makes for each text, and what a node adds to each."""
-    of_root = {"base_score": "base", "n_known": "double(base > 0)", "n_tokens": "0D"}
-    return {"score": "weight"} | ({} if wave else of_root)
+
+def _rare_terms(blocks: pa.Table, wave: int, min_count: float) -> Columns:
+    """Return what the rare ones of some nodes below the root add to the sums of a wave."""
+    rows = unpack(blocks)
+    rare = np.flatnonzero(rows["count"] < min_count)
+    terms = dict.fromkeys(_sums_of_wave(wave), np.zeros(len(rare)))
+    return {"gram": rows["gram"].take(rare)} | terms | {"score": rows["weight"].take(rare)}
 
 
 def _weigh_common(
@@ -335,19 +370,22 @@ def _weigh_common(
     weights, base_weights = np.append(common.value["weight"], 0.0), np.append(common.value["base"], 0.0)
 
     def weigh(texts: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        row, grams = map(np.concatenate, zip(*_uses(texts, wave, sieves), strict=True))
+        grams, sizes = _tokenize(texts)
+        row = np.repeat(np.arange(len(texts)), sizes)
+        if wave:
+            places, grams = map(np.concatenate, zip(*_uses(grams, wave, sieves), strict=True))
+            row = row.take(places)
         found = known.get_indexer(grams)
-        terms = [weights.take(found)]
+        sums = [np.bincount(row, weights.take(found), len(texts))]
         if wave == 0:
             # The root's weight is positive for every token that it has seen.
-            base = base_weights.take(found)
-            terms += [base, base > 0, np.ones(len(row))]
-        sums = (np.bincount(row, values, len(texts)).astype(float) for values in terms)
+            base, firsts = base_weights.take(found), np.cumsum(sizes) - sizes
+            sums += [np.add.reduceat(base, firsts), np.add.reduceat(base > 0, firsts), sizes]
         rare = np.flatnonzero(found < 0)
         # Text by text, the repeats of a digest compress well.
         rare = rare[np.argsort(row[rare], kind="stable")]
         digests = texts["doc"].field("digest").to_numpy()
-        return digests[row[rare]], grams[rare], digests, *sums
+        return digests[row[rare]], grams[rare], digests, *(values.astype(float) for values in sums)
 
     for run in text_runs(batches, _RUN_BYTES):
         users, grams, digests, *sums = _in_portions(run, weigh)
@@ -368,15 +406,22 @@ def _weigh_rare(blocks: pa.Table, terms: pa.Table, parts: int) -> pa.Table:
 class SuffixTree:
     """A fitted tree: the training corpus's numbers of `tokens` and of distinct ones, and its parameters.
 
-    `nodes` holds the `states` and the `weights` in one table, which grows with the corpus. `sieves` holds a sieve for
-    each depth from the root on.
+    `root` has each token's `gram`, `count` and `weight`. `blocks` has all other nodes, with their `depth`, and their
+    wave as the `part`. Both grow with the corpus. `sieves` holds a sieve for each depth from the root on.
     """
 
     tokens: int
     vocabulary: int
-    nodes: DataFrame
+    root: DataFrame
+    blocks: DataFrame
     sieves: Sequence[Broadcast]
 
+    @property
+    def nodes(self) -> DataFrame:
+        """The `states` and the `weights` in one table."""
+        deeper = self.blocks.mapInArrow(_node_rows, f"{_WEIGHTS}, parent LONG, depth INT")
+        return union_all([self.root.selectExpr("*", "bigint(NULL) AS parent", "0 AS depth"), deeper])
+
     @property
     def states(self) -> DataFrame:
         """The kept contexts, with the columns `context`, `parent`, `visits`, `escape` and `depth`."""
@@ -399,26 +444,37 @@ class SuffixTree:
         that many per depth. The others are joined, and being rare they make no hot keys. The split doesn't affect
         the result.
         """
-        texts = keyed_bytes(docs)
-        terms = self.nodes.withColumn("base", F.expr("IF(depth = 0, weight, 0D)"))
-        is_common = F.col("count") >= self.tokens / common_grams
-        common = terms.where(is_common).groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("weight", "base")))
-        common = docs.sparkSession.sparkContext.broadcast(_collected(common, "gram"))
+        texts, weights = keyed_bytes(docs), self.blocks.drop("parent_long", "depth")
+        min_count = self.tokens / common_grams
+        is_common = F.col("count") >= min_count
+        deeper = weights.mapInArrow(partial(_common_weights, min_count=min_count), _WEIGHTS)
+        common = (
+            self.root.where(is_common)
+            .selectExpr("*", "weight AS base")
+            .unionByName(deeper.selectExpr("*", "0D AS base"))
+            .groupBy("gram")
+            .agg(F.max("count").alias("count"), *(F.sum(name).alias(name) for name in ("weight", "base")))
+        )
+        # With the commonest grams first, most lookups end at the first probe, in memory that is cached.
+        common = docs.sparkSession.sparkContext.broadcast(_collected(common, "gram").sort_values("count")[::-1])
 
         def wave_sums(wave: int, tokens: int) -> DataFrame:
             """Sum the weights of one wave for each distinct text. Storing the sums frees the disk for the next."""
-            parts = _parts(docs, max(self.tokens, tokens))
-            rare = terms.where(~is_common & _in_wave(wave, len(self.sieves) - 1))
-            rare = rare.selectExpr("gram", *(f"{term} AS {name}" for name, term in _sums_of_wave(wave).items()))
-            sums = rare.withColumnRenamed("gram", "digest")
+            parts, sums = _parts(docs, max(self.tokens, tokens)), dict.fromkeys(_sums_of_wave(wave), "double")
+            as_terms = partial(read_blocks, schema=block_schema(gram="long", **sums), key="gram", parts=parts)
+            rare = as_terms(weights.where(F.col("part") == wave), partial(_rare_terms, wave=wave, min_count=min_count))
+            if wave == 0:
+                terms = (f"{term} AS {name}" for name, term in _ROOT_TERMS.items())
+                rare = rare.unionByName(as_terms(self.root.where(~is_common).selectExpr("gram", *terms), columns_of))
             weigh_common = partial(_weigh_common, wave=wave, sieves=self.sieves, common=common, parts=parts)
+            schema = ", ".join(["digest LONG", *(f"{name} DOUBLE" for name in sums)])
             totals = (
-                texts.mapInArrow(weigh_common, block_schema(user="long", gram="long", **types_of(sums)))
+                texts.mapInArrow(weigh_common, block_schema(user="long", gram="long", digest="long", **sums))
                 .groupBy("part")
-                .cogroup(by_part(rare, "gram", parts))
-                .applyInArrow(lambda uses, known: _weigh_rare(uses, known, parts), block_schema(**types_of(sums)))
+                .cogroup(rare.groupBy("part"))
+                .applyInArrow(lambda uses, known: _weigh_rare(uses, known, parts), block_schema(digest="long", **sums))
                 .groupBy("part")
-                .applyInArrow(lambda blocks: pa.table(_sum_by("digest", unpack(blocks))), sums.schema)
+                .applyInArrow(lambda blocks: pa.table(_sum_by("digest", unpack(blocks))), schema)
             )
             return stored(totals, "wave-sums")
 
@@ -463,13 +519,14 @@ def fit_suffix_tree(docs: DataFrame, max_depth: int = 3, min_gain: float = 0.5)
     def grow(shorter: GroupedData, depth: int) -> list[DataFrame]:
         """Return the nodes of each depth from this one on. A depth's transitions are freed once it is pruned."""
         if depth > max_depth:
-            return [root.limit(0).selectExpr("gram", "count", "0D AS weight", "0L AS parent", "0 AS depth")]
+            cells = (f"X'' AS {name}" for name in ("gram_long", "count_long", "weight_double", "parent_long"))
+            return [root.limit(0).selectExpr(*cells, "0 AS part", "0 AS depth")]
         with ExitStack() as level:
-            with stored_briefly(_count_transitions(texts, sieves, parts), "transitions") as transitions:
+            with stored_briefly(_count_transitions(texts, depth, sieves[-1], parts), "transitions") as transitions:
                 linked = level.enter_context(stored_briefly(_linked(transitions, shorter, parts), "grams"))
                 sieves.append(broadcast(_sieve(transitions, _grams_of, count_rows(transitions), parts)))
             deeper = grow(read_by_part(linked, _as_grams, _GRAMS, "gram", parts), depth + 1)
-            return [_nodes(linked, deeper[0], min_gain, parts).withColumn("depth", F.lit(depth)), *deeper]
+            return [_nodes(linked, deeper[0], min_gain, depth, max_depth, parts), *deeper]
 
-    of_root = counts.selectExpr("gram", "count", "log10(count + 1) AS weight", "bigint(NULL) AS parent", "0 AS depth")
-    return SuffixTree(tokens, vocabulary, union_all([of_root, *grow(by_part(root, "gram", parts), 1)]), sieves)
+    of_root = counts.selectExpr("gram", "count", "log10(count + 1) AS weight")
+    return SuffixTree(tokens, vocabulary, of_root, union_all(grow(by_part(root, "gram", parts), 1)), sieves)

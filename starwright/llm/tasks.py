@@ -12,6 +12,8 @@ import xxhash
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 _WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
+# How many bits of eight bytes lie beyond the end of a range, by how many of its bytes are left.
+_SURPLUS_BITS = np.arange(64, -1, -8).astype(np.uint64)
 
 
 def spaced_words(text: bytes) -> list[bytes]:
@@ -32,7 +34,8 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     for _ in range(2):
         values ^= values >> 32
         values *= SPREAD
-    return values ^ values >> 29
+    values ^= values >> 29
+    return values
 
 
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -40,14 +43,17 @@ def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     eights = np.ndarray(len(data), "<u8", data + bytes(7), strides=1)
 
     def step(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        surplus_bits = (np.maximum(8 - left, 0) << 3).view(np.uint64)
-        return _scrambled((eights[at] << surplus_bits) + left.view(np.uint64) * SPREAD)
-
-    hashes = step(starts, ends - starts)
-    longer = np.flatnonzero(ends - starts > 8)
-    which, nth = expand((ends[longer] - starts[longer] - 1) // 8)
+        values = eights[at]
+        values <<= _SURPLUS_BITS.take(left, mode="clip")
+        values += left.view(np.uint64) * SPREAD
+        return _scrambled(values)
+
+    sizes = ends - starts
+    hashes = step(starts, sizes)
+    longer = np.flatnonzero(sizes > 8)
+    which, nth = expand((sizes[longer] - 1) // 8)
     which, offset = longer[which], 8 * (nth + 1)
-    np.add.at(hashes, which, step(starts[which] + offset, ends[which] - starts[which] - offset))
+    np.add.at(hashes, which, step(starts[which] + offset, sizes[which] - offset))
     return hashes
 
 

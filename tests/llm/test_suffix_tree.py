@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -164,3 +165,21 @@ def test_rare_grams_count_once_in_a_tree_of_any_depth(docs_of, max_depth):
     assert tree.weights.where("depth = 0").count() == len(plain.counts[()])
     scores = tree.score(docs_of(texts), common_grams=1).orderBy("doc").collect()
     assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)))
+
+
+def test_a_tree_is_stored_in_far_fewer_rows_than_it_has_nodes(docs_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "shared_root", lambda _: str(tmp_path))
+    random_ = random.Random(8)
+    texts = [" ".join(f"w{random_.randrange(300)}" for _ in range(200)) for _ in range(40)] * 2
+    tree, plain = fit_suffix_tree(docs_of(texts)), PlainTree(texts)
+    grams = sum(count > 1 for state in plain.states for count in plain.counts[state].values())
+    assert (tree.states.count(), tree.weights.where("depth > 0").count()) == (len(plain.states), grams)
+    stored_rows = sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("starwright-nodes-*/**/*.parquet"))
+    assert 0 < stored_rows < (len(plain.states) + grams) / 50
+
+
+def test_no_context_reaches_from_one_text_into_the_next(docs_of):
+    texts = ["", "a", "", "", "a b", "b", "a b a b"] * 12
+    docs = docs_of(texts).coalesce(1).sortWithinPartitions("doc_id")
+    scores = fit_suffix_tree(docs).score(docs, common_grams=8).orderBy("doc").collect()
+    assert [row.score for row in scores] == pytest.approx(list(map(PlainTree(texts).score, texts)))
